@@ -3,8 +3,8 @@
 Four kinds of clue may each point a spelling at one country:
 
 - capital, poblacion: its documents state a value that belongs to exactly one country;
-- rewrite: a pattern learned from the entries, such as 'Republic of *y' to 'República de *ia',
-  turns it into a country's name;
+- rewrite: patterns learned from the entries, such as 'Republic of *' to 'República de *' and the
+  ending '-y' to '-ia', turn it into a country's name;
 - family: existing entries connect it with exactly one country, though not in a single lookup.
 
 The existing entries are the training data: how often a kind of clue agrees with them sets its
@@ -25,10 +25,13 @@ from viatica.scratch import materialize
 from viatica.session import run_together
 from viatica.sources.store import Store
 
-# Two names around the start of a capitalised word that they share, of at least four letters.
-_SHARED_STEM = r"\A(.*?)(?<!\p{L})(\p{Lu}\p{L}{3,})(.*)\n(.*?)\2(.*)\z"
+# Two names with a capitalised word that starts alike. Each is: text before, stem, ending, text after.
 _MIN_STEM = 4
-_MIN_ENTRIES_PER_REWRITE = 3
+_SHARED_STEM = rf"\A(.*?)(?<!\pL)(\p{{Lu}}\pL{{{_MIN_STEM - 1},}})(\pL*+)(.*)\n(.*?)\2(\pL*+)(.*)\z"
+_PARTS = {"before": 1, "ending": 3, "after": 4, "new_before": 5, "new_ending": 6, "new_after": 7}
+
+# A pattern is more than a coincidence if it recurs, in at least this share of the entries.
+_MIN_PATTERN_SHARE = 0.001
 
 
 def suggest_aliases(
@@ -86,9 +89,14 @@ def _sole_country(holders: DataFrame, *key: str) -> DataFrame:
     return counted.where("country = other").drop("other")
 
 
-def _strongest(votes: DataFrame) -> DataFrame:
-    """For each spelling and kind of clue, the country with the greatest ``support``."""
-    return votes.groupBy("pais", "clue").agg(F.expr("max(struct(support, country)).country AS country"))
+def _majority(votes: DataFrame) -> DataFrame:
+    """For each spelling and kind of clue, the country with over half of the ``support``.
+
+    A placeholder such as 'unknown' is used for many countries, and so gets none.
+    """
+    counted = votes.groupBy("pais", "clue", "country").agg(F.sum("support").alias("support"))
+    winner = F.expr("if(2 * max(support) > sum(support), max_by(country, support), NULL) AS country")
+    return counted.groupBy("pais", "clue").agg(winner).where("country IS NOT NULL")
 
 
 def _value_clues(cost_documents: DataFrame, countries: DataFrame) -> DataFrame:
@@ -102,32 +110,46 @@ def _value_clues(cost_documents: DataFrame, countries: DataFrame) -> DataFrame:
     )
     listed = countries.selectExpr("nombre_pais AS country", "'capital' AS clue", "capital AS value")
     own = skew_join(stated.withColumnRenamed("pais", "country"), listed.select("country"), ["country"], "left_semi")
-    return _strongest(skew_join(stated, _sole_country(union_all([own, listed]), "clue", "value"), ["clue", "value"]))
+    return _majority(skew_join(stated, _sole_country(union_all([own, listed]), "clue", "value"), ["clue", "value"]))
 
 
 def _rewrite_clues(spellings: DataFrame, listed: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Patterns are learned in both directions, as some countries are listed under their foreign name."""
-    entries = aliases.where("nombre_origen != nombre_destino")
-    pairs = entries.selectExpr(r"explode(array(nombre_origen || '\n' || nombre_destino, nombre_destino || '\n' || nombre_origen)) AS pair")
-    parts = {"before": 1, "after": 3, "new_before": 4, "new_after": 5}
-    rewrites = (
-        pairs.where(F.col("pair").rlike(_SHARED_STEM))
-        .groupBy(*(F.regexp_extract("pair", _SHARED_STEM, group).alias(name) for name, group in parts.items()))
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= _MIN_ENTRIES_PER_REWRITE)
+    """Endings and the words around a name are learned apart, so they also combine in unseen ways.
+
+    Entries are read in both directions, as some countries are listed under their foreign name.
+    """
+    both_ways = r"explode(array(nombre_origen || '\n' || nombre_destino, nombre_destino || '\n' || nombre_origen))"
+    examples = materialize(
+        aliases.select(F.expr(both_ways).alias("pair"))
+        .where(F.col("pair").rlike(_SHARED_STEM))
+        .groupBy(*(F.regexp_extract("pair", _SHARED_STEM, group).alias(name) for name, group in _PARTS.items()))
+        .count()
     )
-    # Every way to read a spelling as the text before a stem, the stem and the text after it.
-    readings = (
+    enough = F.greatest(F.lit(2), _MIN_PATTERN_SHARE * examples.agg(F.sum("count")).scalar())
+
+    def patterns(support: str, *parts: str) -> DataFrame:
+        counted = examples.groupBy(*parts, *(f"new_{part}" for part in parts)).agg(F.sum("count").alias(support))
+        return counted.where(F.col(support) >= enough)
+
+    words = (
         spellings.selectExpr("pais", "explode(sequence(0, length(pais))) AS start")
-        .selectExpr("*", r"length(regexp_extract(substr(pais, start + 1), r'\A\p{Lu}\p{L}*', 0)) AS word_length")
-        .where(rf"word_length >= {_MIN_STEM} AND left(pais, start) NOT RLIKE r'\p{{L}}\z'")
-        .selectExpr("*", f"explode(sequence({_MIN_STEM}, word_length)) AS size")
-        .selectExpr("pais", "left(pais, start) AS before", "substr(pais, start + 1, size) AS stem", "substr(pais, start + size + 1) AS after")
+        .selectExpr("pais", "left(pais, start) AS before", "substr(pais, start + 1) AS rest")
+        .selectExpr("*", r"regexp_extract(rest, r'\A\p{Lu}\pL*', 0) AS word")
+        .where(f"length(word) >= {_MIN_STEM}")
+        .selectExpr("pais", "before", "word", "substr(rest, length(word) + 1) AS after")
+    )
+    stems = (
+        attach_summary(words, patterns("n_frames", "before", "after"), ["before", "after"])
+        .selectExpr("*", f"explode(sequence({_MIN_STEM}, length(word))) AS size")
+        .selectExpr("*", "left(word, size) AS stem", "substr(word, size + 1) AS ending")
     )
-    rewritten = attach_summary(readings, rewrites, ["before", "after"]).selectExpr(
-        "pais", "'rewrite' AS clue", "new_before || stem || new_after AS country", "support"
+    rewritten = attach_summary(stems, patterns("n_endings", "ending"), ["ending"]).selectExpr(
+        "pais",
+        "'rewrite' AS clue",
+        "new_before || stem || new_ending || new_after AS country",
+        "double(n_frames) * n_endings AS support",
     )
-    return _strongest(rewritten.join(listed, "country", "left_semi"))
+    return _majority(rewritten.join(listed, "country", "left_semi"))
 
 
 def _family_clues(countries: DataFrame, aliases: DataFrame) -> DataFrame:

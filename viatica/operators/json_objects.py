@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatica.session import ship_with_tasks, use_all_cores
@@ -17,6 +19,7 @@ ship_with_tasks(__name__)
 Paths = Mapping[str, Sequence[str]]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
+_OTHER_TYPE_AS_TEXT = r'\A([\[{"]|(true|false|[-+.0-9Ee]+)\z)'
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -27,27 +30,25 @@ def extract_fields(rows: DataFrame, text: str, numbers: Paths, strings: Paths |
     others intact. Unless the text is one complete, valid object, all are null.
     """
     strings = strings or {}
-    leaves = {**{tuple(path): "double" for path in numbers.values()}, **{tuple(path): "variant" for path in strings.values()}}
-    # Spark stops reading after the first value. In an envelope, anything after it is an error.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<{_struct_type(leaves)}>, closed boolean, trouble string", _STRICT)
-    # Trouble is bad syntax or merely an unexpected type. Skimming those few texts again tells which.
-    well_formed = F.isnull("_parsed.trouble") | F.isnull(F.from_json(envelope, "closed boolean, trouble string", _STRICT).trouble)
-    document = F.when(F.expr("_parsed.closed AND size(_parsed.items) = 1") & well_formed, F.expr("get(_parsed.items, 0)"))
-
-    def at(path: Sequence[str]) -> str:
-        return ".".join(f"`{name}`" for name in ("_document", *path))
+    leaves = {tuple(path): "double" for path in numbers.values()} | {tuple(path): "string" for path in strings.values()}
+    # Spark stops reading after the first value. Inside an envelope, anything after it is an error.
+    parsed = _parse_enveloped('{"items":[', text, '],"closed":true}', f"items array<{_struct_type(leaves)}>,")
+    # Trouble may be bad syntax or merely an unexpected type, and a stray ']' may have closed the list.
+    # Skimming only such texts again, in an envelope without a list, settles both.
+    skimmed = _parse_enveloped('{"item":', text, ',"closed":true}')
+    is_plain = F.expr(f"_parsed.trouble IS NULL AND NOT contains(`{text}`, ']')")
+    is_valid = F.expr("_parsed.closed AND size(_parsed.items) = 1") & (is_plain | F.isnull(skimmed.trouble))
 
     # Exploding one element keeps Spark from copying the parse into every later filter and column.
     return (
         use_all_cores(rows)
         .withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_document", F.explode(F.array(document)))
-        .selectExpr(
-            "* EXCEPT (_parsed, _document)",
-            "_document IS NOT NULL AS is_object",
-            *(f"if(schema_of_variant({at(path)}) = 'STRING', string({at(path)}), NULL) AS `{name}`" for name, path in strings.items()),
-            *(f"{at(path)} AS `{name}`" for name, path in numbers.items()),
+        .withColumn("_document", F.explode(F.array(F.when(is_valid, F.expr("get(_parsed.items, 0)")))))
+        .select(
+            *rows.columns,
+            F.expr("_document IS NOT NULL AS is_object"),
+            *(_only_if_string(_member(path), text, path).alias(name) for name, path in strings.items()),
+            *(_member(path).alias(name) for name, path in numbers.items()),
         )
     )
 
@@ -62,6 +63,21 @@ def profile_fields(rows: DataFrame, text: str) -> DataFrame:
     return counts.groupBy("path", "json_type").agg(F.sum("n").alias("n_documents"))
 
 
+def _parse_enveloped(opening: str, text: str, closing: str, members: str = "") -> Column:
+    envelope = F.concat(F.lit(opening), text, F.lit(closing))
+    return F.from_json(envelope, f"{members} closed boolean, trouble string", _STRICT)
+
+
+def _member(path: Sequence[str]) -> Column:
+    return F.expr(".".join(f"`{name}`" for name in ("_document", *path)))
+
+
+def _only_if_string(value: Column, text: str, path: Sequence[str]) -> Column:
+    """Spark reads any JSON value as text. Where that could be another type's text, look its type up."""
+    typed = reduce(operator.getitem, path, F.from_json(text, _struct_type({tuple(path): "variant"})))
+    return F.when(~value.rlike(_OTHER_TYPE_AS_TEXT) | (F.schema_of_variant(typed) == "STRING"), value)
+
+
 def _struct_type(leaves: Mapping[tuple[str, ...], str]) -> str:
     members = []
     for name in dict.fromkeys(path[0] for path in leaves):

@@ -60,15 +60,20 @@ def interpolate(ranked: DataFrame, by: Sequence[str], points: Mapping[str, float
     return ranked.groupBy(*by, "n").agg(*estimates)
 
 
+def column_quantiles(rows: DataFrame, by: Sequence[str], columns: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+    """``quantiles`` of several columns in one pass, with a row per group and ``measure`` that has values."""
+    measures = [*by, "measure"]
+    values = rows.unpivot(list(by), list(columns), "measure", "value")
+    return quantiles(histogram(values, measures, "value"), measures, points)
+
+
 def column_medians(rows: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Each group's medians of several columns in one pass, given ``{name: column}``.
 
     ``n`` counts the group's values in its fullest column.
     """
-    measures = [*by, "_measure"]
-    values = rows.unpivot(list(by), list(columns.values()), "_measure", "value")
-    picks = (F.expr(f"max(median) FILTER (WHERE _measure = '{column}')").alias(name) for name, column in columns.items())
-    return quantiles(histogram(values, measures, "value"), measures, MEDIAN).groupBy(*by).agg(F.max("n").alias("n"), *picks)
+    picks = (F.expr(f"max(median) FILTER (WHERE measure = '{column}')").alias(name) for name, column in columns.items())
+    return column_quantiles(rows, by, list(columns.values()), MEDIAN).groupBy(*by).agg(F.max("n").alias("n"), *picks)
 
 
 def overall_quantiles(rows: DataFrame, points: Mapping[str, tuple[str, float]]) -> dict[str, Column]:
@@ -78,8 +83,7 @@ def overall_quantiles(rows: DataFrame, points: Mapping[str, tuple[str, float]])
     reach every row without a join.
     """
     columns = sorted({column for column, _ in points.values()})
-    counts = histogram(rows.unpivot([], columns, "measure", "value"), ["measure"], "value")
-    summary = quantiles(counts, ["measure"], {name: p for name, (_, p) in points.items()})
+    summary = column_quantiles(rows, [], columns, {name: p for name, (_, p) in points.items()})
     found = {row.measure: row.asDict() for row in summary.collect()}
     return {name: F.lit(found.get(column, {}).get(name)) for name, (column, _) in points.items()}
 

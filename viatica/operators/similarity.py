@@ -33,9 +33,16 @@ def _within_reach(rows: DataFrame, text: str, others: DataFrame, other_text: str
 
 
 def _deletion_keys(rows: DataFrame, text: str, deletions: int) -> DataFrame:
-    """One row per way to delete up to that many characters. A cut at the very end deletes nothing."""
-    variants = rows.withColumns({"_rest": F.col(text), "_cut": F.lit(0)})
+    """One row per way to delete up to that many characters, from left to right.
+
+    A cut at the very end deletes nothing. A run of equal characters is cut only at its start, as
+    the other cuts would give the same key again.
+    """
+    variants = rows.withColumns({"_rest": F.col(text), "_from": F.lit(1)})
     for _ in range(deletions):
-        variants = variants.withColumn("_cut", F.expr("explode(sequence(_cut, length(_rest)))"))
-        variants = variants.withColumn("_rest", F.expr("concat(left(_rest, _cut), substr(_rest, _cut + 2))"))
+        variants = (
+            variants.withColumn("_cut", F.expr("explode(sequence(_from, length(_rest) + 1))"))
+            .where("_cut = _from OR substr(_rest, _cut, 1) != substr(_rest, _cut - 1, 1)")
+            .withColumns({"_rest": F.expr("left(_rest, _cut - 1) || substr(_rest, _cut + 1)"), "_from": F.col("_cut")})
+        )
     return variants.select(*rows.columns, F.xxhash64("_rest").alias("_key"))

@@ -76,19 +76,28 @@ def append_ageing_delivery(delivery: DataFrame, store: Store, delivery_id: str |
 
 
 def _append_indicators(screened: DataFrame, layout: Table, name: str, table: Table, store: Store, delivery_id: str | None) -> None:
-    mark = f"{table.name}_deliveries"
-    loaded = store.marks.get(mark, [])
-    if delivery_id in loaded:
+    if _delivery_mark(table, delivery_id) in store.marks:
         return
     with releasing_intermediates(store.spark):
         resolved = materialize(resolve_countries(screened, name, store.read(COUNTRIES)))
         added = continue_serial(as_indicators(resolved, table), POSITION, store.read(table), table.key)
         store.publish(
             append={table: added, quarantine_table(layout): rejected(resolved)},
-            marks={mark: [*loaded, delivery_id]} if delivery_id else None,
+            marks={_delivery_mark(table, delivery_id): store.version + 1} if delivery_id else None,
         )
 
 
+def _delivery_mark(table: Table, delivery_id: str | None) -> str:
+    return f"{table.name} took delivery {delivery_id} in version"
+
+
+def merge_ageing_delivery(delivery: DataFrame, store: Store, delivery_id: str | None = None) -> None:
+    """Take in an ageing delivery: first its countries, then its indicators. Safe to repeat after a stop."""
+    if _delivery_mark(AGEING, delivery_id) not in store.marks:
+        merge_country_delivery(delivery, store)
+        append_ageing_delivery(delivery, store, delivery_id)
+
+
 def merge_country_delivery(delivery: DataFrame, store: Store) -> DataFrame:
     """Merge an ageing delivery into the countries, and return them with the ``action`` taken on each.
 

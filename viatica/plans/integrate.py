@@ -18,6 +18,7 @@ from viatica.operators.joins import join_children, outer_join, skew_join, transl
 from viatica.operators.selection import latest
 from viatica.sources.documents import with_big_mac_price, with_prices
 from viatica.sources.store import read_tables
+from viatica.tables import Table
 
 # The business rules: where each column of a record comes from, first choice first.
 # Columns ending in _rel are relational, and those ending in _doc come from a document.
@@ -34,6 +35,10 @@ PRIORITIES = {
     "precio_big_mac": ("precio_doc",),
 }
 
+# The columns that both indicator tables have, and their names side by side.
+AGEING_NAMES = {"id_registro": "id_registro_env", "poblacion": "poblacion_env"}
+COST_INDICATOR_NAMES = {"id_registro": "id_registro_costos", "poblacion": "poblacion_costos"}
+
 # Which of two documents is newer. A document without an observation time is the oldest.
 RECENCY = ("observado_en", "insertado_en", "doc_id")
 
@@ -55,12 +60,15 @@ class Sources:
         tables = read_tables(spark, location, *SOURCE_TABLES)
         return cls(*tables, *read_tables(spark, documents or location, *COLLECTIONS, ALIASES))
 
+    def by_table(self) -> dict[Table, DataFrame]:
+        """Each frame under its table's declaration, ready to be checked or stored."""
+        return dict(zip((*SOURCE_TABLES, *COLLECTIONS, ALIASES), vars(self).values()))
+
 
 def join_indicators(countries: DataFrame, ageing: DataFrame, cost_indicators: DataFrame) -> DataFrame:
     """Every country with each combination of its indicators, or with nulls where it has none."""
-    ageing = ageing.withColumnsRenamed({"id_registro": "id_registro_env", "poblacion": "poblacion_env"})
-    costs = cost_indicators.withColumnsRenamed({"id_registro": "id_registro_costos", "poblacion": "poblacion_costos"})
-    return join_children(countries, [ageing, costs], "id_pais")
+    indicators = [ageing.withColumnsRenamed(AGEING_NAMES), cost_indicators.withColumnsRenamed(COST_INDICATOR_NAMES)]
+    return join_children(countries, indicators, "id_pais")
 
 
 def with_population(indicators: DataFrame) -> DataFrame:

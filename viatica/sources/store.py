@@ -72,10 +72,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows, under its declared schema."""
-        folders = self.folders(table)
-        if not folders and not self.has(table):
-            raise FileNotFoundError(f"There is no table {table.name} in {self.location}.")
-        return read_folders(self.spark, table, folders)
+        return read_folders(self.spark, table, self._existing_folders(table))
 
     def sql(self, query: str, *tables: Table) -> DataFrame:
         """Run Spark SQL in which ``{name}`` stands for the stored table of that name."""
@@ -139,7 +136,7 @@ class Store:
     def copy(self, tables: Iterable[Table], location: str | None = None) -> Store:
         """Another store that starts with these tables. Files never change, so the two share them."""
         other = Store(self.spark, location)
-        other.commit({table: self.folders(table) for table in tables})
+        other.commit({table: self._existing_folders(table) for table in tables})
         return other
 
     def unused_folders(self) -> list[str]:
@@ -149,6 +146,12 @@ class Store:
         written = (f"{name}/{child}" for name in entries for child in filesystem.children(self.spark, self._absolute(name)))
         return [self._absolute(folder) for folder in written if folder not in used]
 
+    def _existing_folders(self, table: Table) -> list[str]:
+        folders = self.folders(table)
+        if not folders and not self.has(table):
+            raise FileNotFoundError(f"There is no table {table.name} in {self.location}.")
+        return folders
+
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
