@@ -14,6 +14,7 @@ from tests.writing import costs_json
 COUNTRIES = [
     "Alfa", "alfa", "Alfa ", "Álfa", "Bélta", "Malta", "Malí", "Zeta", "", "Isla, del \"Sur\"", "a", "ab",
     "😀land", "～land", "x" * 100, "😀" * 100, "República de Cora", "República de Dora", "back\\slash", "two\nlines",
+    "\rmac\r\ndos", "\0nul",
 ]
 STRANGERS = [None, "Belta", "Bélta", "ALFA", "  Isla,  del \"Sur\" ", "Old", "Older", "Loop", "Malt", "x" * 101, "b"]
 ALIASES = [
@@ -27,10 +28,32 @@ POPULATIONS = [None, 0, -5, 2, 3, 999, 1000, 100_000_000, 100_000_001, 10**18 -
 MONEY = [None, "0", "-3.50", "1.01", "1.02", "2.50", "2.50", "10", "10", "10", "10.01", "25", "99999999.99"]
 PRICES = [None, "5.5", 0, -2, 1.005, 0.125, 10, 10, 10, 2.5, 2.5, 1.5e2, 99999999.994, 99999999.995, True, [1]]
 ODD_COSTS = [
-    None, "", "{}", "[]", "7", '"n/a"', "null", '{"hospedaje":', costs_json(1, 2, 3, 4) + " x", costs_json(1, 2, 3, 4) * 2,
+    None,
+    "",
+    "{}",
+    "[]",
+    "7",
+    '"n/a"',
+    "null",
+    '{"hospedaje":',
+    costs_json(1, 2, 3, 4) + " x",
+    costs_json(1, 2, 3, 4) * 2,
     '{"hospedaje": 5, "comida": null, "transporte": {"precio_promedio_usd": 1E1}}', f"[{costs_json(1, 2, 3, 4)}]",
 ]
-INTEGER_CELLS = [None, "", "7", "007", "7.0", " 7", "+7", "-0", "1e3", "9223372036854775807", "9223372036854775808", "7\n"]
+INTEGER_CELLS = [
+    None,
+    "",
+    "7",
+    "007",
+    "7.0",
+    " 7",
+    "+7",
+    "-0",
+    "1e3",
+    "9223372036854775807",
+    "9223372036854775808",
+    "7\n",
+]
 DECIMAL_CELLS = [None, "", "1.005", "-1.005", "999.994", "999.995", "99999999.995", "1.", ".5", "1,5", "n/d", "٣"]
 # Moments that lie exactly on, or just off, the limits that jobs test for.
 MOMENTS = [
@@ -40,14 +63,29 @@ MOMENTS = [
 ]
 
 CSV_LINES = [
-    "x,Norte,Alfa,1,2,3,4,5", '"x","","Isla, del ""Sur""","007","1.005",,,"-0.004"', ",,,,,,,", "", "x,Norte,Alfa,1,2,3,4",
+    "x,Norte,Alfa,1,2,3,4,5",
+    '"x","","Isla, del ""Sur""","007","1.005",,,"-0.004"',
+    ",,,,,,,",
+    "",
+    "x,Norte,Alfa,1,2,3,4",
     "x,Norte,Alfa,1,2,3,4,5,", 'x,Norte,"Alfa,1,2,3,4,5', 'x,Norte,Al"fa,1,2,3,4,5', 'x,Norte,"Alfa" ,1,2,3,4,5',
-    'x,Norte,Alfa,"",2,3,4,5', "x,Norte,Alfa,1.0,2,3,4,5", "x,Norte,Alfa,1,99999999.995,3,4,5", "x, Norte ,50%09\t,1,2,3,4,5",
+    'x,Norte,Alfa,"",2,3,4,5',
+    "x,Norte,Alfa,1.0,2,3,4,5",
+    "x,Norte,Alfa,1,99999999.995,3,4,5",
+    "x, Norte ,50%09\t,1,2,3,4,5",
     f"x,Norte,{'😀' * 100},1,2,3,4,5", f"x,{'k' * 51},Alfa,1,2,3,4,5", '"' + '""' * 5000 + '",Norte,Alfa,1,2,3,4,5',
 ]
 ODD_DOCUMENTS = [
-    "", "null", "[1]", '"text"', '{"_id": "a", "país"', '{"_id": "a"} trailing', '{"_id": "a"}{"_id": "b"}', "{}", "{'_id': 'a'}",
-    ' {"_id": "c", "pa\\u00eds": "Tab\\tland", "region": "not this one", "a.b": 1, "a": {"b": 2, "c": {"d": {"e": []}}}} ',
+    "",
+    "null",
+    "[1]",
+    '"text"',
+    '{"_id": "a", "país"',
+    '{"_id": "a"} trailing',
+    '{"_id": "a"}{"_id": "b"}',
+    "{}",
+    "{'_id': 'a'}",
+    ' {"_id": "c", "pa\\u00eds": "Tab\\tland", "region": "no", "a.b": 1, "a": {"b": 2, "c": {"d": {"e": []}}}} ',
     '{"_id": 5, "país": 5, "capital": ["Capa"], "continente": {"n": 1}, "región": true, "población": "12"}',
 ]
 
@@ -76,40 +114,59 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         return costs_json(*(mostly([10, 2.5, 1.005, 40], PRICES) for _ in range(4)))
 
     def document() -> str:
-        members = {"_id": pick("abcdef"), "país": pick(names), "población": pick([None, 5, 2.5, "7"]), "región": pick(REGIONS)}
+        members = {
+            "_id": pick("abcdef"),
+            "país": pick(names),
+            "población": pick([None, 5, 2.5, "7"]),
+            "región": pick(REGIONS),
+        }
         members["costos_diarios_estimados_en_dólares"] = mostly([json.loads(costs())], [None, 3, []])
         return json.dumps(members, ensure_ascii=pick([True, False]))
 
     names = COUNTRIES + STRANGERS
     ids = [-3, *range(1, len(COUNTRIES) - 1), 2**62]
     cost_contents = [
-        (pick(names), pick(POPULATIONS), *attributes("z" * 101), mostly([costs()], ODD_COSTS), times()[0]) for _ in range(260)
+        (pick(names), pick(POPULATIONS), *attributes("z" * 101), mostly([costs()], ODD_COSTS), times()[0])
+        for _ in range(260)
+    ]
+    fact_contents = [
+        (pick([None, 999, *range(1, 36)]), pick(POPULATIONS), pick([None, "5", "7.25"]), *amounts(5))
+        for _ in range(300)
+    ]
+    json_lines = [
+        (file, line, mostly([document()], ODD_DOCUMENTS)) for file in ("b", "á 1.jsonl") for line in range(1, 60, 2)
     ]
-    fact_contents = [(pick([None, 999, *range(1, 36)]), pick(POPULATIONS), pick([None, "5", "7.25"]), *amounts(5)) for _ in range(300)]
-    json_lines = [(file, line, mostly([document()], ODD_DOCUMENTS)) for file in ("b", "á 1.jsonl") for line in range(1, 60, 2)]
     return {
         "paises": [(key, name, *pick([attributes(), (None, None, None)])) for key, name in zip(ids, COUNTRIES)],
         "indicadores_envejecimiento": [
-            (3 * n, pick(ids[:-2]), pick([None, "2", "2.5", "3.5", "-2.5", "4.000001"]), mostly(["5", "0"], [None])) for n in range(24)
+            (3 * n, pick(ids[:-2]), pick([None, "2", "2.5", "3.5", "-2.5", "4.000001"]), mostly(["5", "0"], [None]))
+            for n in range(24)
         ],
         "indicadores_poblacion_costos": [(5 * n, pick(ids[3:]), pick(POPULATIONS), *amounts(4)) for n in range(20)],
         "costos_turisticos": [(f"{n:024x}", *pick(cost_contents), pick(MOMENTS)) for n in range(300)],
         "indice_big_mac": [
-            (f"{n:024x}", pick(names), pick([None, float("nan"), 0.0, 4.005, 2.5, 2.5, 3.0, 999999999.0]), *times()) for n in range(70)
+            (f"{n:024x}", pick(names), pick([None, float("nan"), 0.0, 4.005, 2.5, 2.5, 3.0, 999999999.0]), *times())
+            for n in range(70)
         ],
         "alias_paises": ALIASES,
         "dim_pais": [(n, pick([None, *COUNTRIES]), *attributes()) for n in range(1, 40)],
         "hechos_indicadores_pais": [(7 * n, *pick(fact_contents)) for n in range(400)],
         "csv_envejecimiento": [
-            (2 * n, mostly([str(n), str(n // 2)], INTEGER_CELLS), pick(names), *attributes("z" * 101), *cells(2)) for n in range(70)
+            (2 * n, mostly([str(n), str(n // 2)], INTEGER_CELLS), pick(names), *attributes("z" * 101), *cells(2))
+            for n in range(70)
         ],
         "csv_poblacion": [
-            (3 * n, "x", mostly(CONTINENTS, ["k" * 51]), pick(names), mostly(["12"], INTEGER_CELLS), *cells(4)) for n in range(90)
+            (3 * n, "x", mostly(CONTINENTS, ["k" * 51]), pick(names), mostly(["12"], INTEGER_CELLS), *cells(4))
+            for n in range(90)
         ],
         "lineas_csv": [
             *(("mixed.csv", line, text) for line, text in enumerate(["a header", *CSV_LINES], 1)),
             *(("clean ñ.csv", line, text) for line, text in enumerate(["", *CSV_LINES[:3]], 1)),
             ("header only.csv", 1, "a,b"),
         ],
-        "lineas_json": [*json_lines, *json_lines[:5], *(("odd", line, text) for line, text in enumerate(ODD_DOCUMENTS))],
+        "lineas_json": [
+            *json_lines,
+            *json_lines[:5],
+            *(("odd", line, text) for line, text in enumerate(ODD_DOCUMENTS)),
+        ],
     }

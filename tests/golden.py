@@ -44,7 +44,16 @@ COST_DOCUMENTS = [
     ("Gala", 777, "DocG", "Sur", "S2", costs_json(40, 30, 20, 10)),
     ("Hoya", 999, "DocH", "Sur", "S2", costs_json(10, 10, 10, 10)),
 ]
-BIG_MAC_PRICES = {"Alfa": 5.0, "Belta": 4.0, "Cora": 2.0, "Duna": 3.0, "Eland": 3.0, "Faro": 3.0, "Gala": 6.0, "Isla": 3.0}
+BIG_MAC_PRICES = {
+    "Alfa": 5.0,
+    "Belta": 4.0,
+    "Cora": 2.0,
+    "Duna": 3.0,
+    "Eland": 3.0,
+    "Faro": 3.0,
+    "Gala": 6.0,
+    "Isla": 3.0,
+}
 ALIASES = [("Belta", "Bélta"), ("Eland", "Elandia")]
 
 # id_hecho, name, continent, population, Big Mac, daily cost, discrepant, notable, continent's rank, outlier

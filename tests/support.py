@@ -46,9 +46,13 @@ def sql_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Compare rows in any order, with repeats. Doubles may differ by rounding, and nothing else may."""
-    got, wanted = (sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected))
+    got, wanted = (
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected)
+    )
     differing = [(a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_equal, a, b))]
-    assert len(got) == len(wanted) and not differing, f"{len(got)} rows for {len(wanted)}; first differences: {differing[:2]}"
+    assert len(got) == len(
+        wanted
+    ) and not differing, f"{len(got)} rows for {len(wanted)}; first differences: {differing[:2]}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
@@ -57,6 +61,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(frame, expected)
 
 
+def planned(frame: DataFrame) -> str:
+    """The physical plan of a query that has not run yet."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     frame.collect()

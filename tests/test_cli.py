@@ -2,15 +2,19 @@
 
 import csv
 import json
+import shutil
+
+import pytest
 
 from tests import golden
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_data
 from viatica.cli import main
-from viatica.model import AGEING, COST_INDICATORS, COUNTRIES
+from viatica.model import AGEING, COLLECTIONS, COST_INDICATORS, COUNTRIES, JSON_LINES
 from viatica.plans.analyze import FACT_FLAGS
 from viatica.plans.incremental import current_records
 from viatica.sources.database import embedded_database
 from viatica.sources.store import Store
+from viatica.streaming import enrichment, pairing, upserts
 
 
 def run(*words):
@@ -21,7 +25,9 @@ def test_from_databases_and_document_exports_to_reports(spark, golden_files, tmp
     names = ("país", "población", "capital", "continente", "región", "costos_diarios_estimados_en_dólares")
     exports = {
         "costos_turisticos": [dict(zip(names, (*row[:-1], json.loads(row[-1])))) for row in golden.COST_DOCUMENTS],
-        "indice_big_mac": [{"país": name, "precio_big_mac_usd": price} for name, price in golden.BIG_MAC_PRICES.items()],
+        "indice_big_mac": [
+            {"país": name, "precio_big_mac_usd": price} for name, price in golden.BIG_MAC_PRICES.items()
+        ],
     }
     for collection, documents in exports.items():
         (tmp_path / f"{collection}.jsonl").write_text("\n".join(map(json.dumps, documents)))
@@ -41,21 +47,51 @@ def test_running_querying_and_taking_a_later_delivery(spark, golden_files, tmp_p
     files = "--ageing-csv", golden_files.ageing_csv, "--cost-csv", golden_files.cost_csv
     assert run("run", *files, "--documents", golden_files.documents, "--output", tmp_path) == 0
 
-    assert run("query", "median_quadrant_filter", tmp_path / "warehouse", "--output", tmp_path / "labels", "--format", "csv") == 0
-    labels = [row for file in (tmp_path / "labels").glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert run(
+        "query", "median_quadrant_filter", tmp_path / "warehouse", "--output", tmp_path / "labels", "--format", "csv"
+    ) == 0
+    labels = [
+        row for file in (tmp_path / "labels").glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())
+    ]
     assert [row["nombre_pais"] for row in labels] == ["Cora"]
 
     sources = "--sources", tmp_path / "sources"
-    assert run("increment", *sources, "--documents", golden_files.documents, "--output", tmp_path / "records", "--compact") == 0
+    assert run(
+        "increment", *sources, "--documents", golden_files.documents, "--output", tmp_path / "records", "--compact"
+    ) == 0
     assert current_records(Store(spark, tmp_path / "records")).count() == 4
 
     (tmp_path / "later.csv").write_text("header,,,,,,\n1,Zeta,CapZ,,,,3.5\n")
     for _ in range(2):
-        assert run("deliver", *sources, "--ageing-csv", tmp_path / "later.csv", "--cost-csv", golden_files.cost_csv) == 0
+        assert run(
+            "deliver", *sources, "--ageing-csv", tmp_path / "later.csv", "--cost-csv", golden_files.cost_csv
+        ) == 0
     store = Store(spark, tmp_path / "sources")
     assert [store.read(table).count() for table in (COUNTRIES, AGEING, COST_INDICATORS)] == [8, 8, 13]
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("documents", upserts.CURRENT_DOCUMENTS.table),
+        ("prices", upserts.CURRENT_PRICES.table),
+        ("weeks", upserts.WEEKLY_TOTALS.table),
+        ("pairs", pairing.COST_PRICE_PAIRS),
+        ("records", enrichment.STREAMED_RECORDS),
+        ("alerts", enrichment.COST_ALERTS),
+    ],
+)
+def test_each_stream_works_off_its_landing_folder(spark, tmp_path, name, table):
+    tables = sample_data("sf0.001")
+    for landed in (*COLLECTIONS, JSON_LINES):
+        (tmp_path / landed.name).mkdir()
+    for collection in COLLECTIONS:
+        shutil.copy(f"{tables}/{collection.name}.parquet", tmp_path / collection.name)
+    (tmp_path / JSON_LINES.name / "export").write_text('export\t1\t{"_id": "a"}\n')
+    assert run("stream", name, "--landing", tmp_path, "--tables", tables, "--output", tmp_path / "out") == 0
+    assert not Store(spark, tmp_path / "out").read(table).isEmpty()
+
+
 def test_a_refused_job_fails_without_writing(spark, empty_tables, tmp_path):
     assert run("refresh", "--sources", empty_tables, "--warehouse", tmp_path / "warehouse") == 1
     assert run("analyze", "--warehouse", tmp_path / "warehouse", "--output", tmp_path / "reports") == 1

@@ -1,14 +1,48 @@
-"""Every query that has a SQL definition returns exactly what the definition says."""
+"""Every query returns exactly what its SQL definition says, through plans that can scale."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, planned
 from viatica.cli import find_queries
 from viatica.definitions import defined_names, definition
 
 QUERIES = find_queries()
 
+# Joins of all pairs, row-at-a-time Python, and a sort of everything in one task, as under a global window.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that a query writes on the way to its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(planned(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
 
 @pytest.mark.parametrize("name", sorted(defined_names() & QUERIES.keys()))
-def test_query_matches_its_definition(spark, name, any_tables):
-    assert_matches_sql(QUERIES[name](spark, any_tables), definition(name), any_tables)
+def test_query_matches_its_definition(spark, name, any_tables, written_plans):
+    result = QUERIES[name](spark, any_tables)
+    assert not any(map(UNSCALABLE.search, [*written_plans, planned(result)]))
+    assert_matches_sql(result, definition(name), any_tables)
+
+
+def test_unscalable_plans_are_recognised(spark):
+    rows = spark.range(9)
+    assert UNSCALABLE.search(planned(rows.selectExpr("row_number() OVER (ORDER BY -id)")))
+    assert UNSCALABLE.search(planned(rows.join(rows.toDF("other"))))
+
+
+def test_scans_read_only_what_they_need_and_documents_are_parsed_once(spark, sample_tables):
+    plan = planned(QUERIES["integrate_sources"](spark, sample_tables))
+    assert "observado_en" not in plan and "costo_bajo_hospedaje" not in plan
+    assert "IsNotNull(tasa_de_envejecimiento)" in plan
+    assert plan.count("from_json(StructField(items") == 1

@@ -34,7 +34,9 @@ def sorted_costs(points):
 def test_estimated_quantiles_are_within_a_thousandth_in_rank(spark, any_tables):
     costs = sorted_costs(exact_points(any_tables))
     estimates = sorted(approx_continent_quantiles(spark, any_tables).collect())
-    assert [row[:3] for row in estimates] == [(name, p, len(costs[name])) for name in sorted(costs) for p in (25, 50, 75, 85)]
+    assert [row[:3] for row in estimates] == [
+        (name, p, len(costs[name])) for name in sorted(costs) for p in (25, 50, 75, 85)
+    ]
     assert estimates == sorted(estimates, key=lambda row: (row.continente, row.estimate))
     for continent, percent, n, estimate in estimates:
         assert bisect_left(costs[continent], estimate) <= (percent / 100 + 0.001) * n + 1
@@ -47,7 +49,9 @@ def test_estimated_medians_are_near_the_middle_and_decide_the_flag(spark, any_ta
     for value_at, median_at in ((5, 6), (4, 7)) if report else ():
         (median,) = {row[median_at] for row in report}
         values = [float(row[value_at]) for row in report if row[value_at] is not None]
-        assert max(sum(value < median for value in values), sum(value > median for value in values)) <= 0.501 * len(values) + 1
+        assert max(
+            sum(value < median for value in values), sum(value > median for value in values)
+        ) <= 0.501 * len(values) + 1
     for *_, price, cost, median_cost, median_price, flag in report:
         assert flag is (None not in (price, cost) and float(cost) > median_cost and float(price) < median_price)
 

@@ -12,7 +12,13 @@ from viatica.definitions import definition
 from viatica.model import BIG_MAC_DOCUMENTS, COST_DOCUMENTS, CSV_LINES, JSON_LINES
 from viatica.operators.json_objects import extract_fields
 from viatica.sources.csv_lines import BAD_COST_LINES, STAGED_COSTS, load_cost_lines, load_whole_cost_files
-from viatica.sources.documents import BAD_DOCUMENT_LINES, DocumentSource, document_schema_profile, load_document_lines, with_prices
+from viatica.sources.documents import (
+    BAD_DOCUMENT_LINES,
+    DocumentSource,
+    document_schema_profile,
+    load_document_lines,
+    with_prices,
+)
 from viatica.sources.files import read_csv_delivery, read_lines, read_tagged_lines
 from viatica.sources.store import Store
 from viatica.tables import Table, same_type
@@ -37,7 +43,9 @@ def test_tagged_lines_keep_their_position_and_text(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_cells_are_bound_by_position_and_kept_as_written(spark, tmp_path, multiline):
     (tmp_path / "pairs.csv").write_text('b,a\n,""\n" x ","say ""y"", \\"\n1\n1,2,3\n#c, d \n,\n', encoding="utf-8")
-    cells = read_csv_delivery(spark, str(tmp_path), PAIR, multiline).selectExpr("num_linea", "a", "b", "malformed_text IS NULL")
+    cells = read_csv_delivery(spark, str(tmp_path), PAIR, multiline).selectExpr(
+        "num_linea", "a", "b", "malformed_text IS NULL"
+    )
     good = [(1, None, "", True), (2, " x ", 'say "y", \\', True), (5, "#c", " d ", True), (6, None, None, True)]
     assert_same_rows(cells, [*good, (3, "1", None, False), (4, "1", "2", False)])
 
@@ -79,12 +87,28 @@ def test_only_one_complete_valid_object_is_a_document(spark):
         '{"A":{"n":1}, "S":"x"}': (None, None),
     }
     refused = [
-        '{"a":{"n":1,}, "s":"x"}', '{"a":{"n":NaN}}', '{"a":{"n":01}}', "{'s':'x'}", '{"s":"x"}}', '{"s":"x"},{"s":"y"}',
-        '{"s":"x"},', '{"s":"x"', '{"s":"x\ty"}', '{"z":"\\q", "s":"x"}', '{"s":"x"} // note', '[{"s":"x"}]', "null", "", None,
+        '{"a":{"n":1,}, "s":"x"}',
+        '{"a":{"n":NaN}}',
+        '{"a":{"n":01}}',
+        "{'s':'x'}",
+        '{"s":"x"}}',
+        '{"s":"x"},{"s":"y"}',
+        '{"s":"x"},',
+        '{"s":"x"',
+        '{"s":"x\ty"}',
+        '{"z":"\\q", "s":"x"}',
+        '{"s":"x"} // note',
+        '[{"s":"x"}]',
+        "null",
+        "",
+        None,
         '{"s":"x"}],"more":[1', '{"s":"x"}],"closed":true}',
     ]
     texts = spark.createDataFrame([(text,) for text in (*found, *refused)], "text string")
-    expected = [*((text, True, *values) for text, values in found.items()), *((text, False, None, None) for text in refused)]
+    expected = [
+        *((text, True, *values) for text, values in found.items()),
+        *((text, False, None, None) for text in refused),
+    ]
     assert_same_rows(extract_fields(texts, "text", {"n": ("a", "n")}, {"s": ("s",)}), expected)
 
 
@@ -106,14 +130,22 @@ def test_the_schema_profile_equals_a_plain_walk(spark, any_tables):
     lines = {(row["archivo"], row["num_linea"]): parse(row["texto"]) for row in read_rows(any_tables, "lineas_json")}
     documents = [document for document in lines.values() if isinstance(document, dict)]
     counts = Counter(field for document in documents for field in set(walk(document)))
-    assert_same_rows(document_schema_profile(spark, any_tables), [(*field, n, n / len(documents)) for field, n in counts.items()])
+    assert_same_rows(
+        document_schema_profile(spark, any_tables), [(*field, n, n / len(documents)) for field, n in counts.items()]
+    )
 
 
 def test_collections_are_extracted_through_any_data_source(spark, tmp_path):
     costs = {"comida": {"precio_promedio_usd": 7.5}}
     exports = {
         COST_DOCUMENTS: [
-            {"_id": "a", "país": "Alfa", "población": 12.0, "región": "N1", "costos_diarios_estimados_en_dólares": costs},
+            {
+                "_id": "a",
+                "país": "Alfa",
+                "población": 12.0,
+                "región": "N1",
+                "costos_diarios_estimados_en_dólares": costs,
+            },
             {"_id": "b", "población": "many", "país": "Cora", "costos_diarios_estimados_en_dólares": "n/a"},
         ],
         BIG_MAC_DOCUMENTS: [{"_id": "c", "país": "Alfa", "precio_big_mac_usd": 4, "moneda": "USD"}],

@@ -1,13 +1,13 @@
 """Row-level rules, on hand-worked values."""
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from viatica.functions.cells import cell_violation, rejection_reason
 from viatica.functions.missing import all_present, missing_names, nan_to_null
-from viatica.functions.numbers import decade, log_scale, round_half_even, row_mean, row_sum
+from viatica.functions.numbers import decade, log_scale, round_half_even, row_mean, row_sum, to_cents
 from viatica.functions.text import fold, folder_name
 from viatica.operators.columns import conform, with_optional
 from viatica.tables import Field, fields
@@ -38,6 +38,16 @@ def test_nan_is_missing_but_zero_and_empty_text_are_present(evaluate):
     assert evaluate(missing_names("a", "b"), "a string, b int", *rows) == ["", "a", "a,b"]
 
 
+def test_prices_round_to_cents_as_they_are_written(evaluate):
+    starts = (0, -3, 123_456, 99_999_998)
+    prices = [float(start + Decimal(n) / 2000) for start in starts for n in range(3990)]
+    assert evaluate(to_cents("a"), "a double", *prices) == [
+        Decimal(repr(price)).quantize(Decimal("0.01"), ROUND_HALF_UP) for price in prices
+    ]
+    misfits = [99_999_999.995, -1e8, 1e300, float("inf"), float("nan"), None]
+    assert evaluate(to_cents("a"), "a double", *misfits) == [None] * len(misfits)
+
+
 def test_logarithmic_axis(evaluate):
     assert evaluate(log_scale("a"), "a bigint", 1000, 0, -1) == [3.0, None, None]
     assert evaluate(decade(F.col("a")), "a bigint", 1, 999, 1000, 10**18 - 1) == [0, 2, 3, 17]
@@ -62,7 +72,12 @@ def test_rejection_names_the_first_bad_column(evaluate):
 
 
 def test_folding_ignores_case_accents_and_spaces_only(evaluate):
-    assert evaluate(fold("a"), "a string", " PERÚ  del Sur ", "Perú", "\tØ", None) == ["peru del sur", "peru", "\tø", None]
+    assert evaluate(fold("a"), "a string", " PERÚ  del Sur ", "Perú", "\tØ", None) == [
+        "peru del sur",
+        "peru",
+        "\tø",
+        None,
+    ]
 
 
 def test_folder_names_are_plain_and_distinct_even_without_case(evaluate):

@@ -2,14 +2,23 @@
 
 from dataclasses import replace
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
 from tests.support import assert_same_rows, rows_of
-from viatica.model import AGEING, AGEING_FILE, COST_DOCUMENTS, COST_FILE, COST_INDICATORS, COUNTRIES, DIMENSION, FACTS, STAR
+from viatica.model import (
+    AGEING,
+    AGEING_FILE,
+    COST_DOCUMENTS,
+    COST_FILE,
+    COST_INDICATORS,
+    COUNTRIES,
+    DIMENSION,
+    FACTS,
+    STAR,
+)
 from viatica.operators.constraints import ConstraintError
 from viatica.plans import analyze, end_to_end, incremental, maintenance, mart
 from viatica.plans.deliveries import append_cost_delivery, merge_country_delivery, quarantine_table
@@ -58,9 +67,13 @@ def with_price(sources, name, price):
     return replace(sources, big_mac_documents=sources.big_mac_documents.withColumn("precio_big_mac_usd", changed))
 
 
-def test_a_run_stopped_after_seeding_restarts_and_writes_the_hand_worked_reports(spark, golden_files, tmp_path, monkeypatch):
+def test_a_run_stopped_after_seeding_restarts_and_writes_the_hand_worked_reports(
+    spark, golden_files, tmp_path, monkeypatch
+):
     def run():
-        return end_to_end.run_all(spark, golden_files.ageing_csv, golden_files.cost_csv, golden_files.documents, str(tmp_path))
+        return end_to_end.run_all(
+            spark, golden_files.ageing_csv, golden_files.cost_csv, golden_files.documents, str(tmp_path)
+        )
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(end_to_end, "refresh", lambda *arguments, **options: 1 / 0)
@@ -73,7 +86,10 @@ def test_a_run_stopped_after_seeding_restarts_and_writes_the_hand_worked_reports
     assert set(rows_of(reports.read(analyze.POPULATION_COST).select("cost_p85"))) == {(155.0055,)}
     assert_same_rows(
         reports.read(analyze.CONTINENT_BOXES),
-        [("Sur", 1, 2, 125.0025, 150.005, 175.0075, 100.0, 200.01, 0), ("Norte", 2, 2, 47.5, 55.0, 62.5, 40.0, 70.0, 0)],
+        [
+            ("Sur", 1, 2, 125.0025, 150.005, 175.0075, 100.0, 200.01, 0),
+            ("Norte", 2, 2, 47.5, 55.0, 62.5, 40.0, 70.0, 0),
+        ],
     )
 
 
@@ -104,14 +120,20 @@ def test_a_misfit_record_is_quarantined_unrounded_and_the_rest_is_loaded(spark,
     assert (screening.records, screening.loadable, screening.violations["precio_big_mac"]) == (4, 3, 1)
     assert names_in(spark, warehouse) == ["Alfa", "Bélta", "Gala"]
     rejected = Store(spark, f"{warehouse}/quarantine").read(REJECTED_RECORDS)
-    assert rejected.select("costo_hospedaje_promedio", "precio_big_mac", "misfits").collect() == [(100.005, 1e9, ["precio_big_mac"])]
+    assert rejected.select("costo_hospedaje_promedio", "precio_big_mac", "misfits").collect() == [
+        (100.005, 1e9, "precio_big_mac")
+    ]
 
 
 @pytest.mark.parametrize(
     ("spoil", "error"),
     [
-        pytest.param(lambda s: replace(s, cost_documents=s.cost_documents.limit(0)), RefreshRefused, id="no cost documents"),
-        pytest.param(lambda s: replace(s, big_mac_documents=s.big_mac_documents.limit(0)), RefreshRefused, id="no prices"),
+        pytest.param(
+            lambda s: replace(s, cost_documents=s.cost_documents.limit(0)), RefreshRefused, id="no cost documents"
+        ),
+        pytest.param(
+            lambda s: replace(s, big_mac_documents=s.big_mac_documents.limit(0)), RefreshRefused, id="no prices"
+        ),
         pytest.param(lambda s: with_price(s, "Cora", float("inf")), RefreshRefused, id="a misfit"),
         pytest.param(lambda s: replace(s, aliases=s.aliases.union(s.aliases)), ConstraintError, id="an origin twice"),
     ],
@@ -129,7 +151,9 @@ def test_a_refresh_goes_on_without_cost_indicators(spark, sources, warehouse):
 
 
 @pytest.mark.parametrize("last_step", ["records checked", "dimension written", "facts written"])
-def test_a_restart_finishes_a_stopped_refresh_without_repeating_its_steps(spark, sources, warehouse, tmp_path, last_step):
+def test_a_restart_finishes_a_stopped_refresh_without_repeating_its_steps(
+    spark, sources, warehouse, tmp_path, last_step
+):
     def stop(step):
         if step == last_step:
             raise InterruptedError
@@ -168,7 +192,9 @@ def test_analysing_again_replaces_the_reports(spark, loaded, awkward_tables, tmp
 
 
 def test_increments_write_only_touched_names_and_equal_a_full_load(spark, sources):
-    late_price = spark.createDataFrame([("late", "Belta", 9.0, None, datetime(2024, 2, 1))], sources.big_mac_documents.schema)
+    late_price = spark.createDataFrame(
+        [("late", "Belta", 9.0, None, datetime(2024, 2, 1))], sources.big_mac_documents.schema
+    )
     sources, store = replace(sources, big_mac_documents=sources.big_mac_documents.union(late_price)), Store(spark)
     for until in (datetime(2024, 1, 3), datetime(2024, 1, 20), None, None):
         incremental.load_increment(sources, store, until)

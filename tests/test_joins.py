@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import EAGER_SKEW_SPLITTING, assert_same_rows, executed_plan, settings
-from viatica.operators.joins import attach_summary, join_children, outer_join, skew_join, translate
+from viatica.operators.joins import attach_summary, join_children, outer_join, salted_join, skew_join, translate
+from viatica.scratch import materialize
 
 
 def keyed(spark, name, *keys):
@@ -21,12 +22,16 @@ def even(spark, name):
 
 
 def test_outer_join_equals_chained_full_joins(spark):
-    a, b, c = keyed(spark, "a", "x", "x", "y", None), keyed(spark, "b", "x", "z", "z", None), keyed(spark, "c", "z", "w", "x", "x")
+    a, b, c = keyed(spark, "a", "x", "x", "y", None), keyed(spark, "b", "x", "z", "z", None), keyed(
+        spark, "c", "z", "w", "x", "x"
+    )
     assert_same_rows(outer_join([a, b, c], "key"), a.join(b, "key", "full").join(c, "key", "full"))
 
 
 def test_join_children_equals_chained_left_joins(spark):
-    parents, a, b = keyed(spark, "p", "x", "y", "z"), keyed(spark, "a", "x", "x", "orphan", None), keyed(spark, "b", "x", "y", "y")
+    parents, a, b = keyed(spark, "p", "x", "y", "z"), keyed(spark, "a", "x", "x", "orphan", None), keyed(
+        spark, "b", "x", "y", "y"
+    )
     assert_same_rows(join_children(parents, [a, b], "key"), parents.join(a, "key", "left").join(b, "key", "left"))
 
 
@@ -48,7 +53,9 @@ def test_keys_of_different_types_are_refused(spark):
     [
         pytest.param(lambda hot, a, b: skew_join(hot, a.groupBy("key").count(), ["key"]), id="with an aggregate"),
         pytest.param(lambda hot, a, b: skew_join(hot, skew_join(a, b, ["key"]), ["key"]), id="with another join"),
-        pytest.param(lambda hot, a, b: skew_join(hot, a, ["key"]).groupBy("key").agg(F.max("hot")), id="then aggregated"),
+        pytest.param(
+            lambda hot, a, b: skew_join(hot, a, ["key"]).groupBy("key").agg(F.max("hot")), id="then aggregated"
+        ),
         pytest.param(lambda hot, a, b: join_children(a, [b, hot], "key"), id="as the optional side"),
         pytest.param(lambda hot, a, b: outer_join([a, b, hot], "key"), id="in a full outer join"),
     ],
@@ -58,6 +65,15 @@ def test_a_hot_key_is_split_over_tasks(spark, join):
         assert "skew=true" in executed_plan(join(skewed(spark, "hot"), even(spark, "a"), even(spark, "b")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_balances_a_join_and_changes_no_row(spark, many_partitions, how):
+    rows, others = materialize(skewed(spark, "text")), even(spark, "a").where("key < 20000")
+    joined = salted_join(rows, others, "key", "text", how)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.25 * sum(sizes)
+    assert_same_rows(joined, rows.join(others, "key", how))
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(spark):
     rows = skewed(spark, "text")
     assert "BroadcastHashJoin" in executed_plan(attach_summary(rows, rows.groupBy("key").count(), ["key"]))

@@ -34,7 +34,10 @@ def least_error(x, y):
 
 
 def assert_lines_are_nearly_best(lines, points):
-    groups = {group: np.array([point[1:] for point in points if point[0] == group], float).T for group in {point[0] for point in points}}
+    groups = {
+        group: np.array([point[1:] for point in points if point[0] == group], float).T
+        for group in {point[0] for point in points}
+    }
     assert sorted(line[0] for line in lines) == sorted(group for group, (x, _) in groups.items() if len(set(x)) > 1)
     for group, n, intercept, slope, error in lines:
         x, y = groups[group]
@@ -44,7 +47,9 @@ def assert_lines_are_nearly_best(lines, points):
 
 
 def test_robust_trends_are_nearly_the_best_lines(spark, any_tables):
-    sql = f"SELECT continente, precio_big_mac, cost FROM ({definition('placed_facts')}) WHERE precio_big_mac IS NOT NULL"
+    sql = (
+        f"SELECT continente, precio_big_mac, cost FROM ({definition('placed_facts')}) WHERE precio_big_mac IS NOT NULL"
+    )
     assert_lines_are_nearly_best(robust_cost_trend(spark, any_tables).collect(), sql_rows(sql, any_tables)[1])
 
 
@@ -63,7 +68,8 @@ def test_least_absolute_lines_on_degenerate_groups(spark):
 
 def test_every_fact_with_positive_prices_gets_an_expected_cost(spark, any_tables):
     scored = expected_cost_model(spark, any_tables).collect()
-    sql = f"SELECT id_hecho, id_pais % 5 = 0, cost FROM ({definition('costed_facts')}) WHERE cost > 0 AND precio_big_mac > 0"
+    facts = f"({definition('costed_facts')}) WHERE cost > 0 AND precio_big_mac > 0"
+    sql = f"SELECT id_hecho, id_pais % 5 = 0, cost FROM {facts}"
     assert_same_rows([row[:3] for row in scored], sql_rows(sql, any_tables)[1])
     assert all(0 < row.predicted_cost < math.inf for row in scored)
     assert all(row.premium == pytest.approx(float(row[COST]) / row.predicted_cost) for row in scored)
@@ -75,7 +81,9 @@ def test_expected_cost_beats_the_big_mac_price_alone_on_unseen_countries(spark,
     x, y = (np.log(scored[name].astype(float)) for name in ("precio_big_mac", COST))
     line = np.polyfit(x[~scored.held_out], y[~scored.held_out], 1)
     assert scored.held_out.sum() >= 500
-    assert np.abs(np.log(scored.premium))[scored.held_out].mean() < np.abs(y - np.polyval(line, x))[scored.held_out].mean()
+    assert (
+        np.abs(np.log(scored.premium))[scored.held_out].mean() < np.abs(y - np.polyval(line, x))[scored.held_out].mean()
+    )
 
 
 def test_every_document_gets_a_lodging_price(spark, any_tables):
@@ -90,12 +98,16 @@ def test_lodging_predictions_halve_the_error_of_the_median(spark, sample_tables)
     known = impute_missing_lodging(spark, sample_tables).where("hospedaje > 0").toPandas()
     tested, median = known[known.held_out], known.hospedaje[~known.held_out].median()
     assert len(tested) >= 500
-    assert np.abs(np.log(tested.predicted / tested.hospedaje)).mean() < 0.5 * np.abs(np.log(median / tested.hospedaje)).mean()
+    assert np.abs(np.log(tested.predicted / tested.hospedaje)).mean() < 0.5 * np.abs(
+        np.log(median / tested.hospedaje)
+    ).mean()
 
 
 def test_held_out_values_never_influence_a_prediction(spark, awkward_tables):
     facts = read_daily_costs(spark, awkward_tables).where(f"{COST} > 0").withColumn("held_out", F.expr("id_pais < 9"))
-    documents = with_prices(Store(spark, awkward_tables).read(COST_DOCUMENTS)).withColumn("held_out", F.expr("doc_id LIKE '%a'"))
+    documents = with_prices(Store(spark, awkward_tables).read(COST_DOCUMENTS)).withColumn(
+        "held_out", F.expr("doc_id LIKE '%a'")
+    )
     for model, rows, label, kept in (
         (score_cost_premium, facts, COST, ("id_hecho", "predicted_cost")),
         (predict_lodging, documents, "hospedaje", ("doc_id", "predicted")),
@@ -113,7 +125,10 @@ def test_countries_lie_nearest_to_their_own_cluster(spark, any_tables):
     clustered = cost_profile_clusters(spark, any_tables)
     shares = ", ".join(f"sum({cost})::DOUBLE / sum(cost)::DOUBLE" for cost in COSTS)
     facts = f"({definition('costed_facts')}) WHERE nombre_pais IS NOT NULL AND COLUMNS('^costo_.*') > 0"
-    assert_same_rows(clustered.select("nombre_pais", *SHARES), sql_rows(f"SELECT nombre_pais, {shares} FROM {facts} GROUP BY 1", any_tables)[1])
+    assert_same_rows(
+        clustered.select("nombre_pais", *SHARES),
+        sql_rows(f"SELECT nombre_pais, {shares} FROM {facts} GROUP BY 1", any_tables)[1],
+    )
 
     countries = clustered.toPandas()
     if len(countries):

@@ -56,7 +56,9 @@ def test_fuzzy_matches_equal_brute_force(spark, any_tables):
     unmatched, countries = unmatched_and_countries(any_tables)
     expected = []
     for name, n_documents in unmatched.items():
-        near = [(distance, key, country) for country, key in countries.items() if (distance := edits(name, country)) <= 2]
+        near = [
+            (distance, key, country) for country, key in countries.items() if (distance := edits(name, country)) <= 2
+        ]
         distance, key, country = min(near, default=(None, None, None))
         expected.append((name, n_documents, key, country, distance, sum(other[0] == distance for other in near)))
     assert_same_rows(fuzzy_name_match(spark, any_tables), expected)

@@ -76,17 +76,25 @@ def test_near_in_time_join_finds_each_pair_once(spark, hours):
 
 @pytest.mark.parametrize("steady", [False, True])
 def test_validity_periods_are_the_runs_of_equal_state(spark, steady):
-    rows = [(key, time, n, "x" if steady and key == "hot" else state) for key, time, n, state in events(6, 300, nulls=False)]
+    rows = [
+        (key, time, n, "x" if steady and key == "hot" else state) for key, time, n, state in events(6, 300, nulls=False)
+    ]
     expected = []
     for key, observations in groupby(sorted(rows), lambda row: row[0]):
         runs = [list(run) for _, run in groupby(observations, lambda row: row[3])]
         ends = [run[0][1] for run in runs[1:]] + [None]
-        expected += [(key, version, run[0][3], run[0][1], end, len(run)) for version, (run, end) in enumerate(zip(runs, ends), 1)]
-    assert_same_rows(validity_periods(spark.createDataFrame(rows, EVENTS), ["key"], "time", ["id"], ["state"]), expected)
+        expected += [
+            (key, version, run[0][3], run[0][1], end, len(run)) for version, (run, end) in enumerate(zip(runs, ends), 1)
+        ]
+    assert_same_rows(
+        validity_periods(spark.createDataFrame(rows, EVENTS), ["key"], "time", ["id"], ["state"]), expected
+    )
 
 
 def test_latest_takes_one_whole_row_and_null_is_oldest(spark):
-    rows = spark.createDataFrame([("a", None, 9, "old"), ("a", 1, 1, "tied"), ("a", 1, 2, None)], "key string, t int, id int, v string")
+    rows = spark.createDataFrame(
+        [("a", None, 9, "old"), ("a", 1, 1, "tied"), ("a", 1, 2, None)], "key string, t int, id int, v string"
+    )
     assert latest(rows, ["key"], ["t", "id"]).collect() == [("a", 1, 2, None)]
 
 

@@ -9,11 +9,12 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, executed_plan, sql_rows
 from viatica.definitions import definition
 from viatica.operators.boxplot import box_summary
 from viatica.operators.quantiles import histogram, overall_quantiles, quantiles, rank_values
-from viatica.reports.distribution import iterative_outlier_trim
+from viatica.reports.daily_cost import read_points
+from viatica.reports.distribution import CONTINENT, cost_histogram, iterative_outlier_trim
 
 POINTS = {"lowest": 0, "tiny": 0.001, "q1": 0.25, "median": 0.5, "p85": 0.85, "highest": 1}
 
@@ -52,7 +53,9 @@ def test_quantiles_match_numpy(spark, many_partitions, draw):
 
 def test_values_are_ranked_across_bands(spark):
     ranked = rank_values(counts_of(spark, [-500.0, 1000.0, 1000.0, 1000.01, 9e9], "double"), ["g"])
-    assert_same_rows(ranked.select("value", "n_below", "n"), [(-500.0, 0, 5), (1000.0, 1, 5), (1000.01, 3, 5), (9e9, 4, 5)])
+    assert_same_rows(
+        ranked.select("value", "n_below", "n"), [(-500.0, 0, 5), (1000.0, 1, 5), (1000.01, 3, 5), (9e9, 4, 5)]
+    )
 
 
 def test_each_overall_quantile_skips_only_its_own_nulls(spark):
@@ -79,6 +82,11 @@ def test_box_summary(spark, values, box):
     assert summary.select("q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers").first() == box
 
 
+def test_a_box_plot_scans_its_rows_once(spark, sample_tables):
+    boxes = box_summary(cost_histogram(read_points(spark, sample_tables)), CONTINENT)
+    assert executed_plan(boxes).count("FileScan") == 2
+
+
 def test_trimming_matches_a_plain_loop(spark, any_tables):
     costs = defaultdict(list)
     for continent, cost in sql_rows(f"SELECT continente, cost FROM ({definition('placed_facts')})", any_tables)[1]:
@@ -92,5 +100,7 @@ def test_trimming_matches_a_plain_loop(spark, any_tables):
             if inside == kept:
                 break
             kept, passes = inside, passes + 1
-        expected.append((continent, passes, len(kept), len(values) - len(kept), kept[0], kept[-1], float(exact_quantile(kept, 0.5))))
+        expected.append(
+            (continent, passes, len(kept), len(values) - len(kept), kept[0], kept[-1], float(exact_quantile(kept, 0.5)))
+        )
     assert_same_rows(iterative_outlier_trim(spark, any_tables), expected)

@@ -93,7 +93,9 @@ def test_a_batch_that_stops_before_or_after_its_commit_counts_once(landing, alia
             raise InterruptedError
 
     landing.deliver(BIG_MAC_DOCUMENTS, [price("a", "Bélta", 4.0, 50), price("b", None, 1.0, 99)])
-    landing.deliver(BIG_MAC_DOCUMENTS, [price("c", "Belta", 5.0, 50, inserted=1), price("d", "Belta", float("nan"), 99)])
+    landing.deliver(
+        BIG_MAC_DOCUMENTS, [price("c", "Belta", 5.0, 50, inserted=1), price("d", "Belta", float("nan"), 99)]
+    )
     landing.deliver(BIG_MAC_DOCUMENTS, [price("e", "Bélta", 6.0, 10, inserted=999), price("f", "Bélta", 7.0, None)])
     start = partial(upserts.track_latest_prices, landing.stream(BIG_MAC_DOCUMENTS), aliases, landing.output)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -106,7 +108,12 @@ def test_a_batch_that_stops_before_or_after_its_commit_counts_once(landing, alia
 def test_weeks_count_late_documents_apart(landing):
     for documents in (
         [cost("a", 10), cost("b", 99, observed=168, inserted=5000), cost("c", 1, continent=None)],
-        [cost("d", 30, observed=167, inserted=335), cost("e", 99, inserted=168.001), cost("f", None), cost("g", 1, observed=None)],
+        [
+            cost("d", 30, observed=167, inserted=335),
+            cost("e", 99, inserted=168.001),
+            cost("f", None),
+            cost("g", 1, observed=None),
+        ],
     ):
         landing.deliver(COST_DOCUMENTS, documents)
         upserts.track_weekly_costs(landing.stream(COST_DOCUMENTS), landing.output).awaitTermination()
@@ -117,14 +124,21 @@ def test_weeks_count_late_documents_apart(landing):
 def test_either_side_of_a_pair_may_arrive_first(landing, aliases):
     for costs, prices in (
         ([cost("early", 1), cost("much later", 1, observed=9000)], [price("waiting", "Belta", 2.0, 0)]),
-        ([cost("together", 1, observed=721)], [price("edge", "Alfa", 3.0, 720), price("too far", "Alfa", 3.0, -720.001)]),
+        (
+            [cost("together", 1, observed=721)],
+            [price("edge", "Alfa", 3.0, 720), price("too far", "Alfa", 3.0, -720.001)],
+        ),
         ([cost("late", None, name="Bélta"), cost("timeless", 1, observed=None)], [price("no price", "Alfa", None, 0)]),
     ):
         landing.deliver(COST_DOCUMENTS, costs)
         landing.deliver(BIG_MAC_DOCUMENTS, prices)
         streams = landing.stream(COST_DOCUMENTS), landing.stream(BIG_MAC_DOCUMENTS)
         pairing.pair_costs_with_prices(*streams, aliases, landing.output).awaitTermination()
-    expected = [("early", "edge", "Alfa", 1.0, 3.0), ("together", "edge", "Alfa", 1.0, 3.0), ("late", "waiting", "Bélta", None, 2.0)]
+    expected = [
+        ("early", "edge", "Alfa", 1.0, 3.0),
+        ("together", "edge", "Alfa", 1.0, 3.0),
+        ("late", "waiting", "Bélta", None, 2.0),
+    ]
     assert_same_rows(landing.result().read(pairing.COST_PRICE_PAIRS), expected)
 
 
@@ -138,7 +152,9 @@ def test_streamed_records_equal_a_batch_integration(spark, landing, awkward_tabl
 
 
 def test_alerts_are_raised_strictly_outside_the_fences(spark, landing):
-    points = spark.createDataFrame([("Norte", Decimal(n)) for n in (1, 2, 3, 4, 5)], f"continente string, {COST} decimal(13,2)")
+    points = spark.createDataFrame(
+        [("Norte", Decimal(n)) for n in (1, 2, 3, 4, 5)], f"continente string, {COST} decimal(13,2)"
+    )
     for documents in (
         [cost("on the fence", 7.004), cost("high", 7.005), cost("overflow", 1e9)],
         [cost("low", -1.01), cost("elsewhere", 99, continent="Sur"), cost("no price", None)],
@@ -146,7 +162,9 @@ def test_alerts_are_raised_strictly_outside_the_fences(spark, landing):
         landing.deliver(COST_DOCUMENTS, documents)
         enrichment.alert_on_outliers(landing.stream(COST_DOCUMENTS), points, landing.output).awaitTermination()
     alerts = landing.result().read(enrichment.COST_ALERTS).drop("pais", "continente")
-    assert_same_rows(alerts, [("high", Decimal("7.01"), -1.0, 7.0, "high"), ("low", Decimal("-1.01"), -1.0, 7.0, "low")])
+    assert_same_rows(
+        alerts, [("high", Decimal("7.01"), -1.0, 7.0, "high"), ("low", Decimal("-1.01"), -1.0, 7.0, "low")]
+    )
 
 
 def test_small_batches_wait_beside_a_large_table_until_they_are_many(spark):

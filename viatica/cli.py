@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 import viatica
 from viatica import filesystem
-from viatica.model import AGEING_FILE, ALIASES, COLLECTIONS, COST_FILE, SOURCE_TABLES
+from viatica.model import (
+    AGEING_FILE,
+    ALIASES,
+    BIG_MAC_DOCUMENTS,
+    COLLECTIONS,
+    COST_DOCUMENTS,
+    COST_FILE,
+    JSON_LINES,
+    SOURCE_TABLES,
+)
 from viatica.operators.constraints import ConstraintError
 from viatica.plans import deliveries, incremental
 from viatica.plans.analyze import analyze
@@ -32,6 +41,9 @@ from viatica.sources.database import Database
 from viatica.sources.documents import DocumentSource
 from viatica.sources.files import read_csv_delivery
 from viatica.sources.store import ConcurrentCommitError, Store, read_tables
+from viatica.streaming import enrichment, pairing, upserts
+from viatica.streaming.running import stream_table, stream_tagged_lines
+from viatica.tables import Table
 
 log = logging.getLogger("viatica")
 
@@ -74,7 +86,9 @@ def find_queries() -> dict[str, Query]:
 
 def _seed(spark: SparkSession, arguments: Arguments) -> None:
     """Load the ageing and cost CSV files into the three source tables."""
-    store = seed(spark, arguments.ageing_csv, arguments.cost_csv, arguments.output, arguments.strict, arguments.multiline)
+    store = seed(
+        spark, arguments.ageing_csv, arguments.cost_csv, arguments.output, arguments.strict, arguments.multiline
+    )
     if arguments.publish_to:
         database = _database(spark, arguments.publish_to)
         database.create(*SOURCE_TABLES)
@@ -121,6 +135,34 @@ def _increment(spark: SparkSession, arguments: Arguments) -> None:
         incremental.compact_records(store)
 
 
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a streaming job over the files that land in a folder named after each of its input tables."""
+
+    def landed(table: Table) -> DataFrame:
+        return stream_table(spark, f"{arguments.landing}/{table.name}", table, arguments.files_per_batch)
+
+    def aliases() -> DataFrame:
+        return Store(spark, arguments.tables).read(ALIASES)
+
+    sink = {"output": arguments.output, "interval": arguments.interval}
+    match arguments.name:
+        case "documents":
+            lines = stream_tagged_lines(spark, f"{arguments.landing}/{JSON_LINES.name}", arguments.files_per_batch)
+            query = upserts.ingest_documents(lines, **sink)
+        case "prices":
+            query = upserts.track_latest_prices(landed(BIG_MAC_DOCUMENTS), aliases(), **sink)
+        case "weeks":
+            query = upserts.track_weekly_costs(landed(COST_DOCUMENTS), **sink)
+        case "pairs":
+            query = pairing.pair_costs_with_prices(*map(landed, COLLECTIONS), aliases(), **sink)
+        case "records":
+            *tables, prices = read_tables(spark, arguments.tables, *SOURCE_TABLES, BIG_MAC_DOCUMENTS)
+            query = enrichment.integrate_arrivals(Sources(*tables, landed(COST_DOCUMENTS), prices, aliases()), **sink)
+        case "alerts":
+            query = enrichment.alert_on_outliers(landed(COST_DOCUMENTS), read_points(spark, arguments.tables), **sink)
+    query.awaitTermination()
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a report, check or model (see the list command), and show its first rows or write them all."""
     rows = find_queries()[arguments.name](spark, arguments.location)
@@ -205,6 +247,11 @@ def _parser() -> argparse.ArgumentParser:
     catching_up = command(_increment, output="location of the integrated records")
     add_sources(catching_up)
     catching_up.add_argument("--compact", action="store_true", help="then rewrite the table without replaced rows")
+    streaming = command(_stream, landing="folder of landing folders", output="location of results and checkpoint")
+    streaming.add_argument("name", choices=("documents", "prices", "weeks", "pairs", "records", "alerts"))
+    streaming.add_argument("--tables", default=".", help="location of the tables that the job looks documents up in")
+    streaming.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
+    streaming.add_argument("--files-per-batch", type=int)
     querying = command(_query)
     querying.add_argument("name", choices=sorted(find_queries()), metavar="name")
     querying.add_argument("location", help="location of the tables that the query reads")

@@ -25,4 +25,6 @@ def definition(name: str, *other_folders: Path) -> str:
 
 @cache
 def _files(other_folders: tuple[Path, ...]) -> dict[str, Path]:
-    return {file.stem: file for folder in (Path(__file__).parent, *other_folders) for file in folder.glob("*/sql/*.sql")}
+    return {
+        file.stem: file for folder in (Path(__file__).parent, *other_folders) for file in folder.glob("*/sql/*.sql")
+    }

@@ -23,6 +23,18 @@ def round_half_even(value: Column | str) -> Column:
     return F.bround(value, 0).cast("bigint")
 
 
+def to_cents(price: str) -> Column:
+    """A double as decimal(10,2), rounded half away from zero as it is written, or null if it does not fit.
+
+    Spark's cast does that by printing the double, which is slow. It only matters near a half cent,
+    as for 1.005, whose double is slightly less. All other prices are rounded by arithmetic.
+    """
+    cents = f"rint(`{price}` * 100)"
+    is_clear = f"abs({cents}) < 1e10 AND abs(`{price}` * 100 - {cents}) < 0.499"
+    by_arithmetic = f"cast(bigint({cents}) * 0.01 AS decimal(10,2))"
+    return F.expr(f"if({is_clear}, {by_arithmetic}, try_cast(`{price}` AS decimal(10,2)))")
+
+
 def log_scale(value: Column | str) -> Column:
     """The position on a base-10 logarithmic axis, or null for a value that is not positive."""
     return F.log10(value)

@@ -101,7 +101,9 @@ RECORD_FIELDS = (
 # The star schema.
 
 DIMENSION = Table(
-    "dim_pais", (Field("id_pais", "bigint"), Field("nombre_pais", "string", max_length=100), *_ATTRIBUTES), key="id_pais"
+    "dim_pais",
+    (Field("id_pais", "bigint"), Field("nombre_pais", "string", max_length=100), *_ATTRIBUTES),
+    key="id_pais",
 )
 FACTS = Table(
     "hechos_indicadores_pais",

@@ -24,7 +24,9 @@ def score_cost_premium(facts: DataFrame) -> DataFrame:
 
     Every country weighs the same, or the few with most facts would decide the model.
     """
-    facts = facts.withColumns({"log_cost": _log(COST), "log_big_mac": _log("precio_big_mac"), "log_population": _log("poblacion")})
+    facts = facts.withColumns(
+        {"log_cost": _log(COST), "log_big_mac": _log("precio_big_mac"), "log_population": _log("poblacion")}
+    )
     facts = facts.withColumn("ageing", F.col("tasa_envejecimiento").cast("double"))
     training = facts.where("NOT held_out")
     model = fit_additive_model(
@@ -70,8 +72,12 @@ def impute_missing_lodging(spark: SparkSession, location: str) -> DataFrame:
     Documents whose hexadecimal id ends in 0 or 8, one in eight, are held out.
     """
     documents = with_prices(Store(spark, location).read(COST_DOCUMENTS))
-    documents = materialize(documents.selectExpr("doc_id", "pais", "capital", *CATEGORIES, "right(doc_id, 1) IN ('0', '8') AS held_out"))
-    return predict_lodging(documents).selectExpr("doc_id", "held_out", "hospedaje", "predicted", "coalesce(hospedaje, predicted) AS filled")
+    documents = materialize(
+        documents.selectExpr("doc_id", "pais", "capital", *CATEGORIES, "right(doc_id, 1) IN ('0', '8') AS held_out")
+    )
+    return predict_lodging(documents).selectExpr(
+        "doc_id", "held_out", "hospedaje", "predicted", "coalesce(hospedaje, predicted) AS filled"
+    )
 
 
 def _log(column: str) -> Column:

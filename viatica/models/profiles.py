@@ -30,7 +30,8 @@ def cluster_rows(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0
     means = labelled.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in features))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in features)
     # There are at most k means to broadcast.
-    return labelled.join(F.broadcast(means), "cluster").selectExpr(*rows.columns, "cluster", f"sqrt({squares}) AS distance")
+    with_means = labelled.join(F.broadcast(means), "cluster")
+    return with_means.selectExpr(*rows.columns, "cluster", f"sqrt({squares}) AS distance")
 
 
 def cost_profile_clusters(spark: SparkSession, warehouse: str, k: int = 5) -> DataFrame:
@@ -42,5 +43,8 @@ def cost_profile_clusters(spark: SparkSession, warehouse: str, k: int = 5) -> Da
         *(f"sum({column}) AS {category}" for category, column in zip(CATEGORIES, COSTS)),
         f"sum({COST}) AS total",
     )
-    shares = (F.expr(f"double(sum({category})) / double(sum(total)) AS {share}") for category, share in zip(CATEGORIES, SHARES))
+    shares = (
+        F.expr(f"double(sum({category})) / double(sum(total)) AS {share}")
+        for category, share in zip(CATEGORIES, SHARES)
+    )
     return cluster_rows(totals.where("nombre_pais IS NOT NULL").groupBy("nombre_pais").agg(*shares), SHARES, k)

@@ -32,8 +32,13 @@ def alias_dictionary_audit(spark: SparkSession, location: str) -> DataFrame:
         countries.selectExpr("nombre_pais AS name", "1 AS listed"),
         document_spellings(store).withColumnRenamed("pais", "name"),
     ]
-    profile = "struct(count(targeted) AS n_entries, count(translated) > 0 AS changes, count(listed) > 0 AS is_country, sum(n_documents) AS n_documents)"
-    names = union_all(facts_about_names).groupBy("name").agg(F.expr(profile))
+    profile = F.struct(
+        F.expr("count(targeted) AS n_entries"),
+        F.expr("count(translated) > 0 AS changes"),
+        F.expr("count(listed) > 0 AS is_country"),
+        F.expr("sum(n_documents) AS n_documents"),
+    )
+    names = union_all(facts_about_names).groupBy("name").agg(profile)
     with_target = skew_join(aliases, names.toDF("nombre_destino", "target"), ["nombre_destino"])
     return with_target.join(names.toDF("nombre_origen", "origin"), "nombre_origen").selectExpr(
         "nombre_origen",
@@ -71,6 +76,8 @@ def alias_name_clusters(spark: SparkSession, location: str) -> DataFrame:
     store = Store(spark, location)
     names = name_families(store.read(ALIASES), store.read(COUNTRIES))
     clusters = names.groupBy("family").agg(
-        F.min("nombre").alias("cluster_name"), F.count("*").alias("n_names"), F.count_if("is_country").alias("n_countries")
+        F.min("nombre").alias("cluster_name"),
+        F.count("*").alias("n_names"),
+        F.count_if("is_country").alias("n_countries"),
     )
     return skew_join(names, clusters, ["family"]).select("nombre", "cluster_name", "n_names", "n_countries")

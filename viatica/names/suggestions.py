@@ -23,6 +23,7 @@ from viatica.operators.columns import union_all
 from viatica.operators.joins import attach_summary, skew_join
 from viatica.scratch import materialize
 from viatica.session import run_together
+from viatica.sizing import use_all_cores
 from viatica.sources.store import Store
 
 # Two names with a capitalised word that starts alike. Each is: text before, stem, ending, text after.
@@ -35,7 +36,11 @@ _MIN_PATTERN_SHARE = 0.001
 
 
 def suggest_aliases(
-    spellings: DataFrame, cost_documents: DataFrame, countries: DataFrame, aliases: DataFrame, min_confidence: float = 0.5
+    spellings: DataFrame,
+    cost_documents: DataFrame,
+    countries: DataFrame,
+    aliases: DataFrame,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
     """Propose an entry for each of ``spellings`` (see ``document_spellings``) that reaches no country.
 
@@ -43,14 +48,7 @@ def suggest_aliases(
     confident proposal are left out; many belong to no listed country at all.
     """
     listed = countries.selectExpr("nombre_pais AS country", "id_pais")
-    spellings = materialize(
-        skew_join(
-            spellings.join(aliases.toDF("pais", "current_target"), "pais", "left").withColumn("reached", F.coalesce("current_target", "pais")),
-            listed.selectExpr("country AS reached", "true AS is_matched"),
-            ["reached"],
-            "left",
-        ).where("is_matched IS NULL OR reached != pais")
-    )
+    spellings = materialize(_foreign_spellings(spellings, countries, aliases))
     clue_sets = run_together(
         spellings.sparkSession,
         lambda: materialize(_value_clues(cost_documents, countries)),
@@ -58,9 +56,8 @@ def suggest_aliases(
         lambda: materialize(_family_clues(countries, aliases)),
     )
     clues = union_all(clue_sets).join(spellings, "pais")
-    odds = clues.groupBy("clue").agg(
-        F.expr("(count_if(is_matched AND country = reached) + 1) / (count_if(is_matched AND country != reached) + 1) AS odds")
-    )
+    right, wrong = (F.expr(f"count_if(is_matched AND country {test} reached)") for test in ("=", "!="))
+    odds = clues.groupBy("clue").agg(((right + 1) / (wrong + 1)).alias("odds"))
     # A spelling has at most one row per kind of clue from here on.
     spelling = ["pais", "current_target", "n_documents"]
     proposals = (
@@ -73,14 +70,30 @@ def suggest_aliases(
         .select("*", "best.*")
     )
     return skew_join(proposals, listed, ["country"]).selectExpr(
-        "pais AS nombre_origen", "country AS nombre_destino", "id_pais", "current_target", "n_documents", "clues", "confidence"
+        "pais AS nombre_origen",
+        "country AS nombre_destino",
+        "id_pais",
+        "current_target",
+        "n_documents",
+        "clues",
+        "confidence",
     )
 
 
 def learned_alias_suggestions(spark: SparkSession, location: str) -> DataFrame:
     """New and corrected dictionary entries for the document names that reach no country."""
     store = Store(spark, location)
-    return suggest_aliases(document_spellings(store), store.read(COST_DOCUMENTS), store.read(COUNTRIES), store.read(ALIASES))
+    return suggest_aliases(
+        document_spellings(store), store.read(COST_DOCUMENTS), store.read(COUNTRIES), store.read(ALIASES)
+    )
+
+
+def _foreign_spellings(spellings: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The spellings to learn from, whose entry has ``reached`` a country, and those that are not matched."""
+    looked_up = spellings.join(aliases.toDF("pais", "current_target"), "pais", "left")
+    translated = looked_up.withColumn("reached", F.coalesce("current_target", "pais"))
+    names = countries.selectExpr("nombre_pais AS reached", "true AS is_matched")
+    return skew_join(translated, names, ["reached"], "left").where("is_matched IS NULL OR reached != pais")
 
 
 def _sole_country(holders: DataFrame, *key: str) -> DataFrame:
@@ -119,10 +132,13 @@ def _rewrite_clues(spellings: DataFrame, listed: DataFrame, aliases: DataFrame)
     Entries are read in both directions, as some countries are listed under their foreign name.
     """
     both_ways = r"explode(array(nombre_origen || '\n' || nombre_destino, nombre_destino || '\n' || nombre_origen))"
+    without_stem = F.regexp_replace("pair", _SHARED_STEM, "\n".join(f"${group}" for group in _PARTS.values()))
     examples = materialize(
-        aliases.select(F.expr(both_ways).alias("pair"))
-        .where(F.col("pair").rlike(_SHARED_STEM))
-        .groupBy(*(F.regexp_extract("pair", _SHARED_STEM, group).alias(name) for name, group in _PARTS.items()))
+        use_all_cores(aliases)
+        .select(F.expr(both_ways).alias("pair"))
+        .select(F.explode(F.array(F.split(without_stem, "\n"))).alias("parts"))
+        .where(F.size("parts") == len(_PARTS))
+        .groupBy(*(F.get("parts", index).alias(name) for index, name in enumerate(_PARTS)))
         .count()
     )
     enough = F.greatest(F.lit(2), _MIN_PATTERN_SHARE * examples.agg(F.sum("count")).scalar())

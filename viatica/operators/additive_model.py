@@ -43,8 +43,9 @@ def fit_additive_model(
     ``categories`` maps a column to its prior weight: a category with that much weight of its own
     gets half of its mean residual, so thinly observed ones stay near zero. ``weight`` is SQL.
     """
-    rows = materialize(rows.where(F.isnotnull(label)).selectExpr(label, *numbers, *categories, f"{weight} AS _weight"))
-    lowest, highest, *means = rows.agg(F.min(label), F.max(label), *map(F.avg, numbers)).first()
+    labelled = rows.where(F.isnotnull(label))
+    training = materialize(labelled.selectExpr(label, *numbers, *categories, f"{weight} AS _weight"))
+    lowest, highest, *means = training.agg(F.min(label), F.max(label), *map(F.avg, numbers)).first()
     if lowest is None:
         return AdditiveModel(F.lit(None).cast("double"), {}, None, None)
 
@@ -52,25 +53,34 @@ def fit_additive_model(
     terms = ["1D"]
     for name, mean in zip(numbers, means):
         terms += [f"coalesce(`{name}` - {mean or 0.0!r}D, 0D)", f"double(`{name}` IS NULL)"]
-    coefficients = _least_squares(rows, terms, label)
-    linear = F.expr(" + ".join(f"{coefficient!r}D * {term}" for coefficient, term in zip(coefficients, terms)))
-
-    residuals = rows.withColumn("_residual", F.col(label) - linear)
-    cells = materialize(
-        residuals.groupBy(*categories).agg(F.expr("sum(_weight) AS weight"), F.expr("sum(_weight * _residual) AS unexplained"))
-    )
-    offsets = {}
-    for category, prior in categories.items():
-        offsets[category] = materialize(cells.groupBy(category).agg(F.expr(f"sum(unexplained) / (sum(weight) + {prior}) AS _offset")))
-        cells = skew_join(cells, offsets[category], [category], "left")
-        cells = cells.withColumn("unexplained", F.expr("unexplained - weight * coalesce(_offset, 0)")).drop("_offset")
+    linear = _least_squares(training, terms, label)
+    offsets = _fit_offsets(training.withColumn("_residual", F.col(label) - linear), categories)
     return AdditiveModel(linear, offsets, lowest, highest)
 
 
-def _least_squares(rows: DataFrame, terms: Sequence[str], label: str) -> list[float]:
+def _least_squares(rows: DataFrame, terms: Sequence[str], label: str) -> Column:
     """Sum the normal equations on the cluster and solve the small system. Redundant terms do no harm."""
-    design = rows.selectExpr("_weight", *(f"{term} AS t{index}" for index, term in enumerate([*terms, f"`{label}`"])))
-    upper = np.triu_indices(len(terms) + 1)
-    products = np.zeros((len(terms) + 1, len(terms) + 1))
-    products[upper] = products.T[upper] = design.selectExpr(*(f"sum(_weight * t{i} * t{j})" for i, j in zip(*upper))).first()
-    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-12)[0].tolist()
+    columns = [*terms, f"`{label}`"]
+    design = rows.selectExpr("_weight", *(f"{term} AS t{index}" for index, term in enumerate(columns)))
+    upper = np.triu_indices(len(columns))
+    sums = design.selectExpr(*(f"sum(_weight * t{i} * t{j})" for i, j in zip(*upper))).first()
+    products = np.zeros((len(columns), len(columns)))
+    products[upper] = products.T[upper] = sums
+    coefficients = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-12)[0].tolist()
+    return F.expr(" + ".join(f"{coefficient!r}D * {term}" for coefficient, term in zip(coefficients, terms)))
+
+
+def _fit_offsets(residuals: DataFrame, categories: Mapping[str, float]) -> dict[str, DataFrame]:
+    """Let each category in turn explain what the ones before it left, working on sums per combination."""
+    sums = F.expr("sum(_weight) AS weight"), F.expr("sum(_weight * _residual) AS unexplained")
+    cells = materialize(residuals.groupBy(*categories).agg(*sums))
+    offsets = {}
+    for category, prior in categories.items():
+        offset = F.expr(f"sum(unexplained) / (sum(weight) + {prior}) AS _offset")
+        offsets[category] = materialize(cells.groupBy(category).agg(offset))
+        cells = (
+            skew_join(cells, offsets[category], [category], "left")
+            .withColumn("unexplained", F.expr("unexplained - weight * coalesce(_offset, 0)"))
+            .drop("_offset")
+        )
+    return offsets

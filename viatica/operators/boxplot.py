@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatica.operators.columns import union_all
 from viatica.operators.joins import skew_join
+from viatica.operators.ordering import number_rows
 from viatica.operators.quantiles import QUARTILES, interpolate, quantiles, rank_values
 from viatica.scratch import materialize
 
@@ -43,14 +44,9 @@ def box_summary(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_by_median(groups: DataFrame, by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number groups from 1 by ``median``, highest first, with ties in the order of their keys.
-
-    This sorts one summary row per group in a window, which suits the categories of a chart, such
-    as continents or regions. ``ordering.number_rows`` is for lists that grow with the data.
-    """
-    window = Window.partitionBy(*within).orderBy(F.desc("median"), *by)
-    return groups.withColumn(name, F.row_number().over(window).cast("bigint"))
+def rank_by_median(groups: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Number groups from 1 by ``median``, highest first, with ties in the order of their keys."""
+    return number_rows(groups, [F.desc("median"), *by], name).select(*groups.columns, name)
 
 
 def trim_outliers(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -80,7 +76,9 @@ def trim_outliers(counts: DataFrame, by: Sequence[str]) -> DataFrame:
             )
         )
         settled.append(trimmed.where("n_kept = n"))
-        stretches = trimmed.where("n_kept < n").selectExpr(*by, "passes + 1 AS passes", "next_start AS start", "n_kept AS n")
+        stretches = trimmed.where("n_kept < n").selectExpr(
+            *by, "passes + 1 AS passes", "next_start AS start", "n_kept AS n"
+        )
         if stretches.isEmpty():
             return union_all(settled).selectExpr(
                 *by, "passes", "n_kept", "n_all - n_kept AS n_removed", "lowest", "highest", "median"

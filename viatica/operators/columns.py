@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from viatica.tables import Field
+from viatica.tables import Field, Table
 
 
 def conform(rows: DataFrame, declared: Iterable[Field]) -> DataFrame:
@@ -43,6 +43,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def stack_tables(frames: Mapping[Table, DataFrame], label: str) -> DataFrame:
+    """``union_all`` with the name of each frame's table in a first column."""
+    return union_all(rows.select(F.lit(table.name).alias(label), "*") for table, rows in frames.items())
+
+
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """One row per label, for summaries that must show a label even when no data has it."""
     return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

@@ -11,21 +11,23 @@ from viatica.functions.missing import all_present
 from viatica.operators.joins import skew_join
 from viatica.operators.quantiles import histogram, rank_values
 from viatica.scratch import materialize
+from viatica.session import run_together
 
 
 def correlations(rows: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
-    """``n``, ``pearson`` and ``spearman`` over the rows that have both values, which share one type.
+    """``n``, ``pearson`` and ``spearman`` over the rows that have both values.
 
     Tied values share the mean of their positions. Ranks are worked out per distinct value and then
     looked up, so the rows themselves are never sorted.
     """
-    pairs = rows.select(*by, x, y).where(all_present(x, y))
-    axes = [*by, "_axis"]
-    ranked = rank_values(histogram(pairs.unpivot(list(by), [x, y], "_axis", "value"), axes, "value"), axes)
-    ranks = materialize(ranked.select(*axes, "value", F.expr("n_below + (n_rows + 1) / 2 AS rank")))
-    for axis, rank in ((x, "_x_rank"), (y, "_y_rank")):
-        of_axis = ranks.where(F.col("_axis") == axis).drop("_axis").toDF(*by, axis, rank)
-        pairs = skew_join(pairs, of_axis, [*by, axis])
+    complete = rows.select(*by, x, y).where(all_present(x, y))
+
+    def ranks_of(column: str, name: str) -> DataFrame:
+        ranked = rank_values(histogram(complete, by, column), by)
+        return materialize(ranked.selectExpr(*by, f"value AS `{column}`", f"n_below + (n_rows + 1) / 2 AS {name}"))
+
+    x_ranks, y_ranks = run_together(rows.sparkSession, lambda: ranks_of(x, "_x_rank"), lambda: ranks_of(y, "_y_rank"))
+    pairs = skew_join(skew_join(complete, y_ranks, [*by, y]), x_ranks, [*by, x])
     return pairs.groupBy(*by).agg(
         F.count("*").alias("n"), _pearson(x, y).alias("pearson"), _pearson("_x_rank", "_y_rank").alias("spearman")
     )

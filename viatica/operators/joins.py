@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from viatica.operators.columns import union_all
 from viatica.scratch import materialize
+from viatica.sizing import is_small, sample_of, scanned_bytes
+
+# A key is salted if it holds more than one in this many rows, so there are fewer such keys than this.
+_DOMINANT_ONE_IN = 25
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +36,29 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return joined.drop("_key_hash")
 
 
+def salted_join(
+    rows: DataFrame, others: DataFrame, key: str, row_id: str, how: str = "inner", sample: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left ``skew_join`` that also deals the dominant keys of ``rows`` out to all tasks.
+
+    Adaptive execution only steps in once a partition is very large and five times the median. For
+    the joins that carry most of a job's work, the few dominant keys are found in a sample first.
+    Their rows are spread by ``row_id``, and only their partners in ``others`` are copied.
+
+    Pass a cheaper ``sample`` of the key column if ``rows`` is costly to compute. Nothing is sampled
+    when either side is small enough for Spark to broadcast.
+    """
+    if is_small(rows) or is_small(others) or scanned_bytes(rows) is None:
+        return skew_join(rows, others, [key], how)
+    dominant = _dominant_keys(sample_of(rows) if sample is None else sample, key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # With no more salts than a key has rows, the copies never outnumber the joined rows.
+    salts = F.when(F.col(key).isin(list(dominant)), min([4 * partitions, *dominant.values()])).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(dealt, copied, [key, "_salt"], how).drop("_salt")
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-group summary back to detail rows, without moving them if it turns out small.
 
@@ -68,7 +95,8 @@ def outer_join(frames: Sequence[DataFrame], key: str) -> DataFrame:
         .agg(F.bit_or("sides").alias("sides"))
     )
     padded = [
-        union_all([frame, presence.where(f"bit_get(sides, {side}) = 0").select(key)]) for side, frame in enumerate(keyed)
+        union_all([frame, presence.where(f"bit_get(sides, {side}) = 0").select(key)])
+        for side, frame in enumerate(keyed)
     ]
     matched = reduce(lambda left, right: skew_join(left, right, [key]), padded)
     return union_all([matched, *(frame.where(F.isnull(key)) for frame in frames)])
@@ -83,7 +111,17 @@ def translate(rows: DataFrame, column: str, dictionary: DataFrame | Mapping[str,
     if isinstance(dictionary, Mapping):
         return rows.withColumn(column, _look_up(column, dictionary)) if dictionary else rows
     entries = dictionary.toDF(column, "_target")
-    return skew_join(rows, entries, [column], "left").withColumn(column, F.coalesce("_target", column)).select(rows.columns)
+    return (
+        skew_join(rows, entries, [column], "left")
+        .withColumn(column, F.coalesce("_target", column))
+        .select(rows.columns)
+    )
+
+
+def _dominant_keys(sample: DataFrame, key: str) -> dict[object, int]:
+    keys = sample.where(F.isnotnull(key))
+    frequent, size = keys.selectExpr(f"approx_top_k(`{key}`, {_DOMINANT_ONE_IN})", "count(*)").first()
+    return {value: count for value, count in frequent if count * _DOMINANT_ONE_IN > size}
 
 
 def _look_up(column: str, dictionary: Mapping[str, str]) -> Column:

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatica.session import ship_with_tasks, use_all_cores
+from viatica.session import ship_with_tasks
+from viatica.sizing import use_all_cores
 
 ship_with_tasks(__name__)
 

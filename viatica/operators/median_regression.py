@@ -9,7 +9,8 @@ polygon that remains, and a group is finished when none remains. This is the cut
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,8 @@ def least_absolute_lines(
 
     The error exceeds the least that any line reaches by at most the two tolerances together.
     """
-    points = materialize(rows.where(all_present(*by, x, y)).selectExpr(*by, f"double(`{x}`) AS x", f"double(`{y}`) AS y"))
+    complete = rows.where(all_present(*by, x, y)).selectExpr(*by, f"double(`{x}`) AS x", f"double(`{y}`) AS y")
+    points = materialize(complete.groupBy(*by, "x", "y").agg(F.count("*").alias("copies")))
 
     def narrow_batch(polygons: pd.Series, results: pd.Series) -> pd.DataFrame:
         searches = (
@@ -54,46 +56,59 @@ def least_absolute_lines(
     finished = []
     while True:
         measured = searching.join(_measure_trials(points, searching, by), list(by))
-        narrowed = measured.withColumn("search", narrow("polygon", "results")).select(*by, "n", "centre", "search.*")
-        narrowed = materialize(narrowed)
+        searches = measured.withColumn("search", narrow("polygon", "results"))
+        narrowed = materialize(searches.select(*by, "n", "centre", "search.*"))
         finished.append(narrowed.where("size(polygon) = 0"))
         searching = narrowed.where("size(polygon) > 0")
         if searching.isEmpty():
             return union_all(finished).selectExpr(
-                *by, "n", "trials[0][0] - trials[0][1] * centre AS intercept", "trials[0][1] AS slope", "error AS mean_abs_error"
+                *by,
+                "n",
+                "trials[0][0] - trials[0][1] * centre AS intercept",
+                "trials[0][1] AS slope",
+                "error AS mean_abs_error",
             )
 
 
+def _mean(term: str) -> str:
+    return f"sum(copies * {term}) / sum(copies)"
+
+
 def _first_search(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A box of (height at the mean x, slope) that holds every line better than the flat one."""
-    boxes = points.groupBy(*by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("avg(x) AS centre"),
-        F.expr("avg(y) AS height"),
-        F.expr("2 * stddev_pop(y) AS rise"),
-        F.expr("try_divide(4 * stddev_pop(y) * (max(x) - min(x)), var_pop(x)) AS tilt"),
+    """A box of (height at the mean x, slope) that holds every line better than the flat one at the mean y."""
+    centres = points.groupBy(*by).agg(
+        F.expr("sum(copies) AS n"),
+        F.expr(f"{_mean('x')} AS centre"),
+        F.expr(f"{_mean('y')} AS height"),
         F.expr("min(x) < max(x) AS varies"),
     )
+    flat_error = _mean("abs(y - height)")
+    boxes = (
+        skew_join(points, centres.where("varies"), by)
+        .groupBy(*by, "n", "centre", "height")
+        .agg(F.expr(f"2 * {flat_error} AS rise"), F.expr(f"4 * {flat_error} / ({_mean('abs(x - centre)')}) AS tilt"))
+    )
 
-    def lines(offsets: Sequence[tuple[float, float]]) -> str:
-        return f"array({', '.join(f'array(height + {up} * rise, {over} * tilt)' for up, over in offsets)})"
+    def lines(offsets: Iterable[tuple[float, float]], name: str) -> str:
+        return f"array({', '.join(f'array(height + {up} * rise, {over} * tilt)' for up, over in offsets)}) AS {name}"
 
     corners = [(-1, -1), (1, -1), (1, 1), (-1, 1)]
-    steps = (0, -0.02, 0.02, -0.2, 0.2)
-    grid = [(up, over) for up in steps for over in steps]
-    return boxes.where("varies").selectExpr(*by, "n", "centre", f"{lines(corners)} AS polygon", f"{lines(grid)} AS trials")
+    grid = product((-0.5, -0.15, 0, 0.15, 0.5), repeat=2)
+    return boxes.selectExpr(*by, "n", "centre", lines(corners, "polygon"), lines(grid, "trials"))
 
 
 def _measure_trials(points: DataFrame, searching: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, ``results``: the height, slope, error and two gradient terms of each trial line."""
-    residuals = (
+    measures = ", ".join(map(_mean, ("abs(residual)", "sign(residual)", "sign(residual) * x")))
+    return (
         skew_join(points, searching.select(*by, "centre", "trials"), by)
-        .selectExpr(*by, "x - centre AS x", "y", "explode(trials) AS line")
-        .selectExpr(*by, "x", "line[0] AS height", "line[1] AS slope", "line[0] + line[1] * x - y AS residual")
+        .selectExpr(*by, "copies", "x - centre AS x", "y", "explode(trials) AS line")
+        .selectExpr("*", "line[0] AS height", "line[1] AS slope", "line[0] + line[1] * x - y AS residual")
+        .groupBy(*by, "height", "slope")
+        .agg(F.expr(f"array(height, slope, {measures}) AS result"))
+        .groupBy(*by)
+        .agg(F.expr("sort_array(collect_list(result)) AS results"))
     )
-    result = "array(height, slope, avg(abs(residual)), avg(sign(residual)), avg(sign(residual) * x)) AS result"
-    per_trial = residuals.groupBy(*by, "height", "slope").agg(F.expr(result))
-    return per_trial.groupBy(*by).agg(F.expr("sort_array(collect_list(result)) AS results"))
 
 
 def _narrow(polygon: np.ndarray, results: np.ndarray, relative: float, absolute: float) -> tuple[list, list, float]:

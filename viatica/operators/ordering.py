@@ -44,7 +44,10 @@ def continue_serial(rows: DataFrame, order: Sequence[Column | str], existing: Da
 
 def cut_into_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Label rows with their ``_range`` in the order of ``by`` and then ``order``, for ``with_preceding``."""
-    return materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    # One task per range. Left to a hash, several ranges of a hot group could meet in one task.
+    tasks = max(len(ranges.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartitionById(tasks, "_range")
 
 
 def with_preceding(

@@ -22,8 +22,9 @@ from viatica.functions.missing import all_present
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, **MEDIAN, "q3": 0.75}
 
-# Never falls as the value rises. 710 exceeds the logarithm of every finite double.
-_BAND = "if(value < 0, -1, 1) * floor(1024 * least(log1p(abs(double(value))), 710))"
+# Never falls as the value rises; 710 exceeds the logarithm of every finite double. It is declared
+# non-null so that Spark infers no filter from it, which would stop readers from sharing one histogram.
+_BAND = "coalesce(if(value < 0, -1, 1) * floor(1024 * least(log1p(abs(double(value))), 710)), 0)"
 
 
 def histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -60,7 +61,9 @@ def interpolate(ranked: DataFrame, by: Sequence[str], points: Mapping[str, float
     return ranked.groupBy(*by, "n").agg(*estimates)
 
 
-def column_quantiles(rows: DataFrame, by: Sequence[str], columns: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+def column_quantiles(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], points: Mapping[str, float]
+) -> DataFrame:
     """``quantiles`` of several columns in one pass, with a row per group and ``measure`` that has values."""
     measures = [*by, "measure"]
     values = rows.unpivot(list(by), list(columns), "measure", "value")
@@ -95,17 +98,23 @@ def _position(p: float) -> str:
 
 
 def _rank_in_bands(counts: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:
+    """Rank the values of the bands that meet a condition on their ``_size`` and the rows ``_before`` them."""
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    group = Window.partitionBy(*by)
+    whole_group = Window.partitionBy(*by)
+    bands_so_far = whole_group.orderBy("_band").rowsBetween(*so_far)
+    values_so_far = Window.partitionBy(*by, "_band").orderBy("value").rowsBetween(*so_far)
+
     banded = counts.withColumn("_band", F.expr(_BAND))
-    size = F.sum("_size")
     bands = (
         banded.groupBy(*by, "_band")
-        .agg(F.expr("sum(n_rows) AS _size"))
-        .withColumns({"_before": size.over(group.orderBy("_band").rowsBetween(*so_far)) - F.col("_size"), "n": size.over(group)})
+        .agg(F.sum("n_rows").alias("_size"))
+        .withColumn("_before", F.sum("_size").over(bands_so_far) - F.col("_size"))
+        .withColumn("n", F.sum("_size").over(whole_group))
         .where(wanted)
     )
-    band = Window.partitionBy(*by, "_band").orderBy("value").rowsBetween(*so_far)
     # A merge join leaves the values partitioned as the window needs them, which saves a shuffle.
-    ranked = banded.join(bands.hint("merge"), [*by, "_band"]).withColumn("_through", F.sum("n_rows").over(band))
-    return ranked.select(*by, "value", "n_rows", F.expr("_before + _through - n_rows AS n_below"), "n")
+    return (
+        banded.join(bands.hint("merge"), [*by, "_band"])
+        .withColumn("_through", F.sum("n_rows").over(values_so_far))
+        .select(*by, "value", "n_rows", F.expr("_before + _through - n_rows AS n_below"), "n")
+    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatica.session import use_all_cores
+from viatica.sizing import use_all_cores
 
 
-def edit_distance_join(left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_distance: int) -> DataFrame:
+def edit_distance_join(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_distance: int
+) -> DataFrame:
     """All pairs of rows whose texts are within a Levenshtein distance, with that ``distance``.
 
     Two texts k edits apart become equal when at most k characters are deleted from each. So each
@@ -19,16 +21,22 @@ def edit_distance_join(left: DataFrame, left_text: str, right: DataFrame, right_
     A text of length L has about L^k / k! keys, which suits names. Both sides need distinct rows and
     their own column names.
     """
-    left_keys = _deletion_keys(_within_reach(left, left_text, right, right_text, max_distance), left_text, max_distance)
-    right_keys = _deletion_keys(_within_reach(right, right_text, left, left_text, max_distance), right_text, max_distance)
+    near_left = _within_reach(left, left_text, right.select(right_text), max_distance)
+    near_right = _within_reach(right, right_text, left.select(left_text), max_distance)
     # Spark sizes the keys like the texts they came from, and would broadcast a hundred times too much.
-    pairs = left_keys.join(right_keys.hint("merge"), "_key").drop("_key")
-    return pairs.withColumn("distance", F.levenshtein(left_text, right_text, max_distance)).where("distance >= 0").distinct()
+    return (
+        _deletion_keys(near_left, left_text, max_distance)
+        .join(_deletion_keys(near_right, right_text, max_distance).hint("merge"), "_key")
+        .withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
+        .where("distance >= 0")
+        .drop("_key")
+        .distinct()
+    )
 
 
-def _within_reach(rows: DataFrame, text: str, others: DataFrame, other_text: str, max_distance: int) -> DataFrame:
+def _within_reach(rows: DataFrame, text: str, other_texts: DataFrame, max_distance: int) -> DataFrame:
     """Leave out texts too long to match any other, so that one stray paragraph costs no keys."""
-    longest = others.agg(F.max(F.length(other_text))).scalar()
+    longest = other_texts.toDF("text").agg(F.max(F.length("text"))).scalar()
     return use_all_cores(rows).where(F.length(text) <= longest + max_distance)
 
 

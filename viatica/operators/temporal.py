@@ -46,8 +46,9 @@ def near_in_time_join(
     def period(time: str) -> str:
         return f"floor(unix_date(date(`{time}`)) / {days})"
 
+    own_and_adjacent = f"explode(sequence({period(right_time)} - 1, {period(right_time)} + 1))"
     left = left.withColumn("_period", F.expr(period(left_time)))
-    right = right.withColumn("_period", F.expr(f"explode(sequence({period(right_time)} - 1, {period(right_time)} + 1))"))
+    right = right.withColumn("_period", F.expr(own_and_adjacent))
     near = f"abs(`{left_time}` - `{right_time}`) <= INTERVAL {hours} HOURS"
     return skew_join(left, right, [*on, "_period"]).where(near).drop("_period")
 

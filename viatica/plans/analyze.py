@@ -39,11 +39,17 @@ def analyze(points: DataFrame, output: Store) -> None:
     with releasing_intermediates(output.spark):
         points = materialize(points)
         statistics, boxes = run_together(
-            output.spark, lambda: overall_quantiles(points, {**MEDIANS, **EXPENSIVE}), lambda: materialize(continent_boxes(points))
+            output.spark, lambda: overall_quantiles(points, {**MEDIANS, **EXPENSIVE}), lambda: continent_boxes(points)
         )
         flagged = flag_notable(flag_discrepant(points.withColumns(statistics)))
-        placed = skew_join(flagged, boxes, ["continente"], "left").withColumn("is_outlier", F.isnotnull(outlier_side(COST)))
-        output.publish({COST_DISCREPANCY: flagged, POPULATION_COST: flagged, CONTINENT_BOXES: boxes, FACT_FLAGS: placed})
+        with_boxes = skew_join(flagged, boxes, ["continente"], "left")
+        reports = {
+            COST_DISCREPANCY: flagged,
+            POPULATION_COST: flagged,
+            CONTINENT_BOXES: boxes,
+            FACT_FLAGS: with_boxes.withColumn("is_outlier", F.isnotnull(outlier_side(COST))),
+        }
+        output.publish(reports)
 
 
 def analyze_warehouse(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.functions.cells import rejection_reason
-from viatica.model import AGEING, AGEING_FILE, ATTRIBUTES, COST_FILE, COST_INDICATORS, COUNTRIES, IDENTITY, POSITION, POSITION_FIELDS
+from viatica.model import (
+    AGEING,
+    AGEING_FILE,
+    ATTRIBUTES,
+    COST_FILE,
+    COST_INDICATORS,
+    COUNTRIES,
+    IDENTITY,
+    POSITION,
+    POSITION_FIELDS,
+)
 from viatica.operators.columns import union_all
 from viatica.operators.joins import skew_join
 from viatica.operators.ordering import continue_serial
@@ -57,7 +67,8 @@ def resolve_countries(screened: DataFrame, name: str, countries: DataFrame) -> D
 def as_indicators(resolved: DataFrame, table: Table) -> DataFrame:
     """The accepted rows as rows of an indicator table, with their position in place of its key."""
     measures = [field for field in table.fields if field.name not in (table.key, "id_pais")]
-    return accepted(resolved, measures).selectExpr(*POSITION, "country_id AS id_pais", *(field.name for field in measures))
+    names = [field.name for field in measures]
+    return accepted(resolved, measures).selectExpr(*POSITION, "country_id AS id_pais", *names)
 
 
 def append_cost_delivery(delivery: DataFrame, store: Store, delivery_id: str | None = None) -> None:
@@ -75,7 +86,9 @@ def append_ageing_delivery(delivery: DataFrame, store: Store, delivery_id: str |
     _append_indicators(screen(delivery, checked), AGEING_FILE, "nombre_pais", AGEING, store, delivery_id)
 
 
-def _append_indicators(screened: DataFrame, layout: Table, name: str, table: Table, store: Store, delivery_id: str | None) -> None:
+def _append_indicators(
+    screened: DataFrame, layout: Table, name: str, table: Table, store: Store, delivery_id: str | None
+) -> None:
     if _delivery_mark(table, delivery_id) in store.marks:
         return
     with releasing_intermediates(store.spark):
@@ -110,12 +123,17 @@ def merge_country_delivery(delivery: DataFrame, store: Store) -> DataFrame:
     before = store.read(COUNTRIES)
 
     offered = newest.select("nombre_pais", F.struct(*ATTRIBUTES).alias("offered"))
-    updated = before.join(offered, "nombre_pais", "left").withColumns({name: F.coalesce(f"offered.{name}", name) for name in ATTRIBUTES})
+    newer_attributes = {name: F.coalesce(f"offered.{name}", name) for name in ATTRIBUTES}
+    updated = before.join(offered, "nombre_pais", "left").withColumns(newer_attributes)
     inserted = continue_serial(newest.join(before, "nombre_pais", "left_anti"), ["nombre_pais"], before, "id_pais")
     store.publish({COUNTRIES: union_all([updated, inserted]), quarantine_table(AGEING_FILE): rejected(screened)})
 
     was = before.select("id_pais", F.struct(*ATTRIBUTES).alias("was"))
-    action = F.when(F.isnull("was"), "inserted").when(F.struct(*ATTRIBUTES) == F.col("was"), "unchanged").otherwise("updated")
+    action = (
+        F.when(F.isnull("was"), "inserted")
+        .when(F.struct(*ATTRIBUTES) == F.col("was"), "unchanged")
+        .otherwise("updated")
+    )
     return store.read(COUNTRIES).join(was, "id_pais", "left").select(*COUNTRIES.columns, action.alias("action"))
 
 
@@ -125,7 +143,8 @@ def append_cost_indicators(spark: SparkSession, location: str, output: str | Non
     target = source.copy([COUNTRIES, COST_INDICATORS], output)
     append_cost_delivery(read_stored_delivery(source, COST_FILE), target)
     last_old_key = source.read(COST_INDICATORS).agg(F.max("id_registro")).scalar()
-    return target.read(COST_INDICATORS).withColumn("is_new", F.coalesce(F.col("id_registro") > last_old_key, F.lit(True)))
+    is_new = F.coalesce(F.col("id_registro") > last_old_key, F.lit(True))
+    return target.read(COST_INDICATORS).withColumn("is_new", is_new)
 
 
 def upsert_countries(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

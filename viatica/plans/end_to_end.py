@@ -16,7 +16,9 @@ from viatica.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def run_all(spark: SparkSession, ageing_csv: str, cost_csv: str, documents: str, output: str, multiline: bool = False) -> DataFrame:
+def run_all(
+    spark: SparkSession, ageing_csv: str, cost_csv: str, documents: str, output: str, multiline: bool = False
+) -> DataFrame:
     """Seed ``output/sources``, refresh ``output/warehouse`` and write ``output/reports``.
 
     ``documents`` holds both collections and the dictionary. Each stage reads what the one before

@@ -39,6 +39,7 @@ def load_increment(sources: Sources, store: Store, until: datetime | None = None
         return
 
     number = store.marks.get("load_number", 0) + 1
+    stamp = {"load_number": F.lit(number)}
     marks = {"documents_read_until": until.isoformat(), "load_number": number}
     sources = replace(
         sources,
@@ -46,13 +47,15 @@ def load_increment(sources: Sources, store: Store, until: datetime | None = None
         big_mac_documents=sources.big_mac_documents.where(_inserted("<", until)),
     )
     if since is None:
-        first_load = store.stage(RECORDS, integrate(sources).withColumn("load_number", F.lit(number)))
+        first_load = store.stage(RECORDS, integrate(sources).withColumns(stamp))
         store.commit({RECORDS: [first_load], REDONE_NAMES: []}, marks)
         return
     with releasing_intermediates(store.spark):
         touched = materialize(_touched_names(sources, since))
-        changes = {RECORDS: integrate(_only(sources, touched)), REDONE_NAMES: touched}
-        store.publish(append={table: rows.withColumn("load_number", F.lit(number)) for table, rows in changes.items()}, marks=marks)
+        redone = integrate(_only(sources, touched))
+        store.publish(
+            append={RECORDS: redone.withColumns(stamp), REDONE_NAMES: touched.withColumns(stamp)}, marks=marks
+        )
 
 
 def current_records(store: Store) -> DataFrame:
@@ -82,7 +85,7 @@ def _inserted(comparison: str, moment: datetime) -> str:
 
 
 def _arrivals(sources: Sources) -> DataFrame:
-    return union_all(rows.select("pais", "insertado_en") for rows in (sources.cost_documents, sources.big_mac_documents))
+    return union_all([sources.cost_documents, sources.big_mac_documents]).select("pais", "insertado_en")
 
 
 def _just_after_newest(sources: Sources) -> datetime:
@@ -92,7 +95,7 @@ def _just_after_newest(sources: Sources) -> datetime:
 
 def _touched_names(sources: Sources, since: datetime) -> DataFrame:
     spellings = _arrivals(sources).where(_inserted(">=", since)).where("pais IS NOT NULL").select("pais")
-    return translate(spellings, "pais", sources.aliases).toDF("nombre_pais").distinct()
+    return translate(spellings.distinct(), "pais", sources.aliases).toDF("nombre_pais").distinct()
 
 
 def _only(sources: Sources, names: DataFrame) -> Sources:

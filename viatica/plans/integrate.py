@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from viatica.functions.missing import all_present
 from viatica.functions.numbers import round_half_even, row_mean
 from viatica.model import ALIASES, ATTRIBUTES, CATEGORIES, COLLECTIONS, COST_DOCUMENTS, COUNTRIES, RECORD, SOURCE_TABLES
-from viatica.operators.joins import join_children, outer_join, skew_join, translate
+from viatica.operators.joins import join_children, outer_join, salted_join, skew_join, translate
 from viatica.operators.selection import latest
+from viatica.sizing import sample_of
 from viatica.sources.documents import with_big_mac_price, with_prices
 from viatica.sources.store import read_tables
 from viatica.tables import Table
@@ -109,21 +110,23 @@ def _offered_price(big_mac_documents: DataFrame) -> DataFrame:
 
 def priced_countries(sources: Sources) -> DataFrame:
     """The two smaller sides joined, so that the cost documents are shuffled by name only once."""
-    return skew_join(relational_side(sources), big_mac_side(sources), ["nombre_pais"]).where(all_present("tasa_rel", "precio_doc"))
+    joined = skew_join(relational_side(sources), big_mac_side(sources), ["nombre_pais"])
+    return joined.where(all_present("tasa_rel", "precio_doc"))
 
 
 def apply_priorities(candidates: DataFrame) -> DataFrame:
     """Add the record's columns to rows that hold what all three sides offer."""
-    return candidates.selectExpr("*", *(f"coalesce({', '.join(choices)}) AS {name}" for name, choices in PRIORITIES.items()))
+    return candidates.withColumns({name: F.coalesce(*choices) for name, choices in PRIORITIES.items()})
 
 
-def complete_records(costs: DataFrame, countries: DataFrame) -> DataFrame:
-    """Join ``cost_side`` to ``priced_countries`` and keep the complete rows, with every offer still on them.
+def complete_records(sources: Sources, countries: DataFrame) -> DataFrame:
+    """Join the cost documents to ``priced_countries`` and keep the complete rows, with every offer on them.
 
-    A complete record needs a value that only one source has from each of the three, so inner joins
-    lose nothing here.
+    Each of the three sides is the only source of some column, so inner joins lose nothing here.
     """
-    return apply_priorities(skew_join(costs, countries, ["nombre_pais"])).where(all_present(*RECORD))
+    names = translate(sample_of(sources.cost_documents).select("pais"), "pais", sources.aliases).toDF("nombre_pais")
+    candidates = salted_join(cost_side(sources), countries, "nombre_pais", "doc_id", sample=names)
+    return apply_priorities(candidates).where(all_present(*RECORD))
 
 
 def integrate(sources: Sources, *provenance: str) -> DataFrame:
@@ -131,7 +134,7 @@ def integrate(sources: Sources, *provenance: str) -> DataFrame:
 
     ``provenance`` puts further columns first, such as ``id_pais``, ``doc_id`` or any offer.
     """
-    return complete_records(cost_side(sources), priced_countries(sources)).select(*provenance, *RECORD)
+    return complete_records(sources, priced_countries(sources)).select(*provenance, *RECORD)
 
 
 def all_candidates(sources: Sources) -> DataFrame:
@@ -151,7 +154,8 @@ def integrate_translated_both(spark: SparkSession, location: str) -> DataFrame:
     This recovers countries listed under a foreign spelling, which their translated documents miss.
     """
     sources = Sources.read(spark, location)
-    return integrate(replace(sources, countries=translate(sources.countries, "nombre_pais", sources.aliases)), "id_pais")
+    countries = translate(sources.countries, "nombre_pais", sources.aliases)
+    return integrate(replace(sources, countries=countries), "id_pais")
 
 
 def golden_country_record(spark: SparkSession, location: str) -> DataFrame:
@@ -162,7 +166,8 @@ def golden_country_record(spark: SparkSession, location: str) -> DataFrame:
     sources = Sources.read(spark, location)
 
     def newest(documents: DataFrame) -> DataFrame:
-        return latest(translate(documents, "pais", sources.aliases), ["pais"], RECENCY)
+        per_spelling = latest(documents, ["pais"], RECENCY)
+        return latest(translate(per_spelling, "pais", sources.aliases), ["pais"], RECENCY)
 
     current = replace(
         sources,
@@ -203,10 +208,9 @@ def left_enrich(spark: SparkSession, location: str) -> DataFrame:
 def outer_integrate(spark: SparkSession, location: str) -> DataFrame:
     """Countries and both collections merged by name, with the ids of their rows and nothing dropped."""
     countries, costs, prices, aliases = read_tables(spark, location, COUNTRIES, *COLLECTIONS, ALIASES)
-    sides = [
-        countries.withColumnRenamed("nombre_pais", "pais"),
-        translate(with_big_mac_price(prices), "pais", aliases).selectExpr("pais", "doc_id AS big_mac_doc_id", "precio_big_mac"),
-        translate(costs, "pais", aliases).selectExpr("pais", "doc_id AS cost_doc_id", *(f"{name} AS {name}_doc" for name in ATTRIBUTES)),
-    ]
-    attributes = (f"coalesce({name}, {name}_doc) AS {name}" for name in ATTRIBUTES)
-    return outer_join(sides, "pais").selectExpr("pais", "id_pais", "cost_doc_id", "big_mac_doc_id", *attributes, "precio_big_mac")
+    prices = with_big_mac_price(prices).selectExpr("pais", "doc_id AS big_mac_doc_id", "precio_big_mac")
+    costs = costs.selectExpr("pais", "doc_id AS cost_doc_id", *(f"{name} AS {name}_doc" for name in ATTRIBUTES))
+    documents = [translate(collection, "pais", aliases) for collection in (prices, costs)]
+    merged = outer_join([countries.withColumnRenamed("nombre_pais", "pais"), *documents], "pais")
+    attributes = [f"coalesce({name}, {name}_doc) AS {name}" for name in ATTRIBUTES]
+    return merged.selectExpr("pais", "id_pais", "cost_doc_id", "big_mac_doc_id", *attributes, "precio_big_mac")

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from viatica.model import COST_DOCUMENTS, DIMENSION, FACTS, IDENTITY, MEASURES, STAR
 from viatica.operators.constraints import enforce
-from viatica.operators.joins import skew_join
+from viatica.operators.joins import salted_join, skew_join
 from viatica.operators.ordering import continue_serial
 from viatica.plans.integrate import Sources, integrate
 from viatica.plans.star import identities, loadable, to_warehouse_types
 from viatica.scratch import materialize
-from viatica.sources.store import Store
+from viatica.sources.store import Store, read_folders
+
+# Repaired files also say how many rows each one stands for. Other readers of the table ignore that.
+_MERGED_FACTS = FACTS.extended(n_merged="bigint")
+_COUNTED_DOCUMENTS = COST_DOCUMENTS.extended(n_copies="bigint")
 
 
 def merge_dimension(records: DataFrame, store: Store) -> DataFrame:
@@ -40,19 +44,19 @@ def collapse_variants(store: Store) -> DataFrame:
     """
     dimension = store.read(DIMENSION)
     lowest = dimension.groupBy("nombre_pais").agg(F.min("id_pais").alias("survivor"))
-    redirected = skew_join(dimension, lowest, ["nombre_pais"], "left").withColumn("survivor", F.coalesce("survivor", "id_pais"))
-    redirected = materialize(redirected)
-    survivors = redirected.where("id_pais = survivor")
-    facts = materialize(
-        store.read(FACTS)
-        .join(redirected, "id_pais")
-        .groupBy(F.col("survivor").alias("id_pais"), "nombre_pais", *MEASURES)
+    redirected = skew_join(dimension, lowest, ["nombre_pais"], "left")
+    redirected = materialize(redirected.withColumn("survivor", F.coalesce("survivor", "id_pais")))
+    merged = (
+        salted_join(store.read(FACTS), redirected, "id_pais", "id_hecho")
+        .groupBy(F.col("survivor").alias("id_pais"), *MEASURES)
         .agg(F.min("id_hecho").alias("id_hecho"), F.count("*").alias("n_merged"))
     )
-    repaired = {DIMENSION: survivors, FACTS: facts}
-    enforce(repaired)
-    store.publish(repaired)
-    return facts.select("id_hecho", "id_pais", "nombre_pais", *MEASURES, "n_merged")
+    staged = store.stage_all({DIMENSION: redirected.where("id_pais = survivor"), _MERGED_FACTS: merged})
+    survivors, facts = (read_folders(store.spark, table, folders) for table, folders in staged.items())
+    enforce({DIMENSION: survivors, FACTS: facts})
+    store.commit({DIMENSION: staged[DIMENSION], FACTS: staged[_MERGED_FACTS]})
+    named = salted_join(facts, survivors, "id_pais", "id_hecho")
+    return named.select("id_hecho", "id_pais", "nombre_pais", *MEASURES, "n_merged")
 
 
 def first_imports(documents: DataFrame) -> DataFrame:
@@ -76,6 +80,8 @@ def collapse_dimension_variants(spark: SparkSession, warehouse: str, output: str
 
 def dedupe_cost_documents(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the cost collection without its repeated imports, which would multiply facts."""
-    survivors = materialize(first_imports(Store(spark, location).read(COST_DOCUMENTS)))
-    Store(spark, output).publish({COST_DOCUMENTS: survivors})
+    target = Store(spark, output)
+    folder = target.stage(_COUNTED_DOCUMENTS, first_imports(Store(spark, location).read(COST_DOCUMENTS)))
+    target.commit({COST_DOCUMENTS: [folder]})
+    survivors = read_folders(spark, _COUNTED_DOCUMENTS, [folder])
     return survivors.select("doc_id", "pais", "observado_en", "insertado_en", "n_copies")

@@ -9,7 +9,7 @@ from viatica import filesystem
 from viatica.functions.text import folder_name
 from viatica.reports.daily_cost import COST, POINT_FIELDS, read_points
 from viatica.sources.store import Store
-from viatica.tables import Field, Table
+from viatica.tables import Table
 
 MART = Table("daily_costs", POINT_FIELDS)
 
@@ -54,5 +54,5 @@ def _continent() -> Column:
 def _write_folders(points: DataFrame, store: Store) -> list[str]:
     """Every task writes its own share of each continent, so a large one is not funnelled into one."""
     labelled = points.withColumns({"continente": _continent(), "part": folder_name(_continent())})
-    root = store.stage(Table(MART.name, (*MART.fields, Field("part", "string"))), labelled, partition_by=["part"])
+    root = store.stage(MART.extended(part="string"), labelled, partition_by=["part"])
     return [f"{root}/{name}" for name in filesystem.children(store.spark, root)]

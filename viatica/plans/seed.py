@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,15 @@ from viatica.model import AGEING, AGEING_FILE, COST_FILE, COST_INDICATORS, COUNT
 from viatica.operators.columns import union_all
 from viatica.operators.constraints import ConstraintError, enforce
 from viatica.operators.ordering import number_rows
-from viatica.plans.deliveries import UNKNOWN_COUNTRY, accepted, as_indicators, quarantine_table, rejected, resolve_countries, screen
+from viatica.plans.deliveries import (
+    UNKNOWN_COUNTRY,
+    accepted,
+    as_indicators,
+    quarantine_table,
+    rejected,
+    resolve_countries,
+    screen,
+)
 from viatica.plans.integrate import join_indicators
 from viatica.scratch import materialize, releasing_intermediates
 from viatica.session import run_together
@@ -52,13 +58,12 @@ def seed(
             lambda: number_rows(countries.select(*POSITION, *AGEING.columns[1:]), POSITION, AGEING.key),
             lambda: number_rows(as_indicators(costs, COST_INDICATORS), POSITION, COST_INDICATORS.key),
         )
-        tables = {COUNTRIES: countries, AGEING: ageing_indicators, COST_INDICATORS: cost_indicators}
-        enforce(tables)
+        indicators = {AGEING: ageing_indicators, COST_INDICATORS: cost_indicators}
+        enforce({COUNTRIES: countries, **indicators})
 
-        staged = {COUNTRIES: store.stage(COUNTRIES, tables.pop(COUNTRIES))}
-        tables |= {quarantine_table(AGEING_FILE): rejected(ageing), quarantine_table(COST_FILE): rejected(costs)}
-        staged |= zip(tables, run_together(spark, *(partial(store.stage, table, rows) for table, rows in tables.items())))
-        store.commit({table: [folder] for table, folder in staged.items()}, {"seeded_from": inputs})
+        quarantined = {quarantine_table(AGEING_FILE): rejected(ageing), quarantine_table(COST_FILE): rejected(costs)}
+        staged = store.stage_all({COUNTRIES: countries}) | store.stage_all(indicators | quarantined)
+        store.commit(staged, {"seeded_from": inputs})
     return store
 
 

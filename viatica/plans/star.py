@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.functions.cells import value_violation
-from viatica.model import DIMENSION, FACTS, IDENTITY, MEASURES, PRICES, RECORD, RECORD_FIELDS
-from viatica.operators.joins import skew_join
+from viatica.functions.numbers import to_cents
+from viatica.model import ATTRIBUTES, DIMENSION, FACTS, IDENTITY, MEASURES, PRICES, RECORD, RECORD_FIELDS
+from viatica.operators.joins import salted_join
 from viatica.operators.ordering import number_rows
 from viatica.plans.integrate import Sources, integrate
 from viatica.scratch import materialize
@@ -15,32 +16,30 @@ from viatica.sources.store import Store
 from viatica.tables import Table, fields
 
 # The columns in which a record can exceed the warehouse's types.
-BOUNDED_FIELDS = (*map(DIMENSION.field, IDENTITY), *map(FACTS.field, PRICES))
+BOUNDED_COLUMNS = (*IDENTITY, *PRICES)
 
 TYPED_RECORDS = Table(
     "typed_records",
     (
         *map(DIMENSION.field, IDENTITY),
         *map(FACTS.field, MEASURES),
-        *fields(misfits="array<string>", unrounded="array<double>", record_id="bigint"),
+        *fields(misfits="string", unrounded="array<double>", record_id="bigint"),
     ),
 )
-REJECTED_RECORDS = Table("rejected_records", (*RECORD_FIELDS, *fields(misfits="array<string>")))
+REJECTED_RECORDS = Table("rejected_records", (*RECORD_FIELDS, *fields(misfits="string")))
 
 
 def to_warehouse_types(records: DataFrame) -> DataFrame:
-    """Round the prices to cents, and list in ``misfits`` the columns that the warehouse cannot hold.
+    """Round complete records to cents. ``misfits`` joins by commas the columns that the warehouse cannot hold.
 
     Rounding is half away from zero on the price as written, so 1.005 gives 1.01. A record with
     misfits keeps its ``unrounded`` prices for the quarantine.
     """
-    misfits = F.array_compact(F.array(*(F.when(F.isnotnull(value_violation(field)), field.name) for field in BOUNDED_FIELDS)))
-    return records.withColumn("misfits", misfits).withColumns(
-        {
-            "unrounded": F.expr(f"if(size(misfits) > 0, array({', '.join(PRICES)}), NULL)"),
-            **{name: F.expr(f"try_cast({name} AS {FACTS.field(name).type})") for name in PRICES},
-        }
-    )
+    rounded = records.withColumns({"unrounded": F.array(*PRICES), **{name: to_cents(name) for name in PRICES}})
+    too_long = [F.when(F.isnotnull(value_violation(DIMENSION.field(name))), name) for name in IDENTITY]
+    too_large = [F.when(F.isnull(name), name) for name in PRICES]
+    judged = rounded.withColumn("misfits", F.concat_ws(",", *too_long, *too_large))
+    return judged.withColumn("unrounded", F.expr("if(misfits = '', NULL, unrounded)"))
 
 
 def with_record_ids(typed: DataFrame) -> DataFrame:
@@ -49,13 +48,13 @@ def with_record_ids(typed: DataFrame) -> DataFrame:
 
 
 def loadable(typed: DataFrame) -> DataFrame:
-    return typed.where("size(misfits) = 0").drop("misfits", "unrounded")
+    return typed.where("misfits = ''").drop("misfits", "unrounded")
 
 
 def set_aside(typed: DataFrame) -> DataFrame:
     """The records with misfits, as they were before rounding."""
     originals = {name: F.expr(f"unrounded[{index}]") for index, name in enumerate(PRICES)}
-    return typed.where("size(misfits) > 0").withColumns(originals).select(*REJECTED_RECORDS.columns)
+    return typed.where("misfits != ''").withColumns(originals).select(*REJECTED_RECORDS.columns)
 
 
 def loadable_records(sources: Sources) -> DataFrame:
@@ -78,7 +77,7 @@ def look_up_by_name(records: DataFrame, dimension: DataFrame) -> DataFrame:
 
     The name alone decides, so n records of a name with d sets of attributes give n * d rows.
     """
-    return skew_join(records.drop(*IDENTITY[1:]), dimension, ["nombre_pais"])
+    return salted_join(records.drop(*ATTRIBUTES), dimension, "nombre_pais", "record_id")
 
 
 def facts_of(records: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def facts_of(records: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def join_star(dimension: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     """Each fact with its dimension row's name and attributes."""
-    return facts.join(dimension, "id_pais", how).select("id_hecho", "id_pais", *RECORD)
+    return salted_join(facts, dimension, "id_pais", "id_hecho", how).select("id_hecho", "id_pais", *RECORD)
 
 
 def read_star(store: Store) -> DataFrame:

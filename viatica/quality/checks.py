@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.functions.cells import cell_violation
-from viatica.model import AGEING_FILE, ALIASES, BIG_MAC_DOCUMENTS, COLLECTIONS, COST_DOCUMENTS, COST_FILE, COUNTRIES, DIMENSION
-from viatica.operators.columns import union_all
+from viatica.model import (
+    AGEING_FILE,
+    ALIASES,
+    BIG_MAC_DOCUMENTS,
+    COLLECTIONS,
+    COST_DOCUMENTS,
+    COST_FILE,
+    COUNTRIES,
+    DIMENSION,
+)
+from viatica.operators.columns import stack_tables, union_all
 from viatica.operators.constraints import key_counts, misfit_cells, missing_cells, repeated_values, without_parent
 from viatica.operators.joins import skew_join, translate
 from viatica.sources.files import read_stored_delivery
@@ -45,7 +52,8 @@ def check_unique(spark: SparkSession, location: str) -> DataFrame:
         BIG_MAC_DOCUMENTS: store.read(BIG_MAC_DOCUMENTS).select("pais"),
         DIMENSION: store.read(DIMENSION).select("nombre_pais"),
     }
-    return _by_table({table: repeated_values(rows.toDF("pais"), "pais") for table, rows in names.items()})
+    repeats = {table: repeated_values(rows.toDF("pais"), "pais") for table, rows in names.items()}
+    return stack_tables(repeats, "source_table")
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
@@ -56,24 +64,29 @@ def check_not_null(spark: SparkSession, location: str) -> DataFrame:
         required = F.col("column_name").isin([field.name for field in layout.fields if field.required])
         return missing_cells(read_stored_delivery(store, layout), layout.columns).withColumn("required", required)
 
-    return _by_table({layout: check(layout) for layout in _LAYOUTS}).withColumn("passed", F.expr("NOT required OR n_null = 0"))
+    counts = stack_tables({layout: check(layout) for layout in _LAYOUTS}, "source_table")
+    return counts.withColumn("passed", F.expr("NOT required OR n_null = 0"))
 
 
 def check_type_bounds(spark: SparkSession, location: str) -> DataFrame:
     """Every delivered cell that is too long, no number, or too large for its declared precision."""
     store = Store(spark, location)
-    return _by_table({layout: misfit_cells(read_stored_delivery(store, layout), layout.fields, ["num_linea"]) for layout in _LAYOUTS})
+
+    def check(layout: Table) -> DataFrame:
+        return misfit_cells(read_stored_delivery(store, layout), layout.fields, ["num_linea"])
+
+    return stack_tables({layout: check(layout) for layout in _LAYOUTS}, "source_table")
 
 
 def check_foreign_key(spark: SparkSession, location: str) -> DataFrame:
     """The names in the cost delivery and, translated, in both collections that match no country."""
     store = Store(spark, location)
-    spellings = _by_table({table: key_counts(store.read(table), "pais") for table in COLLECTIONS})
-    documents = translate(spellings, "pais", store.read(ALIASES)).groupBy("source_table", "pais").agg(F.sum("n_rows").alias("n_rows"))
-    delivered = _by_table({COST_FILE: key_counts(read_stored_delivery(store, COST_FILE), "pais")})
+    delivered = stack_tables({COST_FILE: key_counts(read_stored_delivery(store, COST_FILE), "pais")}, "child_table")
+    spellings = stack_tables({table: key_counts(store.read(table), "pais") for table in COLLECTIONS}, "child_table")
+    documents = (
+        translate(spellings, "pais", store.read(ALIASES))
+        .groupBy("child_table", "pais")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
     orphans = without_parent(union_all([delivered, documents]), "pais", store.read(COUNTRIES), "nombre_pais")
-    return orphans.selectExpr("source_table AS child_table", "pais", "n_rows")
-
-
-def _by_table(findings: Mapping[Table, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(table.name).alias("source_table"), "*") for table, rows in findings.items())
+    return orphans.select("child_table", "pais", "n_rows")

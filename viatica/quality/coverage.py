@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.model import ALIASES, COLLECTIONS, COST_DOCUMENTS, COUNTRIES
-from viatica.operators.columns import union_all
+from viatica.operators.columns import stack_tables, union_all
 from viatica.operators.constraints import key_counts
 from viatica.operators.joins import translate
 from viatica.plans.integrate import Sources
@@ -31,13 +31,19 @@ def join_fanout_forecast(spark: SparkSession, location: str) -> DataFrame:
         .join(key_counts(sources.cost_indicators, "id_pais", "n_cost_indicators"), "id_pais", "left")
     )
     spellings = union_all(
-        [key_counts(sources.cost_documents, "pais", "n_cost_documents"), key_counts(sources.big_mac_documents, "pais", "n_big_mac")]
+        [
+            key_counts(sources.cost_documents, "pais", "n_cost_documents"),
+            key_counts(sources.big_mac_documents, "pais", "n_big_mac"),
+        ]
     )
     counts = ("n_ageing", "n_cost_indicators", "n_cost_documents", "n_big_mac")
     return (
         union_all([countries, translate(spellings, "pais", sources.aliases)])
         .groupBy("pais")
-        .agg(F.expr("count(id_pais) > 0 AS in_paises"), *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
+        .agg(
+            F.expr("count(id_pais) > 0 AS in_paises"),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+        )
         .withColumn("joined_rows", F.expr(" * ".join(f"greatest({name}, 1)" for name in counts)))
     )
 
@@ -45,17 +51,18 @@ def join_fanout_forecast(spark: SparkSession, location: str) -> DataFrame:
 def approx_source_overlap(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct names of each pair of sources, apart, together and shared, from fixed-size sketches."""
     store = Store(spark, location)
-    documents = union_all(store.read(table).select("pais", F.lit(table.name).alias("source")) for table in COLLECTIONS)
-    countries = store.read(COUNTRIES).select(F.col("nombre_pais").alias("pais"), F.lit(COUNTRIES.name).alias("source"))
-    names = union_all([translate(documents, "pais", store.read(ALIASES)), countries]).where("pais IS NOT NULL")
-    sources = sorted(table.name for table in (*COLLECTIONS, COUNTRIES))
+    documents = stack_tables({table: store.read(table).select("pais") for table in COLLECTIONS}, "source")
+    countries = stack_tables({COUNTRIES: store.read(COUNTRIES).selectExpr("nombre_pais AS pais")}, "source")
+    names = union_all([translate(documents.distinct(), "pais", store.read(ALIASES)), countries])
+
     # Hashing first lets the empty name count, which the sketch would skip.
-    sketches = names.selectExpr(
-        *(f"theta_sketch_agg(xxhash64(pais), {_SKETCH_BITS}) FILTER (WHERE source = '{name}') AS {name}" for name in sources)
-    )
-    pairs = ", ".join(f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sources, 2))
+    sketch = f"theta_sketch_agg(xxhash64(pais), {_SKETCH_BITS})"
+    sources = sorted(table.name for table in (*COLLECTIONS, COUNTRIES))
+    per_source = [f"{sketch} FILTER (WHERE source = '{name}') AS {name}" for name in sources]
+    sketches = names.where("pais IS NOT NULL").selectExpr(*per_source)
+    pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sources, 2)]
     return (
-        sketches.selectExpr(f"stack({math.comb(len(sources), 2)}, {pairs}) AS (source_a, source_b, a, b)")
+        sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (source_a, source_b, a, b)")
         .selectExpr(
             "source_a",
             "source_b",

@@ -50,43 +50,51 @@ def fallback_lineage(spark: SparkSession, location: str) -> DataFrame:
 def attribute_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """The competing capitals, continents and regions of each name, with who says so and the majority."""
     countries, documents, aliases = read_tables(spark, location, COUNTRIES, COST_DOCUMENTS, ALIASES)
-    claims = union_all(
-        [
-            translate(documents, "pais", aliases).selectExpr("pais", *ATTRIBUTES, "true AS is_document"),
-            countries.selectExpr("nombre_pais AS pais", *ATTRIBUTES, "false AS is_document"),
-        ]
-    )
+    stated = documents.groupBy("pais", *ATTRIBUTES).agg(F.count("*").alias("n"))
+    listed = countries.selectExpr("nombre_pais AS pais", *ATTRIBUTES, "0L AS n")
     topic = ["pais", "attribute"]
     values = (
-        claims.unpivot(["pais", "is_document"], list(ATTRIBUTES), "attribute", "attribute_value")
+        union_all([translate(stated, "pais", aliases), listed])
+        .unpivot(["pais", "n"], list(ATTRIBUTES), "attribute", "attribute_value")
         .where("pais IS NOT NULL AND attribute_value IS NOT NULL")
         .groupBy(*topic, "attribute_value")
-        .agg(F.expr("count_if(is_document) AS n_documents"), F.expr("any(NOT is_document) AS in_paises"))
+        .agg(F.expr("sum(n) AS n_documents"), F.expr("any(n = 0) AS in_paises"))
     )
     disputes = (
         values.groupBy(*topic)
-        .agg(F.expr("count(*) AS n_values"), F.expr("min(struct(-n_documents, attribute_value, in_paises)) AS majority"))
+        .agg(
+            F.expr("count(*) AS n_values"), F.expr("min(struct(-n_documents, attribute_value, in_paises)) AS majority")
+        )
         .where("n_values > 1")
     )
-    return skew_join(values, disputes, topic).selectExpr(*values.columns, "attribute_value = majority.attribute_value AS is_majority")
+    return skew_join(values, disputes, topic).selectExpr(
+        *values.columns, "attribute_value = majority.attribute_value AS is_majority"
+    )
 
 
 def population_disagreements(spark: SparkSession, location: str) -> DataFrame:
     """The countries whose population figures differ across the sources, and by how much."""
-    countries, ageing, indicators, documents, aliases = read_tables(spark, location, *SOURCE_TABLES, COST_DOCUMENTS, ALIASES)
+    countries, ageing, indicators, documents, aliases = read_tables(
+        spark, location, *SOURCE_TABLES, COST_DOCUMENTS, ALIASES
+    )
     names = countries.select("id_pais", "nombre_pais")
 
-    def extremes(rows: DataFrame, key: str) -> DataFrame:
+    def extremes(rows: DataFrame, key: str, source: int) -> DataFrame:
         figures = rows.where("poblacion IS NOT NULL").groupBy(key)
-        return figures.agg(F.count("*").alias("n"), F.min("poblacion").alias("low"), F.max("poblacion").alias("high"))
+        summaries = ("count(*) AS n", "min(poblacion) AS low", "max(poblacion) AS high", f"{1 << source} AS source")
+        return figures.agg(*map(F.expr, summaries))
 
-    by_name = extremes(translate(documents, "pais", aliases).withColumnRenamed("pais", "nombre_pais"), "nombre_pais")
-    per_source = union_all([extremes(ageing, "id_pais"), extremes(indicators, "id_pais"), by_name.join(names, "nombre_pais")])
-    per_country = per_source.groupBy("id_pais").agg(
-        F.expr("sum(n) AS n_values"),
-        F.expr("count(*) AS n_sources"),
-        F.expr("cast(min(low) AS decimal(38,6)) AS lowest"),
-        F.expr("cast(max(high) AS decimal(38,6)) AS highest"),
+    by_name = translate(extremes(documents, "pais", 0), "pais", aliases).withColumnRenamed("pais", "nombre_pais")
+    by_id = [by_name.join(names, "nombre_pais"), extremes(ageing, "id_pais", 1), extremes(indicators, "id_pais", 2)]
+    per_country = (
+        union_all(by_id)
+        .groupBy("id_pais")
+        .agg(
+            F.expr("sum(n) AS n_values"),
+            F.expr("bigint(bit_count(bit_or(source))) AS n_sources"),
+            F.expr("cast(min(low) AS decimal(38,6)) AS lowest"),
+            F.expr("cast(max(high) AS decimal(38,6)) AS highest"),
+        )
     )
     spread = F.expr("if(highest > 0, double(highest - lowest) / double(highest), NULL)")
     return names.join(per_country.where("lowest < highest"), "id_pais").withColumn("spread", spread)

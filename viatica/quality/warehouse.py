@@ -16,16 +16,11 @@ from viatica.sources.store import read_tables
 def warehouse_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row that sums up what a reader sees: both tables' sizes, the facts that join, and a checksum."""
     dimension, facts = read_tables(spark, warehouse, *STAR)
-    per_key = (
-        union_all([facts.select("id_pais", "id_hecho", "precio_big_mac"), dimension.selectExpr("id_pais", "1 AS listed")])
-        .groupBy("id_pais")
-        .agg(F.count("listed").alias("n_listed"), F.count("id_hecho").alias("n_facts"), F.sum("precio_big_mac").alias("prices"))
-    )
-    return per_key.selectExpr(
-        "coalesce(sum(n_listed), 0) AS dimension_rows",
+    return _rows_per_key(dimension, facts).selectExpr(
+        "coalesce(sum(n_dimension), 0) AS dimension_rows",
         "coalesce(sum(n_facts), 0) AS fact_rows",
-        "coalesce(sum(n_facts) FILTER (WHERE n_listed > 0), 0) AS joined_rows",
-        "cast(coalesce(sum(prices) FILTER (WHERE n_listed > 0), 0) AS decimal(28,2)) AS big_mac_total",
+        "coalesce(sum(n_facts) FILTER (WHERE n_dimension > 0), 0) AS joined_rows",
+        "cast(coalesce(sum(prices) FILTER (WHERE n_dimension > 0), 0) AS decimal(28,2)) AS big_mac_total",
     )
 
 
@@ -35,11 +30,7 @@ def warehouse_integrity_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     size = F.count("*").alias("n")
     equal_facts = facts.groupBy("id_pais", *MEASURES).agg(size).withColumn("is_complete", all_present(*MEASURES))
     names = dimension.groupBy("nombre_pais").agg(size, F.count_if(~all_present(*IDENTITY)).alias("n_incomplete"))
-    keys = (
-        union_all([facts.selectExpr("id_pais", "true AS is_fact"), dimension.selectExpr("id_pais", "false AS is_fact")])
-        .groupBy("id_pais")
-        .agg(F.expr("count_if(is_fact) AS n_facts"), F.expr("count_if(NOT is_fact) AS n_dimension"))
-    )
+    keys = _rows_per_key(dimension, facts)
     link_checks = {
         "null_key": _check("n_facts", "if(id_pais IS NULL, n_facts, 0)"),
         "orphan_fact": _check("n_facts", "if(id_pais IS NOT NULL AND n_dimension = 0, n_facts, 0)"),
@@ -54,6 +45,22 @@ def warehouse_integrity_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     return union_all(summarize(groups, "check_name", checks) for groups, checks in audits)
 
 
+def _rows_per_key(dimension: DataFrame, facts: DataFrame) -> DataFrame:
+    """Both tables' rows for each ``id_pais``. Counting answers what a join would, without moving the facts."""
+    return (
+        union_all([facts, dimension.selectExpr("id_pais", "true AS is_listed")])
+        .groupBy("id_pais")
+        .agg(
+            F.count("is_listed").alias("n_dimension"),
+            F.count("id_hecho").alias("n_facts"),
+            F.sum("precio_big_mac").alias("prices"),
+        )
+    )
+
+
 def _check(checked: str, failing: str) -> Mapping[str, Column]:
     """A check over groups of rows, given how many of a group are checked and how many fail."""
-    return {"rows_checked": F.expr(f"coalesce(sum({checked}), 0)"), "violations": F.expr(f"coalesce(sum({failing}), 0)")}
+    return {
+        "rows_checked": F.expr(f"coalesce(sum({checked}), 0)"),
+        "violations": F.expr(f"coalesce(sum({failing}), 0)"),
+    }

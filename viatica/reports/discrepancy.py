@@ -64,7 +64,9 @@ def country_discrepancy_report(spark: SparkSession, warehouse: str) -> DataFrame
     facts = read_points(spark, warehouse).where(all_present(*country, COST, "precio_big_mac"))
     countries = column_medians(facts, country, {"country_cost": COST, "country_big_mac": "precio_big_mac"})
     countries = materialize(countries.withColumnRenamed("n", "n_facts"))
-    continents = column_medians(countries, ["continente"], {"continent_cost": "country_cost", "continent_big_mac": "country_big_mac"})
+    continents = column_medians(
+        countries, ["continente"], {"continent_cost": "country_cost", "continent_big_mac": "country_big_mac"}
+    )
     compared = attach_summary(countries, continents.drop("n"), ["continente"]).withColumn(
         "is_discrepant", F.expr("country_cost > continent_cost AND country_big_mac < continent_big_mac")
     )
@@ -74,13 +76,21 @@ def country_discrepancy_report(spark: SparkSession, warehouse: str) -> DataFrame
 def top_tourist_premium(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
     """Each continent's ``k`` countries where a tourist day costs the most Big Macs."""
     totals = read_country_totals(
-        spark, warehouse, f"{COST} IS NOT NULL AND precio_big_mac > 0", "count(*) AS n", f"sum({COST}) AS cost", "sum(precio_big_mac) AS price"
+        spark,
+        warehouse,
+        f"{COST} IS NOT NULL AND precio_big_mac > 0",
+        "count(*) AS n",
+        f"sum({COST}) AS cost",
+        "sum(precio_big_mac) AS price",
     )
     # Whole cents are exact as doubles, so equal ratios give equal quotients and tie as they should.
     countries = (
         totals.where(all_present("continente", "nombre_pais"))
         .groupBy("continente", "nombre_pais")
-        .agg(F.expr("sum(n) AS n_facts"), F.expr("double(sum(cost) * 100) / double(sum(price) * 100) AS big_macs_per_day"))
+        .agg(
+            F.expr("sum(n) AS n_facts"),
+            F.expr("double(sum(cost) * 100) / double(sum(price) * 100) AS big_macs_per_day"),
+        )
     )
     top = top_rows(countries, ["continente"], [F.desc("big_macs_per_day"), "nombre_pais"], k, "premium_rank")
     return top.select("continente", "premium_rank", "nombre_pais", "n_facts", "big_macs_per_day")

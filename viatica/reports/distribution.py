@@ -19,6 +19,7 @@ from viatica.operators.quantiles import MEDIAN, histogram, interpolate, quantile
 from viatica.operators.selection import stratified_sample
 from viatica.reports.daily_cost import COST, read_daily_costs, read_points
 from viatica.reports.discrepancy import SKETCH_ACCURACY
+from viatica.scratch import materialize
 from viatica.tables import Table, fields, same_type
 
 CONTINENT = ("continente",)
@@ -74,14 +75,19 @@ def ordered_group_points(spark: SparkSession, warehouse: str) -> DataFrame:
     """
     order = ["continente", COST, "id_hecho"]
     numbered = number_rows(read_placed_points(spark, warehouse).select(*order), order, "position")
-    spans = numbered.groupBy("continente").agg(F.min("position").alias("start"), F.count("*").alias("n"))
-    placed = attach_summary(numbered, spans, CONTINENT)
-
-    ranked = placed.selectExpr("continente", "n", f"{COST} AS value", "position - start AS n_below")
-    continents = rank_by_median(interpolate(ranked, CONTINENT, MEDIAN), CONTINENT, "group_rank").select("continente", "group_rank")
-    ties = numbered.groupBy("continente", COST).agg(F.min("position").alias("tie_start"))
-    return skew_join(attach_summary(placed, continents, CONTINENT), ties, ["continente", COST]).selectExpr(
-        "id_hecho", "continente", "group_rank", "position - start + 1 AS point_rank", COST, "(tie_start - start) / n AS share_cheaper"
+    ties = materialize(
+        numbered.groupBy("continente", COST).agg(F.min("position").alias("tie_start"), F.count("*").alias("size"))
+    )
+    spans = ties.groupBy("continente").agg(F.min("tie_start").alias("start"), F.sum("size").alias("n"))
+    ranked = skew_join(ties, spans, CONTINENT).selectExpr("*", f"{COST} AS value", "tie_start - start AS n_below")
+    continents = rank_by_median(interpolate(ranked, ["continente", "start"], MEDIAN), CONTINENT, "group_rank")
+    return skew_join(skew_join(numbered, ties, ["continente", COST]), continents, CONTINENT).selectExpr(
+        "id_hecho",
+        "continente",
+        "group_rank",
+        "position - start + 1 AS point_rank",
+        COST,
+        "(tie_start - start) / n AS share_cheaper",
     )
 
 
@@ -91,14 +97,23 @@ def region_median_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
     facts = read_daily_costs(spark, warehouse).where(all_present(*region, COST))
     names = facts.groupBy(*region).agg(F.count_distinct("nombre_pais").alias("n_countries"))
     regions = quantiles(histogram(facts, region, COST), region, MEDIAN).join(names, region)
-    ranked = rank_by_median(rank_by_median(regions, region, "overall_rank"), region, "rank_in_continent", within=CONTINENT)
-    return ranked.selectExpr(*region, "n AS n_facts", "n_countries", "double(median) AS median_cost", "overall_rank", "rank_in_continent")
+    # One row per region of a continent reaches this window.
+    return rank_by_median(regions, region, "overall_rank").selectExpr(
+        *region,
+        "n AS n_facts",
+        "n_countries",
+        "double(median) AS median_cost",
+        "overall_rank",
+        "bigint(row_number() OVER (PARTITION BY continente ORDER BY overall_rank)) AS rank_in_continent",
+    )
 
 
 def iterative_outlier_trim(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each continent's typical cost range: what is left once removing outliers finds no more."""
     trimmed = trim_outliers(cost_histogram(read_points(spark, warehouse)), CONTINENT)
-    return trimmed.selectExpr("continente", "passes AS rounds", "n_kept", "n_removed", "lowest", "highest", "double(median) AS median_cost")
+    return trimmed.selectExpr(
+        "continente", "passes AS rounds", "n_kept", "n_removed", "lowest", "highest", "double(median) AS median_cost"
+    )
 
 
 def approx_continent_quantiles(

@@ -23,7 +23,10 @@ def price_asof_join(spark: SparkSession, location: str) -> DataFrame:
     costs = translate(costs.select("doc_id", "pais", "observado_en"), "pais", aliases)
     prices = translate(with_big_mac_price(prices).where("precio_big_mac IS NOT NULL"), "pais", aliases)
     return asof_join(costs, prices, ["pais"], "observado_en", ["insertado_en", "doc_id"], "price").selectExpr(
-        *costs.columns, "price.doc_id AS big_mac_doc_id", "price.observado_en AS price_observado_en", "price.precio_big_mac"
+        *costs.columns,
+        "price.doc_id AS big_mac_doc_id",
+        "price.observado_en AS price_observado_en",
+        "price.precio_big_mac",
     )
 
 
@@ -39,11 +42,18 @@ def monthly_cost_inflation(spark: SparkSession, location: str) -> DataFrame:
     """Each continent's exact median daily cost by month observed, and its ratio to a year earlier."""
     month = ["continente", "month_start"]
     documents = with_daily_cost(Store(spark, location).read(COST_DOCUMENTS))
-    costs = histogram(documents.withColumn("month_start", F.expr("trunc(date(observado_en), 'month')")), month, "daily_cost")
+    by_month = documents.withColumn("month_start", F.expr("trunc(date(observado_en), 'month')"))
+    costs = histogram(by_month, month, "daily_cost")
     # One row per month of a continent reaches this window.
-    year_before = Window.partitionBy("continente").orderBy(F.expr("12 * year(month_start) + month(month_start)")).rangeBetween(-12, -12)
+    year_before = (
+        Window.partitionBy("continente")
+        .orderBy(F.expr("12 * year(month_start) + month(month_start)"))
+        .rangeBetween(-12, -12)
+    )
     return (
         quantiles(costs, month, {"median_cost": 0.5})
         .withColumn("earlier", F.max("median_cost").over(year_before))
-        .selectExpr(*month, "n AS n_documents", "median_cost", "if(earlier > 0, median_cost / earlier, NULL) AS yearly_ratio")
+        .selectExpr(
+            *month, "n AS n_documents", "median_cost", "if(earlier > 0, median_cost / earlier, NULL) AS yearly_ratio"
+        )
     )

@@ -31,7 +31,11 @@ def measure_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
     names = ["log10_poblacion", "tasa_envejecimiento", "precio_big_mac"]
     facts = with_cost(Store(spark, warehouse).read(FACTS)).withColumn("log10_poblacion", log_scale("poblacion"))
     pairs = as_doubles(facts, COST, *names).unpivot([COST], names, "measure", "x")
-    return labels(spark, "measure", names).join(correlations(pairs, ["measure"], "x", COST), "measure", "left").fillna({"n": 0})
+    return (
+        labels(spark, "measure", names)
+        .join(correlations(pairs, ["measure"], "x", COST), "measure", "left")
+        .fillna({"n": 0})
+    )
 
 
 def cost_rollup(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -34,7 +34,10 @@ def population_cost_grid(spark: SparkSession, warehouse: str, step: int = 10) ->
     return (
         read_points(spark, warehouse)
         .where(f"{COST} IS NOT NULL AND poblacion > 0")
-        .groupBy(decade(F.col("poblacion")).alias("population_decade"), F.expr(f"bigint(floor({COST} / {step})) * {step} AS cost_from"))
+        .groupBy(
+            decade(F.col("poblacion")).alias("population_decade"),
+            F.expr(f"bigint(floor({COST} / {step})) * {step} AS cost_from"),
+        )
         .agg(
             F.expr("count(*) AS n_facts"),
             F.expr("count(DISTINCT nombre_pais) AS n_countries"),

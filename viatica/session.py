@@ -9,7 +9,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -18,12 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One job compiles more than the default 100 classes, and would compile them again in each pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. Results do not depend on any of them."""
@@ -39,17 +39,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [action.result() for action in running]
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input over every core, ahead of costly per-row work such as parsing.
-
-    An input no larger than one Parquet row group may be read by a single task. Anything larger
-    is split by the scan itself and is returned as it is, without a shuffle.
-    """
-    if rows.isStreaming or rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -14,7 +14,7 @@ from viatica.model import COST_FILE, CSV_LINES, LINE_FIELDS, POSITION, POSITION_
 from viatica.operators.columns import union_all
 from viatica.operators.joins import skew_join
 from viatica.scratch import materialize
-from viatica.session import use_all_cores
+from viatica.sizing import use_all_cores
 from viatica.sources.store import Store
 from viatica.tables import Field, Table
 
@@ -32,23 +32,14 @@ def parse_csv_lines(lines: DataFrame, layout: Table) -> DataFrame:
     cell that does not fit its field, and otherwise 'ok'. Only 'ok' lines have values. An unquoted
     empty field is null, a quoted one is empty text, and nothing is trimmed.
     """
-    well_formed = F.col("texto").rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(layout.fields) - 1}}}\z")
-    raw_fields = F.regexp_extract_all(F.concat("texto", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-
-    def cell(index: int) -> str:
-        raw = f"_fields[{index}]"
-        return f"""if(startswith({raw}, '"'), replace(substr({raw}, 2, length({raw}) - 2), '""', '"'), nullif({raw}, ''))"""
-
-    # Exploding one element keeps Spark from copying the match into every column that uses it.
-    split = use_all_cores(lines.where("num_linea != 1")).withColumn("_fields", F.explode(F.array(F.when(well_formed, raw_fields))))
-    cells = split.selectExpr("*", *(f"{cell(index)} AS {name}" for index, name in enumerate(layout.columns)))
-    status = F.when(F.isnull("_fields"), "malformed").when(F.isnotnull(rejection_reason(layout.fields)), "bad_value")
-    return cells.withColumn("status", status.otherwise("ok")).selectExpr(
-        *POSITION,
-        "texto",
-        "status",
-        *(f"if(status = 'ok', try_cast({field.name} AS {field.type}), NULL) AS {field.name}" for field in layout.fields),
+    status = (
+        F.when(F.isnull("_fields"), "malformed")
+        .when(F.isnotnull(rejection_reason(layout.fields)), "bad_value")
+        .otherwise("ok")
     )
+    values = [f"if(status = 'ok', try_cast({cell.name} AS {cell.type}), NULL) AS {cell.name}" for cell in layout.fields]
+    cells = _split_cells(use_all_cores(lines.where("num_linea != 1")), layout.columns)
+    return cells.withColumn("status", status).selectExpr(*POSITION, "texto", "status", *values)
 
 
 def load_cost_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -83,3 +74,17 @@ def load_whole_cost_files(lines: DataFrame, store: Store) -> DataFrame:
 def csv_file_gate(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load the stored raw cost files all or nothing, and say where each refused one first fails."""
     return load_whole_cost_files(Store(spark, location).read(CSV_LINES), Store(spark, output))
+
+
+def _split_cells(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Add a text column per name, and ``_fields``, which is null unless the line has exactly those fields."""
+    well_formed = F.col("texto").rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(names) - 1}}}\z")
+    raw_fields = F.regexp_extract_all(F.concat("texto", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    # Exploding one element keeps Spark from copying the match into every column that uses it.
+    split = lines.withColumn("_fields", F.explode(F.array(F.when(well_formed, raw_fields))))
+
+    def cell(raw: str) -> str:
+        unquoted = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
+        return f"""if(startswith({raw}, '"'), {unquoted}, nullif({raw}, ''))"""
+
+    return split.withColumns({name: F.expr(cell(f"_fields[{index}]")) for index, name in enumerate(names)})

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from viatica.functions.missing import nan_to_null
 from viatica.functions.numbers import row_sum
-from viatica.model import CATEGORIES, JSON_LINES, LINE_FIELDS, POSITION, POSITION_FIELDS
+from viatica.model import (
+    BIG_MAC_DOCUMENTS,
+    CATEGORIES,
+    COST_DOCUMENTS,
+    JSON_LINES,
+    LINE_FIELDS,
+    POSITION,
+    POSITION_FIELDS,
+)
+from viatica.operators.columns import stack_tables
 from viatica.operators.json_objects import extract_fields, profile_fields
 from viatica.scratch import materialize
 from viatica.sources.store import Store
@@ -34,6 +43,10 @@ FLAT_DOCUMENTS = Table(
 BAD_DOCUMENT_LINES = Table("bad_document_lines", LINE_FIELDS)
 
 
+def document_field(column: str) -> str:
+    return DOCUMENT_FIELDS.get(column, column)
+
+
 @dataclass(frozen=True)
 class DocumentSource:
     """Collections behind a Spark data source. ``{collection}`` in an option stands for their name.
@@ -48,15 +61,25 @@ class DocumentSource:
     def read(self, spark: SparkSession, collection: Table) -> DataFrame:
         """Extract a whole collection into its declared columns. Absent and misfit fields are null."""
         options = {name: value.replace("{collection}", collection.name) for name, value in self.options.items()}
-        # Whole numbers are read as doubles first, as exports often write them like 52310.0.
-        schema = ", ".join(
-            f"`{_field_name(column.name)}` {'double' if column.type == 'bigint' else column.type}" for column in collection.fields
+        # Whole numbers are read as decimals first, as exports often write them like 52310.0.
+        whole_numbers = [column.name for column in collection.fields if column.type == "bigint"]
+        types = {column.name: column.type for column in collection.fields} | dict.fromkeys(
+            whole_numbers, "decimal(38,6)"
         )
+        schema = ", ".join(f"`{document_field(name)}` {data_type}" for name, data_type in types.items())
         documents = spark.read.format(self.format).options(**options).schema(schema).load().toDF(*collection.columns)
-        whole_numbers = [column.name for column in collection.fields if column.type == "bigint"]
         return documents.withColumns({name: F.round(name).try_cast("bigint") for name in whole_numbers})
 
 
+def extract_collections(spark: SparkSession, source: DocumentSource) -> DataFrame:
+    """Every document of both collections as a flat row without its id, labelled with its ``collection``."""
+    flat = {
+        COST_DOCUMENTS: with_prices(source.read(spark, COST_DOCUMENTS)),
+        BIG_MAC_DOCUMENTS: with_big_mac_price(source.read(spark, BIG_MAC_DOCUMENTS)),
+    }
+    return stack_tables(flat, "collection").drop("doc_id")
+
+
 def with_prices(cost_documents: DataFrame) -> DataFrame:
     """Replace the nested ``costos_diarios`` by one unrounded price column per category."""
     paths = {category: (category, AVERAGE_PRICE) for category in CATEGORIES}
@@ -75,9 +98,9 @@ def with_big_mac_price(big_mac_documents: DataFrame) -> DataFrame:
 
 def parse_document_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_object``, ``doc_id`` and the flat, typed fields to lines of exported cost documents."""
-    strings = {column: (_field_name(column),) for column in ("doc_id", *_TEXTS)}
-    prices = {category: (_field_name("costos_diarios"), category, AVERAGE_PRICE) for category in CATEGORIES}
-    return extract_fields(lines, "texto", {"poblacion": (_field_name("poblacion"),), **prices}, strings)
+    strings = {column: (document_field(column),) for column in ("doc_id", *_TEXTS)}
+    prices = {category: (document_field("costos_diarios"), category, AVERAGE_PRICE) for category in CATEGORIES}
+    return extract_fields(lines, "texto", {"poblacion": (document_field("poblacion"),), **prices}, strings)
 
 
 def load_document_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -95,7 +118,3 @@ def document_schema_profile(spark: SparkSession, location: str) -> DataFrame:
     counts = materialize(profile_fields(lines, "texto"))
     all_documents = counts.where("path IS NULL").select("n_documents").scalar()
     return counts.where("path IS NOT NULL").withColumn("share", F.col("n_documents") / all_documents)
-
-
-def _field_name(column: str) -> str:
-    return DOCUMENT_FIELDS.get(column, column)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viatica.operators.joins import skew_join
+from viatica.operators.joins import attach_summary
 from viatica.scratch import materialize
 from viatica.sources.store import Store
 from viatica.tables import Field, Table, same_type
@@ -63,10 +63,14 @@ def _with_position(scan: DataFrame) -> DataFrame:
     """Number the rows of each file: a row's place in its split, plus the rows of earlier splits."""
     placed = materialize(
         scan.selectExpr(
-            "*", "_metadata.file_path AS archivo", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _place"
+            "*",
+            "_metadata.file_path AS archivo",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _place",
         )
     )
     splits = placed.groupBy("archivo", "_split").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
     rows_so_far = F.sum("size").over(Window.partitionBy("archivo").orderBy("_split"))
     shifts = splits.select("archivo", "_split", (rows_so_far - F.col("last_place")).alias("_shift"))
-    return skew_join(placed, shifts, ["archivo", "_split"]).selectExpr("archivo", "_place + _shift AS num_linea", *scan.columns)
+    shifted = attach_summary(placed, shifts, ["archivo", "_split"])
+    return shifted.selectExpr("archivo", "_place + _shift AS num_linea", *scan.columns)

@@ -27,7 +27,7 @@ from viatica import filesystem
 from viatica.operators.columns import conform, with_optional
 from viatica.scratch import new_folder
 from viatica.session import run_together
-from viatica.tables import Field, Table
+from viatica.tables import Table
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -90,32 +90,35 @@ class Store:
         conform(rows, table.fields).write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
+    def stage_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, list[str]]:
+        """Stage several tables at the same time. The result can be passed to ``commit``."""
+        folders = run_together(self.spark, *(partial(self.stage, table, rows) for table, rows in contents.items()))
+        return {table: [folder] for table, folder in zip(contents, folders)}
+
     def stage_split(self, rows: DataFrame, condition: str, chosen: Table, others: Table) -> dict[Table, list[str]]:
         """Stage the rows that meet a SQL condition as one table and the rest as another, in one pass."""
-        declared = {field.name: field for field in (*chosen.fields, *others.fields)}
-        blanked = {name: F.expr(f"if(is_chosen, `{name}`, NULL)") for name in declared if name not in others.columns}
-        blanked |= {name: F.expr(f"if(is_chosen, NULL, `{name}`)") for name in declared if name not in chosen.columns}
-        routed = rows.withColumn("is_chosen", F.expr(f"({condition}) IS TRUE")).withColumns(blanked)
-        folder = self.stage(Table(chosen.name, (*declared.values(), Field("is_chosen", "boolean"))), routed, ["is_chosen"])
+        only_chosen = [name for name in chosen.columns if name not in others.columns]
+        only_others = {field.name: field.type for field in others.fields if field.name not in chosen.columns}
+        routed = (
+            rows.withColumn("is_chosen", F.expr(f"({condition}) IS TRUE"))
+            .withColumns({name: F.expr(f"if(is_chosen, `{name}`, NULL)") for name in only_chosen})
+            .withColumns({name: F.expr(f"if(is_chosen, NULL, `{name}`)") for name in only_others})
+        )
+        folder = self.stage(chosen.extended(**only_others, is_chosen="boolean"), routed, partition_by=["is_chosen"])
         written = filesystem.children(self.spark, folder)
-        return {
-            table: [f"{folder}/{part}"] if part in written else []
-            for table, part in ((chosen, "is_chosen=true"), (others, "is_chosen=false"))
-        }
+        parts = {chosen: "is_chosen=true", others: "is_chosen=false"}
+        return {table: [f"{folder}/{part}"] if part in written else [] for table, part in parts.items()}
 
     def commit(self, contents: Mapping[Table, Sequence[str]], marks: Mapping[str, Any] | None = None) -> None:
         """Publish one version in which each given table consists of exactly the given folders."""
-        entries = {
-            table.name: {"schema": table.schema, "folders": [folder.removeprefix(f"{self.location}/") for folder in folders]}
-            for table, folders in contents.items()
-        }
-        state = {
-            "version": self.version + 1,
-            "tables": {**self._state["tables"], **entries},
-            "marks": {**self.marks, **(marks or {})},
-        }
+        tables = dict(self._state["tables"])
+        for table, folders in contents.items():
+            relative = [folder.removeprefix(f"{self.location}/") for folder in folders]
+            tables[table.name] = {"schema": table.schema, "folders": relative}
+        version = self.version + 1
+        state = {"version": version, "tables": tables, "marks": {**self.marks, **(marks or {})}}
         try:
-            filesystem.create_text(self.spark, self._versions, f"{state['version']:010d}.json", json.dumps(state, indent=1))
+            filesystem.create_text(self.spark, self._versions, f"{version:010d}.json", json.dumps(state, indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.location} changed while this job ran. Run it again.") from error
         self._state = state
@@ -127,10 +130,9 @@ class Store:
         marks: Mapping[str, Any] | None = None,
     ) -> Store:
         """Replace some tables and append to others, all in one version."""
-        changes = {**(replace or {}), **(append or {})}
         kept = {table: self.folders(table) for table in append or {}}
-        staged = run_together(self.spark, *(partial(self.stage, table, rows) for table, rows in changes.items()))
-        self.commit({table: [*kept.get(table, []), folder] for table, folder in zip(changes, staged)}, marks)
+        staged = self.stage_all({**(replace or {}), **(append or {})})
+        self.commit({table: kept.get(table, []) + folders for table, folders in staged.items()}, marks)
         return self
 
     def copy(self, tables: Iterable[Table], location: str | None = None) -> Store:
@@ -140,11 +142,18 @@ class Store:
         return other
 
     def unused_folders(self) -> list[str]:
-        """Folders left by older versions and stopped jobs, to remove once nobody reads or writes them."""
+        """Folders left by older versions and stopped jobs, for a retention job to remove.
+
+        That is safe once no reader has such a version open, no job is writing and no ``copy`` needs them.
+        """
         entries = self._state["tables"]
         used = {"/".join(folder.split("/")[:2]) for entry in entries.values() for folder in entry["folders"]}
-        written = (f"{name}/{child}" for name in entries for child in filesystem.children(self.spark, self._absolute(name)))
-        return [self._absolute(folder) for folder in written if folder not in used]
+        return [
+            f"{self.location}/{name}/{child}"
+            for name in entries
+            for child in filesystem.children(self.spark, f"{self.location}/{name}")
+            if f"{name}/{child}" not in used
+        ]
 
     def _existing_folders(self, table: Table) -> list[str]:
         folders = self.folders(table)

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatica.model import AGEING, AGEING_FILE, COST_FILE, COST_INDICATORS, COUNTRIES, FACTS, POSITION, SOURCE_TABLES, STAR
-from viatica.operators.columns import summarize, union_all
+from viatica.model import (
+    AGEING,
+    AGEING_FILE,
+    COST_FILE,
+    COST_INDICATORS,
+    COUNTRIES,
+    FACTS,
+    POSITION,
+    SOURCE_TABLES,
+    STAR,
+)
+from viatica.operators.columns import stack_tables, summarize
 from viatica.operators.ordering import continue_serial
 from viatica.plans.deliveries import accepted, append_ageing_delivery, as_indicators, resolve_countries, screen
 from viatica.plans.seed import screen_countries
@@ -20,15 +30,16 @@ from viatica.tables import Table
 def staging_table(spark: SparkSession, location: str, view: str = "staged_ageing") -> DataFrame:
     """The ageing delivery's rows that fit, typed and kept as a temporary view for the session's SQL."""
     screened = screen(read_stored_delivery(Store(spark, location), AGEING_FILE), AGEING_FILE.fields)
-    materialize(accepted(screened, AGEING_FILE.fields).select("num_linea", *AGEING_FILE.columns)).createOrReplaceTempView(view)
+    staged = materialize(accepted(screened, AGEING_FILE.fields).select("num_linea", *AGEING_FILE.columns))
+    staged.createOrReplaceTempView(view)
     return spark.table(view)
 
 
 def normalize_split(spark: SparkSession, location: str) -> DataFrame:
     """The country row and the indicator row that each accepted ageing line becomes."""
     lines = accepted(screen_countries(read_stored_delivery(Store(spark, location), AGEING_FILE)), AGEING_FILE.fields)
-    parts = {COUNTRIES: COUNTRIES.columns, AGEING: AGEING.columns[1:]}
-    return union_all(lines.select(F.lit(table.name).alias("target_table"), *columns) for table, columns in parts.items())
+    parts = {COUNTRIES: lines.select(*COUNTRIES.columns), AGEING: lines.select(*AGEING.columns[1:])}
+    return stack_tables(parts, "target_table")
 
 
 def natural_key_resolve(spark: SparkSession, location: str) -> DataFrame:
@@ -59,9 +70,9 @@ def typed_table_create(spark: SparkSession, location: str, output: str | None =
     def describe(table: Table) -> DataFrame:
         rows = target.read(table)
         columns = {name: {"data_type": F.lit(data_type), "n_values": F.count(name)} for name, data_type in rows.dtypes}
-        return summarize(rows, "column_name", columns).select(F.lit(table.name).alias("table_name"), "*")
+        return summarize(rows, "column_name", columns)
 
-    return union_all(map(describe, tables))
+    return stack_tables({table: describe(table) for table in tables}, "table_name")
 
 
 def append_sink(spark: SparkSession, warehouse: str, archive: str | None = None) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.model import ALIASES, COLLECTIONS, DIMENSION, FACTS, IDENTITY, MEASURES, RECORD, SOURCE_TABLES, STAR
-from viatica.operators.columns import union_all
+from viatica.operators.columns import stack_tables
 from viatica.operators.ordering import number_rows
-from viatica.plans.integrate import integrate_sources
-from viatica.plans.star import identities, loadable, look_up_by_name, read_star, to_warehouse_types
+from viatica.plans.integrate import Sources, integrate_sources
+from viatica.plans.star import identities, loadable_records, look_up_by_name, read_star, to_warehouse_types
 from viatica.sources.store import Store
 
 
 def conform_types(spark: SparkSession, location: str) -> DataFrame:
     """The integrated records with prices in cents, and the columns in which each exceeds the warehouse."""
-    return to_warehouse_types(integrate_sources(spark, location)).selectExpr(*RECORD, "array_join(misfits, ',') AS misfits")
+    return to_warehouse_types(integrate_sources(spark, location)).select(*RECORD, "misfits")
 
 
 def distinct_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -26,10 +26,8 @@ def distinct_rows(spark: SparkSession, location: str) -> DataFrame:
 def row_count(spark: SparkSession, location: str) -> DataFrame:
     """The size of every table that a refresh reads or replaces."""
     store = Store(spark, location)
-    return union_all(
-        store.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
-        for table in (*SOURCE_TABLES, *COLLECTIONS, ALIASES, *STAR)
-    )
+    tables = (*SOURCE_TABLES, *COLLECTIONS, ALIASES, *STAR)
+    return stack_tables({table: store.read(table).agg(F.count("*").alias("n_rows")) for table in tables}, "table_name")
 
 
 def dimension_keys(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -45,7 +43,7 @@ def fact_keys(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def surrogate_key_lookup(spark: SparkSession, location: str) -> DataFrame:
     """Today's loadable records under each key that their name has in the stored dimension."""
-    records = loadable(to_warehouse_types(integrate_sources(spark, location)))
+    records = loadable_records(Sources.read(spark, location))
     return look_up_by_name(records, Store(spark, location).read(DIMENSION)).select("id_pais", "nombre_pais", *MEASURES)
 
 

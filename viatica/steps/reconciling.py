@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viatica.functions import numbers
 from viatica.functions.missing import all_present
-from viatica.model import AGEING, ALIASES, ATTRIBUTES, BIG_MAC_DOCUMENTS, CATEGORIES, COLLECTIONS, COST_DOCUMENTS, COST_INDICATORS, RECORD, SOURCE_TABLES
+from viatica.model import (
+    AGEING,
+    ALIASES,
+    ATTRIBUTES,
+    BIG_MAC_DOCUMENTS,
+    CATEGORIES,
+    COLLECTIONS,
+    COST_DOCUMENTS,
+    COST_INDICATORS,
+    RECORD,
+    SOURCE_TABLES,
+)
 from viatica.operators.columns import union_all, with_optional
 from viatica.operators.joins import translate
 from viatica.plans.integrate import COST_INDICATOR_NAMES, Sources, all_candidates, join_indicators
@@ -34,13 +44,15 @@ def optional_column(spark: SparkSession, location: str) -> DataFrame:
     """What each document of either collection says about its country; null where it has no such field."""
     store = Store(spark, location)
     asked = ("doc_id", "pais", "poblacion", *ATTRIBUTES)
-    return union_all(with_optional(store.read(table), map(COST_DOCUMENTS.field, asked)).select(*asked) for table in COLLECTIONS)
+    return union_all(
+        with_optional(store.read(table), map(COST_DOCUMENTS.field, asked)).select(*asked) for table in COLLECTIONS
+    )
 
 
 def translate_keys(spark: SparkSession, location: str) -> DataFrame:
     """Every document's name as it was spelt and after its one lookup in the dictionary."""
     *collections, aliases = read_tables(spark, location, *COLLECTIONS, ALIASES)
-    return translate(union_all(rows.selectExpr("doc_id", "pais AS spelling", "pais") for rows in collections), "pais", aliases)
+    return translate(union_all(collections).selectExpr("doc_id", "pais AS spelling", "pais"), "pais", aliases)
 
 
 def flatten_nested(spark: SparkSession, location: str) -> DataFrame:

@@ -6,14 +6,13 @@ The lookup side is computed once when a query starts. Restart the query to pick
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viatica.functions.numbers import row_sum
-from viatica.model import CATEGORIES, MONEY, MONEY_SUM, RECORD_FIELDS
+from viatica.functions.numbers import row_sum, to_cents
+from viatica.model import CATEGORIES, MONEY_SUM, RECORD_FIELDS
 from viatica.operators.boxplot import outlier_side
 from viatica.operators.joins import attach_summary
-from viatica.plans.integrate import Sources, complete_records, cost_side, priced_countries
+from viatica.plans.integrate import Sources, complete_records, priced_countries
 from viatica.reports.distribution import CONTINENT, continent_fences
 from viatica.scratch import materialize
 from viatica.sources.documents import with_prices
@@ -32,16 +31,18 @@ COST_ALERTS = Table(
 
 def integrate_arrivals(sources: Sources, output: str, interval: str | None = None) -> StreamingQuery:
     """Append each document's complete records, by the rules of a refresh. ``sources.cost_documents`` is the stream."""
-    records = complete_records(cost_side(sources), materialize(priced_countries(sources)))
+    records = complete_records(sources, materialize(priced_countries(sources)))
     return append_rows(records, STREAMED_RECORDS, output, interval)
 
 
-def alert_on_outliers(cost_documents: DataFrame, points: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def alert_on_outliers(
+    cost_documents: DataFrame, points: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append an alert for each document beyond the fences that its continent has among ``points``.
 
     Prices are rounded to cents first, as the warehouse would store them.
     """
-    in_cents = with_prices(cost_documents).withColumns({name: F.expr(f"try_cast({name} AS {MONEY})") for name in CATEGORIES})
+    in_cents = with_prices(cost_documents).withColumns({name: to_cents(name) for name in CATEGORIES})
     costs = in_cents.withColumn("daily_cost", row_sum(*CATEGORIES))
     judged = attach_summary(costs, continent_fences(points), CONTINENT).withColumn("side", outlier_side("daily_cost"))
     return append_rows(judged.where("side IS NOT NULL"), COST_ALERTS, output, interval)

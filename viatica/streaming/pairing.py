@@ -22,10 +22,15 @@ from viatica.sources.store import Store, read_folders
 from viatica.streaming.running import commit_batches
 from viatica.tables import Table, fields
 
-SEEN_COSTS = Table("seen_costs", fields(pais="string", observado_en="timestamp_ntz", cost_doc_id="string", daily_cost="double"))
-SEEN_PRICES = Table("seen_prices", fields(pais="string", observado_en="timestamp_ntz", big_mac_doc_id="string", precio_big_mac="double"))
+SEEN_COSTS = Table(
+    "seen_costs", fields(pais="string", observado_en="timestamp_ntz", cost_doc_id="string", daily_cost="double")
+)
+SEEN_PRICES = Table(
+    "seen_prices", fields(pais="string", observado_en="timestamp_ntz", big_mac_doc_id="string", precio_big_mac="double")
+)
 COST_PRICE_PAIRS = Table(
-    "cost_price_pairs", fields(cost_doc_id="string", big_mac_doc_id="string", pais="string", daily_cost="double", precio_big_mac="double")
+    "cost_price_pairs",
+    fields(cost_doc_id="string", big_mac_doc_id="string", pais="string", daily_cost="double", precio_big_mac="double"),
 )
 
 
@@ -39,7 +44,9 @@ def pair_costs_with_prices(
 ) -> StreamingQuery:
     """Append every pair observed at most ``hours`` apart, when the later of the two arrives."""
     costs = with_daily_cost(cost_documents).selectExpr("pais", "observado_en", "doc_id AS cost_doc_id", "daily_cost")
-    prices = with_big_mac_price(big_mac_documents).selectExpr("pais", "observado_en", "doc_id AS big_mac_doc_id", "precio_big_mac")
+    prices = with_big_mac_price(big_mac_documents).selectExpr(
+        "pais", "observado_en", "doc_id AS big_mac_doc_id", "precio_big_mac"
+    )
     arrivals = union_all([costs, prices.where("precio_big_mac IS NOT NULL")]).where(all_present("pais", "observado_en"))
 
     def pair(batch: DataFrame, store: Store) -> dict[Table, list[str]]:
@@ -56,7 +63,8 @@ def pair_costs_with_prices(
 
 
 def _pairs(costs: DataFrame, prices: DataFrame, hours: int) -> DataFrame:
-    return near_in_time_join(costs, prices.withColumnRenamed("observado_en", "priced_at"), ["pais"], "observado_en", "priced_at", hours)
+    prices = prices.withColumnRenamed("observado_en", "priced_at")
+    return near_in_time_join(costs, prices, ["pais"], "observado_en", "priced_at", hours)
 
 
 def _within_hours_of(documents: DataFrame, hours: int) -> str:

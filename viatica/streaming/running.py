@@ -34,11 +34,13 @@ def stream_tagged_lines(spark: SparkSession, folder: str, files_per_batch: int |
 
 def append_rows(stream: DataFrame, table: Table, output: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a table of the store at ``output``, through Spark's exactly-once file sink."""
-    writer = conform(stream, table.fields).writeStream.format("parquet").option("path", f"{output}/{table.name}.parquet")
-    return _start(writer, output, table.name, interval)
+    writer = conform(stream, table.fields).writeStream.format("parquet")
+    return _start(writer.option("path", f"{output}/{table.name}.parquet"), output, table.name, interval)
 
 
-def commit_batches(stream: DataFrame, job: BatchJob, name: str, output: str, interval: str | None = None) -> StreamingQuery:
+def commit_batches(
+    stream: DataFrame, job: BatchJob, name: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Have ``job`` stage each batch's changes to the store at ``output``, and commit them.
 
     The batch's number is part of the commit, so a batch that Spark replays after a stop is skipped.

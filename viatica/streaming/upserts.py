@@ -19,7 +19,10 @@ from viatica.streaming.running import UpsertTable, commit_batches
 from viatica.tables import Table, fields, same_type
 
 CURRENT_DOCUMENTS = UpsertTable(
-    Table("current_documents", (*fields(doc_id="string"), *POSITION_FIELDS, *fields(pais="string"), *same_type("double", *CATEGORIES))),
+    Table(
+        "current_documents",
+        (*fields(doc_id="string"), *POSITION_FIELDS, *fields(pais="string"), *same_type("double", *CATEGORIES)),
+    ),
     merge=lambda rows: latest(rows, ["doc_id"], POSITION),
 )
 CURRENT_PRICES = UpsertTable(
@@ -46,7 +49,8 @@ WEEKLY_TOTALS = UpsertTable(
         ),
     ),
     merge=lambda rows: rows.groupBy("continente", "week_start").agg(
-        *(F.sum(name).alias(name) for name in ("n_on_time", "n_late", "n_costs", "total_cost")), F.max("max_cost").alias("max_cost")
+        *(F.sum(name).alias(name) for name in ("n_on_time", "n_late", "n_costs", "total_cost")),
+        F.max("max_cost").alias("max_cost"),
     ),
 )
 
@@ -62,14 +66,16 @@ def ingest_documents(lines: DataFrame, output: str, interval: str | None = None)
         documents, bad_lines = run_together(
             store.spark,
             lambda: CURRENT_DOCUMENTS.stage(store, parsed.where("doc_id IS NOT NULL")),
-            lambda: [*store.folders(BAD_DOCUMENT_LINES), store.stage(BAD_DOCUMENT_LINES, parsed.where("doc_id IS NULL"))],
+            lambda: store.stage(BAD_DOCUMENT_LINES, parsed.where("doc_id IS NULL")),
         )
-        return {CURRENT_DOCUMENTS.table: documents, BAD_DOCUMENT_LINES: bad_lines}
+        return {CURRENT_DOCUMENTS.table: documents, BAD_DOCUMENT_LINES: [*store.folders(BAD_DOCUMENT_LINES), bad_lines]}
 
     return commit_batches(lines, ingest, CURRENT_DOCUMENTS.table.name, output, interval)
 
 
-def track_latest_prices(big_mac_documents: DataFrame, aliases: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def track_latest_prices(
+    big_mac_documents: DataFrame, aliases: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each name's current Big Mac price. An old observation that arrives late never replaces it."""
 
     def upsert(batch: DataFrame, store: Store) -> dict[Table, list[str]]:
@@ -84,7 +90,9 @@ def read_latest_prices(store: Store) -> DataFrame:
     return CURRENT_PRICES.read(store).drop("insertado_en")
 
 
-def track_weekly_costs(cost_documents: DataFrame, output: str, late_after_hours: int = 168, interval: str | None = None) -> StreamingQuery:
+def track_weekly_costs(
+    cost_documents: DataFrame, output: str, late_after_hours: int = 168, interval: str | None = None
+) -> StreamingQuery:
     """Keep cost statistics per continent and week observed. Late documents are counted but not averaged."""
 
     def upsert(batch: DataFrame, store: Store) -> dict[Table, list[str]]:

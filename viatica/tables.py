@@ -36,6 +36,10 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def extended(self, **types: str) -> Table:
+        """This table with further columns. Its files can be read under either declaration."""
+        return Table(self.name, (*self.fields, *fields(**types)), self.key)
+
 
 def fields(**types: str) -> tuple[Field, ...]:
     """Fields without constraints, in the order given."""
