@@ -170,6 +170,13 @@ def test_a_restart_finishes_a_stopped_refresh_without_repeating_its_steps(
     assert names_in(spark, warehouse) == ["Alfa", "Bélta", "Cora", "Gala"]
 
 
+def test_a_restart_begins_afresh_if_the_sources_have_changed(spark, sources, warehouse, tmp_path):
+    with pytest.raises(ZeroDivisionError):
+        stale = with_price(sources, "Cora", None)
+        refresh(stale, warehouse, work=str(tmp_path), sources_version="monday", on_step=lambda step: 1 / 0)
+    assert refresh(sources, warehouse, work=str(tmp_path), sources_version="tuesday").loadable == 4
+
+
 def test_clean_sources_pass_the_strict_gate_and_change_nothing(spark, loaded):
     gate = refresh_strict_gate(spark, loaded.location).drop("column_name")
     assert gate.collect() == [(4, 0, True, 4)] * 9

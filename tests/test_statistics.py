@@ -12,9 +12,8 @@ import pytest
 from tests.support import assert_same_rows, executed_plan, sql_rows
 from viatica.definitions import definition
 from viatica.operators.boxplot import box_summary
-from viatica.operators.quantiles import histogram, overall_quantiles, quantiles, rank_values
-from viatica.reports.daily_cost import read_points
-from viatica.reports.distribution import CONTINENT, cost_histogram, iterative_outlier_trim
+from viatica.operators.quantiles import column_medians, histogram, overall_quantiles, quantiles, rank_values
+from viatica.reports.distribution import CONTINENT, cost_histogram, iterative_outlier_trim, read_placed_points
 
 POINTS = {"lowest": 0, "tiny": 0.001, "q1": 0.25, "median": 0.5, "p85": 0.85, "highest": 1}
 
@@ -82,9 +81,11 @@ def test_box_summary(spark, values, box):
     assert summary.select("q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers").first() == box
 
 
-def test_a_box_plot_scans_its_rows_once(spark, sample_tables):
-    boxes = box_summary(cost_histogram(read_points(spark, sample_tables)), CONTINENT)
-    assert executed_plan(boxes).count("FileScan") == 2
+def test_statistics_scan_each_table_of_the_star_once(spark, sample_tables):
+    points = read_placed_points(spark, sample_tables)
+    boxes = box_summary(cost_histogram(points), CONTINENT)
+    medians = column_medians(points, CONTINENT, {"people": "poblacion", "price": "precio_big_mac"})
+    assert [executed_plan(frame).count("FileScan") for frame in (boxes, medians)] == [2, 2]
 
 
 def test_trimming_matches_a_plain_loop(spark, any_tables):

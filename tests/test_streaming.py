@@ -18,7 +18,7 @@ from viatica.reports.daily_cost import COST
 from viatica.sources.documents import BAD_DOCUMENT_LINES
 from viatica.sources.store import Store
 from viatica.streaming import enrichment, pairing, upserts
-from viatica.streaming.running import UpsertTable, stream_table, stream_tagged_lines
+from viatica.streaming.running import UpsertTable, appended, stream_table, stream_tagged_lines
 from viatica.tables import Table, fields
 
 MONDAY = datetime(2024, 1, 1)
@@ -176,3 +176,13 @@ def test_small_batches_wait_beside_a_large_table_until_they_are_many(spark):
         folders.append(len(store.folders(table)))
         assert totals.read(store).where("id = 0").collect() == [(0, store.version)]
     assert folders == [1, 2, 3, 1]
+
+
+def test_an_ever_growing_table_keeps_few_folders(spark):
+    table, store = Table("log", fields(id="bigint")), Store(spark)
+    for batch in range(6):
+        store.commit(
+            {table: appended(store, table, [store.stage(table, spark.range(batch, batch + 1))], max_folders=4)}
+        )
+        assert len(store.folders(table)) <= 4
+    assert_same_rows(store.read(table), spark.range(6))

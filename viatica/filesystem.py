@@ -33,6 +33,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob, without fetching all the others."""
+    system, path = resolve(spark, pattern)
+    matches = system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     system, path = resolve(spark, location)
     return system.getContentSummary(path).getLength()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -48,9 +48,21 @@ def stack_tables(frames: Mapping[Table, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(table.name).alias(label), "*") for table, rows in frames.items())
 
 
-def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
-    """One row per label, for summaries that must show a label even when no data has it."""
-    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per column, with its name as ``measure`` and its ``value``.
+
+    Unlike ``unpivot`` it leaves the kept columns as they are, so that two readers of an aggregate
+    of the result are given the same filters and share one scan.
+    """
+    values = rows.select(*keep, F.posexplode(F.array(*columns)).alias("measure", "value"))
+    return values.withColumn("measure", F.coalesce(F.get(F.lit(list(columns)), "measure"), F.lit("")))
+
+
+def with_all_labels(summary: DataFrame, label: str, values: Sequence[str]) -> DataFrame:
+    """Complete a summary that has a row per label with a row of nulls for each label that it lacks."""
+    labels = summary.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(label))
+    figures = (F.max(column).alias(column) for column in summary.columns if column != label)
+    return union_all([summary, labels]).groupBy(label).agg(*figures)
 
 
 def summarize(rows: DataFrame, label: str, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:

@@ -72,28 +72,47 @@ def enforce(contents: Mapping[Table, DataFrame]) -> None:
     """Raise ConstraintError unless all tables keep their keys, required columns, lengths and precision.
 
     Foreign keys are checked against those parents that are among ``contents``. All checks run as
-    one job, which returns one row per broken constraint.
+    one query, which returns one row per broken constraint.
     """
-    checks = union_all(check for table in contents for check in _checks(table, contents))
-    broken = checks.where("violations > 0").select("check_name", "violations").collect()
-    if broken:
+    findings = [count_violations(rows, _row_checks(table)) for table, rows in contents.items()]
+    if keys := [use for table in contents for use in _key_uses(table, contents)]:
+        findings.append(_key_violations(union_all(keys)))
+    if broken := union_all(findings).where("violations > 0").select("check_name", "violations").collect():
         raise ConstraintError(dict(broken))
 
 
-def _checks(table: Table, contents: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
-    def total(keys: DataFrame, count: str, name: str) -> DataFrame:
-        return keys.agg(F.lit(name).alias("check_name"), F.sum(count).alias("violations"))
-
-    rows = contents[table]
-    row_checks = {}
+def _row_checks(table: Table) -> dict[str, Column]:
+    checks = {}
     for field in table.fields:
-        column = f"{table.name}.{field.name}"
-        row_checks[f"{column} is out of bounds"] = F.isnotnull(value_violation(field))
+        checks[f"{table.name}.{field.name} is out of bounds"] = F.isnotnull(value_violation(field))
         if field.required or field.name == table.key:
-            row_checks[f"{column} is null"] = F.isnull(field.name)
+            checks[f"{table.name}.{field.name} is null"] = F.isnull(field.name)
+    return checks
+
+
+def _key_uses(table: Table, contents: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
+    """For each key constraint, the values that must be 'unique', or must each be a 'child' of some 'parent'."""
+
+    def uses(rows: DataFrame, column: str, check: str, role: str) -> DataFrame:
+        keyed = rows.where(F.isnotnull(column))
+        return keyed.selectExpr(
+            f"'{table.name}.{check}' AS check_name", f"string({column}) AS key", f"'{role}' AS role"
+        )
+
+    for field in table.fields:
         if field.unique or field.name == table.key:
-            yield total(repeated_values(rows, field.name), "occurrences", f"{column} repeats")
+            yield uses(contents[table], field.name, f"{field.name} repeats", "unique")
         if field.parent in contents:
-            orphans = without_parent(key_counts(rows, field.name), field.name, contents[field.parent], field.parent.key)
-            yield total(orphans, "n_rows", f"{column} has no parent")
-    yield count_violations(rows, row_checks)
+            yield uses(contents[table], field.name, f"{field.name} has no parent", "child")
+            yield uses(contents[field.parent], field.parent.key, f"{field.name} has no parent", "parent")
+
+
+def _key_violations(uses: DataFrame) -> DataFrame:
+    """One shuffle serves all key constraints, and each task reduces a hot key to one row before it."""
+    return (
+        uses.groupBy("check_name", "key")
+        .agg(*(F.expr(f"count_if(role = '{role}') AS n_{role}") for role in ("unique", "child", "parent")))
+        .where("n_unique > 1 OR (n_child > 0 AND n_parent = 0)")
+        .groupBy("check_name")
+        .agg(F.expr("sum(n_unique + n_child) AS violations"))
+    )

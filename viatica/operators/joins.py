@@ -86,7 +86,7 @@ def outer_join(frames: Sequence[DataFrame], key: str) -> DataFrame:
 
     Spark never splits a partition of a full outer join. Here each frame gets a row of nulls for
     every key that it lacks, after which inner joins lose nothing. A row with a null key matches
-    nothing and stays a row of its own.
+    nothing and stays a row of its own. Each frame is read three times, so materialize costly ones.
     """
     keyed = [frame.where(F.isnotnull(key)) for frame in frames]
     presence = (

@@ -31,26 +31,16 @@ def extract_fields(rows: DataFrame, text: str, numbers: Paths, strings: Paths |
     others intact. Unless the text is one complete, valid object, all are null.
     """
     strings = strings or {}
-    leaves = {tuple(path): "double" for path in numbers.values()} | {tuple(path): "string" for path in strings.values()}
-    # Spark stops reading after the first value. Inside an envelope, anything after it is an error.
-    parsed = _parse_enveloped('{"items":[', text, '],"closed":true}', f"items array<{_struct_type(leaves)}>,")
-    # Trouble may be bad syntax or merely an unexpected type, and a stray ']' may have closed the list.
-    # Skimming only such texts again, in an envelope without a list, settles both.
-    skimmed = _parse_enveloped('{"item":', text, ',"closed":true}')
-    is_plain = F.expr(f"_parsed.trouble IS NULL AND NOT contains(`{text}`, ']')")
-    is_valid = F.expr("_parsed.closed AND size(_parsed.items) = 1") & (is_plain | F.isnull(skimmed.trouble))
-
+    leaves = dict.fromkeys(map(tuple, numbers.values()), "double") | dict.fromkeys(
+        map(tuple, strings.values()), "string"
+    )
     # Exploding one element keeps Spark from copying the parse into every later filter and column.
-    return (
-        use_all_cores(rows)
-        .withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_document", F.explode(F.array(F.when(is_valid, F.expr("get(_parsed.items, 0)")))))
-        .select(
-            *rows.columns,
-            F.expr("_document IS NOT NULL AS is_object"),
-            *(_only_if_string(_member(path), text, path).alias(name) for name, path in strings.items()),
-            *(_member(path).alias(name) for name, path in numbers.items()),
-        )
+    parsed = use_all_cores(rows).withColumn("_document", F.explode(_parse_strictly(text, _struct_type(leaves))))
+    return parsed.select(
+        *rows.columns,
+        F.expr("_document IS NOT NULL AS is_object"),
+        *(_only_if_string(_member(path), text, path).alias(name) for name, path in strings.items()),
+        *(_member(path).alias(name) for name, path in numbers.items()),
     )
 
 
@@ -64,9 +54,27 @@ def profile_fields(rows: DataFrame, text: str) -> DataFrame:
     return counts.groupBy("path", "json_type").agg(F.sum("n").alias("n_documents"))
 
 
-def _parse_enveloped(opening: str, text: str, closing: str, members: str = "") -> Column:
-    envelope = F.concat(F.lit(opening), text, F.lit(closing))
-    return F.from_json(envelope, f"{members} closed boolean, trouble string", _STRICT)
+def _parse_strictly(text: str, struct_type: str) -> Column:
+    """An array of one element: the object that the text holds, or null if it holds anything else.
+
+    Spark stops reading after the first value, so the text is parsed inside an envelope, where
+    anything after it is an error. The trouble that Spark then reports may be bad syntax or merely
+    an unexpected type, and a stray ']' may have closed the envelope's list. Skimming only such texts
+    again, in an envelope without a list, settles both.
+    """
+
+    def enveloped(opening: str, closing: str, members: str = "") -> Column:
+        envelope = F.concat(F.lit(opening), text, F.lit(closing))
+        return F.from_json(envelope, f"{members} closed boolean, trouble string", _STRICT)
+
+    def sole_object(parsed: Column) -> Column:
+        is_plain = F.isnull(parsed["trouble"]) & ~F.contains(text, F.lit("]"))
+        is_well_formed = is_plain | F.isnull(enveloped('{"item":', ',"closed":true}')["trouble"])
+        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1) & is_well_formed, F.get(parsed["items"], 0))
+
+    return F.transform(
+        F.array(enveloped('{"items":[', '],"closed":true}', f"items array<{struct_type}>,")), sole_object
+    )
 
 
 def _member(path: Sequence[str]) -> Column:

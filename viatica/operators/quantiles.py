@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viatica.functions.missing import all_present
+from viatica.operators.columns import melt
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, **MEDIAN, "q3": 0.75}
@@ -66,8 +67,7 @@ def column_quantiles(
 ) -> DataFrame:
     """``quantiles`` of several columns in one pass, with a row per group and ``measure`` that has values."""
     measures = [*by, "measure"]
-    values = rows.unpivot(list(by), list(columns), "measure", "value")
-    return quantiles(histogram(values, measures, "value"), measures, points)
+    return quantiles(histogram(melt(rows, by, columns), measures, "value"), measures, points)
 
 
 def column_medians(rows: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:

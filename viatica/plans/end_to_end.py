@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica import filesystem
 from viatica.model import STAR
 from viatica.plans.analyze import analyze_warehouse
 from viatica.plans.integrate import Sources
@@ -27,10 +28,11 @@ def run_all(
     with its flags.
     """
     sources, warehouse, reports = (f"{output}/{name}" for name in ("sources", "warehouse", "reports"))
-    seed(spark, ageing_csv, cost_csv, sources, multiline=multiline)
+    seeded = seed(spark, ageing_csv, cost_csv, sources, multiline=multiline)
+    version = f"{seeded.version}:{filesystem.fingerprint(spark, documents)}"
     Store(spark, warehouse).create(*STAR)
     try:
-        refresh(Sources.read(spark, sources, documents), warehouse, work=f"{output}/work")
+        refresh(Sources.read(spark, sources, documents), warehouse, work=f"{output}/work", sources_version=version)
     except RefreshRefused as refusal:
         log.warning("The warehouse was left as it was: %s", refusal)
     return analyze_warehouse(spark, warehouse, reports)

@@ -16,6 +16,7 @@ from viatica.functions.numbers import round_half_even, row_mean
 from viatica.model import ALIASES, ATTRIBUTES, CATEGORIES, COLLECTIONS, COST_DOCUMENTS, COUNTRIES, RECORD, SOURCE_TABLES
 from viatica.operators.joins import join_children, outer_join, salted_join, skew_join, translate
 from viatica.operators.selection import latest
+from viatica.scratch import materialize
 from viatica.sizing import sample_of
 from viatica.sources.documents import with_big_mac_price, with_prices
 from viatica.sources.store import read_tables
@@ -139,7 +140,7 @@ def integrate(sources: Sources, *provenance: str) -> DataFrame:
 
 def all_candidates(sources: Sources) -> DataFrame:
     """The records before incomplete ones are dropped, including names that only some sources have."""
-    sides = [relational_side(sources), big_mac_side(sources), cost_side(sources)]
+    sides = [relational_side(sources), big_mac_side(sources), materialize(cost_side(sources))]
     return apply_priorities(outer_join(sides, "nombre_pais")).select(*RECORD)
 
 

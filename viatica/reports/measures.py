@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from viatica.functions.numbers import log_scale
 from viatica.model import CATEGORIES, COSTS, FACTS, MEASURES
-from viatica.operators.columns import as_doubles, labels
+from viatica.operators.columns import as_doubles, melt, with_all_labels
 from viatica.operators.correlation import correlations
-from viatica.operators.quantiles import QUARTILES, histogram, quantiles
+from viatica.operators.quantiles import QUARTILES, column_quantiles
 from viatica.reports.daily_cost import COST, read_country_totals, with_cost
 from viatica.sources.store import Store
 
@@ -20,9 +20,8 @@ def measure_quantiles(spark: SparkSession, warehouse: str) -> DataFrame:
     """Exact extremes, quartiles and 85th percentile of every measure and of the daily cost."""
     names = [*MEASURES, COST]
     facts = Store(spark, warehouse).read(FACTS)
-    values = as_doubles(with_cost(facts), *names).unpivot([], names, "measure", "value")
-    found = quantiles(histogram(values, ["measure"], "value"), ["measure"], PROFILE)
-    profile = labels(spark, "measure", names).join(found, "measure", "left").fillna({"n": 0})
+    found = column_quantiles(as_doubles(with_cost(facts), *names), [], names, PROFILE)
+    profile = with_all_labels(found, "measure", names).fillna({"n": 0})
     return profile.select("measure", "n", (facts.agg(F.count("*")).scalar() - F.col("n")).alias("n_null"), *PROFILE)
 
 
@@ -30,12 +29,8 @@ def measure_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
     """Linear and rank correlation of the daily cost with population, ageing and the Big Mac price."""
     names = ["log10_poblacion", "tasa_envejecimiento", "precio_big_mac"]
     facts = with_cost(Store(spark, warehouse).read(FACTS)).withColumn("log10_poblacion", log_scale("poblacion"))
-    pairs = as_doubles(facts, COST, *names).unpivot([COST], names, "measure", "x")
-    return (
-        labels(spark, "measure", names)
-        .join(correlations(pairs, ["measure"], "x", COST), "measure", "left")
-        .fillna({"n": 0})
-    )
+    pairs = melt(as_doubles(facts, COST, *names), [COST], names).withColumnRenamed("value", "x")
+    return with_all_labels(correlations(pairs, ["measure"], "x", COST), "measure", names).fillna({"n": 0})
 
 
 def cost_rollup(spark: SparkSession, warehouse: str) -> DataFrame:

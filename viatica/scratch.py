@@ -34,6 +34,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A ``new_folder`` that an enclosing ``releasing_intermediates`` block removes when it ends."""
+    folder = new_folder(spark, "intermediate")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into shared storage, and read them from there.
 
@@ -41,16 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the result, so a later join broadcasts it only when it really is small.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    folder = intermediate_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove what ``materialize`` wrote inside the block, for jobs that store their own result."""
+    """Remove the intermediates made inside the block, for jobs that store their own result."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

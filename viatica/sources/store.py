@@ -45,8 +45,8 @@ class Store:
         self.location = filesystem.absolute(spark, str(location or new_folder(spark, "tables")))
         self._versions = f"{self.location}/_versions"
         self._state: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
-        if published := filesystem.children(spark, self._versions):
-            self._state = json.loads(filesystem.read_text(spark, f"{self._versions}/{published[-1]}"))
+        if newest := filesystem.last_match(spark, f"{self._versions}/*.json"):
+            self._state = json.loads(filesystem.read_text(spark, newest))
 
     @property
     def version(self) -> int:

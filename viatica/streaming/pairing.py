@@ -19,7 +19,7 @@ from viatica.operators.joins import translate
 from viatica.operators.temporal import near_in_time_join
 from viatica.sources.documents import with_big_mac_price, with_daily_cost
 from viatica.sources.store import Store, read_folders
-from viatica.streaming.running import commit_batches
+from viatica.streaming.running import appended, commit_batches
 from viatica.tables import Table, fields
 
 SEEN_COSTS = Table(
@@ -56,7 +56,7 @@ def pair_costs_with_prices(
         old_costs, old_prices = (store.read(table).where(in_reach) for table in (SEEN_COSTS, SEEN_PRICES))
         pairs = _pairs(new_costs, old_prices.union(new_prices), hours).union(_pairs(old_costs, new_prices, hours))
         added[COST_PRICE_PAIRS] = [store.stage(COST_PRICE_PAIRS, pairs)]
-        return {table: [*store.folders(table), *folders] for table, folders in added.items()}
+        return {table: appended(store, table, folders) for table, folders in added.items()}
 
     Store(aliases.sparkSession, output).create(SEEN_COSTS, SEEN_PRICES, COST_PRICE_PAIRS)
     return commit_batches(arrivals, pair, COST_PRICE_PAIRS.name, output, interval)

@@ -56,6 +56,16 @@ def commit_batches(
     return _start(stream.writeStream.foreachBatch(commit_batch), output, name, interval)
 
 
+def appended(store: Store, table: Table, added: Sequence[str], max_folders: int = 100) -> list[str]:
+    """The folders of a table after an append. Beyond ``max_folders``, the smaller half is rewritten as one."""
+    folders = [*store.folders(table), *added]
+    if len(folders) <= max_folders:
+        return folders
+    folders.sort(key=lambda folder: filesystem.size_in_bytes(store.spark, folder), reverse=True)
+    large, small = folders[: max_folders // 2], folders[max_folders // 2 :]
+    return [*large, store.stage(table, read_folders(store.spark, table, small))]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A stored table with one row per key, into which rows are merged.

@@ -15,7 +15,7 @@ from viatica.scratch import materialize
 from viatica.session import run_together
 from viatica.sources.documents import BAD_DOCUMENT_LINES, parse_document_lines, with_big_mac_price, with_daily_cost
 from viatica.sources.store import Store
-from viatica.streaming.running import UpsertTable, commit_batches
+from viatica.streaming.running import UpsertTable, appended, commit_batches
 from viatica.tables import Table, fields, same_type
 
 CURRENT_DOCUMENTS = UpsertTable(
@@ -68,7 +68,10 @@ def ingest_documents(lines: DataFrame, output: str, interval: str | None = None)
             lambda: CURRENT_DOCUMENTS.stage(store, parsed.where("doc_id IS NOT NULL")),
             lambda: store.stage(BAD_DOCUMENT_LINES, parsed.where("doc_id IS NULL")),
         )
-        return {CURRENT_DOCUMENTS.table: documents, BAD_DOCUMENT_LINES: [*store.folders(BAD_DOCUMENT_LINES), bad_lines]}
+        return {
+            CURRENT_DOCUMENTS.table: documents,
+            BAD_DOCUMENT_LINES: appended(store, BAD_DOCUMENT_LINES, [bad_lines]),
+        }
 
     return commit_batches(lines, ingest, CURRENT_DOCUMENTS.table.name, output, interval)
 
