@@ -95,6 +95,7 @@ def test_each_stream_works_off_its_landing_folder(spark, tmp_path, name, table):
 def test_a_refused_job_fails_without_writing(spark, empty_tables, tmp_path):
     assert run("refresh", "--sources", empty_tables, "--warehouse", tmp_path / "warehouse") == 1
     assert run("analyze", "--warehouse", tmp_path / "warehouse", "--output", tmp_path / "reports") == 1
+    assert run("seed", "--ageing-csv", tmp_path / "none", "--cost-csv", tmp_path / "none", "--output", tmp_path) == 1
     assert not list(tmp_path.iterdir())
 
 

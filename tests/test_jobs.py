@@ -24,7 +24,7 @@ from viatica.plans import analyze, end_to_end, incremental, maintenance, mart
 from viatica.plans.deliveries import append_cost_delivery, merge_country_delivery, quarantine_table
 from viatica.plans.integrate import Sources, integrate
 from viatica.plans.refresh import RefreshRefused, refresh, refresh_strict_gate, warehouse_refresh_diff
-from viatica.plans.seed import seed
+from viatica.plans.seed import SeedRefused, seed
 from viatica.plans.star import REJECTED_RECORDS, read_star
 from viatica.quality.integration import DROPPED_RECORDS, completeness_drop_audit
 from viatica.reports.daily_cost import read_points
@@ -115,6 +115,12 @@ def test_seeding_quarantines_bad_rows_or_strictly_refuses_them(spark, golden_fil
     assert seed(spark, *files, strict=True).read(COUNTRIES).count() == 2
 
 
+def test_swapped_files_do_not_empty_the_source_tables(spark, seeded, golden_files):
+    with pytest.raises(SeedRefused):
+        seed(spark, golden_files.cost_csv, golden_files.ageing_csv, seeded.location)
+    assert Store(spark, seeded.location).version == 1
+
+
 def test_a_misfit_record_is_quarantined_unrounded_and_the_rest_is_loaded(spark, sources, warehouse):
     screening = refresh(with_price(sources, "Cora", 1e9), warehouse)
     assert (screening.records, screening.loadable, screening.violations["precio_big_mac"]) == (4, 3, 1)

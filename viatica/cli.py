@@ -14,6 +14,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import viatica
@@ -34,7 +35,7 @@ from viatica.plans.analyze import analyze
 from viatica.plans.end_to_end import run_all
 from viatica.plans.integrate import Sources
 from viatica.plans.refresh import RefreshRefused, publish_to_database, refresh
-from viatica.plans.seed import seed
+from viatica.plans.seed import SeedRefused, seed
 from viatica.reports.daily_cost import query_points, read_points
 from viatica.session import start_session
 from viatica.sources.database import Database
@@ -53,7 +54,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a job refused its input, in which case it has published nothing."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "deliver" and not (arguments.ageing_csv or arguments.cost_csv):
+        parser.error("deliver needs --ageing-csv, --cost-csv or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if arguments.command == "list":
@@ -62,7 +66,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.job(start_session(arguments.master), arguments)
-    except (ConstraintError, RefreshRefused, ConcurrentCommitError, FileNotFoundError) as error:
+    except (ConstraintError, SeedRefused, RefreshRefused, ConcurrentCommitError, FileNotFoundError) as error:
+        log.error("%s", error)
+        return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
         log.error("%s", error)
         return 1
     return 0

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica import filesystem
 from viatica.model import AGEING, AGEING_FILE, COST_FILE, COST_INDICATORS, COUNTRIES, POSITION, SOURCE_TABLES
-from viatica.operators.columns import union_all
+from viatica.operators.columns import stack_tables
 from viatica.operators.constraints import ConstraintError, enforce
 from viatica.operators.ordering import number_rows
 from viatica.plans.deliveries import (
@@ -25,6 +27,12 @@ from viatica.session import run_together
 from viatica.sources.files import read_csv_delivery
 from viatica.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+
+class SeedRefused(RuntimeError):
+    """The delivery would have emptied source tables that were already there."""
+
 
 def seed(
     spark: SparkSession, ageing_csv: str, cost_csv: str, output: str, strict: bool = False, multiline: bool = False
@@ -33,8 +41,9 @@ def seed(
 
     Rows that do not fit, repeat a country or name an unknown one are quarantined with a reason.
     With ``strict``, any but the last kind raises ConstraintError before ``output`` is touched.
+    A delivery without a single good country never replaces earlier tables: it raises SeedRefused.
 
-    All tables appear in one version, so a stopped run leaves nothing behind. If these very files
+    All tables appear in one version, so readers never see a stopped run. If these very files
     were seeded into ``output`` already, nothing is done.
     """
     store = Store(spark, output)
@@ -50,8 +59,7 @@ def seed(
         )
         countries = accepted(ageing, AGEING_FILE.fields)
         costs = materialize(resolve_countries(screen(cost_delivery, COST_FILE.fields), "pais", countries))
-        if strict:
-            _refuse_rejections(ageing, costs)
+        _report_or_refuse(ageing, costs, store, strict)
 
         ageing_indicators, cost_indicators = run_together(
             spark,
@@ -89,8 +97,14 @@ def seeded_rows(store: Store) -> DataFrame:
     return join_indicators(*(store.read(table) for table in SOURCE_TABLES))
 
 
-def _refuse_rejections(*screened: DataFrame) -> None:
-    reasons = union_all(rejected(rows).select("reason") for rows in screened).where(F.col("reason") != UNKNOWN_COUNTRY)
+def _report_or_refuse(ageing: DataFrame, costs: DataFrame, store: Store, strict: bool) -> None:
     # A reason names a column and a rule, never a value, so there are only a few dozen.
-    if counts := dict(reasons.groupBy("reason").count().collect()):
-        raise ConstraintError(counts)
+    tally = stack_tables({AGEING_FILE: ageing, COST_FILE: costs}, "file").groupBy("file", "reason").count().collect()
+    for file, reason, count in sorted(tally, key=str):
+        log.info("%s: %d rows %s", file, count, f"rejected ({reason})" if reason else "accepted")
+    misfits = {f"{file}, {reason}": count for file, reason, count in tally if reason not in (None, UNKNOWN_COUNTRY)}
+    if strict and misfits:
+        raise ConstraintError(misfits)
+    has_countries = any(file == AGEING_FILE.name and reason is None for file, reason, _ in tally)
+    if not has_countries and store.has(COUNTRIES):
+        raise SeedRefused("No row of the ageing file can be loaded. The source tables were left as they were.")
