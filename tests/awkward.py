@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 
 from tests.writing import costs_json
 
@@ -16,7 +17,19 @@ COUNTRIES = [
     "😀land", "～land", "x" * 100, "😀" * 100, "República de Cora", "República de Dora", "back\\slash", "two\nlines",
     "\rmac\r\ndos", "\0nul",
 ]
-STRANGERS = [None, "Belta", "Bélta", "ALFA", "  Isla,  del \"Sur\" ", "Old", "Older", "Loop", "Malt", "x" * 101, "b"]
+STRANGERS = [
+    None,
+    "Belta",
+    "Be\u0301lta",
+    "ALFA",
+    "  Isla,  del \"Sur\" ",
+    "Old",
+    "Older",
+    "Loop",
+    "Malt",
+    "x" * 101,
+    "b",
+]
 ALIASES = [
     ("Belta", "Bélta"), ("Old", "Zeta"), ("Older", "Old"), ("Oldest", "Older"), ("Malta", "Malí"), ("Zeta", "Zeta"),
     ("Loop", "Pool"), ("Pool", "Loop"), ("Into loop", "Loop"), ("Lost", "Nowhere"), ("b", "ab"),
@@ -38,7 +51,8 @@ ODD_COSTS = [
     '{"hospedaje":',
     costs_json(1, 2, 3, 4) + " x",
     costs_json(1, 2, 3, 4) * 2,
-    '{"hospedaje": 5, "comida": null, "transporte": {"precio_promedio_usd": 1E1}}', f"[{costs_json(1, 2, 3, 4)}]",
+    '{"hospedaje": 5, "comida": null, "transporte": {"precio_promedio_usd": 1E1}}',
+    f"[{costs_json(1, 2, 3, 4)}]",
 ]
 INTEGER_CELLS = [
     None,
@@ -68,12 +82,17 @@ CSV_LINES = [
     ",,,,,,,",
     "",
     "x,Norte,Alfa,1,2,3,4",
-    "x,Norte,Alfa,1,2,3,4,5,", 'x,Norte,"Alfa,1,2,3,4,5', 'x,Norte,Al"fa,1,2,3,4,5', 'x,Norte,"Alfa" ,1,2,3,4,5',
+    "x,Norte,Alfa,1,2,3,4,5,",
+    'x,Norte,"Alfa,1,2,3,4,5',
+    'x,Norte,Al"fa,1,2,3,4,5',
+    'x,Norte,"Alfa" ,1,2,3,4,5',
     'x,Norte,Alfa,"",2,3,4,5',
     "x,Norte,Alfa,1.0,2,3,4,5",
     "x,Norte,Alfa,1,99999999.995,3,4,5",
     "x, Norte ,50%09\t,1,2,3,4,5",
-    f"x,Norte,{'😀' * 100},1,2,3,4,5", f"x,{'k' * 51},Alfa,1,2,3,4,5", '"' + '""' * 5000 + '",Norte,Alfa,1,2,3,4,5',
+    f"x,Norte,{'😀' * 100},1,2,3,4,5",
+    f"x,{'k' * 51},Alfa,1,2,3,4,5",
+    '"' + '""' * 5000 + '",Norte,Alfa,1,2,3,4,5',
 ]
 ODD_DOCUMENTS = [
     "",
@@ -149,7 +168,10 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
             for n in range(70)
         ],
         "alias_paises": ALIASES,
-        "dim_pais": [(n, pick([None, *COUNTRIES]), *attributes()) for n in range(1, 40)],
+        "dim_pais": [
+            (n, pick([None, *COUNTRIES]), pick(CAPITALS), continent, pick(REGIONS))
+            for n, continent in zip(range(1, 40), cycle(CONTINENTS))
+        ],
         "hechos_indicadores_pais": [(7 * n, *pick(fact_contents)) for n in range(400)],
         "csv_envejecimiento": [
             (2 * n, mostly([str(n), str(n // 2)], INTEGER_CELLS), pick(names), *attributes("z" * 101), *cells(2))

@@ -47,6 +47,11 @@ def any_tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def all_tables(sample_tables, awkward_tables, empty_tables):
+    return [sample_tables, awkward_tables, empty_tables]
+
+
 @pytest.fixture(scope="session")
 def golden_files(tmp_path_factory):
     return golden.write_files(tmp_path_factory.mktemp("golden"))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica.session import run_together
+
 # Makes adaptive execution treat kilobytes as it would treat gigabytes.
 EAGER_SKEW_SPLITTING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -50,9 +53,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected)
     )
     differing = [(a, b) for a, b in zip(got, wanted) if len(a) != len(b) or not all(map(_equal, a, b))]
-    assert len(got) == len(
-        wanted
-    ) and not differing, f"{len(got)} rows for {len(wanted)}; first differences: {differing[:2]}"
+    assert len(got) == len(wanted), f"{len(got)} rows for {len(wanted)}; first differences: {differing[:2]}"
+    assert not differing, f"{len(differing)} rows differ, first: {differing[:2]}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
@@ -61,6 +63,20 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(frame, expected)
 
 
+def assert_query_matches_sql(spark: SparkSession, query: Callable, sql: str, folders: Sequence[str]) -> list[DataFrame]:
+    """Compare a query with its SQL on several folders at once, as tiny tables leave most cores idle."""
+
+    def compare(folder: str) -> DataFrame:
+        try:
+            result = query(spark, folder)
+            assert_matches_sql(result, sql, folder)
+        except Exception as error:
+            raise AssertionError(f"Failed on the tables in {folder}") from error
+        return result
+
+    return run_together(spark, *(partial(compare, folder) for folder in folders))
+
+
 def planned(frame: DataFrame) -> str:
     """The physical plan of a query that has not run yet."""
     return frame._jdf.queryExecution().executedPlan().toString()

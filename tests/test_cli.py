@@ -47,25 +47,19 @@ def test_running_querying_and_taking_a_later_delivery(spark, golden_files, tmp_p
     files = "--ageing-csv", golden_files.ageing_csv, "--cost-csv", golden_files.cost_csv
     assert run("run", *files, "--documents", golden_files.documents, "--output", tmp_path) == 0
 
-    assert run(
-        "query", "median_quadrant_filter", tmp_path / "warehouse", "--output", tmp_path / "labels", "--format", "csv"
-    ) == 0
-    labels = [
-        row for file in (tmp_path / "labels").glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())
-    ]
-    assert [row["nombre_pais"] for row in labels] == ["Cora"]
-
-    sources = "--sources", tmp_path / "sources"
-    assert run(
-        "increment", *sources, "--documents", golden_files.documents, "--output", tmp_path / "records", "--compact"
-    ) == 0
+    as_csv = "--output", tmp_path / "labels", "--format", "csv"
+    assert run("query", "median_quadrant_filter", tmp_path / "warehouse", *as_csv) == 0
+    written = [file.read_text().splitlines() for file in (tmp_path / "labels").glob("*.csv")]
+    assert [row["nombre_pais"] for lines in written for row in csv.DictReader(lines)] == ["Cora"]
+
+    sources, documents = ("--sources", tmp_path / "sources"), ("--documents", golden_files.documents)
+    assert run("increment", *sources, *documents, "--output", tmp_path / "records", "--compact") == 0
     assert current_records(Store(spark, tmp_path / "records")).count() == 4
 
     (tmp_path / "later.csv").write_text("header,,,,,,\n1,Zeta,CapZ,,,,3.5\n")
+    later_files = "--ageing-csv", tmp_path / "later.csv", "--cost-csv", golden_files.cost_csv
     for _ in range(2):
-        assert run(
-            "deliver", *sources, "--ageing-csv", tmp_path / "later.csv", "--cost-csv", golden_files.cost_csv
-        ) == 0
+        assert run("deliver", *sources, *later_files) == 0
     store = Store(spark, tmp_path / "sources")
     assert [store.read(table).count() for table in (COUNTRIES, AGEING, COST_INDICATORS)] == [8, 8, 13]
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql, planned
+from tests.support import assert_query_matches_sql, planned
 from viatica.cli import find_queries
 from viatica.definitions import defined_names, definition
 
@@ -29,10 +29,9 @@ def written_plans(monkeypatch):
 
 
 @pytest.mark.parametrize("name", sorted(defined_names() & QUERIES.keys()))
-def test_query_matches_its_definition(spark, name, any_tables, written_plans):
-    result = QUERIES[name](spark, any_tables)
-    assert not any(map(UNSCALABLE.search, [*written_plans, planned(result)]))
-    assert_matches_sql(result, definition(name), any_tables)
+def test_query_matches_its_definition(spark, name, all_tables, written_plans):
+    results = assert_query_matches_sql(spark, QUERIES[name], definition(name), all_tables)
+    assert not any(map(UNSCALABLE.search, [*written_plans, *map(planned, results)]))
 
 
 def test_unscalable_plans_are_recognised(spark):

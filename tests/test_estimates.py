@@ -49,9 +49,8 @@ def test_estimated_medians_are_near_the_middle_and_decide_the_flag(spark, any_ta
     for value_at, median_at in ((5, 6), (4, 7)) if report else ():
         (median,) = {row[median_at] for row in report}
         values = [float(row[value_at]) for row in report if row[value_at] is not None]
-        assert max(
-            sum(value < median for value in values), sum(value > median for value in values)
-        ) <= 0.501 * len(values) + 1
+        below, above = sum(value < median for value in values), sum(value > median for value in values)
+        assert max(below, above) <= 0.501 * len(values) + 1
     for *_, price, cost, median_cost, median_price, flag in report:
         assert flag is (None not in (price, cost) and float(cost) > median_cost and float(price) < median_price)
 

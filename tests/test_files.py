@@ -102,7 +102,8 @@ def test_only_one_complete_valid_object_is_a_document(spark):
         "null",
         "",
         None,
-        '{"s":"x"}],"more":[1', '{"s":"x"}],"closed":true}',
+        '{"s":"x"}],"more":[1',
+        '{"s":"x"}],"closed":true}',
     ]
     texts = spark.createDataFrame([(text,) for text in (*found, *refused)], "text string")
     expected = [

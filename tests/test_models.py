@@ -13,6 +13,7 @@ from viatica.model import COST_DOCUMENTS, COSTS
 from viatica.models.prices import expected_cost_model, impute_missing_lodging, predict_lodging, score_cost_premium
 from viatica.models.profiles import SHARES, cluster_rows, cost_profile_clusters
 from viatica.models.trends import robust_cost_trend
+from viatica.operators.correlation import least_squares_lines
 from viatica.operators.median_regression import least_absolute_lines
 from viatica.reports.daily_cost import COST, read_daily_costs
 from viatica.sources.documents import with_prices
@@ -66,6 +67,13 @@ def test_least_absolute_lines_on_degenerate_groups(spark):
     assert_lines_are_nearly_best(lines.collect(), points)
 
 
+def test_least_squares_stays_accurate_when_x_barely_varies(spark):
+    near, far = math.log10(100_000_000), math.log10(100_000_001)
+    points = spark.createDataFrame([("g", far, 19.0), ("g", near, 22.5)] * 2, ["g", "x", "y"])
+    line = least_squares_lines(points, ["g"], "x", "y").first()
+    assert (line.slope, line.r_squared) == pytest.approx((-3.5 / (far - near), 1), rel=1e-6)
+
+
 def test_every_fact_with_positive_prices_gets_an_expected_cost(spark, any_tables):
     scored = expected_cost_model(spark, any_tables).collect()
     facts = f"({definition('costed_facts')}) WHERE cost > 0 AND precio_big_mac > 0"
@@ -97,10 +105,9 @@ def test_every_document_gets_a_lodging_price(spark, any_tables):
 def test_lodging_predictions_halve_the_error_of_the_median(spark, sample_tables):
     known = impute_missing_lodging(spark, sample_tables).where("hospedaje > 0").toPandas()
     tested, median = known[known.held_out], known.hospedaje[~known.held_out].median()
+    error, baseline = (np.abs(np.log(guess / tested.hospedaje)).mean() for guess in (tested.predicted, median))
     assert len(tested) >= 500
-    assert np.abs(np.log(tested.predicted / tested.hospedaje)).mean() < 0.5 * np.abs(
-        np.log(median / tested.hospedaje)
-    ).mean()
+    assert error < 0.5 * baseline
 
 
 def test_held_out_values_never_influence_a_prediction(spark, awkward_tables):

@@ -39,7 +39,7 @@ def unmatched_and_countries(folder):
 
 def test_folded_matches_equal_brute_force(spark, any_tables):
     def fold(text):
-        bare = re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", text))
+        bare = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", text))
         return " ".join(word for word in bare.lower().split(" ") if word)
 
     unmatched, countries = unmatched_and_countries(any_tables)

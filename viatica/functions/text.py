@@ -15,7 +15,7 @@ def fold(text: Column | str) -> Column:
     """
 
     def fold_batch(texts: pd.Series) -> pd.Series:
-        unaccented = texts.str.normalize("NFD").str.replace("[̀-ͯ]", "", regex=True)
+        unaccented = texts.str.normalize("NFD").str.replace("[\u0300-\u036f]", "", regex=True)
         return unaccented.str.lower().str.strip(" ").str.replace(" +", " ", regex=True)
 
     return F.pandas_udf(fold_batch, "string")(text)

@@ -57,4 +57,6 @@ def _varies(column: str) -> Column:
 
 
 def _pearson(x: str, y: str) -> Column:
-    return F.when(_varies(x) & _varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    """Null unless both columns vary. Rounding may carry the quotient just past 1, so it is clamped."""
+    quotient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(_varies(x) & _varies(y), F.least(F.greatest(quotient, F.lit(-1.0)), F.lit(1.0)))

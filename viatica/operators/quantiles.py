@@ -12,7 +12,6 @@ Decimal values give decimal quantiles, so comparing rows with them is exact.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,23 +42,22 @@ def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def quantiles(counts: DataFrame, by: Sequence[str], points: Mapping[str, float]) -> DataFrame:
     """Each group's ``n`` and its named quantiles, interpolated linearly at position ``p * (n - 1)``."""
+    positions = map(_position, points.values())
     holds_a_position = " OR ".join(
-        f"(_before <= ceil({_position(p)}) AND floor({_position(p)}) < _before + _size)" for p in points.values()
+        f"(_before <= {above} AND {below} < _before + _size)" for below, above, _ in positions
     )
     return interpolate(_rank_in_bands(counts, by, holds_a_position), by, points)
 
 
 def interpolate(ranked: DataFrame, by: Sequence[str], points: Mapping[str, float]) -> DataFrame:
     """Read the named quantiles off the result of ``rank_values``."""
-    estimates = []
-    for name, p in points.items():
-        position = _position(p)
-        low = f"max(if(n_below <= floor({position}), value, NULL))"
-        high = f"max(if(n_below <= ceil({position}), value, NULL))"
-        digits = max(-Decimal(str(p)).as_tuple().exponent, 1)
-        fraction = f"cast({position} % 1 AS decimal({digits}, {digits}))"
-        estimates.append(F.expr(f"if({low} = {high}, {low}, {low} + {fraction} * ({high} - {low})) AS `{name}`"))
-    return ranked.groupBy(*by, "n").agg(*estimates)
+
+    def quantile(p: float) -> Column:
+        below, above, fraction = _position(p)
+        low, high = (f"max(if(n_below <= {rank}, value, NULL))" for rank in (below, above))
+        return F.expr(f"if({low} = {high}, {low}, {low} + {fraction} * ({high} - {low}))")
+
+    return ranked.groupBy(*by, "n").agg(*(quantile(p).alias(name) for name, p in points.items()))
 
 
 def column_quantiles(
@@ -91,10 +89,15 @@ def overall_quantiles(rows: DataFrame, points: Mapping[str, tuple[str, float]])
     return {name: F.lit(found.get(column, {}).get(name)) for name, (column, _) in points.items()}
 
 
-def _position(p: float) -> str:
-    if not 0 <= p <= 1:
-        raise ValueError(f"A quantile must lie between 0 and 1, not {p}.")
-    return f"({Decimal(str(p)):f}BD * (n - 1))"
+def _position(p: float) -> tuple[str, str, str]:
+    """Exact SQL for the ranks just below and above ``p * (n - 1)``, and for the fraction between them."""
+    if not 0 <= p <= 1 or round(p, 6) != p:
+        raise ValueError(f"A quantile must lie between 0 and 1 and have at most six decimals, not {p}.")
+    digits = next(digits for digits in range(1, 7) if round(p, digits) == p)
+    scale = 10**digits
+    scaled = f"{round(p * scale)} * (n - 1)"
+    fraction = f"cast({scaled} % {scale} * 1e-{digits}BD AS decimal({digits}, {digits}))"
+    return f"({scaled}) div {scale}", f"({scaled} + {scale - 1}) div {scale}", fraction
 
 
 def _rank_in_bands(counts: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:

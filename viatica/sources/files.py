@@ -15,7 +15,12 @@ from viatica.sources.store import Store
 from viatica.tables import Field, Table, same_type
 
 # RFC 4180 quoting. With a null marker that no cell holds, only an unquoted empty field is null.
-_CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "￿￾", "columnNameOfCorruptRecord": "malformed_text"}
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "\uffff\ufffe",
+    "columnNameOfCorruptRecord": "malformed_text",
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

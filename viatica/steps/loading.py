@@ -32,7 +32,7 @@ def staging_table(spark: SparkSession, location: str, view: str = "staged_ageing
     screened = screen(read_stored_delivery(Store(spark, location), AGEING_FILE), AGEING_FILE.fields)
     staged = materialize(accepted(screened, AGEING_FILE.fields).select("num_linea", *AGEING_FILE.columns))
     staged.createOrReplaceTempView(view)
-    return spark.table(view)
+    return staged
 
 
 def normalize_split(spark: SparkSession, location: str) -> DataFrame:

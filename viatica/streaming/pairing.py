@@ -7,8 +7,6 @@ tables. Each batch reads only the stretch of time that it can pair with, in a jo
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,5 +70,5 @@ def _within_hours_of(documents: DataFrame, hours: int) -> str:
     earliest, latest = documents.agg(F.min("observado_en"), F.max("observado_en")).first()
     if earliest is None:
         return "false"
-    reach = timedelta(hours=hours)
-    return f"observado_en BETWEEN TIMESTAMP_NTZ '{earliest - reach}' AND TIMESTAMP_NTZ '{latest + reach}'"
+    reach = f"INTERVAL {hours} HOURS"
+    return f"observado_en BETWEEN TIMESTAMP_NTZ '{earliest}' - {reach} AND TIMESTAMP_NTZ '{latest}' + {reach}"
