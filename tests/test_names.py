@@ -101,6 +101,11 @@ def test_chains_end_where_walking_them_does(spark, links):
     assert_same_rows(follow_chains(spark.createDataFrame(list(links.items())), name_loops=True), expected)
 
 
+def test_links_that_branch_are_refused(spark):
+    with pytest.raises(ValueError):
+        follow_chains(spark.createDataFrame([(1, 2), (1, 3), (2, 1), (3, 1), (3, 4), (5, 4)]))
+
+
 def test_suggestions_recover_entries_that_were_held_out(spark, sample_tables):
     store = Store(spark, sample_tables)
     spellings, countries, aliases = document_spellings(store), store.read(COUNTRIES), store.read(ALIASES)

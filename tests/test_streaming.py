@@ -105,6 +105,13 @@ def test_a_batch_that_stops_before_or_after_its_commit_counts_once(landing, alia
     assert upserts.read_latest_prices(landing.result()).collect() == [("Bélta", "c", at(50), 5.0, 4)]
 
 
+def test_a_lost_checkpoint_is_an_error_and_not_skipped_batches(landing, aliases):
+    landing.result().commit({}, {"current_prices_batch": 7})
+    landing.deliver(BIG_MAC_DOCUMENTS, [price("a", "Bélta", 4.0, 50)])
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        upserts.track_latest_prices(landing.stream(BIG_MAC_DOCUMENTS), aliases, landing.output).awaitTermination()
+
+
 def test_weeks_count_late_documents_apart(landing):
     for documents in (
         [cost("a", 10), cost("b", 99, observed=168, inserted=5000), cost("c", 1, continent=None)],

@@ -15,6 +15,7 @@ def resolve(spark: SparkSession, location: str):
 
 
 def absolute(spark: SparkSession, location: str) -> str:
+    """The location as a full URI."""
     system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
@@ -41,6 +42,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
     system, path = resolve(spark, location)
     return system.getContentSummary(path).getLength()
 

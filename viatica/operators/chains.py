@@ -24,13 +24,16 @@ def follow_chains(links: DataFrame, name_loops: bool = False) -> DataFrame:
     )
     finished = [walks.where("ended")]
     walking = walks.where("NOT ended")
+    n_walking = None
     while True:
         walks = materialize(_double(walking, union_all([*finished, walking])))
         n_walks, n_ended, n_moved = walks.selectExpr("count(*)", "count_if(ended)", "count_if(moved)").first()
+        if n_walking is not None and n_walks > n_walking:
+            raise ValueError("An origin has more than one link, so the walks would multiply without end.")
         finished.append(walks.where("ended"))
-        walking = walks.where("NOT ended")
+        walking, n_walking = walks.where("NOT ended"), n_walks - n_ended
         # A chain contains one of every shorter length, so once a pass ends none, the rest loop.
-        if n_ended == n_walks or (n_ended == 0 and not (name_loops and n_moved)):
+        if n_walking == 0 or (n_ended == 0 and not (name_loops and n_moved)):
             break
     ends = union_all(finished).selectExpr("origin", "at AS final", "hops")
     loops = walking.select("origin", F.col("least_ahead").alias("loop")) if name_loops else walking.select("origin")

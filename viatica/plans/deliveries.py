@@ -54,6 +54,7 @@ def accepted(screened: DataFrame, typed: Iterable[Field]) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The rows with a ``reason``, still as text."""
     return screened.where("reason IS NOT NULL")
 
 

@@ -48,6 +48,7 @@ def with_record_ids(typed: DataFrame) -> DataFrame:
 
 
 def loadable(typed: DataFrame) -> DataFrame:
+    """The records without misfits."""
     return typed.where("misfits = ''").drop("misfits", "unrounded")
 
 

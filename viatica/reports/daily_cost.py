@@ -43,6 +43,7 @@ def read_daily_costs(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def read_points(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One point per fact of a stored warehouse."""
     return read_daily_costs(spark, warehouse).select(*POINT)
 
 

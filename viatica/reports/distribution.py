@@ -40,6 +40,7 @@ def read_placed_points(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def cost_histogram(points: DataFrame) -> DataFrame:
+    """How many facts of each continent have each daily cost."""
     return histogram(points, CONTINENT, COST)
 
 

@@ -44,6 +44,7 @@ BAD_DOCUMENT_LINES = Table("bad_document_lines", LINE_FIELDS)
 
 
 def document_field(column: str) -> str:
+    """What the documents call a column."""
     return DOCUMENT_FIELDS.get(column, column)
 
 

@@ -50,6 +50,7 @@ class Store:
 
     @property
     def version(self) -> int:
+        """The number of commits so far."""
         return self._state["version"]
 
     @property
@@ -68,6 +69,7 @@ class Store:
         return [self._absolute(folder) for folder in entry["folders"]]
 
     def has(self, table: Table) -> bool:
+        """Whether the table exists, even without rows."""
         return table.name in self._state["tables"] or bool(self.folders(table))
 
     def read(self, table: Table) -> DataFrame:

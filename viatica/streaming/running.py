@@ -49,7 +49,10 @@ def commit_batches(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
-        if number > store.marks.get(mark, -1):
+        last_committed = store.marks.get(mark, -1)
+        if number < last_committed:
+            raise RuntimeError(f"The checkpoint in {output} is behind its tables. Start again with a new output.")
+        if number > last_committed:
             with releasing_intermediates(store.spark):
                 store.commit(job(batch, store), {mark: number})
 
@@ -82,6 +85,7 @@ class UpsertTable:
     max_pending_batches: int = 100
 
     def read(self, store: Store) -> DataFrame:
+        """The table with one row per key; empty before the first batch."""
         folders = store.folders(self.table)
         rows = read_folders(store.spark, self.table, folders)
         return self.merge(rows).select(*self.table.columns) if len(folders) > 1 else rows
