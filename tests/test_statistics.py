@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from statistics import median
 
 import numpy as np
 import pytest
@@ -12,7 +13,14 @@ import pytest
 from tests.support import assert_same_rows, executed_plan, sql_rows
 from viatica.definitions import definition
 from viatica.operators.boxplot import box_summary
-from viatica.operators.quantiles import column_medians, histogram, overall_quantiles, quantiles, rank_values
+from viatica.operators.quantiles import (
+    column_medians,
+    column_quantiles,
+    histogram,
+    overall_quantiles,
+    quantiles,
+    rank_values,
+)
 from viatica.reports.distribution import CONTINENT, cost_histogram, iterative_outlier_trim, read_placed_points
 
 POINTS = {"lowest": 0, "tiny": 0.001, "q1": 0.25, "median": 0.5, "p85": 0.85, "highest": 1}
@@ -57,6 +65,17 @@ def test_values_are_ranked_across_bands(spark):
     )
 
 
+@pytest.mark.parametrize("max_small_group", [0, 4, 1000])
+def test_medians_are_the_same_for_small_and_large_groups(spark, max_small_group):
+    draw = random.Random(2)
+    groups = {size: [Decimal(draw.randrange(-50, 900)) / 100 for _ in range(size)] for size in (1, 2, 3, 4, 5, 200)}
+    rows = [(size, value, -value) for size, values in groups.items() for value in values]
+    incomplete = [(1, Decimal(7), None), (None, Decimal(7), Decimal(7))]
+    frame = spark.createDataFrame(rows + incomplete, "g int, a decimal(10,2), b decimal(13,2)")
+    expected = [(size, size, median(values), -median(values)) for size, values in groups.items()]
+    assert sorted(column_medians(frame, ["g"], {"x": "a", "y": "b"}, max_small_group).collect()) == expected
+
+
 def test_each_overall_quantile_skips_only_its_own_nulls(spark):
     rows = spark.createDataFrame([(1.0, None, None), (3.0, 8.0, None)], "a double, b double, c double")
     medians = overall_quantiles(rows, {name: (name, 0.5) for name in "abc"})
@@ -84,7 +103,7 @@ def test_box_summary(spark, values, box):
 def test_statistics_scan_each_table_of_the_star_once(spark, sample_tables):
     points = read_placed_points(spark, sample_tables)
     boxes = box_summary(cost_histogram(points), CONTINENT)
-    medians = column_medians(points, CONTINENT, {"people": "poblacion", "price": "precio_big_mac"})
+    medians = column_quantiles(points, CONTINENT, ["poblacion", "precio_big_mac"], {"median": 0.5})
     assert [executed_plan(frame).count("FileScan") for frame in (boxes, medians)] == [2, 2]
 
 

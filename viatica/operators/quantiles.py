@@ -4,7 +4,8 @@ Spark's ``percentile`` gathers all distinct values of a group in one task's memo
 are reduced to a histogram, whose values are cut into bands about 0.1% wide. Only the band totals
 of a group meet in one task: fewer than 90,000 for any bigint or amount of money, and 1.5 million
 for any double. Values are then ranked inside their own band, and a quantile visits only the bands
-that hold its position.
+that hold its position. However many rows there are, a band has at most 100 distinct amounts near
+$1,000, and a million distinct populations near a billion.
 
 Decimal values give decimal quantiles, so comparing rows with them is exact.
 """
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from viatica.functions.missing import all_present
 from viatica.operators.columns import melt
+from viatica.operators.joins import skew_join
+from viatica.scratch import materialize
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, **MEDIAN, "q3": 0.75}
@@ -55,7 +58,7 @@ def interpolate(ranked: DataFrame, by: Sequence[str], points: Mapping[str, float
     def quantile(p: float) -> Column:
         below, above, fraction = _position(p)
         low, high = (f"max(if(n_below <= {rank}, value, NULL))" for rank in (below, above))
-        return F.expr(f"if({low} = {high}, {low}, {low} + {fraction} * ({high} - {low}))")
+        return _between(low, high, fraction)
 
     return ranked.groupBy(*by, "n").agg(*(quantile(p).alias(name) for name, p in points.items()))
 
@@ -68,13 +71,34 @@ def column_quantiles(
     return quantiles(histogram(melt(rows, by, columns), measures, "value"), measures, points)
 
 
-def column_medians(rows: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """Each group's medians of several columns in one pass, given ``{name: column}``.
+def column_medians(
+    rows: DataFrame, by: Sequence[str], columns: Mapping[str, str], max_small_group: int = 5000
+) -> DataFrame:
+    """Each group's ``n`` and exact medians, given ``{name: column}``, over rows that have all the columns.
 
-    ``n`` counts the group's values in its fullest column.
+    This is for very many groups, most of them small, for which bands would only add shuffles. The
+    groups are counted first. Those of at most ``max_small_group`` rows are sorted in one
+    aggregation, and only the others go through bands.
     """
-    picks = (F.expr(f"max(median) FILTER (WHERE measure = '{column}')").alias(name) for name, column in columns.items())
-    return column_quantiles(rows, by, list(columns.values()), MEDIAN).groupBy(*by).agg(F.max("n").alias("n"), *picks)
+    complete = materialize(rows.select(*by, *columns.values()).dropna())
+    large = materialize(complete.groupBy(*by).count().where(F.col("count") > max_small_group).select(*by))
+
+    def middle(name: str) -> Column:
+        below, above, fraction = _position(0.5)
+        return _between(f"`{name}`[int({below})]", f"`{name}`[int({above})]", fraction).alias(name)
+
+    in_order = [F.sort_array(F.collect_list(column)).alias(name) for name, column in columns.items()]
+    of_small = (
+        skew_join(complete, large, by, "left_anti")
+        .groupBy(*by)
+        .agg(F.count("*").alias("n"), *in_order)
+        .select(*by, "n", *map(middle, columns))
+    )
+    if large.isEmpty():
+        return of_small
+    banded = column_quantiles(skew_join(complete, large, by, "left_semi"), by, list(columns.values()), MEDIAN)
+    picks = [F.expr(f"max(median) FILTER (WHERE measure = '{column}')").alias(name) for name, column in columns.items()]
+    return of_small.unionByName(banded.groupBy(*by, "n").agg(*picks))
 
 
 def overall_quantiles(rows: DataFrame, points: Mapping[str, tuple[str, float]]) -> dict[str, Column]:
@@ -100,6 +124,10 @@ def _position(p: float) -> tuple[str, str, str]:
     return f"({scaled}) div {scale}", f"({scaled} + {scale - 1}) div {scale}", fraction
 
 
+def _between(low: str, high: str, fraction: str) -> Column:
+    return F.expr(f"if({low} = {high}, {low}, {low} + {fraction} * ({high} - {low}))")
+
+
 def _rank_in_bands(counts: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:
     """Rank the values of the bands that meet a condition on their ``_size`` and the rows ``_before`` them."""
     so_far = (Window.unboundedPreceding, Window.currentRow)
