@@ -21,7 +21,7 @@ from viatica.model import (
 )
 from viatica.operators.constraints import ConstraintError
 from viatica.plans import analyze, end_to_end, incremental, maintenance, mart
-from viatica.plans.deliveries import append_cost_delivery, merge_country_delivery, quarantine_table
+from viatica.plans.deliveries import UNMERGED_COUNTRIES, append_cost_delivery, merge_country_delivery, quarantine_table
 from viatica.plans.integrate import Sources, integrate
 from viatica.plans.refresh import RefreshRefused, refresh, refresh_strict_gate, warehouse_refresh_diff
 from viatica.plans.seed import SeedRefused, seed
@@ -235,7 +235,8 @@ def test_merging_the_same_countries_again_changes_nothing(spark, awkward_tables)
     first, second = (merge_country_delivery(delivery, store) for _ in range(2))
     assert {"inserted", "updated"} <= {row.action for row in first.collect()}
     assert_same_rows(second, first.withColumn("action", F.lit("unchanged")))
-    assert not store.read(quarantine_table(AGEING_FILE)).isEmpty()
+    assert not store.read(UNMERGED_COUNTRIES).isEmpty()
+    assert not store.has(quarantine_table(AGEING_FILE))
 
 
 def test_merging_the_same_dimension_again_changes_nothing(spark, awkward_tables):

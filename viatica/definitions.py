@@ -1,4 +1,4 @@
-"""What each exact query returns, stated as plain DuckDB SQL.
+"""What queries return, stated as plain DuckDB SQL wherever that is possible.
 
 The files lie in the ``sql`` folder beside the query's code. They are written to be read, with no
 thought for scale, and the tests hold the Spark jobs to them. ``{{name}}`` in a file stands for

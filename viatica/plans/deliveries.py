@@ -40,6 +40,10 @@ def quarantine_table(layout: Table) -> Table:
     return Table(f"{layout.name}_rejected", (*POSITION_FIELDS, *cells))
 
 
+# The rows that the latest merge of countries refused. Seeding and appends keep their own quarantine.
+UNMERGED_COUNTRIES = Table("unmerged_countries", quarantine_table(AGEING_FILE).fields)
+
+
 def screen(delivery: DataFrame, checked: Iterable[Field]) -> DataFrame:
     """Add ``reason``: why a row cannot be loaded, or null if its checked cells all fit."""
     malformed = F.when(F.isnotnull("malformed_text"), "wrong number of cells")
@@ -127,7 +131,7 @@ def merge_country_delivery(delivery: DataFrame, store: Store) -> DataFrame:
     newer_attributes = {name: F.coalesce(f"offered.{name}", name) for name in ATTRIBUTES}
     updated = before.join(offered, "nombre_pais", "left").withColumns(newer_attributes)
     inserted = continue_serial(newest.join(before, "nombre_pais", "left_anti"), ["nombre_pais"], before, "id_pais")
-    store.publish({COUNTRIES: union_all([updated, inserted]), quarantine_table(AGEING_FILE): rejected(screened)})
+    store.publish({COUNTRIES: union_all([updated, inserted]), UNMERGED_COUNTRIES: rejected(screened)})
 
     was = before.select("id_pais", F.struct(*ATTRIBUTES).alias("was"))
     action = (

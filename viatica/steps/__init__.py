@@ -1,5 +1,5 @@
 """The single steps of seeding, refreshing and analysing, each as a query of its own.
 
 When a country is missing from a report or a figure looks wrong, these show the data as it stands
-after each step. They are built from the same functions as the jobs, and change no stored table.
+after each step. They are built from the same functions as the jobs, and never change their input.
 """
