@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-import viatica
 from viatica import filesystem
 from viatica.model import (
     AGEING_FILE,
@@ -51,6 +50,8 @@ log = logging.getLogger("viatica")
 Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
 
+QUERY_PACKAGES = ("models", "names", "plans", "quality", "reports", "sources", "steps")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a job refused its input, in which case it has published nothing."""
@@ -78,11 +79,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def find_queries() -> dict[str, Query]:
-    """The library's public functions that need only a session and a location to return rows."""
+    """The warehouse's public functions that need only a session and a location to return rows."""
     queries = {}
-    for module in pkgutil.walk_packages(viatica.__path__, "viatica."):
-        if module.name.count(".") < 2:
-            continue
+    packages = [importlib.import_module(f"viatica.{name}") for name in QUERY_PACKAGES]
+    for module in (found for each in packages for found in pkgutil.iter_modules(each.__path__, f"{each.__name__}.")):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]

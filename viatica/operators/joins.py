@@ -29,7 +29,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     it may no longer split.
     """
     for key in on:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"Join key {key} must have the same type on both sides.")
     digest = F.xxhash64(*on)
     joined = left.withColumn("_key_hash", digest).join(right.withColumn("_key_hash", digest), [*on, "_key_hash"], how)
