@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -78,3 +80,24 @@ def look_up(texts: DataFrame, stored: DataFrame, on: Sequence[str], how: str) ->
     if can_broadcast(stored):
         return texts.join(F.broadcast(stored), list(on), how)
     return skew_join(texts, stored, on, how)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no install."""
+
+    class WithItsCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithItsCode())
+
+
+def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
+    """At most ``size`` of a frame's ``n_rows`` rows, drawn by the hash of a key so that reruns agree."""
+    lot = F.xxhash64(key)
+    return rows.where(F.pmod(lot, F.lit(max(n_rows, 1))) < size).orderBy(lot).limit(size)
+
+
+def one_label_each(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` with each id once. Only 0 and 1 count, and 1 wins where an id has both."""
+    return labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))

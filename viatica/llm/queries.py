@@ -11,14 +11,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatica.llm import curriculum, jaccard_join, packing, quality_rules, secret_scan
+from viatica.llm import curriculum, jaccard_join, packing, quality_rules, secret_scan, url_filter, warc
+from viatica.llm.embedding_dedup import near_duplicate_vectors
+from viatica.llm.quality_classifier import fit_quality_model
+from viatica.llm.toxicity import fit_toxicity_model, score_toxicity
 from viatica.operators.ordering import number_rows
+from viatica.scratch import materialize, new_folder
 from viatica.sizing import use_all_cores
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+# Verdict, host and path.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+# A classifier predicts label 1 from this score on.
+SCORE_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -29,6 +42,11 @@ def _documents(spark: SparkSession, location: str) -> DataFrame:
     return use_all_cores(read_table(spark, location, "documents"))
 
 
+def vector_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, location, "embeddings"))
+
+
 def document_secrets(spark: SparkSession, location: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end`` spans, with counts and a digest of the base kinds."""
     found = secret_scan.find_secrets(_documents(spark, location).select("doc_id", "text"))
@@ -56,6 +74,52 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     return ledger.select("doc_id", *measurements, base_failed, "kept", "failure_bits", "policy")
 
 
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's chance of being good, from a model that saw no label of a held-out fifth."""
+    held_out = _in_fold(0, of=5)
+    measured = quality_rules.build_ledger(_documents(spark, location), rules=())
+    model = fit_quality_model(measured, _training_labels(spark, location, "quality", held_out))
+    return _predictions(model.score(measured), held_out)
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's chance of being toxic, from a model that saw no label of a held-out quarter."""
+    held_out = _in_fold(2, of=4)
+    labels = _training_labels(spark, location, "toxic", held_out)
+    model = fit_toxicity_model(read_table(spark, location, "documents"), labels)
+    return _predictions(score_toxicity(_documents(spark, location), model), held_out)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document's id falls in one of several folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, location: str, column: str, held_out: Column) -> DataFrame:
+    return read_table(spark, location, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, in a scratch folder unless one is given, and sum up each record as it reads back."""
+    folder = output or new_folder(spark, "archive")
+    warc.write_archive(read_table(spark, location, "pages"), folder)
+    summary = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = materialize(warc.read_archive(spark, folder).withColumns(summary).drop("payload", "url"))
+    return warc.resolve_revisits(records, *summary).select("page_id", *summary, "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Each page's verdict by ``URL_RULES``. Where none fits, hosts with an unwanted word in their name are blocked."""
+    pages = read_table(spark, location, "pages")
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filter.judge_urls(pages, rules, url_filter.hosts_named_with(pages))
+
+
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece in sequences of 4096 tokens, with a checksum instead of its ids.
 
