@@ -157,3 +157,8 @@ def test_fewer_distinct_rows_than_clusters(spark, distinct):
     clustered = cluster_rows(spark.range(6).selectExpr(f"double(id % {distinct}) AS x"), ["x"], k=5).collect()
     assert len({row.cluster for row in clustered}) == distinct
     assert {row.distance for row in clustered} == {0.0}
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(ArithmeticError):
+        cluster_rows(spark.range(500).selectExpr("sqrt(id) AS x"), ["x"], k=5, max_passes=2)

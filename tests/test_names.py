@@ -12,7 +12,7 @@ from tests.writing import read_rows
 from viatica.model import ALIASES, COST_DOCUMENTS, COUNTRIES
 from viatica.names.dictionary import document_spellings
 from viatica.names.matching import folded_name_match, fuzzy_name_match
-from viatica.names.suggestions import learned_alias_suggestions, suggest_aliases
+from viatica.names.suggestions import _rewrite_clues, learned_alias_suggestions, suggest_aliases
 from viatica.operators.chains import follow_chains
 from viatica.operators.similarity import edit_distance_join
 from viatica.sources.store import Store
@@ -132,3 +132,12 @@ def test_suggestions_follow_chains_and_leave_matched_names_alone(spark, awkward_
     assert (proposed["Older"].nombre_destino, proposed["Older"].current_target) == ("Zeta", "Old")
     assert not {"Alfa", "Belta", "Old"} & proposed.keys()
     assert learned_alias_suggestions(spark, empty_tables).isEmpty()
+
+
+def test_a_rare_pattern_is_learned_from_a_large_dictionary(spark):
+    common = spark.range(20_000).selectExpr("translate(format_string('C%05d', id), '0123456789', 'bcdfghjklm') AS stem")
+    rare = spark.createDataFrame([("Norburg", "Norburgo"), ("Surburg", "Surburgo")], ALIASES.schema)
+    aliases = rare.union(common.selectExpr("stem || 'y'", "stem || 'ia'"))
+    listed = spark.sql("SELECT 'Oesteburgo' AS country")
+    clues = _rewrite_clues(spark.sql("SELECT 'Oesteburg' AS pais"), listed, aliases)
+    assert_same_rows(clues.select("pais", "country"), [("Oesteburg", "Oesteburgo")])

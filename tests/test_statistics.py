@@ -65,15 +65,21 @@ def test_values_are_ranked_across_bands(spark):
     )
 
 
-@pytest.mark.parametrize("max_small_group", [0, 4, 1000])
-def test_medians_are_the_same_for_small_and_large_groups(spark, max_small_group):
+def test_medians_keep_each_columns_type_whatever_the_size_of_the_group(spark):
+    for size in (5000, 5001):
+        rows = spark.range(size).selectExpr("0 AS g", "9007199254740993 AS whole", "0.5D AS fraction")
+        (found,) = column_medians(rows, ["g"], {"x": "whole", "y": "fraction"}).collect()
+        assert (found.x, type(found.x), found.y, type(found.y)) == (9007199254740993, Decimal, 0.5, float)
+
+
+def test_medians_are_the_same_for_small_and_large_groups(spark):
     draw = random.Random(2)
     groups = {size: [Decimal(draw.randrange(-50, 900)) / 100 for _ in range(size)] for size in (1, 2, 3, 4, 5, 200)}
     rows = [(size, value, -value) for size, values in groups.items() for value in values]
     incomplete = [(1, Decimal(7), None), (None, Decimal(7), Decimal(7))]
     frame = spark.createDataFrame(rows + incomplete, "g int, a decimal(10,2), b decimal(13,2)")
     expected = [(size, size, median(values), -median(values)) for size, values in groups.items()]
-    assert sorted(column_medians(frame, ["g"], {"x": "a", "y": "b"}, max_small_group).collect()) == expected
+    assert sorted(column_medians(frame, ["g"], {"x": "a", "y": "b"}).collect()) == expected
 
 
 def test_each_overall_quantile_skips_only_its_own_nulls(spark):

@@ -17,16 +17,22 @@ from viatica.scratch import materialize
 SHARES = tuple(f"share_{category}" for category in CATEGORIES)
 
 
-def cluster_rows(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
-    """Add a k-means ``cluster`` from 0, and each row's ``distance`` to the mean of its cluster."""
+def cluster_rows(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, max_passes: int = 300) -> DataFrame:
+    """Add a k-means ``cluster`` from 0, and each row's ``distance`` to the mean of its cluster.
+
+    Raises ArithmeticError if the centres have not settled before ``max_passes``.
+    """
     points = materialize(rows).withColumn("features", array_to_vector(F.array(*features)))
     variance = points.selectExpr(" + ".join(f"var_pop({name})" for name in features)).first()[0]
     if not variance:
         return points.selectExpr(*rows.columns, "0 AS cluster", "0D AS distance")
 
     # Stop when no centre moves by more than a small fraction of the data's spread.
-    k_means = KMeans(k=k, seed=seed, tol=0.002 * math.sqrt(variance), maxIter=300, predictionCol="cluster")
-    labelled = k_means.fit(points).transform(points)
+    k_means = KMeans(k=k, seed=seed, tol=0.002 * math.sqrt(variance), maxIter=max_passes, predictionCol="cluster")
+    model = k_means.fit(points)
+    if model.summary.numIter >= max_passes:
+        raise ArithmeticError(f"The clusters did not settle within {max_passes} passes.")
+    labelled = model.transform(points)
     means = labelled.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in features))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in features)
     # There are at most k means to broadcast.

@@ -31,9 +31,6 @@ _MIN_STEM = 4
 _SHARED_STEM = rf"\A(.*?)(?<!\pL)(\p{{Lu}}\pL{{{_MIN_STEM - 1},}})(\pL*+)(.*)\n(.*?)\2(\pL*+)(.*)\z"
 _PARTS = {"before": 1, "ending": 3, "after": 4, "new_before": 5, "new_ending": 6, "new_after": 7}
 
-# A pattern is more than a coincidence if it recurs, in at least this share of the entries.
-_MIN_PATTERN_SHARE = 0.001
-
 
 def suggest_aliases(
     spellings: DataFrame,
@@ -141,11 +138,11 @@ def _rewrite_clues(spellings: DataFrame, listed: DataFrame, aliases: DataFrame)
         .groupBy(*(F.get("parts", index).alias(name) for index, name in enumerate(_PARTS)))
         .count()
     )
-    enough = F.greatest(F.lit(2), _MIN_PATTERN_SHARE * examples.agg(F.sum("count")).scalar())
 
     def patterns(support: str, *parts: str) -> DataFrame:
         counted = examples.groupBy(*parts, *(f"new_{part}" for part in parts)).agg(F.sum("count").alias(support))
-        return counted.where(F.col(support) >= enough)
+        # What was seen once is an example. It takes a second sighting to make a pattern.
+        return counted.where(F.col(support) > 1)
 
     words = (
         spellings.selectExpr("pais", "explode(sequence(0, length(pais))) AS start")

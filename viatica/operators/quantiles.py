@@ -13,13 +13,13 @@ Decimal values give decimal quantiles, so comparing rows with them is exact.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viatica.functions.missing import all_present
 from viatica.operators.columns import melt
-from viatica.operators.joins import skew_join
 from viatica.scratch import materialize
 
 MEDIAN = {"median": 0.5}
@@ -71,34 +71,14 @@ def column_quantiles(
     return quantiles(histogram(melt(rows, by, columns), measures, "value"), measures, points)
 
 
-def column_medians(
-    rows: DataFrame, by: Sequence[str], columns: Mapping[str, str], max_small_group: int = 5000
-) -> DataFrame:
+def column_medians(rows: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """Each group's ``n`` and exact medians, given ``{name: column}``, over rows that have all the columns.
 
-    This is for very many groups, most of them small, for which bands would only add shuffles. The
-    groups are counted first. Those of at most ``max_small_group`` rows are sorted in one
-    aggregation, and only the others go through bands.
+    Every column is ranked by itself, in its own type.
     """
     complete = materialize(rows.select(*by, *columns.values()).dropna())
-    large = materialize(complete.groupBy(*by).count().where(F.col("count") > max_small_group).select(*by))
-
-    def middle(name: str) -> Column:
-        below, above, fraction = _position(0.5)
-        return _between(f"`{name}`[int({below})]", f"`{name}`[int({above})]", fraction).alias(name)
-
-    in_order = [F.sort_array(F.collect_list(column)).alias(name) for name, column in columns.items()]
-    of_small = (
-        skew_join(complete, large, by, "left_anti")
-        .groupBy(*by)
-        .agg(F.count("*").alias("n"), *in_order)
-        .select(*by, "n", *map(middle, columns))
-    )
-    if large.isEmpty():
-        return of_small
-    banded = column_quantiles(skew_join(complete, large, by, "left_semi"), by, list(columns.values()), MEDIAN)
-    picks = [F.expr(f"max(median) FILTER (WHERE measure = '{column}')").alias(name) for name, column in columns.items()]
-    return of_small.unionByName(banded.groupBy(*by, "n").agg(*picks))
+    medians = (quantiles(histogram(complete, by, column), by, {name: 0.5}) for name, column in columns.items())
+    return reduce(lambda some, more: some.join(more, [*by, "n"]), medians)
 
 
 def overall_quantiles(rows: DataFrame, points: Mapping[str, tuple[str, float]]) -> dict[str, Column]:
