@@ -45,3 +45,11 @@ def test_scans_read_only_what_they_need_and_documents_are_parsed_once(spark, sam
     assert "observado_en" not in plan and "costo_bajo_hospedaje" not in plan
     assert "IsNotNull(tasa_de_envejecimiento)" in plan
     assert plan.count("from_json(StructField(items") == 1
+
+
+def test_the_cost_documents_are_shuffled_once(spark, sample_tables, many_partitions):
+    lines = planned(QUERIES["integrate_sources"](spark, sample_tables)).splitlines()
+    (scan,) = (number for number, line in enumerate(lines) if "FileScan" in line and "costos_diarios" in line)
+    # They are the plan's leftmost leaf, so all lines before their scan lie above it.
+    assert not any("Scan" in line for line in lines[:scan])
+    assert sum("Exchange hashpartitioning" in line for line in lines[:scan]) == 1

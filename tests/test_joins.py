@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import EAGER_SKEW_SPLITTING, assert_same_rows, executed_plan, settings
 from viatica.operators.joins import attach_summary, join_children, outer_join, salted_join, skew_join, translate
 from viatica.scratch import materialize
+from viatica.sizing import scanned_bytes
 
 
 def keyed(spark, name, *keys):
@@ -65,9 +66,12 @@ def test_a_hot_key_is_split_over_tasks(spark, join):
         assert "skew=true" in executed_plan(join(skewed(spark, "hot"), even(spark, "a"), even(spark, "b")))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_balances_a_join_and_changes_no_row(spark, many_partitions, how):
+@pytest.mark.parametrize(("how", "size_is_known"), [("inner", True), ("left", True), ("inner", False)])
+def test_salting_balances_a_join_and_changes_no_row(spark, many_partitions, how, size_is_known):
     rows, others = materialize(skewed(spark, "text")), even(spark, "a").where("key < 20000")
+    if not size_is_known:
+        rows = spark.createDataFrame(rows.collect(), rows.schema)
+        assert scanned_bytes(rows) is None
     joined = salted_join(rows, others, "key", "text", how)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.25 * sum(sizes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viatica.operators.columns import union_all
 from viatica.scratch import materialize
-from viatica.sizing import is_small, sample_of, scanned_bytes
+from viatica.sizing import is_small, sample_of
 
 # A key is salted if it holds more than one in this many rows, so there are fewer such keys than this.
 _DOMINANT_ONE_IN = 25
@@ -46,9 +46,9 @@ def salted_join(
     Their rows are spread by ``row_id``, and only their partners in ``others`` are copied.
 
     Pass a cheaper ``sample`` of the key column if ``rows`` is costly to compute. Nothing is sampled
-    when either side is small enough for Spark to broadcast.
+    from a stream, or when either side is known to be small enough for Spark to broadcast.
     """
-    if is_small(rows) or is_small(others) or scanned_bytes(rows) is None:
+    if rows.isStreaming or is_small(rows) or is_small(others):
         return skew_join(rows, others, [key], how)
     dominant = _dominant_keys(sample_of(rows) if sample is None else sample, key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -110,9 +110,15 @@ def _offered_price(big_mac_documents: DataFrame) -> DataFrame:
 
 
 def priced_countries(sources: Sources) -> DataFrame:
-    """The two smaller sides joined, so that the cost documents are shuffled by name only once."""
+    """The two smaller sides joined, once for each spelling ``pais`` under which a document reaches them.
+
+    Translating this side instead of the cost documents means that those are shuffled only once.
+    """
+    aliases = sources.aliases.toDF("pais", "nombre_pais")
+    names = sources.countries.selectExpr("nombre_pais AS pais").distinct()
+    spellings = aliases.union(names.join(aliases, "pais", "left_anti").select("pais", "pais"))
     joined = skew_join(relational_side(sources), big_mac_side(sources), ["nombre_pais"])
-    return joined.where(all_present("tasa_rel", "precio_doc"))
+    return skew_join(joined.where(all_present("tasa_rel", "precio_doc")), spellings, ["nombre_pais"])
 
 
 def apply_priorities(candidates: DataFrame) -> DataFrame:
@@ -125,8 +131,8 @@ def complete_records(sources: Sources, countries: DataFrame) -> DataFrame:
 
     Each of the three sides is the only source of some column, so inner joins lose nothing here.
     """
-    names = translate(sample_of(sources.cost_documents).select("pais"), "pais", sources.aliases).toDF("nombre_pais")
-    candidates = salted_join(cost_side(sources), countries, "nombre_pais", "doc_id", sample=names)
+    costs = _offered_costs(with_prices(sources.cost_documents)).withColumnRenamed("nombre_pais", "pais")
+    candidates = salted_join(costs, countries, "pais", "doc_id", sample=sample_of(sources.cost_documents))
     return apply_priorities(candidates).where(all_present(*RECORD))
 
 

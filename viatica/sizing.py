@@ -26,7 +26,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
-    """About a megabyte of rows from all over a frame, to plan by."""
+    """About a megabyte of rows from all over a frame, to plan by; all rows if its size is unknown."""
     return rows.sample(min(SAMPLE_BYTES / (scanned_bytes(rows) or 1), 1.0), seed=0)
 
 
