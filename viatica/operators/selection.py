@@ -26,13 +26,15 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregate
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group in a complete ``order``, numbered from 1 in ``name``.
 
-    A group first runs as 64 heats, so the task that settles it sees at most ``64 * k`` rows.
+    Each task keeps its own first ``k`` of a group and sends them to one of 64 heats, so the task that
+    settles the group sees at most ``64 * k`` rows.
     """
-    heat = Window.partitionBy(*by, F.pmod(F.hash(*rows.columns), F.lit(_HEATS))).orderBy(*order)
+    rows = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    heat = Window.partitionBy(*by, "_heat").orderBy(*order)
     final = Window.partitionBy(*by).orderBy(*order)
     for window in (heat, final):
         rows = rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
-    return rows.withColumn(name, F.col(name).cast("bigint"))
+    return rows.withColumn(name, F.col(name).cast("bigint")).drop("_heat")
 
 
 def stratified_sample(rows: DataFrame, by: Sequence[str], row_id: str, size: int, seed: int = 0) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viatica.operators.joins import skew_join
+from viatica.scratch import materialize
 from viatica.sizing import use_all_cores
 
 
@@ -18,26 +20,30 @@ def edit_distance_join(
     missed, and a common prefix such as 'República de' makes no hot key, because a key covers all
     but k characters of the text.
 
-    A text of length L has about L^k / k! keys, which suits names. Both sides need distinct rows and
-    their own column names.
+    A text of length L has about L^k / k! keys, which suits names. Keys travel with a row number only,
+    and each pair of rows is measured once. Both sides need their own column names.
     """
-    near_left = _within_reach(left, left_text, right.select(right_text), max_distance)
-    near_right = _within_reach(right, right_text, left.select(left_text), max_distance)
+    near_left = _numbered(_within_reach(left, left_text, right.select(right_text), max_distance), "_left")
+    near_right = _numbered(_within_reach(right, right_text, left.select(left_text), max_distance), "_right")
+    left_keys = _deletion_keys(near_left, left_text, max_distance).select("_key", "_left")
+    right_keys = _deletion_keys(near_right, right_text, max_distance).select("_key", "_right")
     # Spark sizes the keys like the texts they came from, and would broadcast a hundred times too much.
+    pairs = left_keys.join(right_keys.hint("merge"), "_key").select("_left", "_right").distinct()
     return (
-        _deletion_keys(near_left, left_text, max_distance)
-        .join(_deletion_keys(near_right, right_text, max_distance).hint("merge"), "_key")
-        .withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
+        skew_join(skew_join(pairs, near_left, ["_left"]), near_right, ["_right"])
+        .select(*left.columns, *right.columns, F.levenshtein(left_text, right_text, max_distance).alias("distance"))
         .where("distance >= 0")
-        .drop("_key")
-        .distinct()
     )
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return use_all_cores(materialize(rows.withColumn(name, F.monotonically_increasing_id())))
+
+
 def _within_reach(rows: DataFrame, text: str, other_texts: DataFrame, max_distance: int) -> DataFrame:
     """Leave out texts too long to match any other, so that one stray paragraph costs no keys."""
     longest = other_texts.toDF("text").agg(F.max(F.length("text"))).scalar()
-    return use_all_cores(rows).where(F.length(text) <= longest + max_distance)
+    return rows.where(F.length(text) <= longest + max_distance)
 
 
 def _deletion_keys(rows: DataFrame, text: str, deletions: int) -> DataFrame:
