@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, sql_rows
 from viatica import filesystem
-from viatica.model import SOURCE_TABLES, STAR
+from viatica.definitions import definition
+from viatica.model import FACTS, SOURCE_TABLES, STAR
 from viatica.operators.constraints import ConstraintError, enforce
 from viatica.scratch import materialize, new_folder, releasing_intermediates
 from viatica.sources.store import ConcurrentCommitError, Store, read_folders
-from viatica.steps.loading import append_sink, truncate_reload, typed_table_create
+from viatica.steps.loading import typed_table_create
 from viatica.tables import Field, Table, fields
 
 A = Table("a", fields(id="bigint"), key="id")
@@ -77,16 +78,11 @@ def test_folders_with_different_columns_read_as_one_table(spark, tmp_path):
     assert_same_rows(read_folders(spark, asked, folders), [(1, "", None, None), (2, None, "N1", None)])
 
 
-def test_appending_twice_doubles_and_reloading_twice_does_not(spark, awkward_tables, tmp_path):
-    appended = [append_sink(spark, awkward_tables, str(tmp_path / "archive")).count() for _ in range(2)]
-    reloaded = [truncate_reload(spark, awkward_tables, str(tmp_path / "replica")).count() for _ in range(2)]
-    assert appended[1] == 2 * appended[0] > 0 and reloaded[1] == reloaded[0] > 0
-
-
 def test_created_tables_have_their_declared_types_and_all_values(spark, awkward_tables):
     expected = []
     for table in (*SOURCE_TABLES, *STAR):
-        (counts,) = sql_rows(f"SELECT count(COLUMNS(*)) FROM {table.name}", awkward_tables)[1]
+        rows = f"({definition('facts_with_parents')})" if table is FACTS else table.name
+        (counts,) = sql_rows(f"SELECT count(COLUMNS(*)) FROM {rows}", awkward_tables)[1]
         expected += [(table.name, field.name, field.type, count) for field, count in zip(table.fields, counts)]
     assert_same_rows(typed_table_create(spark, awkward_tables), expected)
 

@@ -68,14 +68,15 @@ def misfit_cells(rows: DataFrame, declared: Iterable[Field], row_id: Sequence[st
     return rows.select(*row_id, F.inline(F.array(*cells))).where("violation IS NOT NULL")
 
 
-def enforce(contents: Mapping[Table, DataFrame]) -> None:
+def enforce(contents: Mapping[Table, DataFrame], within: str | None = None) -> None:
     """Raise ConstraintError unless all tables keep their keys, required columns, lengths and precision.
 
-    Foreign keys are checked against those parents that are among ``contents``. All checks run as
-    one query, which returns one row per broken constraint.
+    Foreign keys are checked against those parents that are among ``contents``. With ``within``, keys
+    hold separately for each value of that numeric column. All checks run as one query, which returns
+    one row per broken constraint.
     """
     findings = [count_violations(rows, _row_checks(table)) for table, rows in contents.items()]
-    if keys := [use for table in contents for use in _key_uses(table, contents)]:
+    if keys := [use for table in contents for use in _key_uses(table, contents, within)]:
         findings.append(_key_violations(union_all(keys)))
     if broken := union_all(findings).where("violations > 0").select("check_name", "violations").collect():
         raise ConstraintError(dict(broken))
@@ -90,14 +91,13 @@ def _row_checks(table: Table) -> dict[str, Column]:
     return checks
 
 
-def _key_uses(table: Table, contents: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
+def _key_uses(table: Table, contents: Mapping[Table, DataFrame], within: str | None) -> Iterator[DataFrame]:
     """For each key constraint, the values that must be 'unique', or must each be a 'child' of some 'parent'."""
 
     def uses(rows: DataFrame, column: str, check: str, role: str) -> DataFrame:
         keyed = rows.where(F.isnotnull(column))
-        return keyed.selectExpr(
-            f"'{table.name}.{check}' AS check_name", f"string({column}) AS key", f"'{role}' AS role"
-        )
+        key = f"concat_ws(' ', {within}, {column})" if within else f"string({column})"
+        return keyed.selectExpr(f"'{table.name}.{check}' AS check_name", f"{key} AS key", f"'{role}' AS role")
 
     for field in table.fields:
         if field.unique or field.name == table.key:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from viatica.functions.cells import value_violation
 from viatica.functions.numbers import to_cents
 from viatica.model import ATTRIBUTES, DIMENSION, FACTS, IDENTITY, MEASURES, PRICES, RECORD, RECORD_FIELDS
-from viatica.operators.joins import salted_join
+from viatica.operators.constraints import key_counts, without_parent
+from viatica.operators.joins import attach_summary, salted_join
 from viatica.operators.ordering import number_rows
 from viatica.plans.integrate import Sources, integrate
 from viatica.scratch import materialize
@@ -26,6 +27,7 @@ TYPED_RECORDS = Table(
         *fields(misfits="string", unrounded="array<double>", record_id="bigint"),
     ),
 )
+ORPHAN_FACTS = Table("orphan_facts", FACTS.extended(reason="string").fields)
 REJECTED_RECORDS = Table("rejected_records", (*RECORD_FIELDS, *fields(misfits="string")))
 
 
@@ -95,6 +97,13 @@ def join_star(dimension: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
     return salted_join(facts, dimension, "id_pais", "id_hecho", how).select("id_hecho", "id_pais", *RECORD)
 
 
+def split_orphans(dimension: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts that keep the foreign key, and those that point at no dimension row, with that ``reason``."""
+    missing = without_parent(key_counts(facts, "id_pais"), "id_pais", dimension, "id_pais")
+    judged = attach_summary(facts, missing.selectExpr("id_pais", "'id_pais: no parent' AS reason"), ["id_pais"], "left")
+    return judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+
+
 def read_star(store: Store) -> DataFrame:
     """``join_star`` over one version of a stored warehouse."""
     return join_star(store.read(DIMENSION), store.read(FACTS))

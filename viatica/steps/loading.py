@@ -17,13 +17,15 @@ from viatica.model import (
     STAR,
 )
 from viatica.operators.columns import stack_tables, summarize
+from viatica.operators.constraints import enforce
 from viatica.operators.ordering import continue_serial
+from viatica.plans.archive import ARCHIVED_FACTS, append_load, reload_star
 from viatica.plans.deliveries import accepted, append_ageing_delivery, as_indicators, resolve_countries, screen
 from viatica.plans.seed import screen_countries
-from viatica.plans.star import read_star
+from viatica.plans.star import ORPHAN_FACTS, read_star, split_orphans
 from viatica.scratch import materialize
 from viatica.sources.files import read_stored_delivery
-from viatica.sources.store import Store
+from viatica.sources.store import Store, read_tables
 from viatica.tables import Table
 
 
@@ -65,7 +67,10 @@ def insert_select(spark: SparkSession, location: str, output: str | None = None)
 def typed_table_create(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Create and fill the five typed tables, and list each stored column's type and number of values."""
     source, tables = Store(spark, location), (*SOURCE_TABLES, *STAR)
-    target = Store(spark, output).create(*tables).publish({table: source.read(table) for table in tables})
+    contents = {table: source.read(table) for table in tables}
+    contents[FACTS], orphans = split_orphans(*map(contents.get, STAR))
+    enforce(contents)
+    target = Store(spark, output).create(*tables).publish({**contents, ORPHAN_FACTS: orphans})
 
     def describe(table: Table) -> DataFrame:
         rows = target.read(table)
@@ -76,15 +81,17 @@ def typed_table_create(spark: SparkSession, location: str, output: str | None =
 
 
 def append_sink(spark: SparkSession, warehouse: str, archive: str | None = None) -> DataFrame:
-    """Append the warehouse's facts by column name to an archive of earlier loads, and return the archive."""
-    target = Store(spark, archive).create(FACTS)
-    return target.publish(append={FACTS: Store(spark, warehouse).read(FACTS)}).read(FACTS)
+    """Append the star by column name to an archive, as its next load, and return the facts of all loads."""
+    target = Store(spark, archive)
+    append_load(Store(spark, warehouse), target)
+    return target.read(ARCHIVED_FACTS)
 
 
 def truncate_reload(spark: SparkSession, warehouse: str, replica: str | None = None) -> DataFrame:
     """Replace whatever star a replica holds by the warehouse's, both tables at once, and return it."""
-    source = Store(spark, warehouse)
-    return read_star(Store(spark, replica).publish({table: source.read(table) for table in STAR}))
+    target = Store(spark, replica)
+    reload_star(*read_tables(spark, warehouse, *STAR), target)
+    return read_star(target)
 
 
 def _new_cost_indicators(store: Store) -> DataFrame:

@@ -1 +1 @@
-SELECT * FROM hechos_indicadores_pais
+SELECT 1 AS load_number, * FROM {{facts_with_parents}}
