@@ -10,28 +10,82 @@ from tests import golden
 from tests.support import assert_same_rows, sample_data
 from viatica.cli import main
 from viatica.model import AGEING, COLLECTIONS, COST_INDICATORS, COUNTRIES, JSON_LINES
+from viatica.plans import star
 from viatica.plans.analyze import FACT_FLAGS
 from viatica.plans.incremental import current_records
 from viatica.sources.database import embedded_database
+from viatica.sources.documents import bad_export_lines
 from viatica.sources.store import Store
 from viatica.streaming import enrichment, pairing, upserts
 
+# Made up: a document whose export broke off.
+CUT_LINE = '{"capital": "Cap'
+
 
 def run(*words):
     return main([str(word) for word in words])
 
 
-def test_from_databases_and_document_exports_to_reports(spark, golden_files, tmp_path):
+def write_exports(folder, prices=golden.BIG_MAC_PRICES):
     names = ("país", "población", "capital", "continente", "región", "costos_diarios_estimados_en_dólares")
     exports = {
         "costos_turisticos": [dict(zip(names, (*row[:-1], json.loads(row[-1])))) for row in golden.COST_DOCUMENTS],
-        "indice_big_mac": [
-            {"país": name, "precio_big_mac_usd": price} for name, price in golden.BIG_MAC_PRICES.items()
-        ],
+        "indice_big_mac": [{"país": name, "precio_big_mac_usd": price} for name, price in prices.items()],
     }
     for collection, documents in exports.items():
-        (tmp_path / f"{collection}.jsonl").write_text("\n".join(map(json.dumps, documents)))
-    (tmp_path / "aliases.csv").write_text("\n".join(map(",".join, [("from", "to"), *golden.ALIASES])), encoding="utf-8")
+        (folder / f"{collection}.jsonl").write_text("\n".join([*map(json.dumps, documents), CUT_LINE]))
+    (folder / "aliases.csv").write_text("\n".join(map(",".join, [("from", "to"), *golden.ALIASES])), encoding="utf-8")
+
+
+def test_from_raw_files_to_reports_and_again_after_an_export_changed(spark, golden_files, tmp_path):
+    files = "--ageing-csv", golden_files.ageing_csv, "--cost-csv", golden_files.cost_csv
+    files += "--cost-export", tmp_path / "costos_turisticos.jsonl", "--aliases-csv", tmp_path / "aliases.csv"
+    command = "run", *files, "--big-mac-export", tmp_path / "indice_big_mac.jsonl", "--output", tmp_path / "out"
+    write_exports(tmp_path)
+    assert run(*command) == 0
+    assert_same_rows(Store(spark, tmp_path / "out/reports").read(FACT_FLAGS), golden.FLAGGED_FACTS)
+    quarantine = Store(spark, tmp_path / "out/warehouse/quarantine")
+    assert [quarantine.read(bad_export_lines(collection)).first().texto for collection in COLLECTIONS] == [CUT_LINE] * 2
+
+    write_exports(tmp_path, {"Cora": 2.0})
+    assert run(*command) == 0
+    assert_same_rows(Store(spark, tmp_path / "out/reports").read(FACT_FLAGS).select("nombre_pais"), [("Cora",)])
+
+
+def test_a_restarted_refresh_loads_sources_that_changed_meanwhile(spark, golden_files, tmp_path, monkeypatch):
+    files = "--ageing-csv", golden_files.ageing_csv, "--cost-csv", golden_files.cost_csv
+    assert run("seed", *files, "--output", tmp_path / "sources") == 0
+    documents = "--document-format", "json", "--document-option", f"path={tmp_path}/{{collection}}.jsonl"
+    sources = "--sources", tmp_path / "sources", *documents, "--aliases-csv", tmp_path / "aliases.csv"
+    command = "refresh", *sources, "--warehouse", tmp_path / "warehouse", "--work", tmp_path / "work"
+    write_exports(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(star, "facts_of", lambda *arguments: 1 / 0)
+        run(*command)
+    write_exports(tmp_path, {"Cora": 2.0})
+    assert run(*command) == 0
+    assert_same_rows(star.read_star(Store(spark, tmp_path / "warehouse")).select("nombre_pais"), [("Cora",)])
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("continent_mart_export", "daily_costs"),
+        ("collapse_dimension_variants", "hechos_indicadores_pais"),
+        ("dedupe_cost_documents", "costos_turisticos"),
+        ("dimension_upsert_stable_keys", "dim_pais"),
+        ("completeness_drop_audit", "dropped_records"),
+        ("csv_file_gate", "staged_costs"),
+    ],
+)
+def test_a_job_that_is_run_as_a_query_keeps_its_tables(spark, tmp_path, name, table):
+    assert run("query", name, sample_data("sf0.001"), "--output", tmp_path) == 0
+    for folder in (table, "results"):
+        assert not spark.read.parquet(str(tmp_path / folder), recursiveFileLookup=True).isEmpty()
+
+
+def test_from_databases_and_document_exports_to_reports(spark, golden_files, tmp_path):
+    write_exports(tmp_path)
     source_url, warehouse_url = embedded_database(spark).url, embedded_database(spark).url
 
     files = "--ageing-csv", golden_files.ageing_csv, "--cost-csv", golden_files.cost_csv

@@ -1,22 +1,30 @@
 """Reading real CSV and JSON files. The broken lines in these tests are made up."""
 
+import csv
 import json
+import random
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_matches_sql, assert_same_rows, settings
-from tests.writing import read_rows
+from tests.writing import read_rows, write_tables
 from viatica.definitions import definition
 from viatica.model import BIG_MAC_DOCUMENTS, COST_DOCUMENTS, CSV_LINES, JSON_LINES
-from viatica.operators.json_objects import extract_fields
+from viatica.operators.constraints import ConstraintError
+from viatica.operators.json_objects import MAX_DEPTH, extract_fields
 from viatica.sources.csv_lines import BAD_COST_LINES, STAGED_COSTS, load_cost_lines, load_whole_cost_files
 from viatica.sources.documents import (
     BAD_DOCUMENT_LINES,
     DocumentSource,
+    bad_export_lines,
     document_schema_profile,
+    extract_collections,
     load_document_lines,
+    read_export,
     with_prices,
 )
 from viatica.sources.files import read_csv_delivery, read_lines, read_tagged_lines
@@ -42,12 +50,25 @@ def test_tagged_lines_keep_their_position_and_text(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_cells_are_bound_by_position_and_kept_as_written(spark, tmp_path, multiline):
-    (tmp_path / "pairs.csv").write_text('b,a\n,""\n" x ","say ""y"", \\"\n1\n1,2,3\n#c, d \n,\n', encoding="utf-8")
-    cells = read_csv_delivery(spark, str(tmp_path), PAIR, multiline).selectExpr(
-        "num_linea", "a", "b", "malformed_text IS NULL"
-    )
-    good = [(1, None, "", True), (2, " x ", 'say "y", \\', True), (5, "#c", " d ", True), (6, None, None, True)]
-    assert_same_rows(cells, [*good, (3, "1", None, False), (4, "1", "2", False)])
+    good = {',""': (None, ""), '" x ","say ""y"", \\"': (" x ", 'say "y", \\')}
+    good |= {"#c, d ": ("#c", " d "), ",": (None, None)}
+    flawed = dict.fromkeys(["1", "1,2,3", ""], "wrong number of cells")
+    flawed |= dict.fromkeys(['1,Al"fa', '2,"Be"ta', '3,"5', '4,"6'], "broken quotes")
+    lines = [*flawed, *good]
+    (tmp_path / "pairs.csv").write_bytes("\r\n".join(["b,a", *lines]).encode())
+    records = read_csv_delivery(spark, str(tmp_path), PAIR, multiline).select("num_linea", "texto", "a", "b", "flaw")
+    expected = [(n, line, *good.get(line, (None, None)), flawed.get(line)) for n, line in enumerate(lines, 2)]
+    assert_same_rows(records, expected)
+
+
+def test_quoted_line_breaks_survive_across_splits(spark, tmp_path):
+    draw = random.Random(0)
+    rows = [tuple("".join(draw.choices('ab,"\n\r', k=draw.randrange(1, 6))) for _ in "ab") for _ in range(2000)]
+    with open(tmp_path / "pairs.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        records = read_csv_delivery(spark, str(tmp_path), PAIR, multiline=True)
+        assert records.orderBy("num_linea").select("a", "b").collect() == rows
 
 
 def test_raw_cost_lines_are_staged_or_quarantined(spark, any_tables):
@@ -71,7 +92,8 @@ def test_document_lines_are_flattened_or_quarantined(spark, any_tables):
     lines, store = Store(spark, any_tables).read(JSON_LINES), Store(spark)
     documents = load_document_lines(lines, store)
     assert_matches_sql(documents, f"SELECT * EXCLUDE (doc_id) FROM ({definition('parsed_document_lines')})", any_tables)
-    assert_same_rows(store.read(BAD_DOCUMENT_LINES), lines.join(documents, ["archivo", "num_linea"], "left_anti"))
+    others = lines.join(documents, ["archivo", "num_linea"], "left_anti")
+    assert_same_rows(store.read(BAD_DOCUMENT_LINES), others.selectExpr("*", "'no JSON object'"))
 
 
 def test_only_one_complete_valid_object_is_a_document(spark):
@@ -154,6 +176,53 @@ def test_collections_are_extracted_through_any_data_source(spark, tmp_path):
     for collection, documents in exports.items():
         (tmp_path / collection.name).write_text("\n".join(map(json.dumps, documents)))
     source = DocumentSource("json", {"path": f"{tmp_path}/{{collection}}"})
-    flat = with_prices(source.read(spark, COST_DOCUMENTS)).select("pais", "poblacion", "region", "comida")
-    assert_same_rows(flat, [("Alfa", 12, "N1", 7.5), ("Cora", None, None, None)])
+    columns = "collection", "pais", "poblacion", "region", "comida", "precio_big_mac"
+    flat = extract_collections(spark, source).select(*columns)
+    costs = [(COST_DOCUMENTS.name, "Alfa", 12, "N1", 7.5, None), (COST_DOCUMENTS.name, "Cora", None, None, None, None)]
+    assert_same_rows(flat, [*costs, (BIG_MAC_DOCUMENTS.name, "Alfa", None, None, None, 4.0)])
     assert source.read(spark, BIG_MAC_DOCUMENTS).collect() == [("c", "Alfa", 4.0, None, None)]
+
+    spark.sql("SELECT 'Duna' AS `país`, 2D AS precio_big_mac_usd").write.orc(f"{tmp_path}/other")
+    other = DocumentSource("orc", {"path": f"{tmp_path}/other"})
+    assert other.read(spark, BIG_MAC_DOCUMENTS).collect() == [(None, "Duna", 2.0, None, None)]
+
+
+def test_an_export_is_read_strictly(spark, tmp_path):
+    documents = [
+        '{"_id": "a", "país": "Old", "capital": "Capa"}',
+        '{"_id": "a", "país": 5, "capital": ["Capa"], "población": 2.5, "observado_en": "2024-01-02T03:04:05"}',
+        '{"_id": 7, "país": "Twice", "población": 1e19, "observado_en": "soon"}',
+        '{"_id": 7, "país": "Twice", "población": -0.5}',
+    ]
+    others = ['{"_id": "a", "país"', '[{"país": "A"}, {"país": "B"}]', ""]
+    (tmp_path / "export.jsonl").write_text("\n".join(documents + others) + "\n", encoding="utf-8")
+    with pytest.raises(ConstraintError):
+        read_export(spark, str(tmp_path), COST_DOCUMENTS)
+
+    quarantine = Store(spark)
+    found = read_export(spark, str(tmp_path), COST_DOCUMENTS, quarantine)
+    assert_same_rows(
+        found.select("pais", "capital", "poblacion", "observado_en"),
+        [(None, None, 3, datetime(2024, 1, 2, 3, 4, 5)), ("Twice", None, None, None), ("Twice", None, -1, None)],
+    )
+    bad_lines = quarantine.read(bad_export_lines(COST_DOCUMENTS))
+    assert_same_rows(bad_lines.select("num_linea", "texto"), enumerate(others, 5))
+
+
+def test_a_document_that_is_nested_too_deeply_is_reported(spark, tmp_path):
+    def nested(depth):
+        return '{"a":' * depth + "1" + "}" * depth
+
+    texts = [nested(MAX_DEPTH), nested(MAX_DEPTH + 1), '{"in a string, and cut": "' + "{" * 5000]
+    rows = [("export", number, text) for number, text in enumerate(texts)]
+    lines, store = spark.createDataFrame(rows, JSON_LINES.schema), Store(spark)
+    assert load_document_lines(lines, store).count() == 1
+    reasons = store.read(BAD_DOCUMENT_LINES).select("num_linea", "reason")
+    assert_same_rows(reasons, [(1, "nested too deeply"), (2, "no JSON object")])
+    with pytest.raises(PySparkException, match="levels deep"):
+        with_prices(lines.selectExpr("texto AS costos_diarios")).collect()
+
+    profile = document_schema_profile(spark, write_tables(tmp_path / "deep", lineas_json=rows))
+    assert profile.where("path = 'a'").collect() == [("a", "object", 2, 1.0)]
+    with pytest.raises(PySparkException, match="too deeply"):
+        document_schema_profile(spark, write_tables(tmp_path / "deeper", lineas_json=[("export", 1, nested(30_000))]))

@@ -24,7 +24,7 @@ from viatica.plans import analyze, end_to_end, incremental, maintenance, mart
 from viatica.plans.deliveries import UNMERGED_COUNTRIES, append_cost_delivery, merge_country_delivery, quarantine_table
 from viatica.plans.integrate import Sources, integrate
 from viatica.plans.refresh import RefreshRefused, refresh, refresh_strict_gate, warehouse_refresh_diff
-from viatica.plans.seed import SeedRefused, seed
+from viatica.plans.seed import BrokenFile, SeedRefused, seed, seed_unbroken_files
 from viatica.plans.star import REJECTED_RECORDS, read_star
 from viatica.quality.integration import DROPPED_RECORDS, completeness_drop_audit
 from viatica.reports.daily_cost import read_points
@@ -68,7 +68,7 @@ def with_price(sources, name, price):
 
 
 def test_a_run_stopped_after_seeding_restarts_and_writes_the_hand_worked_reports(
-    spark, golden_files, tmp_path, monkeypatch
+    spark, golden_files, tmp_path, monkeypatch, many_partitions
 ):
     def run():
         return end_to_end.run_all(
@@ -103,11 +103,11 @@ def test_seeding_quarantines_bad_rows_or_strictly_refuses_them(spark, golden_fil
     store = seed(spark, *files)
     assert [store.read(table).count() for table in (COUNTRIES, AGEING, COST_INDICATORS)] == [7, 7, 6]
     assert dict(store.read(quarantine_table(AGEING_FILE)).select("num_linea", "reason").collect()) == {
-        8: "id_pais: repeated",
-        9: "nombre_pais: repeated",
-        10: "tasa_de_envejecimiento: overflow",
-        11: "id_pais: null",
-        12: "wrong number of cells",
+        9: "id_pais: repeated",
+        10: "nombre_pais: repeated",
+        11: "tasa_de_envejecimiento: overflow",
+        12: "id_pais: null",
+        13: "wrong number of cells",
     }
     assert store.read(quarantine_table(COST_FILE)).select("pais", "reason").collect() == [("Zeta", "unknown country")]
 
@@ -115,6 +115,30 @@ def test_seeding_quarantines_bad_rows_or_strictly_refuses_them(spark, golden_fil
     assert seed(spark, *files, strict=True).read(COUNTRIES).count() == 2
 
 
+@pytest.mark.parametrize("line", ['8,Al"fa,,,,,5', '8,"Be"ta,,,,,5', '8,Kora,,,,,"5', ""])
+def test_a_strict_seed_stops_on_broken_csv(spark, golden_files, tmp_path, line):
+    (tmp_path / "ageing.csv").write_text(f"{golden.AGEING_CSV}{line}\n", encoding="utf-8")
+    with pytest.raises(ConstraintError):
+        seed(spark, str(tmp_path / "ageing.csv"), golden_files.cost_csv, str(tmp_path / "out"), strict=True)
+
+
+def test_a_broken_cost_file_stops_the_seed_until_it_is_withdrawn(spark, golden_files, tmp_path):
+    (tmp_path / "costs").mkdir()
+    (tmp_path / "costs" / "a.csv").write_text('header\nx,Sur,Gala,1,1,1,1,1\nx,Sur,"Gala,1,1,1,1,1\n')
+    (tmp_path / "costs" / "b.csv").write_text(golden.COST_CSV, encoding="utf-8")
+    files = golden_files.ageing_csv, str(tmp_path / "costs"), str(tmp_path / "out")
+    with pytest.raises(BrokenFile, match=r"Line 3 of .*/a.csv"):
+        seed(spark, *files, broken_cost_files="stop")
+    stopped = Store(spark, tmp_path / "out")
+    assert not stopped.has(COST_INDICATORS)
+    assert stopped.read(quarantine_table(COST_FILE)).select("texto").collect() == [('x,Sur,"Gala,1,1,1,1,1',)]
+
+    loaded = seed_unbroken_files(spark, *files).select("id_registro", "id_pais", "num_linea", "attempt")
+    assert_same_rows(loaded, [(number, number, number + 1, 2) for number in range(1, 7)])
+    store = Store(spark, tmp_path / "out")
+    assert [store.read(table).count() for table in (COUNTRIES, AGEING, COST_INDICATORS)] == [7, 7, 6]
+
+
 def test_swapped_files_do_not_empty_the_source_tables(spark, seeded, golden_files):
     with pytest.raises(SeedRefused):
         seed(spark, golden_files.cost_csv, golden_files.ageing_csv, seeded.location)
@@ -256,13 +280,22 @@ def test_repairs_are_final(spark, awkward_tables, tmp_path):
         assert_same_rows(Store(spark, twice).read(table), Store(spark, once).read(table))
 
 
-def test_exporting_one_continent_again_replaces_only_its_folder(spark, awkward_tables):
-    points, store = read_points(spark, awkward_tables), Store(spark)
-    mart.export_all(points, store)
-    before, old_folder = set(store.folders(mart.MART)), mart.continent_folder(store, "Ástra")
+def test_exporting_one_continent_again_replaces_only_its_folder(spark, awkward_tables, tmp_path):
+    points, output = read_points(spark, awkward_tables), str(tmp_path)
+    folder = mart.continent_folder(spark, output, "Ástra")
+
+    def other_files():
+        return {file for file in tmp_path.glob("daily_costs/*/*") if str(file.parent) != folder}
+
+    mart.export_all(points, output)
+    before, fewer = other_files(), points.where("id_hecho > 700 AND continente = 'Ástra'")
+    mart.export_continent(fewer, output, "Ástra")
+    assert other_files() == before != set()
+    assert_same_rows(spark.read.parquet(folder), fewer)
+    others = points.where("continente IS DISTINCT FROM 'Ástra'")
+    assert spark.read.parquet(f"{output}/daily_costs").count() == others.count() + fewer.count() < points.count()
+    (kept,) = tmp_path.glob("_replaced/*/*")
+    assert_same_rows(spark.read.parquet(str(kept)), points.where("continente = 'Ástra'"))
 
-    fewer = points.where("id_hecho > 700")
-    mart.export_continent(fewer, store, "Ástra")
-    new_folder = mart.continent_folder(store, "Ástra")
-    assert before ^ set(store.folders(mart.MART)) == {old_folder, new_folder}
-    assert_same_rows(spark.read.parquet(new_folder), fewer.where("continente = 'Ástra'"))
+    mart.export_all(fewer, output)
+    assert not other_files()

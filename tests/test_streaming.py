@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 from tests.writing import costs_json
 from viatica.model import ALIASES, BIG_MAC_DOCUMENTS, COST_DOCUMENTS
 from viatica.plans.integrate import Sources, integrate
@@ -18,7 +18,7 @@ from viatica.reports.daily_cost import COST
 from viatica.sources.documents import BAD_DOCUMENT_LINES
 from viatica.sources.store import Store
 from viatica.streaming import enrichment, pairing, upserts
-from viatica.streaming.running import UpsertTable, appended, stream_table, stream_tagged_lines
+from viatica.streaming.running import UpsertTable, appended, stream_lines, stream_table
 from viatica.tables import Table, fields
 
 MONDAY = datetime(2024, 1, 1)
@@ -76,10 +76,52 @@ def test_the_newest_export_of_a_document_wins_and_bad_lines_are_kept(spark, land
     (tmp_path / "lines").mkdir()
     for number, text in enumerate(deliveries):
         (tmp_path / "lines" / str(number)).write_text(text)
-        upserts.ingest_documents(stream_tagged_lines(spark, str(tmp_path / "lines")), landing.output).awaitTermination()
+        upserts.ingest_documents(stream_lines(spark, str(tmp_path / "lines")), landing.output).awaitTermination()
     documents = upserts.CURRENT_DOCUMENTS.read(landing.result()).select("doc_id", "num_linea", "pais")
     assert_same_rows(documents, [("x", 1, "New"), ("y", 10, None)])
-    assert_same_rows(landing.result().read(BAD_DOCUMENT_LINES), [("b", 2, '{"_id": 7}'), ("b", 3, '{"cut')])
+    bad_lines = [("b", 2, '{"_id": 7}', "no text _id"), ("b", 3, '{"cut', "no JSON object")]
+    assert_same_rows(landing.result().read(BAD_DOCUMENT_LINES), bad_lines)
+
+
+def test_plain_exports_are_ingested_across_a_restart(spark, landing, tmp_path):
+    exports = {
+        "b.jsonl": [*(json.dumps({"_id": "x", "país": f"Take {n}"}) for n in range(1, 301)), 'a\tten\t{"_id": "z"}'],
+        "a.jsonl": ['{"_id": "x", "país": "Old"}', '{"n":\t1\t, "_id": "y"}\r'],
+    }
+    (tmp_path / "lines").mkdir()
+    for name, lines in exports.items():
+        (tmp_path / "lines" / name).write_bytes("\n".join(lines).encode())
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+            upserts.ingest_documents(stream_lines(spark, str(tmp_path / "lines")), landing.output).awaitTermination()
+    position = "substring_index(archivo, '/', -1)", "num_linea"
+    documents = upserts.CURRENT_DOCUMENTS.read(landing.result()).selectExpr("doc_id", *position, "pais")
+    assert_same_rows(documents, [("x", "b.jsonl", 300, "Take 300"), ("y", "a.jsonl", 2, None)])
+    bad_lines = landing.result().read(BAD_DOCUMENT_LINES).selectExpr(*position, "texto")
+    assert_same_rows(bad_lines, [("b.jsonl", 301, exports["b.jsonl"][-1])])
+
+
+def test_a_late_document_opens_only_the_periods_that_it_can_pair_with(landing, aliases, monkeypatch):
+    monkeypatch.setattr(pairing, "_MAX_FOLDERS", 1)
+    opened, read_folders = [], pairing.read_folders
+
+    def arrive(costs, prices):
+        landing.deliver(COST_DOCUMENTS, costs)
+        landing.deliver(BIG_MAC_DOCUMENTS, prices)
+        streams = landing.stream(COST_DOCUMENTS), landing.stream(BIG_MAC_DOCUMENTS)
+        pairing.pair_costs_with_prices(*streams, aliases, landing.output).awaitTermination()
+
+    def recording(spark, table, folders):
+        opened.append((table.name, read_folders(spark, table, folders).count()))
+        return read_folders(spark, table, folders)
+
+    for days in (range(0, 365, 2), range(1, 365, 2)):
+        costs = [cost(f"c{d}", 1, 24 * d, name="Cora") for d in days]
+        arrive(costs, [price(f"p{d}", "Alfa", 2.0, 24 * d) for d in days])
+    monkeypatch.setattr(pairing, "read_folders", recording)
+    arrive([cost("late", 1, observed=24 * 215), cost("current", 1, observed=24 * 500)], [])
+    assert opened == [("seen_costs", 0), ("seen_prices", 90)]
+    pairs = landing.result().read(pairing.COST_PRICE_PAIRS).select("cost_doc_id", "big_mac_doc_id")
+    assert_same_rows(pairs, [("late", f"p{d}") for d in range(185, 246)])
 
 
 @pytest.mark.parametrize("committed", [False, True])

@@ -12,7 +12,9 @@ import inspect
 import logging
 import os
 import pkgutil
+import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +31,9 @@ from viatica.model import (
     SOURCE_TABLES,
 )
 from viatica.operators.constraints import ConstraintError
-from viatica.plans import deliveries, incremental
+from viatica.plans import archive, deliveries, incremental
 from viatica.plans.analyze import analyze
-from viatica.plans.end_to_end import run_all
+from viatica.plans.end_to_end import Exports, run_all
 from viatica.plans.integrate import Sources
 from viatica.plans.refresh import RefreshRefused, publish_to_database, refresh
 from viatica.plans.seed import SeedRefused, seed
@@ -39,10 +41,10 @@ from viatica.reports.daily_cost import query_points, read_points
 from viatica.session import start_session
 from viatica.sources.database import Database
 from viatica.sources.documents import DocumentSource
-from viatica.sources.files import read_csv_delivery
+from viatica.sources.files import read_alias_csv, read_csv_delivery
 from viatica.sources.store import ConcurrentCommitError, Store, read_tables
 from viatica.streaming import enrichment, pairing, upserts
-from viatica.streaming.running import stream_table, stream_tagged_lines
+from viatica.streaming.running import stream_lines, stream_table
 from viatica.tables import Table
 
 log = logging.getLogger("viatica")
@@ -51,6 +53,8 @@ Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_PACKAGES = ("models", "names", "plans", "quality", "reports", "sources", "steps")
+# The optional parameters through which a query is told where to keep the tables that it writes.
+_TARGETS = ("output", "warehouse", "archive", "replica", "quarantine")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,6 +63,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     if arguments.command == "deliver" and not (arguments.ageing_csv or arguments.cost_csv):
         parser.error("deliver needs --ageing-csv, --cost-csv or both")
+    if arguments.command == "run":
+        exports = _exports(arguments)
+        if any(exports) if arguments.documents else not all(exports):
+            parser.error("run needs either --documents, or --cost-export, --big-mac-export and --aliases-csv")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if arguments.command == "list":
@@ -95,9 +103,8 @@ def find_queries() -> dict[str, Query]:
 
 def _seed(spark: SparkSession, arguments: Arguments) -> None:
     """Load the ageing and cost CSV files into the three source tables."""
-    store = seed(
-        spark, arguments.ageing_csv, arguments.cost_csv, arguments.output, arguments.strict, arguments.multiline
-    )
+    options = {name: getattr(arguments, name) for name in ("strict", "multiline", "broken_cost_files")}
+    store = seed(spark, arguments.ageing_csv, arguments.cost_csv, arguments.output, **options)
     if arguments.publish_to:
         database = _database(spark, arguments.publish_to)
         database.create(*SOURCE_TABLES)
@@ -106,11 +113,24 @@ def _seed(spark: SparkSession, arguments: Arguments) -> None:
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Integrate the sources and replace the warehouse's star."""
-    screening = refresh(_sources(spark, arguments), arguments.warehouse, arguments.strict, work=arguments.work)
+    quarantine = f"{arguments.warehouse}/quarantine"
+    version = arguments.work and (arguments.sources_version or _sources_version(spark, arguments))
+    sources = _sources(spark, arguments, quarantine)
+    screening = refresh(sources, arguments.warehouse, arguments.strict, work=arguments.work, sources_version=version)
     log.info("Loaded %d of %d complete records.", screening.loadable, screening.records)
     if arguments.publish_to:
-        quarantine = Store(spark, f"{arguments.warehouse}/quarantine")
-        publish_to_database(Store(spark, arguments.warehouse), _database(spark, arguments.publish_to), quarantine)
+        database = _database(spark, arguments.publish_to)
+        publish_to_database(Store(spark, arguments.warehouse), database, Store(spark, quarantine))
+
+
+def _archive(spark: SparkSession, arguments: Arguments) -> None:
+    """Append the warehouse's star to an archive, as a numbered load."""
+    archive.append_load(Store(spark, arguments.warehouse), Store(spark, arguments.archive), arguments.load)
+
+
+def _rollback(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the warehouse's star by an archived load."""
+    archive.roll_back(Store(spark, arguments.archive), arguments.load, Store(spark, arguments.warehouse))
 
 
 def _analyze(spark: SparkSession, arguments: Arguments) -> None:
@@ -122,7 +142,8 @@ def _analyze(spark: SparkSession, arguments: Arguments) -> None:
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Seed, refresh and analyse in one go."""
-    run_all(spark, arguments.ageing_csv, arguments.cost_csv, arguments.documents, arguments.output, arguments.multiline)
+    documents = arguments.documents or _exports(arguments)
+    run_all(spark, arguments.ageing_csv, arguments.cost_csv, documents, arguments.output, arguments.multiline)
 
 
 def _deliver(spark: SparkSession, arguments: Arguments) -> None:
@@ -139,7 +160,7 @@ def _deliver(spark: SparkSession, arguments: Arguments) -> None:
 def _increment(spark: SparkSession, arguments: Arguments) -> None:
     """Bring a table of integrated records up to date with new documents."""
     store = Store(spark, arguments.output)
-    incremental.load_increment(_sources(spark, arguments), store)
+    incremental.load_increment(_sources(spark, arguments, f"{arguments.output}/quarantine"), store)
     if arguments.compact:
         incremental.compact_records(store)
 
@@ -156,7 +177,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     sink = {"output": arguments.output, "interval": arguments.interval}
     match arguments.name:
         case "documents":
-            lines = stream_tagged_lines(spark, f"{arguments.landing}/{JSON_LINES.name}", arguments.files_per_batch)
+            lines = stream_lines(spark, f"{arguments.landing}/{JSON_LINES.name}", arguments.files_per_batch)
             query = upserts.ingest_documents(lines, **sink)
         case "prices":
             query = upserts.track_latest_prices(landed(BIG_MAC_DOCUMENTS), aliases(), **sink)
@@ -174,26 +195,47 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a report, check or model (see the list command), and show its first rows or write them all."""
-    rows = find_queries()[arguments.name](spark, arguments.location)
-    if arguments.output:
-        rows.write.save(arguments.output, format=arguments.format, header=True)
-    else:
-        rows.show(truncate=False)
+    query, output = find_queries()[arguments.name], arguments.output
+    if not output:
+        query(spark, arguments.location).show(truncate=False)
+        return
+    names = [name for name in list(inspect.signature(query).parameters)[2:] if name in _TARGETS]
+    rows = query(spark, arguments.location, **{name: f"{output}/{name}" if names[1:] else output for name in names})
+    result = f"{output}/results/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}" if names else output
+    rows.write.save(result, format=arguments.format, header=True)
+    log.info("The result is in %s.", result)
 
 
-def _sources(spark: SparkSession, arguments: Arguments) -> Sources:
+def _exports(arguments: Arguments) -> Exports:
+    return Exports(arguments.cost_export, arguments.big_mac_export, arguments.aliases_csv)
+
+
+def _document_source(arguments: Arguments) -> DocumentSource | None:
+    return arguments.document_format and DocumentSource(arguments.document_format, dict(arguments.document_option))
+
+
+def _sources_version(spark: SparkSession, arguments: Arguments) -> str:
+    """A fingerprint of the source files. A source that is not made of files is taken to have changed."""
+    source = _document_source(arguments)
+    exports = [source.options_for(collection).get("path") for collection in COLLECTIONS] if source else []
+    if _is_database(arguments.sources) or None in exports:
+        return uuid.uuid4().hex
+    paths = arguments.sources, arguments.documents, arguments.aliases_csv, *exports
+    return filesystem.fingerprint(spark, *filter(None, paths))
+
+
+def _sources(spark: SparkSession, arguments: Arguments, quarantine: str) -> Sources:
     if _is_database(arguments.sources):
         tables = map(_database(spark, arguments.sources).read, SOURCE_TABLES)
     else:
         tables = read_tables(spark, arguments.sources, *SOURCE_TABLES)
     documents = arguments.documents or arguments.sources
-    if arguments.document_format:
-        source = DocumentSource(arguments.document_format, dict(arguments.document_option))
-        collections = [source.read(spark, collection) for collection in COLLECTIONS]
+    if source := _document_source(arguments):
+        collections = [source.read(spark, collection, Store(spark, quarantine)) for collection in COLLECTIONS]
     else:
         collections = read_tables(spark, documents, *COLLECTIONS)
     if arguments.aliases_csv:
-        aliases = spark.read.csv(arguments.aliases_csv, ALIASES.schema, header=True, escape='"', mode="FAILFAST")
+        aliases = read_alias_csv(spark, arguments.aliases_csv)
     else:
         aliases = Store(spark, documents).read(ALIASES)
     return Sources(*tables, *collections, aliases)
@@ -243,14 +285,28 @@ def _parser() -> argparse.ArgumentParser:
 
     seeding = command(_seed, output="location of the source tables")
     add_csv_files(seeding, required=True)
+    seeding.add_argument(
+        "--broken-cost-files",
+        choices=("load", "withdraw", "stop"),
+        default="load",
+        help="whether to load the good lines of a cost file that has a bad one, leave the file out, or stop",
+    )
     refreshing = command(_refresh, warehouse="location of the star")
     add_sources(refreshing)
     refreshing.add_argument("--work", help="location for finished steps, from which a stopped run continues")
+    refreshing.add_argument("--sources-version", help="names the state of sources that are not files, for --work")
     for load in (seeding, refreshing):
         load.add_argument("--strict", action="store_true", help="load nothing if any row does not fit")
         load.add_argument("--publish-to", metavar="JDBC_URL", help="also reload the tables into this database")
     command(_analyze, warehouse="location or JDBC URL of the star", output="location of the reports")
-    running = command(_run, documents="location of the collections and dictionary", output="folder for all stages")
+    for job in (_archive, _rollback):
+        moving = command(job, warehouse="location of the star", archive="location of the archive")
+        moving.add_argument("--load", type=int, required=job is _rollback, help="the number of the load")
+    running = command(_run, output="folder for all stages")
+    running.add_argument("--documents", help="location of the collections and dictionary as tables")
+    running.add_argument("--cost-export", help="or else: file or folder of cost documents as JSON Lines")
+    running.add_argument("--big-mac-export", help="likewise of Big Mac documents")
+    running.add_argument("--aliases-csv", help="and a CSV file of the dictionary's origins and targets")
     add_csv_files(running, required=True)
     add_csv_files(command(_deliver, sources="location of the source tables"), required=False)
     catching_up = command(_increment, output="location of the integrated records")
@@ -264,6 +320,6 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(_query)
     querying.add_argument("name", choices=sorted(find_queries()), metavar="name")
     querying.add_argument("location", help="location of the tables that the query reads")
-    querying.add_argument("--output", help="a new folder to write the result to")
+    querying.add_argument("--output", help="a new folder for the result; a job keeps its tables there, and results/")
     querying.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     return parser

@@ -54,6 +54,15 @@ def fingerprint(spark: SparkSession, *locations: str) -> str:
     return hashlib.sha256(repr((locations, tuple(listing))).encode()).hexdigest()
 
 
+def move(spark: SparkSession, location: str, new_location: str) -> None:
+    """Rename a file or folder to a name that is not taken yet."""
+    system, path = resolve(spark, location)
+    _, target = resolve(spark, new_location)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(path, target):
+        raise OSError(f"Could not move {location} to {new_location}.")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = resolve(spark, location)
     stream = system.open(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
+import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
@@ -19,6 +20,9 @@ ship_with_tasks(__name__)
 
 Paths = Mapping[str, Sequence[str]]
 
+# Spark's parser gives up at 1,000 levels, of which the envelopes below use two.
+MAX_DEPTH = 998
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 _OTHER_TYPE_AS_TEXT = r'\A([\[{"]|(true|false|[-+.0-9Ee]+)\z)'
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
@@ -28,7 +32,8 @@ def extract_fields(rows: DataFrame, text: str, numbers: Paths, strings: Paths |
     """Add ``is_object`` and a column for each JSON number or string, given as ``{column: path}``.
 
     A value that is absent, of another JSON type or under a non-object is null and leaves the
-    others intact. Unless the text is one complete, valid object, all are null.
+    others intact. Unless the text is one complete, valid object, all are null. That includes a text
+    that ``is_too_deep`` to parse.
     """
     strings = strings or {}
     leaves = dict.fromkeys(map(tuple, numbers.values()), "double") | dict.fromkeys(
@@ -44,13 +49,31 @@ def extract_fields(rows: DataFrame, text: str, numbers: Paths, strings: Paths |
     )
 
 
-def profile_fields(rows: DataFrame, text: str) -> DataFrame:
+def is_too_deep(text: str) -> Column:
+    """Whether a text opens an object and nests brackets beyond ``MAX_DEPTH``, so that Spark cannot parse it."""
+    brackets = F.split(F.regexp_replace(text, r'''(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++''', ""), "")
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > MAX_DEPTH, depth).when(bracket.isin("{", "["), depth + 1).otherwise(depth - 1)
+
+    may_be = (F.octet_length(text) > 2 * MAX_DEPTH) & F.col(text).rlike(r"\A\s*\{")
+    return F.when(may_be, F.aggregate(brackets, F.lit(0), descend) > MAX_DEPTH).otherwise(False)
+
+
+def profile_fields(rows: DataFrame, text: str, identity: Sequence[str]) -> DataFrame:
     """``n_documents`` for each dotted ``path`` and ``json_type``; a null path counts all objects.
 
-    Spark's JSON functions cannot descend to an unknown depth, so each task walks its documents in
-    Python and emits only the counts of each batch.
+    Rows with the same ``identity`` count once. Spark groups the texts by their shape, and as its JSON
+    functions cannot descend to an unknown depth, Python walks one example of each. A text whose shape
+    Spark cannot tell is a group of its own. One too deep even for Python stops the job.
     """
-    counts = use_all_cores(rows.select(text)).mapInPandas(_count_fields, "path string, json_type string, n bigint")
+    # Only a text that is exactly one value leaves this envelope with its two members.
+    envelope = F.concat(F.lit('{"item":'), text, F.lit(f',"{uuid.uuid4().hex}":0}}'))
+    shape = F.concat(F.lit("shape "), F.schema_of_variant(F.try_parse_json(envelope)))
+    shaped = use_all_cores(rows).withColumn("_shape", F.unhex(F.md5(F.coalesce(shape, F.concat(F.lit("text "), text)))))
+    sizes = shaped.select(*identity, "_shape").distinct().groupBy("_shape").count()
+    examples = shaped.groupBy("_shape").agg(F.first(text).alias("example")).join(sizes, "_shape")
+    counts = examples.select("example", "count").mapInPandas(_count_fields, "path string, json_type string, n bigint")
     return counts.groupBy("path", "json_type").agg(F.sum("n").alias("n_documents"))
 
 
@@ -99,13 +122,15 @@ def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
     for batch in batches:
         counts: Counter = Counter()
-        for text in batch.iloc[:, 0].dropna():
+        for text, n_documents in batch.dropna().itertuples(index=False):
+            if not text.lstrip().startswith("{"):
+                continue
             try:
-                document = decoder.decode(text)
-            except (ValueError, RecursionError):
+                counts.update(dict.fromkeys(_typed_paths(decoder.decode(text)), n_documents))
+            except RecursionError:
+                raise RecursionError(f"A document is nested too deeply to profile: {text[:80]}") from None
+            except ValueError:
                 continue
-            if isinstance(document, dict):
-                counts.update(_typed_paths(document))
         # An escape may leave half a surrogate pair in a name, which UTF-8 cannot hold.
         yield pd.DataFrame(
             [(path and path.encode(errors="replace").decode(), kind, n) for (path, kind), n in counts.items()],

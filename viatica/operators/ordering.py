@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from viatica.scratch import materialize
 
+_BLOCK_LINES = 2**19
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Put the gap-free numbers ``after + 1``, ``after + 2``, ... in a new first column.
@@ -37,6 +39,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     return placed.select(F.expr(f"_position + {shift}").alias(name), *rows.columns)
 
 
+def number_lines(rows: DataFrame, file: str, line: str, name: str) -> DataFrame:
+    """Like ``number_rows`` in the order of file and line, for rows that each have a line of their own.
+
+    Blocks of lines serve as the ranges, so nothing is sampled or written. One count per block meets in one task.
+    """
+    block = [file, "_block"]
+    blocked = rows.withColumn("_block", F.expr(f"`{line}` div {_BLOCK_LINES}"))
+    earlier_rows = F.sum("count").over(Window.orderBy(*block)) - F.col("count")
+    offsets = blocked.groupBy(*block).count().select(*block, earlier_rows.alias("_offset"))
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(line))
+    return blocked.join(offsets, block).select(number.alias(name), *rows.columns)
+
+
 def continue_serial(rows: DataFrame, order: Sequence[Column | str], existing: DataFrame, key: str) -> DataFrame:
     """Number new rows without gaps after the greatest key of an existing table, or from 1."""
     return number_rows(rows, order, key, after=existing.agg(F.max(key)).first()[0] or 0)

@@ -33,6 +33,11 @@ def asof_join(
     return matched.where("_is_left").select(*left.columns, name)
 
 
+def period_of(time: str, hours: int) -> Column:
+    """The number of a time's period, where periods are whole days and at least ``hours`` long."""
+    return F.expr(f"floor(unix_date(date(`{time}`)) / {max(math.ceil(hours / 24), 1)})")
+
+
 def near_in_time_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_time: str, right_time: str, hours: int
 ) -> DataFrame:
@@ -41,14 +46,9 @@ def near_in_time_join(
     Time is cut into periods at least that long, and a left row meets only the right rows of its
     own and the two adjacent periods. This also spreads a busy key over many join keys.
     """
-    days = max(math.ceil(hours / 24), 1)
-
-    def period(time: str) -> str:
-        return f"floor(unix_date(date(`{time}`)) / {days})"
-
-    own_and_adjacent = f"explode(sequence({period(right_time)} - 1, {period(right_time)} + 1))"
-    left = left.withColumn("_period", F.expr(period(left_time)))
-    right = right.withColumn("_period", F.expr(own_and_adjacent))
+    left = left.withColumn("_period", period_of(left_time, hours))
+    own = period_of(right_time, hours)
+    right = right.withColumn("_period", F.explode(F.sequence(own - 1, own + 1)))
     near = f"abs(`{left_time}` - `{right_time}`) <= INTERVAL {hours} HOURS"
     return skew_join(left, right, [*on, "_period"]).where(near).drop("_period")
 

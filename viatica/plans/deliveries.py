@@ -36,7 +36,7 @@ UNKNOWN_COUNTRY = "unknown country"
 
 def quarantine_table(layout: Table) -> Table:
     """Where a file's rejected rows are kept: as they were delivered, with the ``reason``."""
-    cells = same_type("string", *layout.columns, "malformed_text", "reason")
+    cells = same_type("string", *layout.columns, "texto", "reason")
     return Table(f"{layout.name}_rejected", (*POSITION_FIELDS, *cells))
 
 
@@ -45,9 +45,9 @@ UNMERGED_COUNTRIES = Table("unmerged_countries", quarantine_table(AGEING_FILE).f
 
 
 def screen(delivery: DataFrame, checked: Iterable[Field]) -> DataFrame:
-    """Add ``reason``: why a row cannot be loaded, or null if its checked cells all fit."""
-    malformed = F.when(F.isnotnull("malformed_text"), "wrong number of cells")
-    return delivery.withColumn("reason", F.coalesce(malformed, rejection_reason(checked)))
+    """Add ``reason``: why a row cannot be loaded, or null if its checked cells all fit and its raw text can go."""
+    screened = delivery.withColumn("reason", F.coalesce("flaw", rejection_reason(checked))).drop("flaw")
+    return screened.withColumn("texto", F.expr("if(reason IS NULL, NULL, texto)"))
 
 
 def accepted(screened: DataFrame, typed: Iterable[Field]) -> DataFrame:

@@ -3,36 +3,68 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viatica import filesystem
-from viatica.model import STAR
+from viatica.model import COLLECTIONS, IDENTITY, SOURCE_TABLES, STAR
 from viatica.plans.analyze import analyze_warehouse
 from viatica.plans.integrate import Sources
 from viatica.plans.refresh import RefreshRefused, refresh
 from viatica.plans.seed import seed
+from viatica.plans.star import read_star
+from viatica.scratch import releasing_intermediates
+from viatica.sources.documents import read_export
+from viatica.sources.files import read_alias_csv
 from viatica.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
+class Exports(NamedTuple):
+    """The paths of both collections as JSON Lines files, and of the dictionary as CSV."""
+
+    cost_documents: str
+    big_mac_documents: str
+    aliases_csv: str
+
+
 def run_all(
-    spark: SparkSession, ageing_csv: str, cost_csv: str, documents: str, output: str, multiline: bool = False
+    spark: SparkSession, ageing_csv: str, cost_csv: str, documents: str | Exports, output: str, multiline: bool = False
 ) -> DataFrame:
     """Seed ``output/sources``, refresh ``output/warehouse`` and write ``output/reports``.
 
-    ``documents`` holds both collections and the dictionary. Each stage reads what the one before
-    it wrote, so a stopped run can simply be started again; it does not seed the same files twice.
-    If the refresh is refused, the reports describe the warehouse as it was. Returns every fact
-    with its flags.
+    ``documents`` is a location with both collections and the dictionary, or their raw ``Exports``. Each
+    stage reads what the one before it wrote, so a stopped run can simply be started again; it does not
+    seed the same files twice. If the refresh is refused, the reports describe the warehouse as it was.
+    Returns every fact with its flags.
     """
-    sources, warehouse, reports = (f"{output}/{name}" for name in ("sources", "warehouse", "reports"))
-    seeded = seed(spark, ageing_csv, cost_csv, sources, multiline=multiline)
-    version = f"{seeded.version}:{filesystem.fingerprint(spark, documents)}"
+    warehouse = f"{output}/warehouse"
+    seeded = seed(spark, ageing_csv, cost_csv, f"{output}/sources", multiline=multiline)
+    paths = documents if isinstance(documents, Exports) else [documents]
+    version = f"{seeded.version}:{filesystem.fingerprint(spark, *paths)}"
     Store(spark, warehouse).create(*STAR)
-    try:
-        refresh(Sources.read(spark, sources, documents), warehouse, work=f"{output}/work", sources_version=version)
-    except RefreshRefused as refusal:
-        log.warning("The warehouse was left as it was: %s", refusal)
-    return analyze_warehouse(spark, warehouse, reports)
+    with releasing_intermediates(spark):
+        if isinstance(documents, Exports):
+            sources = _read_exports(seeded, documents, Store(spark, f"{warehouse}/quarantine"), multiline)
+        else:
+            sources = Sources.read(spark, seeded.location, documents)
+        try:
+            refresh(sources, warehouse, work=f"{output}/work", sources_version=version)
+        except RefreshRefused as refusal:
+            log.warning("The warehouse was left as it was: %s", refusal)
+    return analyze_warehouse(spark, warehouse, f"{output}/reports")
+
+
+def with_attributes(flags: DataFrame, output: str) -> DataFrame:
+    """The result of ``run_all`` with each fact's capital and region, from the warehouse that it wrote."""
+    attributes = read_star(Store(flags.sparkSession, f"{output}/warehouse")).select("id_hecho", *IDENTITY)
+    return attributes.join(flags.drop(*IDENTITY), "id_hecho")
+
+
+def _read_exports(seeded: Store, exports: Exports, quarantine: Store, multiline: bool) -> Sources:
+    spark = seeded.spark
+    collections = [read_export(spark, path, collection, quarantine) for path, collection in zip(exports, COLLECTIONS)]
+    aliases = read_alias_csv(spark, exports.aliases_csv, multiline)
+    return Sources(*map(seeded.read, SOURCE_TABLES), *collections, aliases)

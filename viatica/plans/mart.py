@@ -1,43 +1,50 @@
-"""The daily cost view, exported as one self-contained folder per continent."""
+"""The daily cost view, exported as one folder per continent for readers that do not have this library.
+
+A continent always lies at ``<output>/daily_costs/part=<name>``. A new export is written elsewhere and
+then renamed into place. Nothing is deleted: the folder that it displaces is kept under ``<output>/_replaced``.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica import filesystem
 from viatica.functions.text import folder_name
+from viatica.operators.columns import conform
 from viatica.reports.daily_cost import COST, POINT_FIELDS, read_points
-from viatica.sources.store import Store
+from viatica.scratch import new_folder
+from viatica.sources.store import read_folders
 from viatica.tables import Table
 
 MART = Table("daily_costs", POINT_FIELDS)
 
 
-def export_all(points: DataFrame, store: Store) -> None:
+def export_all(points: DataFrame, output: str) -> None:
     """Replace the whole export. Facts with a null or empty continent share one folder, as null."""
-    store.commit({MART: _write_folders(points, store)})
+    _export(points, output, replaced=_parts(points.sparkSession, output))
 
 
-def export_continent(points: DataFrame, store: Store, continent: str | None) -> None:
+def export_continent(points: DataFrame, output: str, continent: str | None) -> None:
     """Replace the folder of one continent and leave all the others as they are."""
-    old = continent_folder(store, continent)
-    new = _write_folders(points.where(_continent().eqNullSafe(continent or None)), store)
-    store.commit({MART: [*(folder for folder in store.folders(MART) if folder != old), *new]})
+    own = points.where(_continent().eqNullSafe(continent or None))
+    _export(own, output, replaced=[_part(points.sparkSession, continent)])
 
 
-def continent_folder(store: Store, continent: str | None) -> str | None:
-    """The current folder of a continent, which any Parquet reader can open, or None if it has no facts."""
-    name = store.spark.range(1).select(folder_name(F.lit(continent or None).cast("string"))).first()[0]
-    return next((folder for folder in store.folders(MART) if folder.endswith(f"/part={name}")), None)
+def continent_folder(spark: SparkSession, output: str, continent: str | None) -> str:
+    """The folder of a continent, which any Parquet reader can open. It is absent while it has no facts."""
+    return f"{output}/{MART.name}/{_part(spark, continent)}"
 
 
 def continent_mart_export(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Export a warehouse by continent, and total up the written files for reconciliation."""
-    store = Store(spark, output)
-    export_all(read_points(spark, warehouse), store)
+    output = output or new_folder(spark, "mart")
+    export_all(read_points(spark, warehouse), output)
     return (
-        store.read(MART)
+        read_folders(spark, MART, [f"{output}/{MART.name}/{part}" for part in _parts(spark, output)])
         .groupBy("continente")
         .agg(
             F.count("*").alias("n_facts"),
@@ -51,8 +58,23 @@ def _continent() -> Column:
     return F.expr("nullif(continente, '')")
 
 
-def _write_folders(points: DataFrame, store: Store) -> list[str]:
+def _part(spark: SparkSession, continent: str | None) -> str:
+    return "part=" + spark.range(1).select(folder_name(F.lit(continent or None).cast("string"))).first()[0]
+
+
+def _parts(spark: SparkSession, output: str) -> list[str]:
+    return [name for name in filesystem.children(spark, f"{output}/{MART.name}") if name.startswith("part=")]
+
+
+def _export(points: DataFrame, output: str, replaced: Iterable[str]) -> None:
     """Every task writes its own share of each continent, so a large one is not funnelled into one."""
-    labelled = points.withColumns({"continente": _continent(), "part": folder_name(_continent())})
-    root = store.stage(MART.extended(part="string"), labelled, partition_by=["part"])
-    return [f"{root}/{name}" for name in filesystem.children(store.spark, root)]
+    spark, run = points.sparkSession, uuid.uuid4().hex
+    draft, current, kept = f"{output}/_drafts/{run}", f"{output}/{MART.name}", f"{output}/_replaced/{run}"
+    rows = conform(points.withColumn("continente", _continent()), MART.fields)
+    rows.withColumn("part", folder_name(_continent())).write.parquet(draft, partitionBy="part")
+    written, present = filesystem.children(spark, draft), _parts(spark, output)
+    for part in sorted({*written, *replaced}):
+        if part in present:
+            filesystem.move(spark, f"{current}/{part}", f"{kept}/{part}")
+        if part in written:
+            filesystem.move(spark, f"{draft}/{part}", f"{current}/{part}")

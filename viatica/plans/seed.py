@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import logging
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica import filesystem
-from viatica.model import AGEING, AGEING_FILE, COST_FILE, COST_INDICATORS, COUNTRIES, POSITION, SOURCE_TABLES
+from viatica.model import (
+    AGEING,
+    AGEING_FILE,
+    COST_FILE,
+    COST_INDICATORS,
+    COUNTRIES,
+    POSITION,
+    POSITION_FIELDS,
+    SOURCE_TABLES,
+)
 from viatica.operators.columns import stack_tables
 from viatica.operators.constraints import ConstraintError, enforce
-from viatica.operators.ordering import number_rows
+from viatica.operators.joins import attach_summary, skew_join
+from viatica.operators.ordering import number_lines
 from viatica.plans.deliveries import (
     UNKNOWN_COUNTRY,
     accepted,
@@ -26,16 +37,30 @@ from viatica.scratch import materialize, releasing_intermediates
 from viatica.session import run_together
 from viatica.sources.files import read_csv_delivery
 from viatica.sources.store import Store
+from viatica.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The seeded cost indicators with the line that each came from. It shares their files.
+SEEDED_COST_LINES = Table("seeded_cost_lines", (*COST_INDICATORS.fields, *POSITION_FIELDS))
+
 
 class SeedRefused(RuntimeError):
-    """The delivery would have emptied source tables that were already there."""
+    """The delivery was not loaded, and the source tables are as they were."""
+
+
+class BrokenFile(SeedRefused):
+    """A cost file has a line that is malformed or holds a bad value."""
 
 
 def seed(
-    spark: SparkSession, ageing_csv: str, cost_csv: str, output: str, strict: bool = False, multiline: bool = False
+    spark: SparkSession,
+    ageing_csv: str,
+    cost_csv: str,
+    output: str,
+    strict: bool = False,
+    multiline: bool = False,
+    broken_cost_files: Literal["load", "stop", "withdraw"] = "load",
 ) -> Store:
     """Load both CSV deliveries into ``output``, in place of any source tables that are there.
 
@@ -43,38 +68,61 @@ def seed(
     With ``strict``, any but the last kind raises ConstraintError before ``output`` is touched.
     A delivery without a single good country never replaces earlier tables: it raises SeedRefused.
 
+    ``broken_cost_files`` says what becomes of a cost file with a bad line: 'load' its good lines,
+    'withdraw' all of it, or 'stop' with BrokenFile after writing nothing but the quarantine.
+
     All tables appear in one version, so readers never see a stopped run. If these very files
     were seeded into ``output`` already, nothing is done.
     """
     store = Store(spark, output)
-    inputs = [filesystem.fingerprint(spark, ageing_csv, cost_csv), strict, multiline]
+    inputs = [filesystem.fingerprint(spark, ageing_csv, cost_csv), strict, multiline, broken_cost_files]
     if store.marks.get("seeded_from") == inputs:
         return store
 
     with releasing_intermediates(spark):
-        ageing, cost_delivery = run_together(
+        ageing, costs = run_together(
             spark,
             lambda: materialize(screen_countries(read_csv_delivery(spark, ageing_csv, AGEING_FILE, multiline))),
-            lambda: read_csv_delivery(spark, cost_csv, COST_FILE, multiline),
+            lambda: screen(read_csv_delivery(spark, cost_csv, COST_FILE, multiline), COST_FILE.fields),
         )
+        if broken_cost_files == "stop" and not strict:
+            _stop_on_broken_file(ageing, costs, store)
+        if broken_cost_files == "withdraw":
+            costs = _withdraw_broken_files(costs)
         countries = accepted(ageing, AGEING_FILE.fields)
-        costs = materialize(resolve_countries(screen(cost_delivery, COST_FILE.fields), "pais", countries))
-        _report_or_refuse(ageing, costs, store, strict)
-
-        ageing_indicators, cost_indicators = run_together(
+        costs = materialize(resolve_countries(costs, "pais", countries))
+        indicators = {
+            AGEING: countries.select(*POSITION, *AGEING.columns[1:]),
+            SEEDED_COST_LINES: as_indicators(costs, COST_INDICATORS),
+        }
+        unnumbered = {Table(table.name, table.fields[1:]): rows for table, rows in indicators.items()}
+        run_together(
             spark,
-            lambda: number_rows(countries.select(*POSITION, *AGEING.columns[1:]), POSITION, AGEING.key),
-            lambda: number_rows(as_indicators(costs, COST_INDICATORS), POSITION, COST_INDICATORS.key),
+            lambda: _report_or_refuse(ageing, costs, store, strict),
+            lambda: enforce({COUNTRIES: countries, **unnumbered}),
         )
-        indicators = {AGEING: ageing_indicators, COST_INDICATORS: cost_indicators}
-        enforce({COUNTRIES: countries, **indicators})
 
-        quarantined = {quarantine_table(AGEING_FILE): rejected(ageing), quarantine_table(COST_FILE): rejected(costs)}
-        staged = store.stage_all({COUNTRIES: countries}) | store.stage_all(indicators | quarantined)
-        store.commit(staged, {"seeded_from": inputs})
+        numbered = {table: number_lines(rows, *POSITION, "id_registro") for table, rows in indicators.items()}
+        staged = store.stage_all({COUNTRIES: countries, **_quarantined(ageing, costs)}) | store.stage_all(numbered)
+        store.commit({**staged, COST_INDICATORS: staged[SEEDED_COST_LINES]}, {"seeded_from": inputs})
     return store
 
 
+def seed_unbroken_files(spark: SparkSession, ageing_csv: str, cost_csv: str, output: str, **options) -> DataFrame:
+    """Offer every cost file to a ``seed`` that stops on a broken one, and then, if need be, only the others.
+
+    Returns each stored cost indicator with its country, its line and the ``attempt`` that loaded it.
+    """
+    try:
+        store, attempt = seed(spark, ageing_csv, cost_csv, output, broken_cost_files="stop", **options), 1
+    except BrokenFile as stop:
+        log.warning("%s Trying again without the broken files.", stop)
+        store, attempt = seed(spark, ageing_csv, cost_csv, output, broken_cost_files="withdraw", **options), 2
+    keys, measures = COST_INDICATORS.columns[:2], COST_INDICATORS.columns[2:]
+    named = skew_join(store.read(SEEDED_COST_LINES), store.read(COUNTRIES), ["id_pais"])
+    return named.select(*keys, "nombre_pais", *POSITION, *measures, F.lit(attempt).alias("attempt"))
+
+
 def screen_countries(ageing_delivery: DataFrame) -> DataFrame:
     """Screen ageing rows. Of those that fit, only one that is first for both its id and its name passes."""
     screened = screen(ageing_delivery, AGEING_FILE.fields)
@@ -97,6 +145,22 @@ def seeded_rows(store: Store) -> DataFrame:
     return join_indicators(*(store.read(table) for table in SOURCE_TABLES))
 
 
+def _quarantined(ageing: DataFrame, costs: DataFrame) -> dict[Table, DataFrame]:
+    return {quarantine_table(AGEING_FILE): rejected(ageing), quarantine_table(COST_FILE): rejected(costs)}
+
+
+def _stop_on_broken_file(ageing: DataFrame, costs: DataFrame, store: Store) -> None:
+    if first := rejected(costs).agg(F.min(F.struct(*POSITION, "reason"))).first()[0]:
+        store.publish(_quarantined(ageing, costs), marks={"seeded_from": None})
+        raise BrokenFile(f"Line {first.num_linea} of {first.archivo} is bad ({first.reason}).")
+
+
+def _withdraw_broken_files(costs: DataFrame) -> DataFrame:
+    broken = rejected(costs).selectExpr("archivo", "'in a broken file' AS withdrawn").distinct()
+    judged = attach_summary(costs, broken, ["archivo"], "left")
+    return judged.withColumn("reason", F.coalesce("reason", "withdrawn")).drop("withdrawn")
+
+
 def _report_or_refuse(ageing: DataFrame, costs: DataFrame, store: Store, strict: bool) -> None:
     # A reason names a column and a rule, never a value, so there are only a few dozen.
     tally = stack_tables({AGEING_FILE: ageing, COST_FILE: costs}, "file").groupBy("file", "reason").count().collect()

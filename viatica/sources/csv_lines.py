@@ -1,8 +1,4 @@
-"""Strict loading of raw CSV lines, either line by line or all or nothing per file.
-
-Spark's CSV reader repairs stray and unclosed quotes silently. A bulk load into a database refuses
-them, so these jobs match each line against the grammar itself.
-"""
+"""Strict loading of raw CSV lines, either line by line or all or nothing per file."""
 
 from __future__ import annotations
 
@@ -15,30 +11,27 @@ from viatica.operators.columns import union_all
 from viatica.operators.joins import skew_join
 from viatica.scratch import materialize
 from viatica.sizing import use_all_cores
+from viatica.sources.csv_grammar import split_cells
 from viatica.sources.store import Store
 from viatica.tables import Field, Table
 
 STAGED_COSTS = Table("staged_costs", (*POSITION_FIELDS, *COST_FILE.fields))
 BAD_COST_LINES = Table("bad_cost_lines", (*LINE_FIELDS, Field("status", "string")))
 
-# A field is wholly quoted, with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-
 
 def parse_csv_lines(lines: DataFrame, layout: Table) -> DataFrame:
     """Type each line after its file's header by position, and give it a ``status``.
 
     The status is 'malformed' for a wrong number of fields or broken quoting, 'bad_value' for a
-    cell that does not fit its field, and otherwise 'ok'. Only 'ok' lines have values. An unquoted
-    empty field is null, a quoted one is empty text, and nothing is trimmed.
+    cell that does not fit its field, and otherwise 'ok'. Only 'ok' lines have values.
     """
     status = (
-        F.when(F.isnull("_fields"), "malformed")
+        F.when(F.isnotnull("flaw"), "malformed")
         .when(F.isnotnull(rejection_reason(layout.fields)), "bad_value")
         .otherwise("ok")
     )
     values = [f"if(status = 'ok', try_cast({cell.name} AS {cell.type}), NULL) AS {cell.name}" for cell in layout.fields]
-    cells = _split_cells(use_all_cores(lines.where("num_linea != 1")), layout.columns)
+    cells = split_cells(use_all_cores(lines.where("num_linea != 1")), layout.columns)
     return cells.withColumn("status", status).selectExpr(*POSITION, "texto", "status", *values)
 
 
@@ -74,17 +67,3 @@ def load_whole_cost_files(lines: DataFrame, store: Store) -> DataFrame:
 def csv_file_gate(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load the stored raw cost files all or nothing, and say where each refused one first fails."""
     return load_whole_cost_files(Store(spark, location).read(CSV_LINES), Store(spark, output))
-
-
-def _split_cells(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Add a text column per name, and ``_fields``, which is null unless the line has exactly those fields."""
-    well_formed = F.col("texto").rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(names) - 1}}}\z")
-    raw_fields = F.regexp_extract_all(F.concat("texto", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    # Exploding one element keeps Spark from copying the match into every column that uses it.
-    split = lines.withColumn("_fields", F.explode(F.array(F.when(well_formed, raw_fields))))
-
-    def cell(raw: str) -> str:
-        unquoted = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-        return f"""if(startswith({raw}, '"'), {unquoted}, nullif({raw}, ''))"""
-
-    return split.withColumns({name: F.expr(cell(f"_fields[{index}]")) for index, name in enumerate(names)})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viatica.functions.missing import nan_to_null
@@ -19,11 +19,14 @@ from viatica.model import (
     POSITION,
     POSITION_FIELDS,
 )
-from viatica.operators.columns import stack_tables
-from viatica.operators.json_objects import extract_fields, profile_fields
+from viatica.operators.columns import stack_tables, union_all
+from viatica.operators.constraints import ConstraintError
+from viatica.operators.json_objects import MAX_DEPTH, extract_fields, is_too_deep, profile_fields
+from viatica.operators.selection import latest
 from viatica.scratch import materialize
+from viatica.sources.files import read_lines
 from viatica.sources.store import Store
-from viatica.tables import Table, same_type
+from viatica.tables import Field, Table, same_type
 
 # What the documents themselves call the fields whose column names differ.
 DOCUMENT_FIELDS = {
@@ -40,7 +43,7 @@ _TEXTS = ("pais", "capital", "continente", "region")
 FLAT_DOCUMENTS = Table(
     "flat_documents", (*POSITION_FIELDS, *same_type("string", *_TEXTS), *same_type("double", "poblacion", *CATEGORIES))
 )
-BAD_DOCUMENT_LINES = Table("bad_document_lines", LINE_FIELDS)
+BAD_DOCUMENT_LINES = Table("bad_document_lines", (*LINE_FIELDS, Field("reason", "string")))
 
 
 def document_field(column: str) -> str:
@@ -59,9 +62,14 @@ class DocumentSource:
     format: str
     options: Mapping[str, str] = field(repr=False)
 
-    def read(self, spark: SparkSession, collection: Table) -> DataFrame:
-        """Extract a whole collection into its declared columns. Absent and misfit fields are null."""
-        options = {name: value.replace("{collection}", collection.name) for name, value in self.options.items()}
+    def read(self, spark: SparkSession, collection: Table, quarantine: Store | None = None) -> DataFrame:
+        """Extract a whole collection into its declared columns.
+
+        JSON Lines go through ``read_export``. Any other source decides itself how to fit a field to its column.
+        """
+        options = self.options_for(collection)
+        if self.format == "json":
+            return read_export(spark, options["path"], collection, quarantine)
         # Whole numbers are read as decimals first, as exports often write them like 52310.0.
         whole_numbers = [column.name for column in collection.fields if column.type == "bigint"]
         types = {column.name: column.type for column in collection.fields} | dict.fromkeys(
@@ -71,20 +79,66 @@ class DocumentSource:
         documents = spark.read.format(self.format).options(**options).schema(schema).load().toDF(*collection.columns)
         return documents.withColumns({name: F.round(name).try_cast("bigint") for name in whole_numbers})
 
+    def options_for(self, collection: Table) -> dict[str, str]:
+        return {name: value.replace("{collection}", collection.name) for name, value in self.options.items()}
+
+
+def bad_export_lines(collection: Table) -> Table:
+    """Where the lines of a collection's export that are no document are kept."""
+    return Table(f"{collection.name}_bad_lines", BAD_DOCUMENT_LINES.fields)
+
+
+def read_export(spark: SparkSession, path: str, collection: Table, quarantine: Store | None = None) -> DataFrame:
+    """A collection from JSON Lines files. A field that is absent or of another JSON type is null.
+
+    Of documents with the same text ``_id``, the last in file and line order counts. One without such an id is
+    named after its position. A line that is not one valid object goes to ``quarantine``, and without one it raises.
+    """
+    parsed = materialize(parse_document_lines(read_lines(spark, path), collection))
+    bad_lines, documents = parsed.where("reason IS NOT NULL"), parsed.where("reason IS NULL").drop("texto", "reason")
+    if quarantine:
+        quarantine.publish({bad_export_lines(collection): bad_lines})
+    elif n_bad := bad_lines.count():
+        raise ConstraintError({f"{collection.name} has lines that are no document": n_bad})
+
+    unnamed = documents.where("doc_id IS NULL").withColumn("doc_id", F.concat_ws(":", *POSITION))
+    current = union_all([latest(documents.where("doc_id IS NOT NULL"), ["doc_id"], POSITION), unnamed])
+    return materialize(current.select(*(_as_declared(column).alias(column.name) for column in collection.fields)))
+
 
-def extract_collections(spark: SparkSession, source: DocumentSource) -> DataFrame:
+def _as_declared(column: Field) -> Column:
+    """A collection's column, from the strings and numbers of ``parse_document_lines``."""
+    if column.name == "costos_diarios":
+        return F.to_json(F.struct(*(F.struct(F.col(name).alias(AVERAGE_PRICE)).alias(name) for name in CATEGORIES)))
+    return F.col(f"whole_{column.name}" if column.type == "bigint" else column.name).try_cast(column.type)
+
+
+def _whole_number(column: str) -> Column:
+    """A parsed number rounded half away from zero. One too large to be exact as a double is read again."""
+    name = document_field(column)
+    exact = F.from_json("texto", f"`{name}` decimal(19,0)")[name]
+    return F.when(F.abs(column) >= 2**53, exact).otherwise(F.col(column).try_cast("decimal(19,0)"))
+
+
+def extract_collections(spark: SparkSession, source: DocumentSource, quarantine: Store | None = None) -> DataFrame:
     """Every document of both collections as a flat row without its id, labelled with its ``collection``."""
     flat = {
-        COST_DOCUMENTS: with_prices(source.read(spark, COST_DOCUMENTS)),
-        BIG_MAC_DOCUMENTS: with_big_mac_price(source.read(spark, BIG_MAC_DOCUMENTS)),
+        COST_DOCUMENTS: with_prices(source.read(spark, COST_DOCUMENTS, quarantine)),
+        BIG_MAC_DOCUMENTS: with_big_mac_price(source.read(spark, BIG_MAC_DOCUMENTS, quarantine)),
     }
     return stack_tables(flat, "collection").drop("doc_id")
 
 
 def with_prices(cost_documents: DataFrame) -> DataFrame:
-    """Replace the nested ``costos_diarios`` by one unrounded price column per category."""
+    """Replace the nested ``costos_diarios`` by one unrounded price column per category.
+
+    Costs that are nested too deeply to parse stop the job, rather than pass as missing prices.
+    """
     paths = {category: (category, AVERAGE_PRICE) for category in CATEGORIES}
-    return extract_fields(cost_documents, "costos_diarios", paths).drop("costos_diarios", "is_object")
+    refusal = F.raise_error(f"A document's costos_diarios is nested more than {MAX_DEPTH} levels deep.")
+    checked = F.when(is_too_deep("costos_diarios"), refusal).otherwise(F.col("costos_diarios"))
+    parsed = extract_fields(cost_documents.withColumn("costos_diarios", checked), "costos_diarios", paths)
+    return parsed.drop("costos_diarios", "is_object")
 
 
 def with_daily_cost(cost_documents: DataFrame) -> DataFrame:
@@ -97,16 +151,29 @@ def with_big_mac_price(big_mac_documents: DataFrame) -> DataFrame:
     return big_mac_documents.withColumn("precio_big_mac", nan_to_null("precio_big_mac_usd")).drop("precio_big_mac_usd")
 
 
-def parse_document_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_object``, ``doc_id`` and the flat, typed fields to lines of exported cost documents."""
-    strings = {column: (document_field(column),) for column in ("doc_id", *_TEXTS)}
-    prices = {category: (document_field("costos_diarios"), category, AVERAGE_PRICE) for category in CATEGORIES}
-    return extract_fields(lines, "texto", {"poblacion": (document_field("poblacion"),), **prices}, strings)
+def parse_document_lines(lines: DataFrame, collection: Table = COST_DOCUMENTS, needs_id: bool = False) -> DataFrame:
+    """Add a collection's fields to its exported lines, as strings and numbers, with nested costs as four prices.
+
+    A line that gives no document has a ``reason``, and only such a line keeps its ``texto``.
+    """
+    numbers, strings = {}, {}
+    for column in collection.fields:
+        name = document_field(column.name)
+        if column.name == "costos_diarios":
+            numbers |= {category: (name, category, AVERAGE_PRICE) for category in CATEGORIES}
+        else:
+            (numbers if column.type in ("bigint", "double") else strings)[column.name] = (name,)
+    reason = F.when(~F.col("is_object"), F.when(is_too_deep("texto"), "nested too deeply").otherwise("no JSON object"))
+    if needs_id:
+        reason = reason.when(F.isnull("doc_id"), "no text _id")
+    parsed = extract_fields(lines, "texto", numbers, strings).withColumn("reason", reason).drop("is_object")
+    whole = {f"whole_{each.name}": _whole_number(each.name) for each in collection.fields if each.type == "bigint"}
+    return parsed.withColumns({**whole, "texto": F.expr("if(reason IS NULL, NULL, texto)")})
 
 
 def load_document_lines(lines: DataFrame, store: Store) -> DataFrame:
     """Store exported cost documents as flat rows, and quarantine the lines that are no JSON object."""
-    store.commit(store.stage_split(parse_document_lines(lines), "is_object", FLAT_DOCUMENTS, BAD_DOCUMENT_LINES))
+    store.commit(store.stage_split(parse_document_lines(lines), "reason IS NULL", FLAT_DOCUMENTS, BAD_DOCUMENT_LINES))
     return store.read(FLAT_DOCUMENTS)
 
 
@@ -115,7 +182,6 @@ def document_schema_profile(spark: SparkSession, location: str) -> DataFrame:
 
     A line that was delivered twice counts once.
     """
-    lines = Store(spark, location).read(JSON_LINES).select(*POSITION, "texto").distinct()
-    counts = materialize(profile_fields(lines, "texto"))
+    counts = materialize(profile_fields(Store(spark, location).read(JSON_LINES), "texto", POSITION))
     all_documents = counts.where("path IS NULL").select("n_documents").scalar()
     return counts.where("path IS NOT NULL").withColumn("share", F.col("n_documents") / all_documents)

@@ -1,81 +1,96 @@
 """Delivered text files, read in parallel with each row's position.
 
 Loads number rows and settle repeats in file order, and a rejected row is only useful with the
-place where it stands. So every reader here adds ``archivo`` and ``num_linea``.
+place where it stands. So every reader here adds ``archivo`` and ``num_linea``, which counts a file's
+lines from 1. Lines end with a line feed, with or without a carriage return before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from viatica.model import ALIASES, POSITION
+from viatica.operators.constraints import ConstraintError
 from viatica.operators.joins import attach_summary
 from viatica.scratch import materialize
+from viatica.sources.csv_grammar import join_quoted_breaks, split_cells
 from viatica.sources.store import Store
 from viatica.tables import Field, Table, same_type
 
-# RFC 4180 quoting. With a null marker that no cell holds, only an unquoted empty field is null.
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "nullValue": "\uffff\ufffe",
-    "columnNameOfCorruptRecord": "malformed_text",
-}
+_TAG = r"\A(?!\s*\{)[^\t]*\t-?[0-9]{1,18}\t"
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the UTF-8 files at a path, as a batch or a stream, for ``with_line_numbers``."""
+    lines = reader.text(path, lineSep="\n")
+    return lines.selectExpr("_metadata.file_path AS archivo", "_metadata.file_block_start AS _split", "value AS texto")
+
+
+def with_line_numbers(scan: DataFrame) -> DataFrame:
+    """Number the unshuffled rows of ``scan_lines``: a row's place in its split, plus the rows of earlier splits."""
+    placed = materialize(scan.withColumn("_place", F.monotonically_increasing_id()))
+    splits = placed.groupBy("archivo", "_split").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    rows_so_far = F.sum("size").over(Window.partitionBy("archivo").orderBy("_split"))
+    shifts = splits.select("archivo", "_split", (rows_so_far - F.col("last_place")).alias("_shift"))
+    shifted = attach_summary(placed, shifts, ["archivo", "_split"])
+    return shifted.selectExpr("archivo", "_place + _shift AS num_linea", *scan.drop("archivo", "_split").columns)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``archivo``, ``num_linea`` and ``texto`` for every line of the UTF-8 files at a path."""
-    return _with_position(spark.read.text(path).withColumnRenamed("value", "texto"))
+    return with_line_numbers(_without_line_end(scan_lines(spark.read, path)))
 
 
-def split_tagged_lines(text: DataFrame) -> DataFrame:
-    """Like ``read_lines``, for text (or a text stream) whose lines say where they came from.
+def with_tagged_positions(lines: DataFrame) -> DataFrame:
+    """Give each line that says where it came from that position. Other lines stay as they are.
 
-    Forwarded lines may arrive in any order or twice, so they carry their own position: file name,
-    tab, line number, tab, text. Tabs, line feeds and percent signs in a part are percent-encoded.
+    Forwarded lines may arrive in any order or twice, so they carry a tag: file name, tab, line number,
+    tab, text. Tabs, line feeds and percent signs in a part are percent-encoded.
     """
 
     def part(index: int) -> str:
-        return rf"replace(replace(replace(split_part(value, '\t', {index}), '%09', '\t'), '%0A', '\n'), '%25', '%')"
+        return rf"replace(replace(replace(split_part(texto, '\t', {index}), '%09', '\t'), '%0A', '\n'), '%25', '%')"
 
-    return text.selectExpr(f"{part(1)} AS archivo", f"bigint({part(2)}) AS num_linea", f"{part(3)} AS texto")
+    tagged = {"archivo": part(1), "num_linea": f"try_cast({part(2)} AS bigint)", "texto": part(3)}
+    is_tagged = f"texto RLIKE r'{_TAG}'"
+    return lines.selectExpr(*(f"if({is_tagged}, {value}, {name}) AS {name}" for name, value in tagged.items()))
 
 
 def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read UTF-8 files in the format of ``split_tagged_lines``."""
-    return split_tagged_lines(spark.read.text(path, lineSep="\n"))
+    """Read forwarded lines without counting them. One whose tag is broken has its own file and no number."""
+    return with_tagged_positions(scan_lines(spark.read, path).withColumn("num_linea", F.lit(None)))
 
 
 def read_csv_delivery(spark: SparkSession, path: str, layout: Table, multiline: bool = False) -> DataFrame:
-    """Read CSV files with a header, binding cells to the layout's columns by position.
+    """Read CSV files whose first line is a header, binding cells to the layout's columns by position.
 
-    Cells stay text, so that a bad one can be reported as it was written. ``num_linea`` counts a
-    file's records from 1. A record with the wrong number of cells has its text in
-    ``malformed_text``. Allow line breaks inside quotes with ``multiline``, at the price that a
-    file is then read by one task.
+    Cells stay text, so that a bad one can be reported as it was written. Each record also has its raw
+    ``texto``, and a ``flaw`` if it is no row of the layout. ``multiline`` allows line breaks inside quotes.
     """
-    schema = ", ".join(f"{name} string" for name in (*layout.columns, "malformed_text"))
-    return _with_position(spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=multiline).csv(path))
+    lines = scan_lines(spark.read, path)
+    if multiline:
+        records = split_cells(_without_line_end(join_quoted_breaks(with_line_numbers(lines))), layout.columns)
+    else:
+        records = with_line_numbers(split_cells(_without_line_end(lines), layout.columns))
+    return records.where("num_linea > 1")
 
 
 def read_stored_delivery(store: Store, layout: Table) -> DataFrame:
     """A delivery kept as a table of text cells with ``num_linea``, shaped like ``read_csv_delivery``."""
     cells = store.read(Table(layout.name, (Field("num_linea", "bigint"), *same_type("string", *layout.columns))))
-    return cells.select(F.lit(layout.name).alias("archivo"), "*", F.expr("string(NULL) AS malformed_text"))
-
-
-def _with_position(scan: DataFrame) -> DataFrame:
-    """Number the rows of each file: a row's place in its split, plus the rows of earlier splits."""
-    placed = materialize(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS archivo",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _place",
-        )
-    )
-    splits = placed.groupBy("archivo", "_split").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-    rows_so_far = F.sum("size").over(Window.partitionBy("archivo").orderBy("_split"))
-    shifts = splits.select("archivo", "_split", (rows_so_far - F.col("last_place")).alias("_shift"))
-    shifted = attach_summary(placed, shifts, ["archivo", "_split"])
-    return shifted.selectExpr("archivo", "_place + _shift AS num_linea", *scan.columns)
+    return cells.selectExpr(f"'{layout.name}' AS archivo", "*", "string(NULL) AS texto", "string(NULL) AS flaw")
+
+
+def read_alias_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The dictionary in CSV files of origin and target. A broken line would lose a country, so it raises."""
+    entries = read_csv_delivery(spark, path, ALIASES, multiline)
+    n_broken, first = entries.where("flaw IS NOT NULL").agg(F.count("*"), F.min(F.struct(*POSITION))).first()
+    if n_broken:
+        raise ConstraintError({f"broken dictionary lines, first line {first.num_linea} of {first.archivo}": n_broken})
+    return entries.select(*ALIASES.columns)
+
+
+def _without_line_end(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("texto", F.expr(r"if(endswith(texto, '\r'), left(texto, length(texto) - 1), texto)"))

@@ -86,9 +86,9 @@ class Store:
             self.commit({table: [] for table in absent})
         return self
 
-    def stage(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def stage(self, table: Table, rows: DataFrame, partition_by: Sequence[str] = (), subfolder: str = "") -> str:
         """Write rows by column name to a new folder, which readers ignore until it is committed."""
-        folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}"
+        folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}/{subfolder}".rstrip("/")
         conform(rows, table.fields).write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 

@@ -2,24 +2,34 @@
 
 Without a watermark, Spark's own stream-stream join would hold both whole collections in its state
 store, and all of a busy country in one partition of it. Here the documents seen so far are Parquet
-tables. Each batch reads only the stretch of time that it can pair with, in a join that splits hot keys.
+tables, with folders by period of observation. A batch opens only the periods at and next to those of
+the other side's new documents, however late they are, and pairs them in a join that splits hot keys.
 """
 
 from __future__ import annotations
 
+import posixpath
+from functools import partial
+from itertools import groupby
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viatica import filesystem
 from viatica.functions.missing import all_present
 from viatica.operators.columns import union_all
 from viatica.operators.joins import translate
-from viatica.operators.temporal import near_in_time_join
+from viatica.operators.temporal import near_in_time_join, period_of
+from viatica.scratch import materialize
+from viatica.session import run_together
 from viatica.sources.documents import with_big_mac_price, with_daily_cost
 from viatica.sources.store import Store, read_folders
-from viatica.streaming.running import appended, commit_batches
+from viatica.streaming.running import appended, commit_batches, compacted
 from viatica.tables import Table, fields
 
+# The most folders that one period of one table is kept in.
+_MAX_FOLDERS = 16
+
 SEEN_COSTS = Table(
     "seen_costs", fields(pais="string", observado_en="timestamp_ntz", cost_doc_id="string", daily_cost="double")
 )
@@ -46,29 +56,46 @@ def pair_costs_with_prices(
         "pais", "observado_en", "doc_id AS big_mac_doc_id", "precio_big_mac"
     )
     arrivals = union_all([costs, prices.where("precio_big_mac IS NOT NULL")]).where(all_present("pais", "observado_en"))
+    label = f"period_{hours}h"
 
     def pair(batch: DataFrame, store: Store) -> dict[Table, list[str]]:
-        added = store.stage_split(translate(batch, "pais", aliases), "precio_big_mac IS NULL", SEEN_COSTS, SEEN_PRICES)
-        new_costs, new_prices = (read_folders(store.spark, table, added[table]) for table in (SEEN_COSTS, SEEN_PRICES))
-        in_reach = _within_hours_of(union_all([new_costs, new_prices]), hours)
-        old_costs, old_prices = (store.read(table).where(in_reach) for table in (SEEN_COSTS, SEEN_PRICES))
-        pairs = _pairs(new_costs, old_prices.union(new_prices), hours).union(_pairs(old_costs, new_prices, hours))
-        added[COST_PRICE_PAIRS] = [store.stage(COST_PRICE_PAIRS, pairs)]
-        return {table: appended(store, table, folders) for table, folders in added.items()}
-
-    Store(aliases.sparkSession, output).create(SEEN_COSTS, SEEN_PRICES, COST_PRICE_PAIRS)
+        named = materialize(translate(batch, "pais", aliases).withColumn(label, period_of("observado_en", hours)))
+        new_costs, new_prices = named.where("precio_big_mac IS NULL"), named.where("precio_big_mac IS NOT NULL")
+        sides = {SEEN_COSTS: new_costs, SEEN_PRICES: new_prices}
+        added = run_together(store.spark, *(partial(_stage_by_period, store, *side, label) for side in sides.items()))
+        old_costs, old_prices = (_seen_near(store, table, others) for table, others in zip(sides, reversed(added)))
+
+        all_prices = old_prices.union(new_prices.select(*SEEN_PRICES.columns))
+        pairs = _pairs(new_costs, all_prices, hours).union(_pairs(old_costs, new_prices, hours))
+        seen = {table: _appended_by_period(store, table, folders) for table, folders in zip(sides, added)}
+        return {**seen, COST_PRICE_PAIRS: appended(store, COST_PRICE_PAIRS, [store.stage(COST_PRICE_PAIRS, pairs)])}
+
+    earlier = Store(aliases.sparkSession, output).create(SEEN_COSTS, SEEN_PRICES, COST_PRICE_PAIRS)
+    if any(f"/{label}=" not in folder for table in (SEEN_COSTS, SEEN_PRICES) for folder in earlier.folders(table)):
+        raise ValueError(f"The documents in {output} were not stored for pairs {hours} hours apart.")
     return commit_batches(arrivals, pair, COST_PRICE_PAIRS.name, output, interval)
 
 
 def _pairs(costs: DataFrame, prices: DataFrame, hours: int) -> DataFrame:
-    prices = prices.withColumnRenamed("observado_en", "priced_at")
-    return near_in_time_join(costs, prices, ["pais"], "observado_en", "priced_at", hours)
+    prices = prices.select(*SEEN_PRICES.columns).withColumnRenamed("observado_en", "priced_at")
+    return near_in_time_join(costs.select(*SEEN_COSTS.columns), prices, ["pais"], "observado_en", "priced_at", hours)
+
+
+def _period(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _stage_by_period(store: Store, table: Table, documents: DataFrame, label: str) -> list[str]:
+    root = store.stage(table.extended(**{label: "bigint"}), documents.hint("rebalance", label), partition_by=[label])
+    return [f"{root}/{name}" for name in filesystem.children(store.spark, root)]
+
+
+def _seen_near(store: Store, table: Table, other_folders: list[str]) -> DataFrame:
+    periods = {_period(folder) + step for folder in other_folders for step in (-1, 0, 1)}
+    return read_folders(store.spark, table, [folder for folder in store.folders(table) if _period(folder) in periods])
 
 
-def _within_hours_of(documents: DataFrame, hours: int) -> str:
-    """A condition with constant bounds, which lets Parquet statistics skip the rest of the history."""
-    earliest, latest = documents.agg(F.min("observado_en"), F.max("observado_en")).first()
-    if earliest is None:
-        return "false"
-    reach = f"INTERVAL {hours} HOURS"
-    return f"observado_en BETWEEN TIMESTAMP_NTZ '{earliest}' - {reach} AND TIMESTAMP_NTZ '{latest}' + {reach}"
+def _appended_by_period(store: Store, table: Table, added: list[str]) -> list[str]:
+    """Each period is compacted by itself, so no folder ever mixes two."""
+    by_period = groupby(sorted([*store.folders(table), *added], key=_period), key=posixpath.basename)
+    return [kept for name, folders in by_period for kept in compacted(store, table, list(folders), _MAX_FOLDERS, name)]

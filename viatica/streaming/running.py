@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from viatica import filesystem
 from viatica.operators.columns import conform
 from viatica.scratch import releasing_intermediates
-from viatica.sources.files import split_tagged_lines
+from viatica.sources.files import scan_lines
 from viatica.sources.store import Store, read_folders
 from viatica.tables import Table
 
@@ -27,9 +27,9 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     return _reader(spark, files_per_batch).schema(table.schema).parquet(folder)
 
 
-def stream_tagged_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The text files that land in a folder, in the format of ``files.split_tagged_lines``."""
-    return split_tagged_lines(_reader(spark, files_per_batch).schema("value string").text(folder, lineSep="\n"))
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the text files that land in a folder. ``files.with_line_numbers`` numbers each batch."""
+    return scan_lines(_reader(spark, files_per_batch).schema("value string"), folder)
 
 
 def append_rows(stream: DataFrame, table: Table, output: str, interval: str | None = None) -> StreamingQuery:
@@ -60,13 +60,17 @@ def commit_batches(
 
 
 def appended(store: Store, table: Table, added: Sequence[str], max_folders: int = 100) -> list[str]:
-    """The folders of a table after an append. Beyond ``max_folders``, the smaller half is rewritten as one."""
-    folders = [*store.folders(table), *added]
+    """The ``compacted`` folders of a table after an append."""
+    return compacted(store, table, [*store.folders(table), *added], max_folders)
+
+
+def compacted(store: Store, table: Table, folders: list[str], max_folders: int, subfolder: str = "") -> list[str]:
+    """Folders with the same rows. Beyond ``max_folders``, the smaller half is rewritten as one."""
     if len(folders) <= max_folders:
         return folders
-    folders.sort(key=lambda folder: filesystem.size_in_bytes(store.spark, folder), reverse=True)
+    folders = sorted(folders, key=lambda folder: filesystem.size_in_bytes(store.spark, folder), reverse=True)
     large, small = folders[: max_folders // 2], folders[max_folders // 2 :]
-    return [*large, store.stage(table, read_folders(store.spark, table, small))]
+    return [*large, store.stage(table, read_folders(store.spark, table, small), subfolder=subfolder)]
 
 
 @dataclass(frozen=True)

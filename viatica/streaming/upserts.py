@@ -14,6 +14,7 @@ from viatica.plans.integrate import RECENCY
 from viatica.scratch import materialize
 from viatica.session import run_together
 from viatica.sources.documents import BAD_DOCUMENT_LINES, parse_document_lines, with_big_mac_price, with_daily_cost
+from viatica.sources.files import with_line_numbers, with_tagged_positions
 from viatica.sources.store import Store
 from viatica.streaming.running import UpsertTable, appended, commit_batches
 from viatica.tables import Table, fields, same_type
@@ -58,15 +59,16 @@ WEEKLY_TOTALS = UpsertTable(
 def ingest_documents(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the newest export of each cost document in ``CURRENT_DOCUMENTS``, by file name and line.
 
-    Lines that are no JSON object with a text ``_id`` are quarantined.
+    ``lines`` comes from ``stream_lines``, over plain JSON Lines files or forwarded lines with a tag. Lines
+    that are no JSON object with a text ``_id`` are quarantined.
     """
 
     def ingest(batch: DataFrame, store: Store) -> dict[Table, list[str]]:
-        parsed = materialize(parse_document_lines(batch).withColumn("texto", F.expr("if(doc_id IS NULL, texto, NULL)")))
+        parsed = materialize(parse_document_lines(with_tagged_positions(with_line_numbers(batch)), needs_id=True))
         documents, bad_lines = run_together(
             store.spark,
-            lambda: CURRENT_DOCUMENTS.stage(store, parsed.where("doc_id IS NOT NULL")),
-            lambda: store.stage(BAD_DOCUMENT_LINES, parsed.where("doc_id IS NULL")),
+            lambda: CURRENT_DOCUMENTS.stage(store, parsed.where("reason IS NULL")),
+            lambda: store.stage(BAD_DOCUMENT_LINES, parsed.where("reason IS NOT NULL")),
         )
         return {
             CURRENT_DOCUMENTS.table: documents,
