@@ -36,7 +36,8 @@ def insulting(rng, text):
 
 def test_quality_scores_are_the_posteriors_of_two_shrunk_gaussians(spark):
     rng = random.Random(0)
-    texts = [prose(rng, rng.randrange(5, 99)).replace("a", "A#", rng.randrange(3 + 4 * (i % 3 == 0))) for i in range(150)]
+    texts = [prose(rng, rng.randrange(5, 99)) for _ in range(150)]
+    texts = [text.replace("a", "A#", rng.randrange(3 if i % 3 else 7)) for i, text in enumerate(texts)]
     classes = np.array([int(i % 3 > 0) for i in range(100)])
     measured = build_ledger(documents(spark, texts))
     scores = fit_quality_model(measured, labelled(spark, enumerate(classes.tolist())), 0.3, 0.2).score(measured)
@@ -99,7 +100,8 @@ def test_toxicity_is_learned_from_a_bounded_sample_and_found_at_the_end_of_a_lon
     texts = [prose(rng, rng.randrange(30, 150)) for _ in range(800)]
     texts = [insulting(rng, text) if i % 4 == 0 else text for i, text in enumerate(texts)]
     rows = documents(spark, [*texts, f"{prose(rng, 40_000)} {insulting(rng, prose(rng, 40_000))}", prose(rng, 80_000)])
-    model = fit_toxicity_model(rows, labelled(spark, ((i, int(i % 4 == 0)) for i in range(600))), max_class_bytes=40_000)
+    labels = labelled(spark, ((i, int(i % 4 == 0)) for i in range(600)))
+    model = fit_toxicity_model(rows, labels, max_class_bytes=40_000)
     assert model.pair.value.vocabulary_size < 80_000 / 20
     predicted = score_toxicity(rows, model).where("doc_id >= 600").selectExpr("doc_id", "score >= 0.3")
     assert_same_rows(predicted, [(i, i % 4 == 0) for i in range(600, 802)])
@@ -138,7 +140,8 @@ def test_scores_ignore_held_out_labels_and_all_but_the_text(spark, sample_tables
     held_out = f"crc32(string(doc_id)) {fold}"
     flipped = f"if({held_out}, 1 - {column}, {column}) AS {column}"
     read_table(spark, sample_tables, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, sample_tables, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_table(spark, sample_tables, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     scores = query(spark, sample_tables)
     assert scores.where(f"held_out != ({held_out}) OR predicted != int(score >= 0.3)").isEmpty()
     assert_same_rows(query(spark, str(tmp_path)), scores)

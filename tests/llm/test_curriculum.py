@@ -56,7 +56,8 @@ def test_limits_odd_sources_and_a_hot_source(spark, many_partitions):
     rows += [(None, "odd", text) for text in ODD_TEXTS] + [(7, "void", None), (8, "long", "w " * 5000)] + rows[:5] * 20
     frame = corpus(spark, rows)
     plan = plan_curriculum(frame, source_schedules(frame))
-    assert_same_rows(plan.select("doc_id", "source", "size"), [(i, source, len(words(text))) for i, source, text in rows])
+    sizes = [(doc_id, source, len(words(text))) for doc_id, source, text in rows]
+    assert_same_rows(plan.select("doc_id", "source", "size"), sizes)
     assert_meets_targets(plan)
     assert_same_rows(plan, plan_curriculum(frame.repartition(3), source_schedules(frame)))
 

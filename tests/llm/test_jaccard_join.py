@@ -92,7 +92,8 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_for_each_member
 def test_null_and_repeated_ids(spark):
     rng = random.Random(3)
     a, b, c = (prose(rng, 50) for _ in range(3))
-    rows = documents(spark, [a, a, a.upper().replace("É", "é"), b, b, c, c, "", None], [5, 5, None, 5, 4, None, None, 7, 8])
+    shouted = a.upper().replace("É", "é")
+    rows = documents(spark, [a, a, shouted, b, b, c, c, "", None], [5, 5, None, 5, 4, None, None, 7, 8])
     groups = [(5, 5), (5, 5), (None, 5), (5, 4), (4, 4), (None, None), (None, None), (7, 7), (8, 8)]
     assert_same_rows(near_duplicate_groups(rows).drop("n_shingles"), groups)
     kept = keep_one_of_each_group(rows)

@@ -48,7 +48,7 @@ def sequence_lengths(placed, capacity):
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_encoder_gives_the_tokenizers_own_ids(name):
     encoder, tokenizer = Encoder(Path(tokenizer_file(name)).read_text()), Tokenizer.from_file(tokenizer_file(name))
-    scraps = ["it", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "\u0301", "Σ", " ", ".", "!?", "ÀßÿÞ", "42"]
+    scraps = ["it", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "\u0301", *"Σ .!?ÀßÿÞ4"]
     parts = st.one_of(st.sampled_from(scraps), st.characters(max_codepoint=255), st.characters(codec="utf-8"))
 
     def check(texts):

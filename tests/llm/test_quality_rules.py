@@ -61,7 +61,9 @@ def test_bits_policies_and_ablations(spark, one_fault_each):
     assert_same_rows(compared, [("base-1", 7), ("standard-1", 2), ("strict-1", 1)])
     ablations = {row.rule: row[1:] for row in rules.ablate(ledger).collect()}
     assert len(ablations) == len(rules.STANDARD.rules)
-    assert (ablations["too_short"], ablations["shouting"], ablations["symbols"]) == ((2, 1, 49), (2, 1, 100), (1, 1, 100))
+    assert ablations["too_short"] == (2, 1, 49)
+    assert ablations["shouting"] == (2, 1, 100)
+    assert ablations["symbols"] == (1, 1, 100)
 
 
 def test_a_new_rule_is_refused_until_the_stored_measurements_have_been_through_it(spark):

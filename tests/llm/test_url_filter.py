@@ -67,7 +67,8 @@ def test_verdicts_equal_brute_force(spark):
 
 def test_only_whole_words_put_a_host_on_the_blocklist(spark):
     urls = ["http://Best-Casino7.example/", "http://roads.example/casino", "http://ads.example", None]
-    assert_same_rows(hosts_named_with(pages(spark, list(enumerate(urls)))), [("best-casino7.example",), ("ads.example",)])
+    hosts = hosts_named_with(pages(spark, list(enumerate(urls))))
+    assert_same_rows(hosts, [("best-casino7.example",), ("ads.example",)])
 
 
 def test_no_pages_or_no_rules(spark):

@@ -83,5 +83,5 @@ def test_no_rows(spark, tmp_path):
 def test_generated_pages(spark, sample_tables):
     payloads = {row.page_id: row.html.encode() for row in read_table(spark, sample_tables, "pages").collect()}
     assert len(set(payloads.values())) == len(payloads)
-    expected = [(page_id, len(data), hashlib.sha1(data).hexdigest(), "response", None) for page_id, data in payloads.items()]
+    expected = [(key, len(data), hashlib.sha1(data).hexdigest(), "response", None) for key, data in payloads.items()]
     assert_same_rows(archived_pages(spark, sample_tables), expected)

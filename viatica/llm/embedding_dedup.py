@@ -46,7 +46,9 @@ class PivotIndex:
 
 
 @runs_to_storage
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = 0.93, index: PivotIndex = PivotIndex()
+) -> DataFrame:
     """Link the rows of ``vec_id``, ``embedding`` and ``label`` that share a label and reach a cosine.
 
     Returns for each row its ``vec_id``, its ``n_links`` to other rows, the least id that links reach as

@@ -80,7 +80,8 @@ def fit_model_pair(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> M
     The models are fetched whole, and hold up to ``order`` n-grams for each token of the examples.
     """
     n_documents = examples.agg(*(F.count_if(F.col("label") == c) for c in CLASSES)).first()
-    counts = materialize(_count_ngrams(examples, smoothing.order).withColumn("own", _is_telling(n_documents, smoothing)))
+    is_telling = _is_telling(n_documents, smoothing)
+    counts = materialize(_count_ngrams(examples, smoothing.order).withColumn("own", is_telling))
     adjusted = materialize(_with_continuation_counts(counts, smoothing.order))
     totals = adjusted.groupBy("n").agg(F.count("*"), F.sum("both"), *(F.sum(f"count_{c}") for c in CLASSES)).collect()
     totals = sorted(totals) or [(1, 0, 0, 0, 0)]
@@ -175,7 +176,8 @@ def _with_continuation_counts(counts: DataFrame, order: int) -> DataFrame:
         if n < order:
             longer = counts.where(f"n = {n + 1}").groupBy(F.col("shorter").alias("gram"))
             by_class = (F.expr(f"count_if(count_{c} > 0) AS count_{c}") for c in CLASSES)
-            level = level.drop("count_0", "count_1", "both").join(longer.agg(*by_class, F.expr("count(*) AS both")), "gram")
+            continuations = longer.agg(*by_class, F.expr("count(*) AS both"))
+            level = level.drop("count_0", "count_1", "both").join(continuations, "gram")
         if levels:
             telling = levels[-1].where("own").selectExpr("gram AS shorter", "true AS inherits")
             level = skew_join(level, telling, ["shorter"], "left").withColumn("own", F.expr("own OR inherits IS TRUE"))

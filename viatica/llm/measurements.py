@@ -23,7 +23,8 @@ def measure(text: Column) -> Column:
     Spark moves no filter below a generator, so the text is measured once however the columns are used.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD.removesuffix("+")))
-    parts = F.struct(text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"), lines.alias("lines"))
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    parts = F.struct(text.alias("text"), words.alias("words"), lines.alias("lines"))
     return F.inline(F.transform(F.array(parts), lambda part: _counts(part["text"], part["words"], part["lines"])))
 
 

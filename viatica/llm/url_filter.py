@@ -79,5 +79,5 @@ def _lower_ascii(text: Column) -> Column:
 def _keys_like(entries: DataFrame) -> Column:
     """A URL's keys: one for each verdict, number of host labels and path length that some entry has."""
     shapes = entries.selectExpr("verdict", "size(split(host, '[.]'))", "length(path)").distinct().collect()
-    keys = (f"concat('{verdict} ', substring_index(host, '.', -{n}), left(path, {length}))" for verdict, n, length in shapes)
+    keys = ("concat('{} ', substring_index(host, '.', -{}), left(path, {}))".format(*shape) for shape in shapes)
     return F.expr(f"array_distinct(array({', '.join(keys)}))").cast("array<string>")

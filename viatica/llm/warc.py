@@ -74,11 +74,12 @@ def write_archive(
         "bigint(page_id) AS page_id",
         "coalesce(make_valid_utf8(url), 'about:blank') AS url",
         "binary(coalesce(html, '')) AS payload",
-    ).selectExpr("*", "unhex(sha2(payload, 256)) AS digest", f"md5(concat_ws(' ', page_id, hex(digest), '{date}', url)) AS id")
+    ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    captures = captures.withColumn("id", F.md5(F.concat_ws(" ", "page_id", F.hex("digest"), F.lit(date), "url")))
 
     with corpus_job(spark):
         sample = bounded_sample(captures, "page_id", captures.count(), dictionary_records)
-        dictionary = _train_dictionary(sample.withColumn("payload", F.substring("payload", 1, _SAMPLE_PAYLOAD_BYTES)), date)
+        dictionary = _train_dictionary(sample, date)
         groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
         originals = groups.agg(F.max(F.struct("page_id", "id", "url")).alias("original"), F.count("*").alias("n"))
         captures = look_up(captures, materialize(originals.where("n > 1")), ["digest"], "left").selectExpr(
@@ -118,6 +119,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _train_dictionary(sample: DataFrame, date: str) -> bytes:
+    sample = sample.withColumn("payload", F.substring("payload", 1, _SAMPLE_PAYLOAD_BYTES))
     records = [_info_record("", date), *(_capture_record(row, date) for row in sample.toArrow().to_pylist())]
     # Training refuses a handful of samples, so those of a tiny archive are shown several times.
     records *= 1 + 32 // len(records)
