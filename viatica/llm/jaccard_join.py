@@ -171,19 +171,29 @@ def _longest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _adaptive_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The entries of each node's cheapest prefix, with the number of ``matches`` that it asks for.
 
-    A prefix that meets ``n`` list entries and asks for ``k`` matches leaves at most ``n / k`` pairs to
-    verify. A list's ``hub`` is its member with the smallest share of rarer tokens, the most typical one.
+    ``rank`` numbers a node's entries from 1. A list's ``hub`` is its most typical member, the one with
+    the smallest share of rarer tokens.
     """
     entries = materialize(_longest_prefixes(sets, similarity))
-    lists = entries.groupBy("token").agg(F.count("*").alias("n_listed"), F.expr("max_by(node, remaining / size) AS hub"))
+    lists = entries.groupBy("token").agg(F.expr("count(*) AS n_listed"), F.expr("max_by(node, remaining / size) AS hub"))
     of_node = Window.partitionBy("node")
-    met = F.sum(F.col("n_listed") - 1).over(of_node.orderBy("level"))
+
+    def cost(matches: int) -> Column:
+        """A prefix that meets n entries leaves at most n / matches pairs. Partners are taken to be of equal size."""
+        is_used = F.expr(f"remaining + {matches} > {similarity.pair_overlap('size', 'size')}")
+        met = F.sum(F.when(is_used, F.col("n_listed") - 1).otherwise(0)).over(of_node)
+        return F.struct(met * (_ENTRY_COST + 2 * F.col("size") / matches), F.lit(matches).alias("matches"))
+
+    figures = {
+        "matches": F.least(*map(cost, range(1, _MAX_MATCHES + 1)))["matches"],
+        "lowest": F.min("level").over(of_node),
+        "rank": F.row_number().over(of_node.orderBy(F.desc("remaining"))),
+    }
     return (
         skew_join(entries, lists.where("n_listed > 1"), ["token"])
-        .withColumn("cost", met * (_ENTRY_COST + 2 * F.col("size") / F.col("level")))
-        .withColumns({"matches": F.min_by("level", "cost").over(of_node), "lowest": F.min("level").over(of_node)})
+        .withColumns(figures)
         .where("lowest = 1 AND level <= matches")
-        .select("token", "node", "size", "remaining", "matches", "n_listed", "hub")
+        .select("token", "node", "size", "remaining", "rank", "matches", "n_listed", "hub")
     )
 
 
@@ -213,11 +223,13 @@ def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     outsiders = entries.where("family != largest").select(_tiled("x", own="tile_rows", every="tile_columns"))
     members = entries.select(_tiled("y", own="tile_columns", every="tile_rows"))
     needed = "least(x.matches, y.matches)"
+    # An entry is no later among a pair's matches than among either node's entries.
+    reachable = f"least(x.remaining, y.remaining) + least({needed}, x.rank, y.rank) - 1"
     return (
         outsiders.join(members, ["token", "tile_rows", "tile_columns"])
         .where("x.family < y.family OR y.family = y.largest")
         .where(f"100 * least(x.size, y.size) >= {similarity.percent} * greatest(x.size, y.size)")
-        .where(f"least(x.remaining, y.remaining) + {needed} > {similarity.pair_overlap('x.size', 'y.size')}")
+        .where(f"{reachable} >= {similarity.pair_overlap('x.size', 'y.size')}")
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b", f"{needed} AS needed")
         .groupBy("a", "b", "needed")
         .count()
@@ -232,7 +244,7 @@ def _tiled(name: str, own: str, every: str) -> list[Column]:
         F.col("token"),
         F.pmod(F.hash("node"), own).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every),
-        F.struct("node", "size", "remaining", "matches", "family", "largest").alias(name),
+        F.struct("node", "size", "remaining", "rank", "matches", "family", "largest").alias(name),
     ]
 
 
