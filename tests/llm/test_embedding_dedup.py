@@ -31,21 +31,24 @@ def numbered(spark, vectors, labels):
     return embeddings(spark, list(zip(range(len(labels)), vectors.tolist(), labels.tolist())))
 
 
-@pytest.mark.parametrize(("width", "common_direction"), [(64, 0), (256, 1), (4, 0)])
-def test_recall_of_links_just_above_the_threshold_and_none_below(spark, width, common_direction):
+@pytest.mark.parametrize(
+    ("width", "common_direction", "key_size"), [(64, 0, None), (256, 1, None), (4, 0, None), (64, 0, 2)]
+)
+def test_recall_of_links_just_above_the_threshold_and_none_below(spark, width, common_direction, key_size):
     rng = np.random.default_rng(0)
     originals = unit(rng.normal(size=(1000, width)) + common_direction)
     vectors = np.concatenate([originals, 7 * at_cosine(rng, originals, 0.9301), at_cosine(rng, originals, 0.9299)])
     labels = np.arange(3000) % 2
     rows, truth = numbered(spark, vectors, labels), brute_force_links(vectors, labels).sum(axis=1)
-    result = near_duplicate_vectors(rows)
+    result = near_duplicate_vectors(rows, index=PivotIndex(key_size=key_size))
     found = result.toPandas().sort_values("vec_id")["n_links"].to_numpy()
     assert (found <= truth).all()
     assert found.sum() >= 0.97 * truth.sum()
     assert link_recall(rows, result, every=2) == pytest.approx(found[::2].sum() / truth[::2].sum())
 
 
-def test_a_tight_cluster_copies_and_a_chain_are_counted_exactly_across_tiles(spark, many_partitions):
+@pytest.mark.parametrize("key_size", [1, 3])
+def test_a_tight_cluster_copies_and_a_chain_are_counted_exactly_across_tiles(spark, many_partitions, key_size):
     rng = np.random.default_rng(1)
     loners = unit(rng.normal(size=(400, 32)))
     cluster = at_cosine(rng, np.repeat(loners[:1], 300, axis=0), 0.995)
@@ -55,7 +58,12 @@ def test_a_tight_cluster_copies_and_a_chain_are_counted_exactly_across_tiles(spa
     links = brute_force_links(vectors, labels)
     components = least_reachable(len(links), np.argwhere(links).tolist())
     expected = [(i, int(links[i].sum()), first, i == first) for i, first in enumerate(components)]
-    assert_same_rows(near_duplicate_vectors(numbered(spark, vectors, labels), index=PivotIndex(tile_size=50)), expected)
+    index = PivotIndex(key_size=key_size, tile_size=50)
+    assert_same_rows(near_duplicate_vectors(numbered(spark, vectors, labels), index=index), expected)
+
+
+def test_keys_grow_with_the_number_of_vectors():
+    assert [PivotIndex().fitted(n_vectors, 5000).key_size for n_vectors in (10**6, 10**8, 10**10)] == [1, 2, 3]
 
 
 def test_odd_rows(spark):

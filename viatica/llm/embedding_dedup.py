@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,37 @@ ship_with_tasks(__name__)
 class PivotIndex:
     """The shape of the index.
 
-    A vector is described by its ``n_nearest`` pivots and listed under the first ``n_lists``, and a
-    candidate pair shares ``min_shared``. The pivots come from a sample of four times the square root
-    of the number of vectors, which holds at most ``max_sample_values`` numbers in all.
+    A vector is described by its ``n_nearest`` pivots, and a candidate pair shares ``min_shared``. The pivots
+    come from a sample of four times the square root of the number of vectors, which holds at most
+    ``max_sample_values`` numbers in all.
+
+    A list belongs to ``key_size`` pivots, and holds the vectors that have them all among their leading ones.
+    Larger keys mean more postings and far shorter lists. By default the size that moves fewest vectors is used.
     """
 
     n_nearest: int = 16
-    n_lists: int = 6
     min_shared: int = 4
+    key_size: int | None = None
     max_sample_values: int = 2**22
     tile_size: int = 1024
 
+    @property
+    def n_leading(self) -> int:
+        """Two more leading pivots for each one more in a key keep recall about the same."""
+        return min(4 + 2 * self.key_size, self.n_nearest)
+
+    def fitted(self, n_vectors: int, n_pivots: int) -> PivotIndex:
+        """This shape made definite, for that many comparable vectors and pivots."""
+
+        def copies(shape: PivotIndex) -> int:
+            postings = math.comb(shape.n_leading, shape.key_size)
+            return postings * math.ceil(n_vectors * postings / math.comb(n_pivots, shape.key_size) / shape.tile_size)
+
+        n_nearest = min(self.n_nearest, n_pivots)
+        possible = replace(self, n_nearest=n_nearest, min_shared=min(self.min_shared, n_nearest))
+        key_sizes = [self.key_size] if self.key_size else [1, 2, 3]
+        return min((replace(possible, key_size=min(size, n_nearest)) for size in key_sizes), key=copies)
+
 
 @runs_to_storage
 def near_duplicate_vectors(
@@ -64,7 +85,7 @@ def near_duplicate_vectors(
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    found = materialize(_search_lists(materialize(_described(nodes, threshold, index)), threshold, index))
+    found = materialize(_search(nodes, threshold, index))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     counted = nodes.select("node", "content", "copies", "first_id").join(counts, "node", "left")
     return skew_join(
@@ -125,14 +146,24 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, width: int = 0) -> np.
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Sampled vectors that lie much further apart than linked vectors do.
+def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """For each tile in which a ``node`` has links: its ``n_links`` there, and a ``root`` that they connect it to."""
+    spaces = nodes.groupBy(_space().alias("space")).count()
+    n_vectors, largest_space, width = spaces.selectExpr("sum(count)", "max(count)", "max(space.length)").first()
+    if not n_vectors:
+        return nodes.selectExpr("node", "copies AS n_links", "node AS root")
+    size = max(min(4 * math.isqrt(n_vectors), index.max_sample_values // width), 64)
+    sample = bounded_sample(nodes, "content", n_vectors, size).toArrow()["embedding"]
+    pivots = _far_apart(_unit_vectors(sample, width), threshold)
+    described = materialize(_described(nodes, pivots, index.n_nearest))
+    return _search_lists(described, threshold, index.fitted(largest_space, len(pivots)))
+
+
+def _far_apart(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Pivots: sampled vectors that lie much further apart than linked vectors do.
 
     Were there many pivots inside a tight cluster, its members would rank them by noise and share none.
     """
-    n_vectors, width = nodes.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
-    size = max(min(4 * math.isqrt(n_vectors), index.max_sample_values // width), 64)
-    sample = _unit_vectors(bounded_sample(nodes, "content", n_vectors, size).toArrow()["embedding"], width)
     pivots, n_pivots = sample.astype(np.float32), 0
     for vector in pivots:
         if not (pivots[:n_pivots] @ vector > 1 - 7 * (1 - threshold)).any():
@@ -141,14 +172,14 @@ def _choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> np.
     return pivots[:n_pivots]
 
 
-def _described(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+def _described(nodes: DataFrame, pivots: np.ndarray, n_nearest: int) -> DataFrame:
     """Add the numbers of each vector's ``nearest`` pivots, the nearest first."""
-    shared_pivots = nodes.sparkSession.sparkContext.broadcast(_choose_pivots(nodes, threshold, index))
+    shared_pivots = nodes.sparkSession.sparkContext.broadcast(pivots)
 
     @F.arrow_udf("array<int>")
     def nearest(embeddings: pa.Array) -> pa.Array:
         pivots, rows = shared_pivots.value, []
-        count = min(index.n_nearest, len(pivots))
+        count = min(n_nearest, len(pivots))
         step = max(2**21 // len(pivots), 1)
         for start in range(0, len(embeddings), step):
             remoteness = -_unit_vectors(embeddings[start : start + step], pivots.shape[1]).astype(np.float32) @ pivots.T
@@ -160,16 +191,18 @@ def _described(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFra
 
 
 def _search_lists(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """For each tile in which a ``node`` has links: its ``n_links`` there, and a ``root`` that they connect it to."""
-    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.n_lists)))
-    lists = postings.groupBy("space", "pivot").agg(F.ceil(F.count("*") / index.tile_size).alias("n_blocks"))
+    """Post each vector under every ``key`` of its leading pivots, and search the lists tile by tile."""
+    leading = described.withColumn("leading", F.sort_array(F.slice("nearest", 1, index.n_leading)))
+    keys = combinations([F.col("leading")[place] for place in range(index.n_leading)], index.key_size)
+    postings = leading.withColumn("key", F.explode(F.array(*(F.array(*key) for key in keys)))).drop("leading")
+    lists = postings.groupBy("space", "key").agg(F.ceil(F.count("*") / index.tile_size).alias("n_blocks"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     tiles = (
-        look_up(postings, materialize(lists.where("n_blocks > 1")), ["space", "pivot"], "left")
+        look_up(postings, materialize(lists.where("n_blocks > 1")), ["space", "key"], "left")
         .withColumn("block", F.pmod(F.hash("node"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("space", "pivot", "low", "high")
+        .groupBy("space", "key", "low", "high")
     )
     return tiles.applyInArrow(lambda tile: _search_tile(tile, threshold, index), "node long, n_links long, root long")
 
@@ -177,10 +210,10 @@ def _search_lists(described: DataFrame, threshold: float, index: PivotIndex) ->
 def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
     nearest = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1)
-    # A pair may meet in several lists. It belongs to that of the lowest pivot, so it is counted once.
-    lower_lists = _shared_pivots(nearest[:, : index.n_lists], left, right, below=tile["pivot"][0].as_py())
-    candidates = (_shared_pivots(nearest, left, right) >= min(index.min_shared, nearest.shape[1])) & (lower_lists == 0)
-    candidates &= left[:, None] != right
+    # A pair may meet in several lists. It belongs to that of its lowest pivots, so it is counted once.
+    up_to_key = _shared_pivots(nearest[:, : index.n_leading], left, right, highest=tile["key"][0].as_py()[-1])
+    is_due = (up_to_key == index.key_size) & (left[:, None] != right)
+    candidates = is_due & (_shared_pivots(nearest, left, right) >= index.min_shared)
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     units = _unit_vectors(tile["embedding"])
@@ -194,12 +227,12 @@ def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     return pa.table({"node": nodes[found], "n_links": n_links, "root": nodes[_local_roots(linked, nodes)[found]]})
 
 
-def _shared_pivots(pivots: np.ndarray, left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
-    """How many pivots, of those numbered below a limit, each left row has in common with each right row."""
+def _shared_pivots(pivots: np.ndarray, left: np.ndarray, right: np.ndarray, highest: float = math.inf) -> np.ndarray:
+    """How many pivots, of those numbered up to a limit, each left row has in common with each right row."""
     distinct, places = np.unique(pivots, return_inverse=True)
     places = places.reshape(pivots.shape)
     lists = np.zeros((len(distinct), len(right)), np.uint16)
-    lists[places[right], np.arange(len(right))[:, None]] = pivots[right] < below
+    lists[places[right], np.arange(len(right))[:, None]] = pivots[right] <= highest
     return sum(lists[column] for column in places[left].T)
 
 
