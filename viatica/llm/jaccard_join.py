@@ -175,7 +175,8 @@ def _adaptive_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     the smallest share of rarer tokens.
     """
     entries = materialize(_longest_prefixes(sets, similarity))
-    lists = entries.groupBy("token").agg(F.expr("count(*) AS n_listed"), F.expr("max_by(node, remaining / size) AS hub"))
+    hub = F.expr("max_by(node, remaining / size) AS hub")
+    lists = entries.groupBy("token").agg(F.count("*").alias("n_listed"), hub)
     of_node = Window.partitionBy("node")
 
     def cost(matches: int) -> Column:
@@ -214,7 +215,8 @@ def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         .count()
         .groupBy("token")
         .agg(
-            F.max_by("family", "count").alias("largest"),
+            # Ties are settled, so that a task that is run again picks the same family.
+            F.max(F.struct("count", "family"))["family"].alias("largest"),
             F.expr(f"ceil((sum(count) - max(count)) / {_TILE})").cast("int").alias("tile_rows"),
             F.expr(f"ceil(sum(count) / {_TILE})").cast("int").alias("tile_columns"),
         )
