@@ -18,6 +18,7 @@ from viatica.llm.toxicity import fit_toxicity_model, score_toxicity
 from viatica.operators.ordering import number_rows
 from viatica.scratch import materialize, new_folder
 from viatica.sizing import use_all_cores
+from viatica.sources.store import Store
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -47,9 +48,9 @@ def vector_groups(spark: SparkSession, location: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, location, "embeddings"))
 
 
-def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+def document_secrets(spark: SparkSession, location: str, ledger: str | None = None) -> DataFrame:
     """Each document's secrets as ``kind:start:end`` spans, with counts and a digest of the base kinds."""
-    found = secret_scan.find_secrets(_documents(spark, location).select("doc_id", "text"))
+    found = secret_scan.find_secrets(_documents(spark, location).select("doc_id", "text"), Store(spark, ledger))
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -104,9 +105,9 @@ def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def archived_pages(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, location: str, archive: str | None = None) -> DataFrame:
     """Archive all pages, in a scratch folder unless one is given, and sum up each record as it reads back."""
-    folder = output or new_folder(spark, "archive")
+    folder = archive or new_folder(spark, "archive")
     warc.write_archive(read_table(spark, location, "pages"), folder)
     summary = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     records = materialize(warc.read_archive(spark, folder).withColumns(summary).drop("payload", "url"))
@@ -130,9 +131,9 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(_documents(spark, location))
+    return pack_documents(_documents(spark, location), tokenizer_dir)
 
 
 def source_schedules(documents: DataFrame) -> DataFrame:
