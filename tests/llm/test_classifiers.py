@@ -62,7 +62,7 @@ def test_models_without_telling_ngrams_are_textbook_kneser_ney(spark):
 
     def trigrams(text):
         padded = ["^", "^", *text.split()]
-        return list(zip(padded, padded[1:], padded[2:]))
+        return set(zip(padded, padded[1:], padded[2:]))
 
     counts = {3: Counter(gram for text in texts for gram in trigrams(text))}
     for n in (2, 1):
@@ -81,7 +81,7 @@ def test_models_without_telling_ngrams_are_textbook_kneser_ney(spark):
     found, lengths = fit_model_pair(examples, Smoothing(3, min_evidence=1e9)).log_likelihoods(pa.array(trials))
     expected = [sum(math.log(chance(gram)) for gram in trigrams(text)) for text in trials]
     assert found.tolist() == [pytest.approx(expected, rel=1e-5)] * 2
-    assert lengths.tolist() == [len(text.split()) for text in trials]
+    assert lengths.tolist() == [len(trigrams(text)) for text in trials]
 
 
 def test_each_class_model_sums_to_one_and_only_the_toxic_one_expects_insults(spark):

@@ -4,6 +4,9 @@ Two models trained apart differ on every rare expression by chance, and on every
 classes happen to differ in language or topic. That noise drowns a few telling words. So an n-gram keeps
 its own class's count only if it, or the n-gram that it backs off to, clearly tells the classes
 apart. All others enter both models with the count of both classes together.
+
+A text counts each of its longest n-grams once, in training and in scoring: saying a thing again is no
+new evidence, and would multiply any error in its estimate.
 """
 
 from __future__ import annotations
@@ -64,14 +67,13 @@ class ModelPair:
     backoff: HashedTable
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The log-likelihood of each text (columns) under each class (rows), and each text's number of tokens."""
-        tokens, bounds = _hashed_tokens(texts)
-        chances = np.full((len(tokens), len(CLASSES)), 1 / (self.vocabulary_size + 1))
-        for context, gram in _ngrams(tokens, bounds, self.order):
+        """The log-likelihood of each text (columns) under each class (rows), and each text's number of n-grams."""
+        owners, ngrams = _distinct_ngrams(texts, self.order)
+        chances = np.full((len(owners), len(CLASSES)), 1 / (self.vocabulary_size + 1))
+        for context, gram in ngrams:
             chances = self.discounted[gram] + self.backoff[context] * chances
-        lengths = np.diff(bounds)
-        owners = np.repeat(np.arange(len(texts)), lengths)
-        return np.array([np.bincount(owners, logs, len(texts)) for logs in np.log(chances).T]), lengths
+        totals = [np.bincount(owners, logs, len(texts)) for logs in np.log(chances).T]
+        return np.array(totals), np.bincount(owners, minlength=len(texts))
 
 
 def fit_model_pair(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ModelPair:
@@ -125,36 +127,41 @@ def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_token], np.flatnonzero(is_token).searchsorted(2 * bounds)
 
 
-def _ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 1 up, the hashes of the context and of the n-gram that end at each token."""
-    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    context = np.zeros(len(tokens), np.uint64)
+def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The text that owns each distinct longest n-gram, and for n from 1 up the context and n-gram that end it."""
+    tokens, bounds = _hashed_tokens(texts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    place = np.arange(len(tokens)) - bounds[owners]
+    context, ngrams = np.zeros(len(tokens), np.uint64), []
     for back in range(order):
         if back:
             context = extend_hashes(context, np.where(place >= back, np.roll(tokens, back), _START_OF_TEXT))
-        yield context.view(np.int64), extend_hashes(context, tokens).view(np.int64)
+        ngrams.append((context.view(np.int64), extend_hashes(context, tokens).view(np.int64)))
+    is_first = _is_first_in_text(ngrams[-1][1], owners)
+    return owners[is_first], [(context[is_first], gram[is_first]) for context, gram in ngrams]
+
+
+def _is_first_in_text(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return ~pd.Index(extend_hashes(grams.view(np.uint64), owners.astype(np.uint64))).duplicated()
 
 
 def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
     """Each n-gram with its ``context``, the ``shorter`` one that it backs off to, and its counts in each class."""
 
-    def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            tokens, bounds = _hashed_tokens(batch["text"])
-            owners = np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(bounds))
-            shorter = np.zeros(len(tokens), np.int64)
-            for n, (context, gram) in enumerate(_ngrams(tokens, bounds, order), 1):
-                in_text = extend_hashes(gram.view(np.uint64), owners)
-                _, first, times = np.unique(in_text, return_index=True, return_counts=True)
-                keys = {"n": np.full(len(first), n, np.int32), "gram": gram[first], "context": context[first]}
-                label = batch["label"].take(owners[first])
-                yield pa.record_batch({**keys, "shorter": shorter[first], "label": label, "times": times})
+            owners, ngrams = _distinct_ngrams(batch["text"], order)
+            label, shorter = batch["label"].take(owners), np.zeros(len(owners), np.int64)
+            for n, (context, gram) in enumerate(ngrams, 1):
+                keys = {"n": np.full(len(owners), n, np.int32), "gram": gram, "context": context, "shorter": shorter}
+                yield pa.record_batch({**keys, "label": label, "is_first": _is_first_in_text(gram, owners)})
                 shorter = gram
 
-    found = examples.mapInArrow(per_document, "n int, gram long, context long, shorter long, label int, times long")
-    return found.groupBy("n", "gram", "context", "shorter").agg(
-        *(F.expr(f"sum(if(label = {c}, times, 0)) AS count_{c}") for c in CLASSES),
-        *(F.expr(f"count_if(label = {c}) AS documents_{c}") for c in CLASSES),
+    columns = "n int, gram long, context long, shorter long, label int, is_first boolean"
+    grams = examples.mapInArrow(occurrences, columns).groupBy("n", "gram", "context", "shorter")
+    return grams.agg(
+        *(F.expr(f"count_if(label = {c}) AS count_{c}") for c in CLASSES),
+        *(F.expr(f"count_if(label = {c} AND is_first) AS documents_{c}") for c in CLASSES),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viatica.llm.frames import (
+    WORD,
     broadcast_model,
     corpus_job,
     keyed_schema,
@@ -58,7 +59,7 @@ def fit_toxicity_model(
         labelled = materialize(sizes.join(one_label_each(labels), "doc_id"))
         class_sizes = np.array(labelled.agg(*(F.count_if(F.col("label") == c) for c in CLASSES)).first())
         sample = materialize(_sample_classes(labelled, max_class_bytes))
-        examples = use_all_cores(materialize(look_up(texts, sample, ["doc_id"], "inner").select("label", "text")))
+        examples = use_all_cores(materialize(_without_copies(look_up(texts, sample, ["doc_id"], "inner"))))
         pair = broadcast_model(spark, fit_model_pair(examples, smoothing))
         ratios = _log_ratios(examples, "label", pair).toPandas()
     margins = np.arcsinh(ratios["log_ratio"].to_numpy() / _RATIO_SCALE)
@@ -85,6 +86,16 @@ def _sample_classes(labelled: DataFrame, max_bytes: int) -> DataFrame:
     return labelled.where(lot < max_bytes).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One ``text`` for each ``label`` and least hash of five words in a row, which copies and most near copies share.
+
+    Otherwise every word of a text that was copied often would seem to tell its class.
+    """
+    runs = "transform(sequence(1, greatest(size(words) - 4, 1)), start -> xxhash64(slice(words, start, 5)))"
+    worded = examples.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+    return worded.groupBy("label", F.array_min(F.expr(runs))).agg(F.min("text").alias("text")).select("label", "text")
+
+
 def _log_ratios(texts: DataFrame, key: str, pair: Broadcast[ModelPair]) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
