@@ -26,7 +26,6 @@ STATISTICS = {
     "capitals": "n_capitals / (word_chars + 20)",
     "digits": "tanh(100 * n_digits / (word_chars + 100))",
     "repeated_lines": "tanh(20 * n_dup_lines / (n_lines + 3))",
-    "open_lines": "(n_lines - n_closed_lines) / (n_lines + 5)",
     "repeated_runs": "pow(n_repeat_words / (n_words + 10), 4)",
     "repeated_words": "(n_words - n_distinct_words) / (n_words + 20)",
 }
