@@ -5,8 +5,8 @@ classes happen to differ in language or topic. That noise drowns a few telling w
 its own class's count only if it, or the n-gram that it backs off to, clearly tells the classes
 apart. All others enter both models with the count of both classes together.
 
-A text counts each of its longest n-grams once, in training and in scoring: saying a thing again is no
-new evidence, and would multiply any error in its estimate.
+Each passage of a text counts each of its longest n-grams once, in training and in scoring: saying a
+thing again at once is no new evidence, and would multiply any error in its estimate.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ CLASSES = (0, 1)
 # Turns ASCII punctuation and control characters into spaces.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _STEM_LENGTH = 5
+_PASSAGE_TOKENS = 1024
 _START_OF_TEXT = np.uint64(1)
 
 
@@ -128,7 +129,7 @@ def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The text that owns each distinct longest n-gram, and for n from 1 up the context and n-gram that end it."""
+    """For each passage's distinct longest n-grams: their text, and from n = 1 up their last context and n-gram."""
     tokens, bounds = _hashed_tokens(texts)
     owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
     place = np.arange(len(tokens)) - bounds[owners]
@@ -137,11 +138,11 @@ def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[tupl
         if back:
             context = extend_hashes(context, np.where(place >= back, np.roll(tokens, back), _START_OF_TEXT))
         ngrams.append((context.view(np.int64), extend_hashes(context, tokens).view(np.int64)))
-    is_first = _is_first_in_text(ngrams[-1][1], owners)
+    is_first = _is_first_in(bounds[owners] + place // _PASSAGE_TOKENS, ngrams[-1][1])
     return owners[is_first], [(context[is_first], gram[is_first]) for context, gram in ngrams]
 
 
-def _is_first_in_text(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _is_first_in(owners: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return ~pd.Index(extend_hashes(grams.view(np.uint64), owners.astype(np.uint64))).duplicated()
 
 
@@ -154,7 +155,7 @@ def _count_ngrams(examples: DataFrame, order: int) -> DataFrame:
             label, shorter = batch["label"].take(owners), np.zeros(len(owners), np.int64)
             for n, (context, gram) in enumerate(ngrams, 1):
                 keys = {"n": np.full(len(owners), n, np.int32), "gram": gram, "context": context, "shorter": shorter}
-                yield pa.record_batch({**keys, "label": label, "is_first": _is_first_in_text(gram, owners)})
+                yield pa.record_batch({**keys, "label": label, "is_first": _is_first_in(owners, gram)})
                 shorter = gram
 
     columns = "n int, gram long, context long, shorter long, label int, is_first boolean"
