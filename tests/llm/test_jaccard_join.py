@@ -32,7 +32,8 @@ def brute_force_links(sets, percent=80):
 def brute_force_groups(texts, similarity=Similarity()):
     sets = [shingles(text, similarity.width) for text in texts]
     groups = least_reachable(len(sets), brute_force_links(sets, similarity.percent))
-    return list(zip(range(len(sets)), map(len, sets), groups))
+    originals = [sets.index(found) if found else number for number, found in enumerate(sets)]
+    return list(zip(range(len(sets)), map(len, sets), groups, originals))
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,9 @@ def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(spark
 def test_a_large_group_of_near_copies_costs_about_one_comparison_for_each_member(spark, monkeypatch):
     rng, compared, verify = random.Random(2), [], jaccard_join._verified
     original = words(prose(rng, 150))
-    made = [" ".join([*original[: i % 150], f"edit{i}", *original[i % 150 + 1 :]]) for i in range(1500)]
+    # The original is absent and every edit costs five shingles, so no member is the obvious hub.
+    places = [rng.randrange(4, 146) for _ in range(1500)]
+    made = [" ".join([*original[:place], f"edit{i}", *original[place + 1 :]]) for i, place in enumerate(places)]
 
     def counting(pairs, *arguments):
         compared.append(pairs.count())
@@ -95,7 +98,7 @@ def test_null_and_repeated_ids(spark):
     shouted = a.upper().replace("É", "é")
     rows = documents(spark, [a, a, shouted, b, b, c, c, "", None], [5, 5, None, 5, 4, None, None, 7, 8])
     groups = [(5, 5), (5, 5), (None, 5), (5, 4), (4, 4), (None, None), (None, None), (7, 7), (8, 8)]
-    assert_same_rows(near_duplicate_groups(rows).drop("n_shingles"), groups)
+    assert_same_rows(near_duplicate_groups(rows).select("doc_id", "component_id"), groups)
     kept = keep_one_of_each_group(rows)
     assert kept.columns == rows.columns
     assert_same_rows(kept.select("doc_id", "text"), [(5, a), (4, b), (None, c), (7, ""), (8, None)])

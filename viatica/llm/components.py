@@ -21,15 +21,15 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has a unique ``node`` column, and ``links`` is two columns of such values. Links may
     repeat, point either way or join a node to itself.
     """
-    roots = _roots(links.toDF("a", "b"))
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.join(find_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     labels = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return skew_join(rooted, labels, ["root"]).drop("root")
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is no root."""
-    edges = materialize(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    links = links.toDF("a", "b").where("a != b")
+    edges = materialize(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viatica.llm.components import label_components
+from viatica.llm.components import find_roots, label_components
 from viatica.llm.frames import keyed_schema, look_up, runs_to_storage, whole_text
 from viatica.llm.words import shingle_sets, text_slices
 from viatica.operators.joins import skew_join
@@ -65,8 +65,9 @@ class Similarity:
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: the id, ``n_shingles`` and its group's least id as ``component_id``.
 
-    A group is everything that links reach. Pairs that are already known to be connected are not
-    formed, so a large group of near copies costs about one comparison for each member.
+    ``original_id`` is the least id with the very same shingles. A group is everything that links reach.
+    Pairs that are already known to be connected are not formed, so a large group of near copies costs
+    about one comparison for each member.
 
     A text with fewer words than a shingle is one shingle. A null text or one without words has none
     and is its own group. Rows with a repeated id are each grouped by their own text. A null id takes
@@ -74,13 +75,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     sketches, sets = _linkable_sets(documents, similarity)
     prefixes = materialize(_adaptive_prefixes(sets, similarity))
-    to_hubs = materialize(_verified(_hub_pairs(prefixes), sets, similarity).select("a", "b"))
-    in_families = skew_join(prefixes, to_hubs.toDF("node", "family"), ["node"], "left")
-    across = _candidates(in_families.withColumn("family", F.coalesce("family", "node")), similarity)
-    links = to_hubs.union(_verified(across, sets, similarity).select("a", "b"))
+    families = find_roots(_verified(_hub_pairs(prefixes), sets, similarity).select("a", "b")).toDF("node", "family")
+    in_families = skew_join(prefixes, families, ["node"], "left").withColumn("family", F.coalesce("family", "node"))
+    links = families.union(_verified(_candidates(in_families, similarity), sets, similarity).select("a", "b"))
     labels = label_components(sets.select("node", "set_id", "first_id"), links)
     return skew_join(sketches, labels, ["set_id"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("first_id", "doc_id").alias("original_id"),
     )
 
 
@@ -88,8 +91,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different shingle sets: ``doc_id`` < ``other_id``, and their ``jaccard`` index.
 
-    Documents with equal sets are represented by their least id. The result itself grows with the
-    square of a group of near copies, so use ``near_duplicate_groups`` where groups are enough.
+    Documents with equal sets are represented by their ``original_id``. The result itself grows with
+    the square of a group of near copies, so use ``near_duplicate_groups`` where groups are enough.
     """
     _, sets = _linkable_sets(documents, similarity)
     prefixes = materialize(_adaptive_prefixes(sets, similarity)).withColumn("family", F.col("node"))
