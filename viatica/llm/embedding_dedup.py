@@ -11,7 +11,6 @@ Lists are cut into tiles of bounded size. A tile returns counts and a spanning f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import combinations
 

@@ -24,6 +24,7 @@ UNWANTED_WORDS = (
     *("ads", "adserver"),
     *("malware", "phishing", "spam"),
 )
+_MAX_SHAPES = 10_000
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
@@ -78,6 +79,8 @@ def _lower_ascii(text: Column) -> Column:
 
 def _keys_like(entries: DataFrame) -> Column:
     """A URL's keys: one for each verdict, number of host labels and path length that some entry has."""
-    shapes = entries.selectExpr("verdict", "size(split(host, '[.]'))", "length(path)").distinct().collect()
+    shapes = entries.selectExpr("verdict", "size(split(host, '[.]'))", "length(path)").distinct().take(_MAX_SHAPES + 1)
+    if len(shapes) > _MAX_SHAPES:
+        raise ValueError(f"The lists would give each URL more than {_MAX_SHAPES} keys.")
     keys = ("concat('{} ', substring_index(host, '.', -{}), left(path, {}))".format(*shape) for shape in shapes)
     return F.expr(f"array_distinct(array({', '.join(keys)}))").cast("array<string>")
