@@ -73,13 +73,13 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     and is its own group. Rows with a repeated id are each grouped by their own text. A null id takes
     part but never names a group. Ids may have any ordered type, and other columns are ignored.
     """
-    sketches, sets = _linkable_sets(documents, similarity)
+    rows, sets = _linkable_sets(documents, similarity)
     prefixes = materialize(_adaptive_prefixes(sets, similarity))
     families = find_roots(_verified(_hub_pairs(prefixes), sets, similarity).select("a", "b")).toDF("node", "family")
     in_families = skew_join(prefixes, families, ["node"], "left").withColumn("family", F.coalesce("family", "node"))
     links = families.union(_verified(_candidates(in_families, similarity), sets, similarity).select("a", "b"))
     labels = label_components(sets.select("node", "set_id", "first_id"), links)
-    return skew_join(sketches, labels, ["set_id"], "left").select(
+    return skew_join(rows, labels, ["set_id"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -136,22 +136,26 @@ def _shingled(texts: DataFrame, width: int, percent_kept: int = 100) -> DataFram
     return texts.mapInArrow(shingle, keyed_schema(texts, "doc_id", columns))
 
 
-def _linkable_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``set_id`` and ``size``, and one numbered ``node`` for each distinct set that may have a partner."""
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-    sketches = _shingled(texts, similarity.width, 100 - similarity.percent + 100 // _SIEVE_ONE_IN)
-    sketches = materialize(sketches.selectExpr("*", "size(tokens) AS n_kept", "monotonically_increasing_id() AS row"))
-
-    holders = sketches.select("row", F.explode("tokens").alias("token")).groupBy("token")
+@runs_to_storage
+def _sieved(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's set, and whether it ``may_link``: whether other rows hold enough of its prefix in hash order."""
+    prefixes = _shingled(texts, similarity.width, 100 - similarity.percent + 100 // _SIEVE_ONE_IN)
+    prefixes = materialize(prefixes.selectExpr("*", "size(tokens) AS n_kept", "monotonically_increasing_id() AS row"))
+    holders = prefixes.select("row", F.explode("tokens").alias("token")).groupBy("token")
     unshared = holders.agg(F.max("row").alias("row"), F.count("*").alias("n")).where("n = 1").groupBy("row").count()
     matches_needed = f"ceil({similarity.least_overlap('size')} / {_SIEVE_ONE_IN})"
-    linkable = sketches.where("size > 0").join(unshared, "row", "left")
-    linkable = linkable.where(f"n_kept - coalesce(count, 0) >= {matches_needed}").select("text_hash").distinct()
+    may_link = f"size > 0 AND n_kept - coalesce(count, 0) >= {matches_needed} AS may_link"
+    return prefixes.join(unshared, "row", "left").selectExpr("doc_id", "text_hash", "set_id", "size", may_link)
 
-    sets = _shingled(look_up(texts, materialize(linkable), ["text_hash"], "left_semi"), similarity.width)
+
+def _linkable_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``set_id`` and ``size``, and one numbered ``node`` for each distinct set that may have a partner."""
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
+    rows = _sieved(texts, similarity)
+    linkable = materialize(rows.where("may_link").select("text_hash").distinct())
+    sets = _shingled(look_up(texts, linkable, ["text_hash"], "left_semi"), similarity.width)
     sets = sets.groupBy("set_id", "size").agg(F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
-    nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-    return sketches.select("doc_id", "set_id", "size"), nodes
+    return rows, materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _longest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,7 +183,7 @@ def _adaptive_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     entries = materialize(_longest_prefixes(sets, similarity))
     hub = F.expr("max_by(node, remaining / size) AS hub")
-    lists = entries.groupBy("token").agg(F.count("*").alias("n_listed"), hub)
+    lists = entries.groupBy("token").agg(F.count("*").alias("n_listed"), F.min("size").alias("smallest"), hub)
     of_node = Window.partitionBy("node")
 
     def cost(matches: int) -> Column:
@@ -197,6 +201,8 @@ def _adaptive_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         skew_join(entries, lists.where("n_listed > 1"), ["token"])
         .withColumns(figures)
         .where("lowest = 1 AND level <= matches")
+        # An entry that comes too late to match even its list's smallest set can match none.
+        .where(f"remaining + least(matches, rank) > {similarity.pair_overlap('size', 'smallest')}")
         .select("token", "node", "size", "remaining", "rank", "matches", "n_listed", "hub")
     )
 
