@@ -24,14 +24,14 @@ _DOMINANT_ONE_IN = 25
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on same-named columns, with shuffles of its own so that hot keys can be split.
 
-    The keys' hash is added as one more key. That changes no match, but no neighbouring join or
-    aggregate is partitioned that way, so Spark cannot fuse one with this join into a stage that
-    it may no longer split.
+    One bit of the keys' hash is added as one more key. That changes no match and compresses to almost
+    nothing, but no neighbouring join or aggregate is partitioned that way, so Spark cannot fuse one
+    with this join into a stage that it may no longer split.
     """
     for key in on:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"Join key {key} must have the same type on both sides.")
-    digest = F.xxhash64(*on)
+    digest = F.xxhash64(*on).bitwiseAND(1)
     joined = left.withColumn("_key_hash", digest).join(right.withColumn("_key_hash", digest), [*on, "_key_hash"], how)
     return joined.drop("_key_hash")
 
