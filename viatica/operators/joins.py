@@ -102,20 +102,22 @@ def outer_join(frames: Sequence[DataFrame], key: str) -> DataFrame:
     return union_all([matched, *(frame.where(F.isnull(key)) for frame in frames)])
 
 
-def translate(rows: DataFrame, column: str, dictionary: DataFrame | Mapping[str, str]) -> DataFrame:
+def translate(
+    rows: DataFrame, column: str, dictionary: DataFrame | Mapping[str, str], row_id: str | None = None
+) -> DataFrame:
     """Replace a column's values by one exact lookup. Unknown values and nulls stay as they are.
 
     The dictionary is a frame of two columns, origin and target, with each origin once. A short
-    one may be given as a mapping instead, which needs no join.
+    one may be given as a mapping instead, which needs no join. With a ``row_id``, dominant values are salted.
     """
     if isinstance(dictionary, Mapping):
         return rows.withColumn(column, _look_up(column, dictionary)) if dictionary else rows
     entries = dictionary.toDF(column, "_target")
-    return (
-        skew_join(rows, entries, [column], "left")
-        .withColumn(column, F.coalesce("_target", column))
-        .select(rows.columns)
-    )
+    if row_id:
+        joined = salted_join(rows, entries, column, row_id, "left")
+    else:
+        joined = skew_join(rows, entries, [column], "left")
+    return joined.withColumn(column, F.coalesce("_target", column)).select(rows.columns)
 
 
 def _dominant_keys(sample: DataFrame, key: str) -> dict[object, int]:

@@ -92,7 +92,7 @@ def relational_side(sources: Sources) -> DataFrame:
 
 def cost_side(sources: Sources) -> DataFrame:
     """What the cost documents offer for each name."""
-    return _offered_costs(translate(with_prices(sources.cost_documents), "pais", sources.aliases))
+    return _offered_costs(translate(with_prices(sources.cost_documents), "pais", sources.aliases, "doc_id"))
 
 
 def big_mac_side(sources: Sources) -> DataFrame:
@@ -173,8 +173,10 @@ def golden_country_record(spark: SparkSession, location: str) -> DataFrame:
     sources = Sources.read(spark, location)
 
     def newest(documents: DataFrame) -> DataFrame:
-        per_spelling = latest(documents, ["pais"], RECENCY)
-        return latest(translate(per_spelling, "pais", sources.aliases), ["pais"], RECENCY)
+        """The winners are picked by id, so that only their bodies are fetched."""
+        per_spelling = latest(documents.select("pais", *RECENCY), ["pais"], RECENCY)
+        winners = latest(translate(per_spelling, "pais", sources.aliases), ["pais"], RECENCY)
+        return documents.drop("pais").join(winners.select("doc_id", "pais"), "doc_id")
 
     current = replace(
         sources,
@@ -192,7 +194,7 @@ def golden_country_record(spark: SparkSession, location: str) -> DataFrame:
 def flatten_cost_documents(spark: SparkSession, location: str) -> DataFrame:
     """Each cost document with its name translated and its nested costs as four columns."""
     documents, aliases = read_tables(spark, location, COST_DOCUMENTS, ALIASES)
-    translated = translate(with_prices(documents).withColumn("spelling", F.col("pais")), "pais", aliases)
+    translated = translate(with_prices(documents).withColumn("spelling", F.col("pais")), "pais", aliases, "doc_id")
     return translated.selectExpr("doc_id", "pais", "pais IS DISTINCT FROM spelling AS was_translated", *CATEGORIES)
 
 
@@ -217,7 +219,7 @@ def outer_integrate(spark: SparkSession, location: str) -> DataFrame:
     countries, costs, prices, aliases = read_tables(spark, location, COUNTRIES, *COLLECTIONS, ALIASES)
     prices = with_big_mac_price(prices).selectExpr("pais", "doc_id AS big_mac_doc_id", "precio_big_mac")
     costs = costs.selectExpr("pais", "doc_id AS cost_doc_id", *(f"{name} AS {name}_doc" for name in ATTRIBUTES))
-    documents = [translate(collection, "pais", aliases) for collection in (prices, costs)]
+    documents = translate(prices, "pais", aliases), translate(costs, "pais", aliases, "cost_doc_id")
     merged = outer_join([countries.withColumnRenamed("nombre_pais", "pais"), *documents], "pais")
     attributes = [f"coalesce({name}, {name}_doc) AS {name}" for name in ATTRIBUTES]
     return merged.selectExpr("pais", "id_pais", "cost_doc_id", "big_mac_doc_id", *attributes, "precio_big_mac")

@@ -20,7 +20,7 @@ def price_asof_join(spark: SparkSession, location: str) -> DataFrame:
     A correction with the same observation time wins by arriving later.
     """
     costs, prices, aliases = read_tables(spark, location, *COLLECTIONS, ALIASES)
-    costs = translate(costs.select("doc_id", "pais", "observado_en"), "pais", aliases)
+    costs = translate(costs.select("doc_id", "pais", "observado_en"), "pais", aliases, "doc_id")
     prices = translate(with_big_mac_price(prices).where("precio_big_mac IS NOT NULL"), "pais", aliases)
     return asof_join(costs, prices, ["pais"], "observado_en", ["insertado_en", "doc_id"], "price").selectExpr(
         *costs.columns,
@@ -33,7 +33,8 @@ def price_asof_join(spark: SparkSession, location: str) -> DataFrame:
 def country_attribute_history(spark: SparkSession, location: str) -> DataFrame:
     """The periods in which each name had one capital, continent and region, by observation time."""
     documents, aliases = read_tables(spark, location, COST_DOCUMENTS, ALIASES)
-    observations = translate(documents.where(all_present("pais", "observado_en", *ATTRIBUTES)), "pais", aliases)
+    complete = documents.where(all_present("pais", "observado_en", *ATTRIBUTES))
+    observations = translate(complete, "pais", aliases, "doc_id")
     periods = validity_periods(observations, ["pais"], "observado_en", ["doc_id"], ATTRIBUTES)
     return periods.withColumnsRenamed({"pais": "nombre_pais", "n_rows": "n_documents"})
 

@@ -52,7 +52,8 @@ def optional_column(spark: SparkSession, location: str) -> DataFrame:
 def translate_keys(spark: SparkSession, location: str) -> DataFrame:
     """Every document's name as it was spelt and after its one lookup in the dictionary."""
     *collections, aliases = read_tables(spark, location, *COLLECTIONS, ALIASES)
-    return translate(union_all(collections).selectExpr("doc_id", "pais AS spelling", "pais"), "pais", aliases)
+    documents = union_all(collections).selectExpr("doc_id", "pais AS spelling", "pais")
+    return translate(documents, "pais", aliases, "doc_id")
 
 
 def flatten_nested(spark: SparkSession, location: str) -> DataFrame:

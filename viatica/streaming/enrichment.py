@@ -5,6 +5,8 @@ The lookup side is computed once when a query starts. Restart the query to pick
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +18,8 @@ from viatica.plans.integrate import Sources, complete_records, priced_countries
 from viatica.reports.distribution import CONTINENT, continent_fences
 from viatica.scratch import materialize
 from viatica.sources.documents import with_prices
-from viatica.streaming.running import append_rows
+from viatica.sources.store import Store
+from viatica.streaming.running import append_rows, appended, commit_batches
 from viatica.tables import Table, fields, same_type
 
 STREAMED_RECORDS = Table("streamed_records", (*fields(doc_id="string"), *RECORD_FIELDS))
@@ -30,9 +33,18 @@ COST_ALERTS = Table(
 
 
 def integrate_arrivals(sources: Sources, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each document's complete records, by the rules of a refresh. ``sources.cost_documents`` is the stream."""
-    records = complete_records(sources, materialize(priced_countries(sources)))
-    return append_rows(records, STREAMED_RECORDS, output, interval)
+    """Append each document's complete records, by the rules of a refresh. ``sources.cost_documents`` is the stream.
+
+    Each batch is joined as a table of its own, so its dominant names are salted just as in a refresh.
+    """
+    countries = materialize(priced_countries(sources))
+
+    def integrate_batch(batch: DataFrame, store: Store) -> dict[Table, list[str]]:
+        records = complete_records(replace(sources, cost_documents=batch), countries)
+        return {STREAMED_RECORDS: appended(store, STREAMED_RECORDS, [store.stage(STREAMED_RECORDS, records)])}
+
+    Store(countries.sparkSession, output).create(STREAMED_RECORDS)
+    return commit_batches(sources.cost_documents, integrate_batch, STREAMED_RECORDS.name, output, interval)
 
 
 def alert_on_outliers(
