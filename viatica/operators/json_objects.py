@@ -70,7 +70,7 @@ def profile_fields(rows: DataFrame, text: str, identity: Sequence[str]) -> DataF
     # Only a text that is exactly one value leaves this envelope with its two members.
     envelope = F.concat(F.lit('{"item":'), text, F.lit(f',"{uuid.uuid4().hex}":0}}'))
     shape = F.concat(F.lit("shape "), F.schema_of_variant(F.try_parse_json(envelope)))
-    shaped = use_all_cores(rows).withColumn("_shape", F.unhex(F.md5(F.coalesce(shape, F.concat(F.lit("text "), text)))))
+    shaped = rows.withColumn("_shape", F.unhex(F.md5(F.coalesce(shape, F.concat(F.lit("text "), text)))))
     sizes = shaped.select(*identity, "_shape").distinct().groupBy("_shape").count()
     examples = shaped.groupBy("_shape").agg(F.first(text).alias("example")).join(sizes, "_shape")
     counts = examples.select("example", "count").mapInPandas(_count_fields, "path string, json_type string, n bigint")
