@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viatica.llm.frames import (
@@ -78,12 +78,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _sample_classes(labelled: DataFrame, max_bytes: int) -> DataFrame:
-    labelled = labelled.where(F.col("size") <= max_bytes / 4)
-    totals = labelled.agg(*(F.sum(F.when(F.col("label") == c, F.col("size"))) for c in CLASSES)).first()
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit([total or 1 for total in totals])[F.col("label")])
-    # The draw leaves about the right amount, so the window that enforces the bound sees few rows.
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(lot, "doc_id"))
-    return labelled.where(lot < max_bytes).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    """Deal each class into lots of about a hundredth of the bound, and take lots in order while they fit."""
+    eligible = labelled.where(F.col("size") <= max_bytes / 4)
+    totals = eligible.agg(*(F.sum(F.when(F.col("label") == c, F.col("size"))) for c in CLASSES)).first()
+    n_lots = F.lit([1 + 100 * (total or 0) // max_bytes for total in totals])[F.col("label")]
+    dealt = eligible.withColumn("lot", F.pmod(F.xxhash64("doc_id"), n_lots))
+    sizes = np.zeros((len(CLASSES), 200), np.int64)
+    for label, lot, size in dealt.where(F.col("lot") < sizes.shape[1]).groupBy("label", "lot").sum("size").collect():
+        sizes[label, lot] = size
+    n_fitting = (sizes.cumsum(axis=1) <= max_bytes).sum(axis=1)
+    return dealt.where(F.col("lot") < F.lit(n_fitting.tolist())[F.col("label")]).select("doc_id", "label")
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
