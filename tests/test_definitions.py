@@ -40,8 +40,8 @@ def test_unscalable_plans_are_recognised(spark):
     assert UNSCALABLE.search(planned(rows.join(rows.toDF("other"))))
 
 
-def test_scans_read_only_what_they_need_and_documents_are_parsed_once(spark, sample_tables):
-    plan = planned(QUERIES["integrate_sources"](spark, sample_tables))
+def test_scans_read_only_what_they_need_and_documents_are_parsed_once(spark, sample_tables, written_plans):
+    plan = planned(QUERIES["integrate_sources"](spark, sample_tables)) + "".join(written_plans)
     assert "observado_en" not in plan and "costo_bajo_hospedaje" not in plan
     assert "IsNotNull(tasa_de_envejecimiento)" in plan
     assert plan.count("from_json(StructField(items") == 1

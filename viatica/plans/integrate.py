@@ -112,13 +112,14 @@ def _offered_price(big_mac_documents: DataFrame) -> DataFrame:
 def priced_countries(sources: Sources) -> DataFrame:
     """The two smaller sides joined, once for each spelling ``pais`` under which a document reaches them.
 
-    Translating this side instead of the cost documents means that those are shuffled only once.
+    Translating this side instead of the cost documents means that those are shuffled only once. It is
+    computed first, so that they are not shuffled by name at all if its measured size allows a broadcast.
     """
     aliases = sources.aliases.toDF("pais", "nombre_pais")
     names = sources.countries.selectExpr("nombre_pais AS pais").distinct()
     spellings = aliases.union(names.join(aliases, "pais", "left_anti").select("pais", "pais"))
     joined = skew_join(relational_side(sources), big_mac_side(sources), ["nombre_pais"])
-    return skew_join(joined.where(all_present("tasa_rel", "precio_doc")), spellings, ["nombre_pais"])
+    return materialize(skew_join(joined.where(all_present("tasa_rel", "precio_doc")), spellings, ["nombre_pais"]))
 
 
 def apply_priorities(candidates: DataFrame) -> DataFrame:

@@ -135,9 +135,9 @@ def with_prices(cost_documents: DataFrame) -> DataFrame:
     Costs that are nested too deeply to parse stop the job, rather than pass as missing prices.
     """
     paths = {category: (category, AVERAGE_PRICE) for category in CATEGORIES}
-    refusal = F.raise_error(f"A document's costos_diarios is nested more than {MAX_DEPTH} levels deep.")
-    checked = F.when(is_too_deep("costos_diarios"), refusal).otherwise(F.col("costos_diarios"))
-    parsed = extract_fields(cost_documents.withColumn("costos_diarios", checked), "costos_diarios", paths)
+    is_readable = F.col("is_object") | ~is_too_deep("costos_diarios")
+    check = F.assert_true(is_readable, f"A document's costos_diarios is nested more than {MAX_DEPTH} levels deep.")
+    parsed = extract_fields(cost_documents, "costos_diarios", paths).where(F.isnull(check))
     return parsed.drop("costos_diarios", "is_object")
 
 

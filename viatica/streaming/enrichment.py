@@ -16,7 +16,6 @@ from viatica.operators.boxplot import outlier_side
 from viatica.operators.joins import attach_summary
 from viatica.plans.integrate import Sources, complete_records, priced_countries
 from viatica.reports.distribution import CONTINENT, continent_fences
-from viatica.scratch import materialize
 from viatica.sources.documents import with_prices
 from viatica.sources.store import Store
 from viatica.streaming.running import append_rows, appended, commit_batches
@@ -37,7 +36,7 @@ def integrate_arrivals(sources: Sources, output: str, interval: str | None = Non
 
     Each batch is joined as a table of its own, so its dominant names are salted just as in a refresh.
     """
-    countries = materialize(priced_countries(sources))
+    countries = priced_countries(sources)
 
     def integrate_batch(batch: DataFrame, store: Store) -> dict[Table, list[str]]:
         records = complete_records(replace(sources, cost_documents=batch), countries)
