@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from viatica.llm.key_filter import split_by_keys
 from viatica.operators.joins import skew_join
 from viatica.scratch import intermediate_folder, releasing_intermediates
 from viatica.sizing import scanned_bytes
@@ -76,10 +77,15 @@ def can_broadcast(stored: DataFrame) -> bool:
 
 
 def look_up(texts: DataFrame, stored: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join a written table to rows that are costly to move. They are shuffled only if the table is large."""
+    """Join a written table to rows that are costly to move: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    A small table is broadcast. For a larger one, only the rows that pass a filter of its keys are shuffled.
+    """
     if can_broadcast(stored):
         return texts.join(F.broadcast(stored), list(on), how)
-    return skew_join(texts, stored, on, how)
+    may_match, unmatched = split_by_keys(texts, stored, on)
+    joined = skew_join(may_match, stored, on, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
