@@ -69,8 +69,10 @@ def test_bits_policies_and_ablations(spark, one_fault_each):
 def test_a_new_rule_is_refused_until_the_stored_measurements_have_been_through_it(spark):
     ledger = rules.build_ledger(documents(spark, ["one", "one two"]))
     policy = rules.Policy("trial-1", (rules.Rule(62, "lone_word", "n_words = 1"),))
-    with pytest.raises(SparkRuntimeException, match="lacks a rule"):
-        rules.apply_policy(ledger, policy).collect()
+    answers = rules.apply_policy(ledger, policy), rules.ablate(ledger, policy), rules.compare_policies(ledger, [policy])
+    for answer in answers:
+        with pytest.raises(SparkRuntimeException, match="lacks a rule"):
+            answer.collect()
     judged = rules.apply_policy(rules.reevaluate(ledger, policy.rules), policy)
     assert_same_rows(judged.select("doc_id", "kept"), [(0, False), (1, True)])
     with pytest.raises(ValueError):

@@ -42,8 +42,10 @@ class Policy:
         return sum({1 << rule.bit for rule in self.rules})
 
     def violations(self) -> Column:
-        """Those of a ledger row's failure bits that count under this policy."""
-        return F.col("failure_bits").bitwiseAND(self.mask)
+        """Those of a ledger row's failure bits that count under this policy. Fails if a rule was never tried."""
+        was_evaluated = F.col("evaluated_bits").bitwiseAND(self.mask) == self.mask
+        refusal = F.raise_error(f"The ledger lacks a rule of policy {self.version}. Add it with reevaluate.")
+        return F.when(was_evaluated, F.col("failure_bits").bitwiseAND(self.mask)).otherwise(refusal)
 
     def keeps(self) -> Column:
         return self.violations() == 0
@@ -78,10 +80,7 @@ def build_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add ``kept`` and the ``policy`` version. Fails on a ledger that never tried one of the policy's rules."""
-    was_evaluated = F.col("evaluated_bits").bitwiseAND(policy.mask) == policy.mask
-    refusal = F.raise_error(f"The ledger lacks a rule of policy {policy.version}. Add it with reevaluate.")
-    kept = F.when(was_evaluated, policy.keeps()).otherwise(refusal)
-    return ledger.withColumns({"kept": kept, "policy": F.lit(policy.version)})
+    return ledger.withColumns({"kept": policy.keeps(), "policy": F.lit(policy.version)})
 
 
 def reevaluate(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -130,7 +129,8 @@ def _with_bits(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _patterns(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("failure_bits").agg(F.count("*").alias("n_documents"), F.sum("n_words").alias("n_words"))
+    patterns = ledger.groupBy("failure_bits", "evaluated_bits")
+    return patterns.agg(F.count("*").alias("n_documents"), F.sum("n_words").alias("n_words"))
 
 
 def _total(column: str, condition: Column) -> Column:
