@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences. Each copy of a repeated document is placed in its own right."""
-    return queries.pack_documents(use_all_cores(docs))
+    """Place every row's pieces in sequences that follow the training order. Each copy is placed in its own right."""
+    return queries.pack_stream(docs)
 
 
 STAGES = [

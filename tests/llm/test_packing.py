@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 from viatica.llm.packing import OpenBins, assemble_sequences, cut_into_pieces, pack_pieces
-from viatica.llm.queries import TOKENIZER, packed_pieces
+from viatica.llm.queries import TOKENIZER, pack_stream, packed_pieces
 from viatica.llm.tokenizing import Encoder
 
 
@@ -94,8 +94,24 @@ def test_placing_ignores_partitioning_and_spreads_equal_pieces_over_shards(spark
     assert equal.groupBy(equal.sequence_id % 6).count().where("count > 700").isEmpty()
 
 
+@pytest.mark.parametrize("is_written", [True, False])
+def test_sequences_follow_the_order_of_a_stream(spark, tmp_path, is_written):
+    # Ids fall along the stream, and later files are larger, so neither ids nor Spark's reading give its order.
+    stream = spark.range(600, numPartitions=4).selectExpr("599 - id AS doc_id", "repeat('a ', int(id)) AS text")
+    if is_written:
+        stream.write.parquet(f"{tmp_path}/stream", compression="none")
+        stream = spark.read.parquet(f"{tmp_path}/stream")
+    placed = pack_stream(stream, shard_size=100)
+    sequences = [row.sequence_id for row in sorted(placed.collect(), reverse=True)]
+    assert len(sequences) == 600
+    assert all(max(sequences[:cut]) < min(sequences[cut:]) for cut in range(100, 600, 100))
+    lengths = sequence_lengths(placed, 4096)
+    assert len(lengths) <= math.ceil(sum(lengths) / 4096) + 6
+
+
 def test_no_rows_and_pieces_that_cannot_fit(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(), 1)).isEmpty()
+    assert pack_stream(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 65 AS length"), capacity=64)
 

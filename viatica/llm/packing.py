@@ -12,12 +12,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viatica.llm.frames import keyed_schema, runs_to_storage, whole_text
 from viatica.llm.tokenizing import ID_BYTES, Encoder, packed
 from viatica.llm.words import text_slices
+from viatica.operators.ordering import number_rows
 from viatica.scratch import materialize
 from viatica.session import ship_with_tasks
 
@@ -95,13 +96,27 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     )
 
 
+def stream_order(rows: DataFrame) -> Column:
+    """A column that sorts a frame's rows as they stand. Files, which Spark reads largest first, go by their names."""
+    order = {"row": F.monotonically_increasing_id()}
+    if rows._jdf.queryExecution().analyzed().children().isEmpty():
+        file = F.input_file_name()
+        order = {"name_length": F.length(file), "file": file, "split": F.input_file_block_start(), **order}
+    return F.struct(*(value.alias(name) for name, value in order.items()))
+
+
 @runs_to_storage
-def pack_pieces(pieces: DataFrame, capacity: int = 4096, max_open: int = 4096, shard_size: int = 32768) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 4096, max_open: int = 4096, shard_size: int = 32768, order: str | None = None
+) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
     Pieces are dealt by hash into shards of about ``shard_size``, and each shard streams through its own
     ``OpenBins``. They arrive in waves of about ``max_open``, longest first, so that short pieces find
     the gaps of long ones still open. Other columns pass through, and reruns agree.
+
+    To keep a curriculum, name its column as ``order``. Shards and waves are then stretches of that order,
+    nulls first, and all of a shard's sequences have lower ids than the next one's.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     misfit = f"(length BETWEEN 1 AND {capacity}) IS NOT TRUE"
@@ -118,14 +133,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, max_open: int = 4096, s
             place_type = pa.struct({"bin": pa.int64(), "offset": pa.int64()})
             yield batch.select(["row", "shard"]).append_column("place", pa.array(places, place_type))
 
+    if order:
+        rows = pieces.select(F.struct("*").alias("row"), "length", F.struct(F.col(order), "piece").alias("turn"))
+        lots = number_rows(rows, ["turn"], "lot", after=-1).drop("turn")
+        wave_size = max(math.ceil(n_pieces / n_shards / n_waves), 1)
+        shard, wave = F.expr(f"lot div {wave_size * n_waves}"), F.expr(f"lot div {wave_size}")
+        sequence_id = f"shard * {wave_size * n_waves}L + place.bin"
+    else:
+        lots = _with_lots(pieces, shard_size)
+        shard, wave = F.pmod("lot", F.lit(n_shards)), F.pmod(F.hash("lot"), F.lit(n_waves))
+        sequence_id = f"place.bin * {n_shards} + shard"
     arrivals = (
-        _with_lots(pieces, shard_size)
-        .withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
+        lots.withColumn("shard", shard.cast("int"))
         .repartitionById(n_shards, "shard")
-        .sortWithinPartitions(F.pmod(F.hash("lot"), F.lit(n_waves)), F.desc("length"), "lot")
+        .sortWithinPartitions(wave, F.desc("length"), "lot")
     )
     placed = arrivals.mapInArrow(place, keyed_schema(arrivals, "row", "shard int, place struct<bin:long,offset:long>"))
-    return placed.selectExpr("row.*", f"place.bin * {n_shards} + shard AS sequence_id", "place.offset")
+    return placed.selectExpr("row.*", f"{sequence_id} AS sequence_id", "place.offset")
 
 
 def _with_lots(pieces: DataFrame, shard_size: int) -> DataFrame:

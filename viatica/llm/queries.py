@@ -121,14 +121,21 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules, url_filter.hosts_named_with(pages))
 
 
-def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, **options) -> DataFrame:
     """The place of every piece in sequences of 4096 tokens, with a checksum instead of its ids.
 
-    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR. Options go to ``pack_pieces``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = packing.cut_into_pieces(documents, tokenizer_file, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), **options)
+
+
+def pack_stream(stream: DataFrame, tokenizer_dir: str | None = None, **options) -> DataFrame:
+    """Like ``pack_documents`` for rows in training order, which the ids of the sequences then follow."""
+    turns = stream.select(F.struct(packing.stream_order(stream).alias("turn"), "doc_id").alias("doc_id"), "text")
+    placed = pack_documents(use_all_cores(turns), tokenizer_dir, order="doc_id.turn", **options)
+    return placed.withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def packed_pieces(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
