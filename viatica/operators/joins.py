@@ -74,11 +74,8 @@ def join_children(parents: DataFrame, children: Sequence[DataFrame], key: str) -
     The hot side of such a join is the optional one. So each child table gets a row of nulls for
     every parent that it lacks, and is then joined as an inner side.
     """
-    joined = parents
-    for child in children:
-        childless = parents.select(key).join(child.select(key).distinct(), key, "left_anti")
-        joined = skew_join(joined, union_all([child, childless]), [key])
-    return joined
+    _, *padded = _padded([parents, *children], key, wanted="bit_get(sides, 0) = 1")
+    return reduce(lambda left, right: skew_join(left, right, [key]), padded, parents)
 
 
 def outer_join(frames: Sequence[DataFrame], key: str) -> DataFrame:
@@ -88,16 +85,7 @@ def outer_join(frames: Sequence[DataFrame], key: str) -> DataFrame:
     every key that it lacks, after which inner joins lose nothing. A row with a null key matches
     nothing and stays a row of its own. Each frame is read three times, so materialize costly ones.
     """
-    keyed = [frame.where(F.isnotnull(key)) for frame in frames]
-    presence = (
-        union_all(frame.select(key, F.lit(1 << side).alias("sides")) for side, frame in enumerate(keyed))
-        .groupBy(key)
-        .agg(F.bit_or("sides").alias("sides"))
-    )
-    padded = [
-        union_all([frame, presence.where(f"bit_get(sides, {side}) = 0").select(key)])
-        for side, frame in enumerate(keyed)
-    ]
+    padded = _padded([frame.where(F.isnotnull(key)) for frame in frames], key)
     matched = reduce(lambda left, right: skew_join(left, right, [key]), padded)
     return union_all([matched, *(frame.where(F.isnull(key)) for frame in frames)])
 
@@ -120,6 +108,23 @@ def translate(
     return joined.withColumn(column, F.coalesce("_target", column)).select(rows.columns)
 
 
+def _padded(frames: Sequence[DataFrame], key: str, wanted: str = "true") -> list[DataFrame]:
+    """Each frame with a row of nulls for every wanted key that it lacks, all found in one shuffle of the keys.
+
+    ``wanted`` is a condition on ``sides``, whose bit i says that frame i has the key.
+    """
+    presence = (
+        union_all(frame.select(key, F.lit(1 << side).alias("sides")) for side, frame in enumerate(frames))
+        .groupBy(key)
+        .agg(F.bit_or("sides").alias("sides"))
+        .where(wanted)
+    )
+    return [
+        union_all([frame, presence.where(f"bit_get(sides, {side}) = 0").select(key)])
+        for side, frame in enumerate(frames)
+    ]
+
+
 def _dominant_keys(sample: DataFrame, key: str) -> dict[object, int]:
     keys = sample.where(F.isnotnull(key))
     frequent, size = keys.selectExpr(f"approx_top_k(`{key}`, {_DOMINANT_ONE_IN})", "count(*)").first()
