@@ -76,6 +76,17 @@ def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(spark
     assert_same_rows(groups, [(number, number - (number % 4 == 1)) for number in range(len(made))])
 
 
+def test_short_fragments_of_a_text_with_many_near_copies_keep_their_links(spark):
+    rng = random.Random(4)
+    original = words(prose(rng, 200))
+    # Made up for the test. The copies crowd some of the fragments' lists, so that many matches look cheapest.
+    made = [edited(rng, " ".join(original), 2) for _ in range(200)]
+    for start in range(len(original) - 12):
+        n_words = rng.randrange(8, 12)
+        made += [" ".join(original[start : start + length]) for length in (n_words, n_words + 1)]
+    assert_same_rows(near_duplicate_groups(documents(spark, made)), brute_force_groups(made))
+
+
 def test_a_large_group_of_near_copies_costs_about_one_comparison_for_each_member(spark, monkeypatch):
     rng, compared, verify = random.Random(2), [], jaccard_join._verified
     original = words(prose(rng, 150))

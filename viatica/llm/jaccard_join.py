@@ -3,8 +3,8 @@
 Put all shingles in one order. If two sets must share ``o`` shingles, then their first ``k`` shared
 ones each have at least ``o - k`` shingles after them in both sets. So prefixes that are ``k - 1``
 longer than the usual ones must match ``k`` times: a longer prefix reads more lists and leaves fewer
-pairs to verify. Each set picks its own ``k`` by estimated cost, after Wang, Li and Feng, "Can We
-Beat the Prefix Filtering?" (2012). No step loses a link:
+pairs to verify. Each set picks its own ``k``, at most ``o``, by estimated cost, after Wang, Li and
+Feng, "Can We Beat the Prefix Filtering?" (2012). No step loses a link:
 
 1. The same bound, in hash order, sets aside the many texts that can have no partner at all.
 2. Equal sets become one node, and the nodes' shingles are ordered from rare to frequent.
@@ -187,10 +187,14 @@ def _adaptive_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     of_node = Window.partitionBy("node")
 
     def cost(matches: int) -> Column:
-        """A prefix that meets n entries leaves at most n / matches pairs. Partners are taken to be of equal size."""
+        """A prefix that meets n entries leaves at most n / matches pairs. Partners are taken to be of equal size.
+
+        Null, and so never the least, where a true partner may share fewer tokens than ``matches``.
+        """
         is_used = F.expr(f"remaining + {matches} > {similarity.pair_overlap('size', 'size')}")
         met = F.sum(F.when(is_used, F.col("n_listed") - 1).otherwise(0)).over(of_node)
-        return F.struct(met * (_ENTRY_COST + 2 * F.col("size") / matches), F.lit(matches).alias("matches"))
+        choice = F.struct(met * (_ENTRY_COST + 2 * F.col("size") / matches), F.lit(matches).alias("matches"))
+        return F.when(F.expr(f"{matches} <= {similarity.least_overlap('size')}"), choice)
 
     figures = {
         "matches": F.least(*map(cost, range(1, _MAX_MATCHES + 1)))["matches"],
