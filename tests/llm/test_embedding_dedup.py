@@ -66,6 +66,28 @@ def test_keys_grow_with_the_number_of_vectors():
     assert [PivotIndex().fitted(n_vectors, 5000).key_size for n_vectors in (10**6, 10**8, 10**10)] == [1, 2, 3]
 
 
+@pytest.mark.parametrize("n_pivots", [4096, 65_536])
+def test_larger_keys_do_not_lower_recall_at_the_threshold(n_pivots):
+    rng = np.random.default_rng(2)
+    pivots, originals = unit(rng.normal(size=(n_pivots, 64))), unit(rng.normal(size=(2000, 64)))
+    shapes = [PivotIndex(key_size=key_size).fitted(10**9, n_pivots) for key_size in (1, 2, 3)]
+    depth = max(shape.n_nearest for shape in shapes)
+
+    def nearest(vectors):
+        remoteness = -vectors @ pivots.T
+        chosen = np.argpartition(remoteness, depth)[:, :depth]
+        return np.take_along_axis(chosen, np.take_along_axis(remoteness, chosen, 1).argsort(), 1)
+
+    vectors = np.concatenate([originals, at_cosine(rng, originals, 0.9301)])
+    left, right = np.split(np.concatenate([nearest(block) for block in np.split(vectors, 100)]), 2)
+
+    def shared(count):
+        return (left[:, :count, None] == right[:, None, :count]).sum(axis=(1, 2))
+
+    recalls = [((shared(s.n_leading) >= s.key_size) & (shared(s.n_nearest) >= s.min_shared)).mean() for s in shapes]
+    assert 0.97 <= recalls[0] <= min(recalls[1:])
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     loners = [*((vector, 1) for vector in unusable * 2), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0, 0.0], 1)]

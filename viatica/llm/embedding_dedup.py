@@ -37,20 +37,17 @@ class PivotIndex:
     come from a sample of four times the square root of the number of vectors, which holds at most
     ``max_sample_values`` numbers in all.
 
-    A list belongs to ``key_size`` pivots, and holds the vectors that have them all among their leading ones.
-    Larger keys mean more postings and far shorter lists. By default the size that moves fewest vectors is used.
+    A list belongs to ``key_size`` pivots, and holds the vectors that have them all among their ``n_leading`` ones.
+    Larger keys mean more postings and far shorter lists. By default the size that moves fewest vectors is used,
+    and ``n_leading`` and ``n_nearest`` grow with it and with the number of pivots, so that it costs no recall.
     """
 
-    n_nearest: int = 16
+    n_nearest: int | None = None
     min_shared: int = 4
     key_size: int | None = None
     max_sample_values: int = 2**22
     tile_size: int = 1024
-
-    @property
-    def n_leading(self) -> int:
-        """Two more leading pivots for each one more in a key keep recall about the same."""
-        return min(4 + 2 * self.key_size, self.n_nearest)
+    n_leading: int | None = None
 
     def fitted(self, n_vectors: int, n_pivots: int) -> PivotIndex:
         """This shape made definite, for that many comparable vectors and pivots."""
@@ -59,10 +56,16 @@ class PivotIndex:
             postings = math.comb(shape.n_leading, shape.key_size)
             return postings * math.ceil(n_vectors * postings / math.comb(n_pivots, shape.key_size) / shape.tile_size)
 
-        n_nearest = min(self.n_nearest, n_pivots)
-        possible = replace(self, n_nearest=n_nearest, min_shared=min(self.min_shared, n_nearest))
-        key_sizes = [self.key_size] if self.key_size else [1, 2, 3]
-        return min((replace(possible, key_size=min(size, n_nearest)) for size in key_sizes), key=copies)
+        def shaped(key_size: int) -> PivotIndex:
+            """Each pivot more in a key takes four more leading ones. Sixteen times the pivots, past 4096, take one."""
+            n_leading = self.n_leading or 2 + 4 * key_size + max(math.ceil(math.log2(n_pivots / 4096) / 4), 0)
+            n_nearest = min(self.n_nearest or 4 + 2 * n_leading, n_pivots)
+            n_leading, min_shared = min(n_leading, n_nearest), min(self.min_shared, n_nearest)
+            return replace(
+                self, n_nearest=n_nearest, min_shared=min_shared, key_size=min(key_size, n_leading), n_leading=n_leading
+            )
+
+        return min(map(shaped, [self.key_size] if self.key_size else [1, 2, 3]), key=copies)
 
 
 @runs_to_storage
@@ -154,8 +157,8 @@ def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     size = max(min(4 * math.isqrt(n_vectors), index.max_sample_values // width), 64)
     sample = bounded_sample(nodes, "content", n_vectors, size).toArrow()["embedding"]
     pivots = _far_apart(_unit_vectors(sample, width), threshold)
-    described = materialize(_described(nodes, pivots, index.n_nearest))
-    return _search_lists(described, threshold, index.fitted(largest_space, len(pivots)))
+    index = index.fitted(largest_space, len(pivots))
+    return _search_lists(materialize(_described(nodes, pivots, index.n_nearest)), threshold, index)
 
 
 def _far_apart(sample: np.ndarray, threshold: float) -> np.ndarray:
