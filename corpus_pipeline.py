@@ -34,7 +34,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences that follow the training order. Each copy is placed in its own right."""
+    """Place every row's pieces, with their token ids, in sequences that follow the training order.
+
+    Each copy is placed in its own right.
+    """
     return queries.pack_stream(docs)
 
 

@@ -109,6 +109,16 @@ def test_sequences_follow_the_order_of_a_stream(spark, tmp_path, is_written):
     assert len(lengths) <= math.ceil(sum(lengths) / 4096) + 6
 
 
+def test_a_packed_stream_holds_the_tokens_of_every_copy(spark, many_partitions):
+    long = prose(random.Random(1), 5000)
+    ids, texts = [1, 2, 1, 2, None, None], [long, "one text", long, "another text", "unnamed", None]
+    placed = pack_stream(documents(spark, texts, ids))
+    assert_same_rows(placed.drop("sequence_id", "offset"), brute_force_pieces(ids, texts, 4096))
+    sequences = dict(assemble_sequences(placed).select("sequence_id", "ids").collect())
+    assert sorted(map(len, sequences.values())) == sorted(4 * length for length in sequence_lengths(placed, 4096))
+    assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed.collect())
+
+
 def test_no_rows_and_pieces_that_cannot_fit(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(), 1)).isEmpty()
     assert pack_stream(documents(spark, [])).isEmpty()

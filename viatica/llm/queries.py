@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viatica.llm import curriculum, jaccard_join, packing, quality_rules, secret_scan, url_filter, warc
 from viatica.llm.embedding_dedup import near_duplicate_vectors
+from viatica.llm.frames import runs_to_storage
 from viatica.llm.quality_classifier import fit_quality_model
 from viatica.llm.toxicity import fit_toxicity_model, score_toxicity
 from viatica.operators.ordering import number_rows
@@ -131,11 +132,20 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None, **opt
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), **options)
 
 
+@runs_to_storage
 def pack_stream(stream: DataFrame, tokenizer_dir: str | None = None, **options) -> DataFrame:
-    """Like ``pack_documents`` for rows in training order, which the ids of the sequences then follow."""
+    """Every piece with its token ``ids`` and its place, in sequences whose ids follow the order of the rows.
+
+    ``packing.assemble_sequences`` turns the result into one row a sequence. Arguments are as for ``pack_documents``.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     turns = stream.select(F.struct(packing.stream_order(stream).alias("turn"), "doc_id").alias("doc_id"), "text")
-    placed = pack_documents(use_all_cores(turns), tokenizer_dir, order="doc_id.turn", **options)
-    return placed.withColumn("doc_id", F.col("doc_id.doc_id"))
+    pieces = packing.cut_into_pieces(use_all_cores(turns), tokenizer_file, END_OF_DOCUMENT)
+    pieces = materialize(pieces.withColumn("key", F.monotonically_increasing_id()))
+    # Placing needs only lengths, so the tokens stay out of its shuffles and meet their places afterwards.
+    places = packing.pack_pieces(pieces.drop("ids"), order="doc_id.turn", **options)
+    named = pieces.withColumn("doc_id", F.col("doc_id.doc_id"))
+    return named.join(places.select("key", "sequence_id", "offset"), "key").drop("key")
 
 
 def packed_pieces(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
