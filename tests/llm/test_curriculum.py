@@ -74,6 +74,21 @@ def test_each_source_supplies_what_its_schedule_demands_at_every_moment(spark):
         assert np.abs(10 * positions.searchsorted(moments) - demand).max() <= 5.001
 
 
+def test_the_mix_sorts_the_copies_of_all_sources_into_one_training_order(spark, many_partitions, tmp_path):
+    sources = ["a"] * 10 + ["b"] * 60 + [None] * 130
+    rows = [(number, source, "w " * (number % 7)) for number, source in enumerate(sources)]
+    rows += [rows[3], (None, "a", "w w")] * 2
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    plan = source_mix(spark, str(tmp_path))
+    assert_same_rows(plan.select("doc_id", "source"), [row[:2] for row in rows])
+    assert_meets_targets(plan)
+    found = plan.collect()
+    assert {len(row.turns) for row in found} == {0, 1, 2, 3}
+    turns, positions = zip(*sorted(copy for row in found for copy in zip(row.turns, row.positions, strict=True)))
+    assert list(turns) == list(range(len(turns)))
+    assert list(positions) == sorted(positions)
+
+
 def test_the_stream_is_sorted_by_position_and_keeps_rows_whole(spark):
     rows = [(number, "late", f"text {number}") for number in range(40)] + [(None, "early", "same text")] * 10
     frame = corpus(spark, [*rows, (99, "late", None)])

@@ -4,7 +4,7 @@ A source's schedule is an array of ``weights`` at evenly spaced moments from the
 (0) to its end (1), joined by straight lines. Its integral decides how many words the source gives.
 The source's documents are lined up in a fixed shuffled order, pass after pass, and each copy takes
 the moment at which the source's cumulative demand reaches its middle. Sorting all copies by that
-position interleaves the sources as their schedules ask.
+position interleaves the sources as their schedules ask, and gives each copy its turn in training.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viatica.llm.frames import WORD, runs_to_storage, whole_text
 from viatica.operators.joins import attach_summary, skew_join
-from viatica.operators.ordering import cut_into_ranges, with_preceding
+from viatica.operators.ordering import cut_into_ranges, number_rows, with_preceding
 from viatica.scratch import materialize
 
 
@@ -36,7 +36,8 @@ def plan_curriculum(
     source's size: what is above that goes to the other sources, by weight.
 
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, the
-    ``positions`` of the document's copies and the words ``taken`` in them. Documents are taken whole,
+    words ``taken`` in the document's copies, their ``positions`` on the schedule, and their ``turns``:
+    their places in the training stream of all sources, gapless from 0. Documents are taken whole,
     and a source misses its target by at most half a document and half a word. Reruns agree.
 
     Null is a source like any other, and one without a schedule gets nothing. A null or empty text has
@@ -54,19 +55,20 @@ def plan_curriculum(
         return _moment((copy * F.col("source_size") + before + F.col("size") / 2) / F.col("source_taken"))
 
     copies = F.slice(F.sequence(F.lit(0), "copies"), 1, F.col("copies").cast("int"))
-    return chosen.select(
+    placed = chosen.select(
         "doc_id",
         F.col("source.name").alias("source"),
         "size",
         "source_size",
         "target",
-        F.expr("copies * size AS taken"),
+        "before",
         F.transform(copies, position).alias("positions"),
     )
+    return _interleave(materialize(placed)).drop("before")
 
 
 def mix_documents(documents: DataFrame, schedules: DataFrame, **options) -> DataFrame:
-    """The training stream of ``plan_curriculum``: a row for each copy, range-sorted by position.
+    """The training stream of ``plan_curriculum``: a row for each copy, range-sorted by its turn.
 
     Rows keep all their columns, so the copies of a document share its id. Written files follow one
     another in the order of their names.
@@ -76,8 +78,8 @@ def mix_documents(documents: DataFrame, schedules: DataFrame, **options) -> Data
     plan = plan_curriculum(rows.select("doc_id", "row.source", "row.text"), schedules, **options)
     # Rows that are equal in every column have several rows in the plan, and need only one text.
     texts = rows.dropDuplicates(["doc_id"]) if _has_repeats(plan) else rows
-    taken = skew_join(plan.where("taken > 0").select("doc_id", "positions"), texts, ["doc_id"])
-    return taken.withColumn("position", F.explode("positions")).orderBy("position", "doc_id").select("row.*")
+    taken = skew_join(plan.where("taken > 0").select("doc_id", "turns"), texts, ["doc_id"])
+    return taken.withColumn("turn", F.explode("turns")).orderBy("turn").select("row.*")
 
 
 def _has_repeats(plan: DataFrame) -> bool:
@@ -144,6 +146,23 @@ def _choose_copies(lined: DataFrame) -> DataFrame:
     )
 
 
+def _interleave(placed: DataFrame) -> DataFrame:
+    """Range-sort the copies of all sources into one stream, and give each document its ``turns`` and words ``taken``.
+
+    Equal positions go by id. Documents with equal ids differ in their source or in the words ``before`` them,
+    unless they are empty, so those without copies stay out of the grouping.
+    """
+    document = placed.drop("positions").columns
+    copies = placed.select(*document, F.explode("positions").alias("position"))
+    stream = number_rows(copies, ["position", "doc_id", "source", "before"], "turn", after=-1)
+    taken = stream.groupBy(*document).agg(
+        F.sum("size").alias("taken"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+    )
+    return taken.unionByName(placed.where("size(positions) = 0").selectExpr("*", "0L AS taken", "array() AS turns"))
+
+
 def _moment(share: Column) -> Column:
     """The moment at which a source's cumulative demand reaches a share of its total, below 1.
 

@@ -162,10 +162,10 @@ def source_schedules(documents: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
-    """The words that the training mix takes from each document, and the positions of its copies."""
+    """The words that the training mix takes from each document, and the positions and training turns of its copies."""
     schedules = source_schedules(read_table(spark, location, "documents"))
     plan = curriculum.plan_curriculum(_documents(spark, location), schedules)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions", "turns")
 
 
 def text_groups(spark: SparkSession, location: str) -> DataFrame:
